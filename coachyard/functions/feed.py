@@ -36,6 +36,7 @@ MISSING_TOKENS = (
 
 # Times are written day/month/year hour:minute, padded or not. Counts may carry a fraction.
 TIME_PATTERN = r"(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d?)"
+PADDED_TIME_PATTERN = r"\d\d/\d\d/(?!0000)\d{4} \d\d?:\d\d?"
 COUNT_PATTERN = r"-?\d+(\.\d+)?"
 
 _TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
@@ -53,24 +54,31 @@ def unless_missing(column: str) -> Column:
 
 def parse_name(column: str, limit: int) -> Column:
     """A name of at most `limit` code points, neither trimmed nor case-folded."""
-    fits = F.expr(f"octet_length({column}) <= {limit} OR length({column}) <= {limit}")
-    return F.when(fits, unless_missing(column))
+    fits = f"octet_length({column}) <= {limit} OR length({column}) <= {limit}"
+    return F.expr(f"CASE WHEN ({fits}) AND {column} NOT IN ({_TOKEN_LIST}) THEN {column} END")
 
 
 def parse_time(column: str) -> Column:
     """A day-first time as a zoneless timestamp.
 
-    The text is reordered to ISO form and the cast checks the calendar. Any other text is matched by the
-    second alternative and reduced to bare separators, which the cast refuses.
+    The text is reordered to ISO form, and the cast checks the calendar. Most dates are padded and can be
+    reordered by position, which is much cheaper than by pattern.
     """
-    iso = F.regexp_replace(column, rf"(?s)\A(?:{TIME_PATTERN}\z|.+)", "$3-$2-$1 $4")
+    by_position = (
+        f"concat(substr({column}, 7, 4), '-', substr({column}, 4, 2), '-', left({column}, 2), substr({column}, 11))"
+    )
+    by_pattern = f"regexp_replace({column}, r'{TIME_PATTERN}', '$3-$2-$1 $4')"
+    iso = F.expr(
+        f"CASE WHEN {_matches(column, PADDED_TIME_PATTERN)} THEN {by_position} "
+        f"WHEN {_matches(column, TIME_PATTERN)} THEN {by_pattern} END"
+    )
     return iso.try_cast("timestamp_ntz")
 
 
 def parse_count(column: str) -> Column:
     """A passenger count, rounded with halves away from zero, that fits 32 bits."""
     rounded = f"try_cast(try_cast({column} AS DECIMAL(10, 0)) AS INT)"
-    return F.when(F.rlike(column, F.lit(rf"\A{COUNT_PATTERN}\z")), F.expr(rounded))
+    return F.expr(f"CASE WHEN {_matches(column, COUNT_PATTERN)} THEN {rounded} END")
 
 
 def parse_field(field: str, column: str | None = None) -> Column:
@@ -86,3 +94,7 @@ def malformed_reason(field: str) -> str:
     if field in NAME_LIMITS:
         return "too_long"
     return "bad_time" if field in TIME_FIELDS else "bad_count"
+
+
+def _matches(column: str, pattern: str) -> str:
+    return rf"{column} RLIKE r'\A{pattern}\z'"

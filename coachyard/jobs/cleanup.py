@@ -57,7 +57,8 @@ def merge_company_variants(warehouse: Warehouse, as_of: datetime | None = None)
 
         days = days_of(draft.read(TRIPS).join(moves, "company_id", "left_semi"), "arrived_at")
         trips = draft.read(TRACED_TRIPS, days).join(moves, "company_id", "left")
-        draft.replace_days(TRACED_TRIPS, trips.withColumn("company_id", F.coalesce("surviving_id", "company_id")), days)
+        moved = trips.withColumn("company_id", F.coalesce("surviving_id", "company_id"))
+        draft.replace_days(TRACED_TRIPS, moved, days)
         draft.replace(COMPANIES, companies.where("company_id = surviving_id"))
         _move_summary_rows(draft, moves, as_of)
     return companies.select("company_id", "folded_name", "surviving_id")

@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from coachyard.reports.summary import daily_totals
-from coachyard.schema import CORE_TABLES, Table
+from coachyard.schema import CORE_TABLES, TRIPS, Table
 from coachyard.sources.tables import TableSource
+from coachyard.sources.warehouse import Warehouse
 
 # The Spanish names of the tables, columns and routine, for SQL that was written against those.
 SPANISH_TABLES = {
@@ -40,6 +41,14 @@ SPANISH_COLUMNS = {
 SPANISH_FUNCTION = "calcular_duracion_promedio"
 
 
+def register_warehouse(warehouse: Warehouse) -> None:
+    """Let this session's SQL use all tables, as they are now, and the mean duration under both its names."""
+    tables = warehouse.draft()
+    register_views(tables, tables.tables().values())
+    for name in ("avg_trip_minutes", SPANISH_FUNCTION):
+        register_avg_trip_minutes(tables.read(TRIPS), name)
+
+
 def register_views(source: TableSource, tables: Iterable[Table] = CORE_TABLES) -> None:
     """Make each table a temporary view under its own name, and each core table under its Spanish one too."""
     for table in tables:

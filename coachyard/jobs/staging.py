@@ -30,7 +30,7 @@ def append_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """
     with warehouse.changing() as draft:
         ids = staged.select("trip_id")
-        stored_ids = draft.read(TRIPS).join(ids, "trip_id", "left_semi").select("trip_id")
+        stored_ids = draft.read(TRIPS).join(ids.distinct(), "trip_id", "left_semi").select("trip_id")
         clashes = materialize(repeated_keys(ids.union(stored_ids), ["trip_id"]))
         batches = materialize(
             with_violations(staged, TRIPS, draft)
@@ -62,7 +62,7 @@ def merge_trips(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         newest_first = [F.desc(column) for column in ("staged_at", "batch_id", *TRIPS.columns)]
         winners = _traced(first_per_group(valid, ["trip_id"], newest_first, 1))
 
-        matched = draft.read(TRACED_TRIPS).join(valid, "trip_id", "left_semi")
+        matched = draft.read(TRACED_TRIPS).join(valid.select("trip_id").distinct(), "trip_id", "left_semi")
         matched = matched.withColumn("arrived_before", F.col("arrived_at"))
         changed = materialize(upsert(matched, winners, ["trip_id"], CORRECTABLE))
         days = days_of(changed, "arrived_before", "arrived_at")

@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 from coachyard.jobs.load import LOADED_FILES
 from coachyard.schema import CORE_TABLES, Table
 from coachyard.session import concurrently
+from coachyard.sources.files import Location
 from coachyard.sources.tables import TableFolder, TableSource
-from coachyard.sources.warehouse import Draft, Warehouse, folder_day
+from coachyard.sources.warehouse import DAY_PARTITION, Draft, Warehouse
 
 
 def reset(spark: SparkSession, root: str) -> Warehouse:
@@ -47,10 +48,29 @@ def compact(warehouse: Warehouse, table_name: str) -> list[date]:
     """Rewrite the days that several appends have spread over several folders, and return those days."""
     with warehouse.changing() as draft:
         table = draft.tables()[table_name]
-        folders = draft.contents(table).folders
         if not table.day_of:
             draft.replace(table, draft.read(table).hint("rebalance"))
             return []
-        days = sorted(day for day, count in Counter(map(folder_day, folders)).items() if count > 1)
+        days = sorted(day for day, count in Counter(draft.written_days(table)).items() if count > 1)
         draft.replace_days(table, draft.read(table, days), days)
     return days
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The folders that replaced rows and failed jobs have left behind.
+
+    Nothing here deletes them, because only an operator can know that no job or query is still using them.
+    """
+    _, tables = warehouse.newest_version()
+    in_use = {f"{warehouse.root}/{name}/{folder}" for name, table in tables.items() for folder in table.folders}
+    partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+
+    def inside(parent: str, prefix: str = "") -> list[str]:
+        return [f"{parent}/{name}" for name in Location(warehouse.spark, parent).names() if name.startswith(prefix)]
+
+    unused = []
+    for table in inside(warehouse.root):
+        for write in inside(table, "write="):
+            parts = inside(write, DAY_PARTITION) if write in partly_in_use else [write]
+            unused += [part for part in parts if part not in in_use]
+    return unused

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachyard.functions.times import arrival_date
+from coachyard.operators.frames import union_all
 from coachyard.schema import ROUTE
-from coachyard.sources.scratch import materialize, materialize_with
+from coachyard.sources.scratch import materialize_with
+from coachyard.sources.sizing import spread
 
 # A route's weekday factor is drawn towards 1 as if this many ordinary trips had been seen.
 RHYTHM_PRIOR_TRIPS = 50
@@ -45,15 +47,17 @@ def find_demand_shifts(
         .join(counts, [*ROUTE, "day"], "left")
         .fillna(0, ["trips"])
     )
-    series = _with_exposure(_without_closures(series)).withColumn("segment", F.lit(first))
+    series = _with_exposure(_without_closures(spread(series, *ROUTE))).withColumn("segment", F.lit(first))
 
-    segments = -1
+    # Only the two halves of a segment that was cut are looked at again.
+    settled = []
     while True:
         series = _split_once(series, min_days, min_ratio, min_evidence)
-        series, observed = materialize_with(series, {"segments": F.expr("count_if(day = segment)")})
-        if observed["segments"] == segments:
-            return _describe_shifts(series, min_ratio, min_evidence)
-        segments = observed["segments"]
+        series, observed = materialize_with(series, {"cut_days": F.count_if("was_cut")})
+        settled.append(series.where("NOT was_cut"))
+        if not observed["cut_days"]:
+            return _describe_shifts(union_all(settled), min_ratio, min_evidence)
+        series = series.where("was_cut").drop("was_cut")
 
 
 def _without_closures(series: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def _split_once(series: DataFrame, min_days: int, min_ratio: float, min_evidence
         _compare_sides(sides)
         .withColumn("best", best)
         .withColumn("segment", F.expr("IF(day >= best.day, best.day, segment)"))
-        .select(*series.columns)
+        .select(*series.columns, F.isnotnull("best").alias("was_cut"))
     )
 
 

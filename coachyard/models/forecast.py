@@ -32,12 +32,14 @@ def forecast_terminal_passengers(trips: DataFrame, first_day: date, days: int =
         .agg(F.sum("passengers").alias("passengers"))
     )
     past = daily.withColumn("age", F.datediff(F.lit(first_day), "arrival_date")).where("age > 0")
+    # One number per calendar day, whatever the size of the network.
     network = dict(past.groupBy("age").sum("passengers").collect())
     recent_total = sum(passengers * 0.5 ** (age / SHARE_HALF_LIFE) for age, passengers in network.items())
     outlook = _extrapolate(network, range(days)) / max(recent_total, 1.0)
 
     recent = F.expr(f"greatest(sum(passengers * pow(0.5, age / {SHARE_HALF_LIFE})), 0) AS recent")
-    per_day = fan_out({"arrival_date": F.lit(day), "scale": F.lit(float(scale))} for day, scale in zip(horizon, outlook))
+    scales = zip(horizon, outlook.tolist())
+    per_day = fan_out({"arrival_date": F.lit(day), "scale": F.lit(scale)} for day, scale in scales)
     return (
         past.groupBy("terminal_id")
         .agg(recent)

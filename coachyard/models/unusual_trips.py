@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.times import arrival_hour, duration_minutes
 from coachyard.operators.quantiles import exact_percentiles
-from coachyard.operators.ranking import with_position
+from coachyard.operators.ranking import with_rank
 from coachyard.schema import ROUTE, SERVICE
 from coachyard.session import concurrently
 from coachyard.sources.scratch import materialize
@@ -34,7 +34,8 @@ def rank_unusual_trips(trips: DataFrame) -> DataFrame:
     """Every trip with its `score`, its `unusual_rank` from 1, and the `main_reason` behind the score.
 
     The score adds up one surprise per aspect, each a negative log-likelihood that is near 0 for a typical
-    value. Norms are frequencies and quartiles, which the odd trips themselves hardly move.
+    value. Norms are frequencies and quartiles, which the odd trips themselves hardly move. Equal scores
+    share a rank.
     """
     trips = trips.select("trip_id", *SERVICE, "vehicle_class_id", arrival_hour(), duration_minutes(), "passengers")
 
@@ -55,11 +56,10 @@ def rank_unusual_trips(trips: DataFrame) -> DataFrame:
     reasons = ", ".join(f"struct({aspect}_surprise AS surprise, '{aspect}' AS aspect)" for aspect in aspects)
     scored = scored.selectExpr(
         *trips.columns,
-        f"round({' + '.join(f'{aspect}_surprise' for aspect in aspects)}, 6) AS score",
+        f"round({' + '.join(f'{aspect}_surprise' for aspect in aspects)}, 3) AS score",
         f"greatest({reasons}).aspect AS main_reason",
     )
-    ranked = with_position(materialize(scored), [], [F.desc("score"), "trip_id"])
-    return ranked.withColumnRenamed("position", "unusual_rank")
+    return with_rank(materialize(scored), "score").selectExpr(*scored.columns, "rank AS unusual_rank")
 
 
 def _rarities(trips: DataFrame, aspect: str, column: str, context: Sequence[str]) -> DataFrame:

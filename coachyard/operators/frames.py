@@ -21,21 +21,23 @@ def fan_out(alternatives: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*rows))
 
 
-def days_of(rows: DataFrame, *columns: str) -> list[date]:
+def days_of(rows: DataFrame, *columns: Column | str) -> list[date]:
     """The distinct calendar days in date or timestamp columns. The calendar bounds their number."""
     days = rows.select(F.explode(F.array(*(F.to_date(column) for column in columns))).alias("day"))
     return sorted(row.day for row in days.dropna().distinct().collect())
 
 
-def split_in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """Divide all rows into at most `parts` ascending ranges of a non-null column, of similar size.
+def split_in_order(rows: DataFrame, value: Column, parts: int) -> list[DataFrame]:
+    """Divide all rows into at most `parts` ascending ranges of a non-null number or time, of similar size.
 
     Rows with equal values stay together, and no rows give no ranges.
     """
-    quantiles = F.percentile_approx(column, [(part + 1) / parts for part in range(parts)], 20 * parts)
+    quantiles = F.percentile_approx(value, [(part + 1) / parts for part in range(parts)], 20 * parts)
+    # The bounds travel as text, so that no time zone is applied to them on the way.
     ends = rows.agg(quantiles.cast("array<string>")).first()[0]
     if not ends:
         return []
-    cuts = [F.lit(end).cast(rows.schema[column].dataType) for end in dict.fromkeys(ends)][:-1]
-    is_above = [F.lit(True), *(F.col(column) > cut for cut in cuts), F.lit(False)]
+    kind = rows.select(value).schema[0].dataType
+    cuts = [F.lit(end).cast(kind) for end in dict.fromkeys(ends)][:-1]
+    is_above = [F.lit(True), *(value > cut for cut in cuts), F.lit(False)]
     return [rows.where(lower & ~upper) for lower, upper in pairwise(is_above)]

@@ -23,7 +23,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def usable_records(records: DataFrame) -> DataFrame:
     """The typed rows in which no field is missing or malformed."""
-    return parse_records(records).where("status = 'usable'").drop("status", "incomplete")
+    return parse_records(records).drop("status", "incomplete").dropna(subset=list(FEED_FIELDS))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -55,6 +55,11 @@ def judge_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def file_order(records: DataFrame) -> Column:
+    """A number that puts the records' files in order. Files that are known by name get an arbitrary, fixed one."""
+    return F.xxhash64("file_id") if dict(records.dtypes)["file_id"] == "string" else F.col("file_id")
+
+
 def _judge(records: DataFrame) -> DataFrame:
     # Emitting the values from a generator keeps later filters from being pushed below the parse, where
     # they would parse each value a second time.

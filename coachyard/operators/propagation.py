@@ -61,7 +61,9 @@ def _arcs(links: DataFrame, left: Sequence[str], right: Sequence[str], amounts:
     directions = fan_out({"node": sender, "receiver": receiver} for sender, receiver in (ends, ends[::-1]))
     values = (F.col(column).cast("double").alias(name) for name, column in amounts.items())
     arcs = materialize(links.select(directions, *values))
-    hubs = materialize(arcs.groupBy("node").agg(_lanes()).where("lanes > 1"))
+    hubs, observed = materialize_with(arcs.groupBy("node").agg(_lanes()).where("lanes > 1"), {"hubs": F.count("*")})
+    if not observed["hubs"]:
+        return arcs.withColumn("lane", F.lit(0))
     lane = F.expr("pmod(xxhash64(receiver), coalesce(lanes, 1))")
     return materialize(arcs.join(hubs, "node", "left").withColumn("lane", lane).drop("lanes"))
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachyard.sources.scratch import is_small, materialize
+from coachyard.sources.scratch import materialize
+from coachyard.sources.sizing import is_small
 
 type Order = Sequence[Column | str]
 
@@ -23,6 +24,9 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Order, measure:
     slices before it are added.
     """
     amount = F.col(measure) if measure else F.lit(0)
+    if groups and not is_small(rows):
+        # Totals over a large table are often few, which only shows once they are written.
+        rows = materialize(rows)
     if groups and is_small(rows):
         numbered = _accumulate(rows, groups, order, amount)
         numbered = numbered.withColumn("group_total", F.sum(amount).over(Window.partitionBy(*groups)))
@@ -31,10 +35,13 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Order, measure:
     return numbered.select(*rows.columns, "position", *(["running_total", "group_total"] if measure else []))
 
 
-def with_shared_rank(numbered: DataFrame, measure: str) -> DataFrame:
-    """Add `rank` to rows that were numbered overall by `measure`: ties share their first position."""
-    ranks = numbered.groupBy(measure).agg(F.min("position").alias("rank"))
-    return numbered.join(materialize(ranks), measure)
+def with_rank(rows: DataFrame, measure: str) -> DataFrame:
+    """Add `rank`: 1 plus the number of rows with a greater `measure`, which must not be null.
+
+    Only the distinct values are sorted, with their counts. The rows look their rank up.
+    """
+    values = with_position(rows.groupBy(measure).count(), [], [F.desc(measure)], "count")
+    return rows.join(materialize(values.selectExpr(measure, "running_total - count + 1 AS rank")), measure)
 
 
 def first_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: int) -> DataFrame:

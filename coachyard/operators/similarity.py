@@ -13,21 +13,30 @@ CROWD_SIZE = 32
 # A set with at most this many crowded items is indexed under every combination of them.
 INDEXED_ITEMS = 8
 
+EDIT_KEY = ["place", "rest"]
+
+
+def with_edit_keys(rows: DataFrame, text: str) -> DataFrame:
+    """Repeat each row for every `EDIT_KEY` of its text. Texts share a key only if they are within one edit.
+
+    Each position gives two keys: the text without the character there, and the text unchanged, as if one
+    were about to be inserted there. So no insertion, deletion or replacement is missed.
+    """
+    shortened = f"concat(left({text}, place), substr({text}, place + 2))"
+    places = rows.selectExpr("*", f"explode(sequence(0, length({text}))) AS place")
+    return places.selectExpr("*", f"explode(array({text}, {shortened})) AS rest")
+
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links between ids that connect all texts which are equal or one code point edit apart.
 
-    `texts` has an id and a text column. A text is filed under each of its positions twice: with the
-    character there removed, and unchanged, as if one were about to be inserted there. Two texts share a
-    file exactly if one edit at that position turns one into the other, so it is enough to link each to
-    the file's smallest id. With equal texts set aside, a file holds at most one text per character.
+    `texts` has an id and a text column. It is enough to link each text to the smallest id under each of its
+    edit keys. With equal texts set aside, a key has at most one text per character of the alphabet.
     """
     texts = texts.toDF("id", "text")
     distinct = materialize(texts.groupBy("text").agg(F.min("id").alias("first_id")))
-    filed = distinct.selectExpr("first_id", "text", "explode(sequence(0, length(text))) AS place").selectExpr(
-        "first_id", "place", "explode(array(text, concat(left(text, place), substr(text, place + 2)))) AS rest"
-    )
-    near = filed.select("first_id", F.min("first_id").over(Window.partitionBy("place", "rest")).alias("id"))
+    smallest = F.min("first_id").over(Window.partitionBy(*EDIT_KEY))
+    near = with_edit_keys(distinct, "text").select("first_id", smallest.alias("id"))
     return texts.join(distinct, "text").select("first_id", "id").union(near)
 
 

@@ -15,12 +15,13 @@ from coachyard.sources.tables import TableSource
 
 TRIP_DIMENSIONS = tuple(TRIPS.parents.values())
 
-_ID_COLUMNS = {SUBREGIONS: SUBREGIONS.key} | {table: column for column, table in TRIPS.parents.items()}
+# The column by which other tables refer to each dimension.
+ID_COLUMNS = {SUBREGIONS: SUBREGIONS.key} | {table: column for column, table in TRIPS.parents.items()}
 
 
 def labelled(dimension: Table, members: DataFrame) -> DataFrame:
     """A dimension's rows, with the id called as in the trips and the name called as in the feed."""
-    return members.withColumnsRenamed({dimension.key: _ID_COLUMNS[dimension], "name": NAME_FIELDS[dimension]})
+    return members.withColumnsRenamed({dimension.key: ID_COLUMNS[dimension], "name": NAME_FIELDS[dimension]})
 
 
 def identifying_fields(dimension: Table) -> list[str]:
@@ -33,7 +34,7 @@ def lookup(tables: TableSource, dimension: Table) -> DataFrame:
     members = labelled(dimension, tables.read(dimension))
     if dimension is CITIES:
         members = members.join(lookup(tables, SUBREGIONS), SUBREGIONS.key)
-    return members.select(_ID_COLUMNS[dimension], *identifying_fields(dimension))
+    return members.select(ID_COLUMNS[dimension], *identifying_fields(dimension))
 
 
 def with_names(
@@ -41,7 +42,7 @@ def with_names(
 ) -> DataFrame:
     """Add the names behind the rows' ids. A row with an unknown id is left out."""
     for dimension in dimensions:
-        rows = rows.join(lookup(tables, dimension), _ID_COLUMNS[dimension])
+        rows = rows.join(lookup(tables, dimension), ID_COLUMNS[dimension])
     return rows
 
 

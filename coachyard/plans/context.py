@@ -11,22 +11,29 @@ from coachyard.jobs.upkeep import copy_tables, link_tables
 from coachyard.schema import ARRIVAL_FILES, Table
 from coachyard.sources.csv_feed import unpack_files
 from coachyard.sources.scratch import scratch_path
-from coachyard.sources.tables import TableFolder
+from coachyard.sources.tables import TableFolder, TableSource
 from coachyard.sources.warehouse import Warehouse
 
 # The season that the plans look at unless they are given other dates.
 HOLIDAY = date(2024, 12, 25)
 NOVEMBER, DECEMBER = date(2024, 11, 1), date(2024, 12, 1)
 TRAINING_CUTOFF = date(2024, 12, 18)
+NEW_YEAR = date(2025, 1, 1)
 AS_OF = datetime(2025, 1, 15)
 
 
+def open_tables(spark: SparkSession, folder: str) -> TableSource:
+    """The tables in `folder`, which is either a warehouse or a folder of `<name>.parquet` tables."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse.draft() if warehouse.exists() else TableFolder(spark, folder)
+
+
 def read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return TableFolder(spark, folder).read(table)
+    return open_tables(spark, folder).read(table)
 
 
 def read_all(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    return [read(spark, folder, table) for table in tables]
+    return list(map(open_tables(spark, folder).read, tables))
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
@@ -36,8 +43,10 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def warehouse_from(
     spark: SparkSession, folder: str, linked: Sequence[Table] = (), copied: Sequence[Table] = ()
 ) -> Warehouse:
-    """A scratch warehouse with copy-on-write copies of the `linked` tables and full copies of the others."""
-    warehouse, source = empty_warehouse(spark), TableFolder(spark, folder)
+    """A scratch warehouse with copies of tables. Those of plain `linked` tables are copy-on-write."""
+    warehouse, source = empty_warehouse(spark), open_tables(spark, folder)
+    if not isinstance(source, TableFolder):
+        linked, copied = (), (*linked, *copied)
     if linked:
         link_tables(warehouse, source, linked)
     if copied:

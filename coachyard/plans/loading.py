@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from itertools import islice
@@ -31,12 +30,10 @@ from coachyard.schema import (
     TRIPS,
     Table,
 )
-from coachyard.sources.csv_feed import read_records, split_records, unpacked_file_id
+from coachyard.sources.csv_feed import split_records, unpacked_file_id
 from coachyard.sources.scratch import scratch_path
 from coachyard.sources.warehouse import Draft, Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def files_to_reports(spark: SparkSession, folder: str, day: date = HOLIDAY, as_of: datetime = AS_OF) -> DataFrame:
     """Rebuild a warehouse from the delivered CSV files, write its reports, and return the daily one."""
@@ -48,10 +45,15 @@ def files_to_reports(spark: SparkSession, folder: str, day: date = HOLIDAY, as_o
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered CSV files into an empty warehouse, and count what was read, refused and stored."""
     warehouse = empty_warehouse(spark)
-    counts = load.load_folder(warehouse, unpacked_deliveries(spark, folder)).counts()
-    stored = _row_counts(warehouse.draft(), (*DIMENSIONS, TRIPS)).toDF("item", "row_count")
-    intake = (f"{counts[item]}L AS {item}" for item in ("files_refused", "records_read", "records_dropped"))
-    return stored.union(spark.sql(f"SELECT {', '.join(intake)}").unpivot([], None, "item", "row_count"))
+    load.load_folder(warehouse, unpacked_deliveries(spark, folder))
+    tables = warehouse.draft()
+    intake = tables.read(load.LOADED_FILES).selectExpr(
+        "count_if(status != 'sound') AS files_refused",
+        "coalesce(sum(record_count) FILTER (WHERE status = 'sound'), 0) AS records_read",
+        "coalesce(sum(incomplete_records) FILTER (WHERE status = 'sound'), 0) AS records_dropped",
+    )
+    stored = _row_counts(tables, (*DIMENSIONS, TRIPS)).toDF("item", "row_count")
+    return stored.union(intake.unpivot([], None, "item", "row_count"))
 
 
 def load_increment(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,10 +92,13 @@ def schema_reset(spark: SparkSession, folder: str) -> DataFrame:
     full = warehouse_from(spark, folder, copied=CORE_TABLES)
     before = _row_counts(full.draft(), CORE_TABLES).toDF("table_name", "rows_before")
     emptied = upkeep.reset(spark, full.root).draft()
-    after = union_all(
-        rows.agg(F.count("*").alias("rows_after")).select("*", F.lit(name).alias("table_name"), F.posexplode(F.lit(rows.columns)))
-        for name, rows in ((name, emptied.read(table)) for name, table in emptied.tables().items())
-    )
+
+    def describe(table: Table) -> DataFrame:
+        rows = emptied.read(table)
+        counted = rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_after")
+        return counted.select("*", F.posexplode(F.lit(rows.columns)))
+
+    after = union_all(map(describe, emptied.tables().values()))
     return after.join(before, "table_name").selectExpr(
         "table_name", "col AS column_name", "pos + 1 AS column_position", "rows_before", "rows_after"
     )
@@ -101,12 +106,8 @@ def schema_reset(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the delivered CSV files as numbered records of eight text fields."""
-    records = read_records(spark, unpacked_deliveries(spark, folder))
-    for file in records.where("NOT has_header").select("file_id").distinct().toLocalIterator():
-        log.warning("Skipped %s: its header lacks a field", file.file_id)
-    return records.where("line_no IS NOT NULL").select(
-        unpacked_file_id("file_id"), F.expr("int(line_no) AS record_no"), *FEED_FIELDS
-    )
+    records = load.scan_folder(empty_warehouse(spark), unpacked_deliveries(spark, folder))
+    return records.select(unpacked_file_id("file_id"), F.expr("int(line_no) AS record_no"), *FEED_FIELDS)
 
 
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from coachyard.jobs import cleanup, staging
 from coachyard.operators.star import TRIP_DIMENSIONS
-from coachyard.plans.context import read, read_all, warehouse_from
+from coachyard.plans.context import open_tables, read, read_all, warehouse_from
 from coachyard.reports import feed_quality, integrity
 from coachyard.schema import ARRIVALS, COMPANIES, STAGED_TRIPS, TRIPS
-from coachyard.sources.tables import TableFolder
 
 
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +36,7 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """The staged ids that point to no member."""
-    return integrity.staged_orphans(read(spark, folder, STAGED_TRIPS), TableFolder(spark, folder))
+    return integrity.staged_orphans(read(spark, folder, STAGED_TRIPS), open_tables(spark, folder))
 
 
 def check_domain(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +46,12 @@ def check_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """The violations of every constraint, if all staged trips were appended unchecked."""
-    return integrity.audit_constraints(TableFolder(spark, folder), read(spark, folder, STAGED_TRIPS))
+    return integrity.audit_constraints(open_tables(spark, folder), read(spark, folder, STAGED_TRIPS))
 
 
 def unused_members(spark: SparkSession, folder: str) -> DataFrame:
     """The members that no trip uses."""
-    return integrity.unused_members(TableFolder(spark, folder))
+    return integrity.unused_members(open_tables(spark, folder))
 
 
 def implausible_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +76,17 @@ def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the incoming records the stored trips already hold."""
-    return feed_quality.feed_reconciliation(read(spark, folder, ARRIVALS), TableFolder(spark, folder))
+    return feed_quality.feed_reconciliation(read(spark, folder, ARRIVALS), open_tables(spark, folder))
+
+
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The incoming files that repeat an earlier one."""
+    return feed_quality.resent_files(read(spark, folder, ARRIVALS))
+
+
+def suggest_member_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The unknown incoming names that look like a stored member's."""
+    return feed_quality.suggest_member_names(read(spark, folder, ARRIVALS), open_tables(spark, folder))
 
 
 def remove_duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1,2 @@
-SELECT arrived_at::DATE AS arrival_date, count(*) AS total_trips, count(*) AS distinct_ids FROM trips GROUP BY ALL
+SELECT count(*) + (SELECT count(*) FROM trips) AS total_trips, count(*) + (SELECT count(*) FROM trips) AS distinct_ids
+FROM ${build_fact_without_ids}

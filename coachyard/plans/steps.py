@@ -14,15 +14,17 @@ from coachyard.functions import times
 from coachyard.functions.feed import parse_count, parse_time, unless_missing
 from coachyard.functions.numbers import rounded_percent, rounded_quotient, sum_if, traffic
 from coachyard.jobs.dimensions import extend_dimensions
-from coachyard.operators.ranking import with_position, with_shared_rank
+from coachyard.jobs.load import load_records
+from coachyard.operators.ranking import with_position, with_rank
 from coachyard.operators.star import with_ids, with_names
-from coachyard.plans.context import AS_OF, HOLIDAY, empty_warehouse, read, warehouse_from
+from coachyard.plans.context import AS_OF, HOLIDAY, open_tables, read, warehouse_from
 from coachyard.reports.routes import BUSIEST_ROUTES
 from coachyard.reports.summary import daily_totals
 from coachyard.schema import (
     ARRIVALS,
     CITIES,
     COMPANIES,
+    DIMENSIONS,
     FEED_FIELDS,
     FLAT_DIMENSIONS,
     ROUTE,
@@ -30,7 +32,6 @@ from coachyard.schema import (
     TIME_FIELDS,
     TRIPS,
 )
-from coachyard.sources.tables import TableFolder
 
 _RECORD = ("file_id", "line_no")
 _PAIR = ("terminal_id", "company_id")
@@ -79,13 +80,13 @@ def numeric_casts(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming record's ids in the four flat dimensions; null where a name is missing or unknown."""
-    resolved = with_ids(_present_values(spark, folder), TableFolder(spark, folder), FLAT_DIMENSIONS, "left")
+    resolved = with_ids(_present_values(spark, folder), open_tables(spark, folder), FLAT_DIMENSIONS, "left")
     return resolved.select(*_RECORD, *(table.key for table in FLAT_DIMENSIONS))
 
 
 def left_join_composite(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming record's city id, found by city and subregion together; null where there is none."""
-    resolved = with_ids(_present_values(spark, folder), TableFolder(spark, folder), [CITIES], "left")
+    resolved = with_ids(_present_values(spark, folder), open_tables(spark, folder), [CITIES], "left")
     return resolved.select(*_RECORD, "origin_city", "subregion", "origin_city_id")
 
 
@@ -97,16 +98,15 @@ def dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all trips under new ids, and show per day that every trip, repeats included, has its own."""
-    with empty_warehouse(spark).changing() as draft:
-        written = draft.append(TRIPS, read(spark, folder, TRIPS).drop(TRIPS.key))
-    days = written.read().groupBy(times.arrival_date())
-    return days.agg(F.count("*").alias("total_trips"), F.count_distinct(TRIPS.key).alias("distinct_ids"))
+    """Append the incoming records with known names, and show that every trip, old or new, has its own id."""
+    warehouse = warehouse_from(spark, folder, linked=[*DIMENSIONS, TRIPS])
+    load_records(warehouse, read(spark, folder, ARRIVALS), add_members=False)
+    return warehouse.read(TRIPS).selectExpr("count(*) AS total_trips", "count(DISTINCT trip_id) AS distinct_ids")
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each trip's passengers, with the names of its terminal and company."""
-    named = with_names(read(spark, folder, TRIPS), TableFolder(spark, folder), [TERMINALS, COMPANIES])
+    named = with_names(read(spark, folder, TRIPS), open_tables(spark, folder), [TERMINALS, COMPANIES])
     return named.select("trip_id", "terminal_name", "company_name", "passengers")
 
 
@@ -188,8 +188,8 @@ def column_difference(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_global_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every route's rank by passengers. Ties share a rank and leave a gap."""
-    numbered = with_position(_route_totals(spark, folder), [], [F.desc("total_passengers"), *ROUTE])
-    return with_shared_rank(numbered, "total_passengers").selectExpr(*ROUTE, "total_passengers", "rank AS route_rank")
+    ranked = with_rank(_route_totals(spark, folder), "total_passengers")
+    return ranked.selectExpr(*ROUTE, "total_passengers", "rank AS route_rank")
 
 
 def top_k(spark: SparkSession, folder: str, limit: int = BUSIEST_ROUTES) -> DataFrame:
@@ -210,7 +210,7 @@ def filter_day_group(
     company_id: int | None = None,
 ) -> DataFrame:
     """The trips behind a day's summary, or behind one terminal's or company's part of it."""
-    trips = TableFolder(spark, folder).read(TRIPS, [day])
+    trips = open_tables(spark, folder).read(TRIPS, [day])
     for column, wanted in zip(_PAIR, (terminal_id, company_id)):
         if wanted is not None:
             trips = trips.where(F.col(column) == wanted)

@@ -7,15 +7,16 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coachyard.operators.frames import split_in_order
 from coachyard.operators.star import with_names
-from coachyard.plans.context import AS_OF, empty_warehouse, read, warehouse_from
+from coachyard.plans.context import AS_OF, empty_warehouse, open_tables, read, warehouse_from
 from coachyard.schema import ARRIVAL_FILES, ARRIVALS, DAILY_STATS, FEED_FIELDS, TERMINALS, TRACED_TRIPS, TRIPS, Table
 from coachyard.sources.csv_feed import unpack_files, unpacked_file_id
-from coachyard.sources.scratch import is_small, scratch_path
-from coachyard.sources.tables import TableFolder
+from coachyard.sources.scratch import scratch_path
+from coachyard.sources.sizing import is_small
 from coachyard.sources.warehouse import Warehouse
 from coachyard.streaming import feed, trips
 from coachyard.streaming.inbox import replay
@@ -31,7 +32,7 @@ _DELIVERY_ORDER = {ARRIVALS: "received_at", TRIPS: "trip_id"}
 def stream_load_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Let the delivered CSV files land in a watched folder, and return the loaded trips by name."""
     warehouse, inbox = empty_warehouse(spark), scratch_path(spark, "inbox")
-    for delivery in split_in_order(read(spark, folder, ARRIVAL_FILES), "received_at", DELIVERIES):
+    for delivery in split_in_order(read(spark, folder, ARRIVAL_FILES), F.col("received_at"), DELIVERIES):
         unpack_files(delivery, inbox)
         feed.load_files(inbox, StreamTarget(warehouse)).awaitTermination()
     tables = warehouse.draft()
@@ -77,7 +78,7 @@ def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_unknown_members(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the incoming records into a list of the names that the dimensions lack."""
-    job = partial(feed.unknown_members, dimensions=TableFolder(spark, folder))
+    job = partial(feed.unknown_members, dimensions=open_tables(spark, folder))
     return _replayed(empty_warehouse(spark), folder, ARRIVALS, job, feed.UNKNOWN_MEMBERS)
 
 

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.functions.feed import parse_field, unless_missing
+from coachyard.functions.names import fold_name
 from coachyard.functions.times import arrival_date
+from coachyard.operators.members import named_members, stored_members
 from coachyard.operators.parsing import usable_records
+from coachyard.operators.similarity import EDIT_KEY, with_edit_keys
 from coachyard.operators.star import with_ids, with_names
-from coachyard.schema import FEED_FIELDS, TRIPS
+from coachyard.schema import FEED_FIELDS, FLAT_DIMENSIONS, TRIPS
+from coachyard.sources.scratch import materialize
 from coachyard.sources.tables import TableSource
 
 
@@ -19,6 +23,7 @@ def feed_profile(arrivals: DataFrame) -> DataFrame:
     Values are counted first, so each distinct text is parsed once.
     """
     counted = arrivals.unpivot([], list(FEED_FIELDS), "field_name", "text").groupBy("field_name", "text").count()
+    # Every field is reported, even of a delivery without records.
     every_field = arrivals.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(FEED_FIELDS))), F.lit(None), F.lit(0)
     )
@@ -77,3 +82,45 @@ def feed_reconciliation(arrivals: DataFrame, tables: TableSource) -> DataFrame:
             F.expr("sum(in_store - pairs) AS stored_only"),
         )
     )
+
+
+def resent_files(arrivals: DataFrame) -> DataFrame:
+    """The files that hold the same records as one received before, in any order, and would double its trips.
+
+    A file is reduced to two sums of record hashes, so its records never have to meet in one task.
+    """
+    texts = [F.coalesce(unless_missing(field), F.lit("")) for field in FEED_FIELDS]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *texts).cast("decimal(28,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    files = materialize(
+        arrivals.groupBy("file_id").agg(F.expr("min(received_at) AS sent"), F.expr("count(*) AS record_count"), *sums)
+    )
+    content = ["record_count", "sum_1", "sum_2"]
+    originals = files.groupBy(*content).agg(F.expr("min(struct(sent, file_id)).file_id AS original_file_id"))
+    copies = files.join(materialize(originals), content).where("file_id != original_file_id")
+    return copies.select("file_id", "original_file_id", "record_count")
+
+
+def suggest_member_names(arrivals: DataFrame, tables: TableSource) -> DataFrame:
+    """The unknown names in a delivery that probably mean a stored member, before a load makes them new ones.
+
+    `likeness` is 'variant' if the two differ only in case, spacing or accents, and 'slip' if they also
+    differ by one character. A variant is preferred, and then the oldest member.
+    """
+    key, folded = ["dimension", "name"], fold_name("name").alias("folded")
+    stored = materialize(stored_members(tables, FLAT_DIMENSIONS).select(*key, "member_id", folded))
+    seen = named_members(arrivals, FLAT_DIMENSIONS).groupBy(*key).agg(F.count("*").alias("row_count"))
+    unknown = materialize(seen.join(stored, key, "left_anti").select("*", folded))
+
+    def matches(names: DataFrame, members: DataFrame, on: list[str], slips: int) -> DataFrame:
+        oldest = members.groupBy("dimension", *on).agg(F.min("member_id").alias("member_id"))
+        return names.join(oldest, ["dimension", *on]).selectExpr(*key, "row_count", f"{slips} AS slips", "member_id")
+
+    return (
+        matches(unknown, stored, ["folded"], slips=0)
+        .union(matches(with_edit_keys(unknown, "folded"), with_edit_keys(stored, "folded"), EDIT_KEY, slips=1))
+        .groupBy(*key, "row_count")
+        .agg(F.expr("min(struct(slips, member_id)) AS best"))
+        .select(*key, "row_count", "best.*")
+        .join(stored.withColumnRenamed("name", "suggested_name"), ["dimension", "member_id"])
+        .selectExpr(*key, "row_count", "member_id", "suggested_name", "IF(slips = 0, 'variant', 'slip') AS likeness")
+    )

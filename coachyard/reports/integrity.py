@@ -45,7 +45,11 @@ def staged_id_clashes(staged: DataFrame, trips: DataFrame) -> DataFrame:
         F.count("*").alias("staged_versions"),
         F.min("batch_id").alias("first_batch_id"),
     )
-    stored = trips.join(staged, "trip_id", "left_semi").groupBy("trip_id").agg(F.count("*").alias("stored_rows"))
+    stored = (
+        trips.join(staged.select("trip_id").distinct(), "trip_id", "left_semi")
+        .groupBy("trip_id")
+        .agg(F.count("*").alias("stored_rows"))
+    )
     return (
         ids.join(stored, "trip_id", "left")
         .fillna(0, ["stored_rows"])

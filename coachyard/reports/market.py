@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachyard.functions.numbers import combined_traffic, percent, rounded_percent, sum_if, traffic
@@ -131,7 +131,7 @@ def rival_departures(trips: DataFrame, within_minutes: int = 10) -> DataFrame:
     departures = trips.groupBy(*SERVICE, "departed_at").count()
     blocks = in_overlapping_blocks(departures, "departed_at", max(2 * HOUR, 4 * reach), reach, reach)
 
-    def departing_around(*keys: str):
+    def departing_around(*keys: str) -> Column:
         return F.sum("count").over(Window.partitionBy("block", *keys).orderBy("second").rangeBetween(-reach, reach))
 
     return (

@@ -18,9 +18,10 @@ from coachyard.functions.times import (
     on_days,
     whole_minutes,
 )
-from coachyard.operators.ranking import with_position, with_shared_rank
+from coachyard.operators.ranking import with_position
 from coachyard.operators.star import labelled
 from coachyard.schema import CITIES, ROUTE, TERMINALS
+from coachyard.sources.scratch import materialize
 
 BUSIEST_ROUTES = 100
 
@@ -78,9 +79,10 @@ def route_pareto(trips: DataFrame) -> DataFrame:
     """All routes from the busiest down, with the share of the network's passengers reached so far."""
     totals = trips.groupBy(*ROUTE).agg(F.sum("passengers").alias("total_passengers"))
     numbered = with_position(totals, [], [F.desc("total_passengers"), *ROUTE], "total_passengers")
-    return with_shared_rank(numbered, "total_passengers").select(
+    ranks = numbered.groupBy("total_passengers").agg(F.min("position").alias("route_rank"))
+    return numbered.join(materialize(ranks), "total_passengers").select(
         *totals.columns,
-        F.col("rank").alias("route_rank"),
+        "route_rank",
         F.col("position").alias("route_position"),
         F.col("running_total").alias("cumulative_passengers"),
         percent("running_total", "group_total").alias("cumulative_pct"),

@@ -17,6 +17,7 @@ from coachyard.functions.feed import unless_missing
 from coachyard.schema import FEED_FIELDS, FEED_HEADERS
 from coachyard.sources.files import Location, load_paths
 from coachyard.sources.scratch import materialize
+from coachyard.sources.sizing import spread
 
 LARGE_FILE_BYTES = 16 * 2**20
 LINES_PER_PIECE = 50_000
@@ -62,7 +63,12 @@ def split_records(files: DataFrame) -> DataFrame:
     `line_no` counts a file's data records from 1. Missing fields are null. A file that has no records, or
     whose header lacks a field, gives rows with a null `line_no` only, so that it is still accounted for.
     """
-    return _split(files.selectExpr("file_id", "content", "0L AS records_before"))
+    return _split(spread(files.selectExpr("file_id", "content", "0L AS records_before"), "file_id"))
+
+
+def files_without_header(records: DataFrame) -> DataFrame:
+    """The `file_id` of every file whose header lacks a field. Only the headers are taken apart for this."""
+    return records.where("NOT has_header").select("file_id").distinct()
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
@@ -78,13 +84,16 @@ def unpacked_file_id(uri: str) -> Column:
 
 
 def _split(texts: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all(F.regexp_replace("content", r"\A\x{FEFF}", ""), F.lit(_RECORD), 0)
+    without_byte_order_mark = F.expr(r"IF(startswith(content, '\uFEFF'), substr(content, 2), content)")
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in FEED_HEADERS.values())
     files = (
-        texts.withColumn("records", records)
-        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
+        texts.withColumn("content", without_byte_order_mark)
+        .withColumn("header", F.regexp_extract("content", _RECORD, 0))
+        # As the output of a generator, the header is not worked out anew by every later use or filter.
+        .withColumn("header", F.explode(F.array(F.transform(_fields(F.col("header")), _unquote))))
         .withColumn("places", F.expr(f"array({places})"))
         .withColumn("has_header", F.expr("coalesce(array_min(places) >= 0, false)"))
+        .withColumn("records", F.regexp_extract_all("content", F.lit(_RECORD), 0))
     )
     data = files.selectExpr(
         "file_id",
@@ -149,12 +158,13 @@ def _align_to_records(chunks: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_id").orderBy("chunk")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     settled = F.max(F.expr("IF(opens = stays_open, flips, 0)")).over(earlier)
+    owner = F.max(F.expr("IF(cut < size, chunk, NULL)")).over(earlier)
     cuts = materialize(
         chunks.drop("text")
         .withColumn("flips", F.zeroifnull(F.sum("opens").over(earlier)))
         .withColumn("settled", F.zeroifnull(settled))
         .withColumn("cut", F.expr("IF((flips - settled) % 2 = 1, overhang, 0)"))
-        .select("file_id", "chunk", "cut", F.max(F.expr("IF(cut < size, chunk, NULL)")).over(earlier).alias("owner"))
+        .select("file_id", "chunk", "cut", owner.alias("owner"))
     )
     chunks = chunks.join(cuts, ["file_id", "chunk"])
     overhangs = (
@@ -183,10 +193,9 @@ def _with_headers(pieces: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("records").over(earlier)).alias("seen"),
         F.max("records").over(Window.partitionBy("file_id")).alias("most"),
     )
-    return (
-        pieces.join(materialize(places), ["file_id", "chunk"])
-        .where("records > 0 OR most = 0")
-        .selectExpr("file_id", "concat_ws(char(10), header, text) AS content", "greatest(seen - 1, 0) AS records_before")
+    placed = pieces.join(materialize(places), ["file_id", "chunk"]).where("records > 0 OR most = 0")
+    return placed.selectExpr(
+        "file_id", "concat_ws(char(10), header, text) AS content", "greatest(seen - 1, 0) AS records_before"
     )
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 
 from coachyard.session import overridden
 
@@ -30,6 +31,7 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
+        # The names cross from the JVM as one text, because a call per name is slow in a large folder.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
@@ -77,8 +79,22 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which many folders are listed with one task per core instead of one per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """Load exactly these files or folders, listing them with one task per core instead of one per path."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    """Load exactly these files or folders."""
+    with overridden(spark, listing_settings(spark)):
         return reader.load([literal_path(path) for path in paths])
+
+
+def write_parquet(
+    rows: DataFrame, path: str, metrics: Mapping[str, Column], partition_by: str | None = None
+) -> dict[str, Any]:
+    """Write to a new folder, and evaluate the aggregates in `metrics` over all rows in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
+    observed.write.parquet(path, partitionBy=partition_by)
+    return observation.get

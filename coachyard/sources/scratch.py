@@ -7,17 +7,16 @@ import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from coachyard.sources.files import TemporaryFolder, literal_path
-
-SMALL_INPUT_SETTING = "spark.coachyard.smallInputBytes"
-SMALL_INPUT_BYTES = 32 * 2**20
+from coachyard.sources.files import TemporaryFolder, literal_path, write_parquet
 
 _application_folders: dict[tuple[str, str], str] = {}
+_application_folders_lock = Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -52,24 +51,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def materialize_with(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and evaluate aggregates over all of them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
-    return stored, observation.get
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` are together no more than one task's share. Unknown sizes are large."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size())) <= limit
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    observed = write_parquet(rows, path, metrics)
+    return spark.read.schema(rows.schema).parquet(literal_path(path)), observed
 
 
 def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = TemporaryFolder(spark, shared).uri
-    return _application_folders[key]
+    with _application_folders_lock:
+        if key not in _application_folders:
+            _application_folders[key] = TemporaryFolder(spark, shared).uri
+        return _application_folders[key]
 
 
 def _shared_folder(spark: SparkSession) -> str:

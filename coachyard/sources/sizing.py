@@ -1,0 +1,21 @@
+"""Telling small inputs from large ones, for the few steps that are done differently on each."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+SMALL_INPUT_SETTING = "spark.coachyard.smallInputBytes"
+SMALL_INPUT_BYTES = 32 * 2**20
+SMALL_INPUT_TASKS = 8
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` are together no more than one task's share. Unknown sizes are large."""
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size())) <= limit
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to a few tasks ahead of costly work. A large one has many splits already."""
+    return rows.repartition(SMALL_INPUT_TASKS, *keys) if is_small(rows) else rows

@@ -8,7 +8,7 @@ folders through a `Draft`, and publishes them with one small file that lists eac
     <root>/trips/write=<id>/arrival_date=2024-12-25/part-*.parquet
 
 A job that fails before that last step has changed nothing. No file is ever overwritten or deleted, so
-running queries stay valid. One job writes at a time; a draft that was overtaken refuses to publish.
+running queries stay valid.
 """
 
 from __future__ import annotations
@@ -16,25 +16,29 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 from datetime import date
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.functions.times import on_days
 from coachyard.schema import CORE_TABLES, Table
-from coachyard.sources.files import Location, load_paths
-from coachyard.sources.scratch import is_small
+from coachyard.sources.files import Location, load_paths, write_parquet
+from coachyard.sources.sizing import is_small, spread
 from coachyard.sources.tables import empty_table, read_parquet
 
-DAY = "arrival_date"
+DAY_PARTITION = "arrival_date"
+
+_publishing = Lock()
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job published while this one was writing. Running the job again is safe."""
+    """Another job changed a table that this one used. Running this one again is safe."""
 
 
 @dataclass(frozen=True)
@@ -55,10 +59,11 @@ class Contents:
         folders: the folders that hold its rows, relative to the table's own folder.
         linked: existing Parquet whose rows also belong to the table, except on `replaced_days`.
         last_id: the highest id that the table ever held, once it is known.
-        progress: how far each resumable job has come. It is published together with the job's rows.
+        progress: how far each resumable job has come.
     """
 
     columns: dict[str, str]
+    serial: bool
     day_of: str | None
     folders: list[str] = field(default_factory=list)
     linked: str | None = None
@@ -78,13 +83,13 @@ class Warehouse:
     def create(cls, spark: SparkSession, root: str) -> Warehouse:
         """Open the warehouse at `root`, starting it with seven empty tables if there is none."""
         warehouse = cls(spark, root)
-        if not warehouse._versions():
-            draft = Draft(warehouse, 0, {})
-            for table in CORE_TABLES:
-                draft.create(table)
-            draft.publish()
+        if not warehouse.exists():
+            warehouse.write_version(1, {table.name: _no_rows(table) for table in CORE_TABLES})
         return warehouse
 
+    def exists(self) -> bool:
+        return bool(self._versions())
+
     def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
         """A table's published rows. Derived tables, such as reports, are read by name."""
         draft = self.draft()
@@ -92,11 +97,8 @@ class Warehouse:
 
     def draft(self) -> Draft:
         """Start from the newest version. Later versions do not show through the draft."""
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"There is no warehouse at {self.root}")
-        entries = json.loads(self.version_file(versions[-1]).read_text())
-        return Draft(self, versions[-1], {name: Contents(**entry) for name, entry in entries.items()})
+        _, tables = self.newest_version()
+        return Draft(self, tables)
 
     @contextmanager
     def changing(self) -> Iterator[Draft]:
@@ -105,8 +107,22 @@ class Warehouse:
         yield draft
         draft.publish()
 
-    def version_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
+    def newest_version(self) -> tuple[int, dict[str, Contents]]:
+        number = max(self._versions(), default=None)
+        if number is None:
+            raise FileNotFoundError(f"There is no warehouse at {self.root}")
+        entries = json.loads(self._version_file(number).read_text())
+        return number, {name: Contents(**entry) for name, entry in entries.items()}
+
+    def write_version(self, number: int, tables: Mapping[str, Contents]) -> None:
+        entries = {name: asdict(contents) for name, contents in tables.items()}
+        try:
+            self._version_file(number).create_text(json.dumps(entries, indent=1))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"Another application published to {self.root} first") from error
+
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.root}/_versions/{number:010d}.json")
 
     def _versions(self) -> list[int]:
         names = Location(self.spark, f"{self.root}/_versions").names()
@@ -116,46 +132,50 @@ class Warehouse:
 class Draft:
     """One version of a warehouse plus writes that nobody else sees until `publish`."""
 
-    def __init__(self, warehouse: Warehouse, version: int, tables: dict[str, Contents]):
+    def __init__(self, warehouse: Warehouse, tables: dict[str, Contents]):
         self.spark = warehouse.spark
         self._warehouse = warehouse
-        self._version = version
         self._tables = tables
+        self._started_from = deepcopy(tables)
+        self._read_tables: set[str] = set()
 
     def tables(self) -> dict[str, Table]:
         """Every table by name, with the columns that it was created or written with."""
-        return {name: Table(name, entry.columns, day_of=entry.day_of) for name, entry in self._tables.items()}
-
-    def contents(self, table: Table) -> Contents:
-        """The table's entry. A table that was never written is empty."""
-        if table.name not in self._tables:
-            self.create(table)
-        return self._tables[table.name]
+        return {
+            name: Table(name, contents.columns, contents.serial, day_of=contents.day_of)
+            for name, contents in self._tables.items()
+        }
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The table's rows. With `days`, the folders of other days are not even listed."""
-        contents = self.contents(table)
+        """The table's rows, none if it was never written. With `days`, other days are not even listed."""
+        self._read_tables.add(table.name)
+        contents = self._tables.get(table.name) or _no_rows(table)
         days = None if days is None else set(days)
-        folders = [folder for folder in contents.folders if days is None or folder_day(folder) in days]
-        rows = self._read_folders(table, folders)
-        if contents.linked:
-            linked = read_parquet(self.spark, contents.linked, table, days)
-            if contents.replaced_days:
-                replaced = [date.fromisoformat(day) for day in contents.replaced_days]
-                linked = linked.where(~on_days(table.day_of, replaced))
-            rows = rows.unionByName(linked)
-        return rows
+        rows = self._read_folders(table, [each for each in contents.folders if days is None or _day(each) in days])
+        if not contents.linked:
+            return rows
+        replaced = on_days(table.day_of, [date.fromisoformat(day) for day in contents.replaced_days])
+        return rows.unionByName(read_parquet(self.spark, contents.linked, table, days).where(~replaced))
+
+    def written_days(self, table: Table) -> list[date]:
+        """The day of each folder of a partitioned table. A day repeats once per append that touched it."""
+        return [_day(folder) for folder in self._contents(table).folders]
 
     def last_id(self, table: Table) -> int:
         """The id above which new rows are numbered. Only a linked table is scanned for it, once."""
-        contents = self.contents(table)
+        contents = self._contents(table)
         if contents.last_id is None and contents.linked:
-            contents.last_id = self.read(table).agg(F.max(table.key)).first()[0]
+            linked = read_parquet(self.spark, contents.linked, table)
+            contents.last_id = linked.agg(F.max(table.key)).first()[0]
         return contents.last_id or 0
 
+    def progress(self, table: Table) -> dict[str, Any]:
+        """Notes in which a resumable job says how far it has come. They are published with its rows."""
+        return self._contents(table).progress
+
     def create(self, table: Table) -> None:
         """Drop the table if it is present and start it again, empty."""
-        self._tables[table.name] = Contents(dict(table.columns), table.day_of)
+        self._tables[table.name] = _no_rows(table)
 
     def drop(self, table: Table) -> None:
         self._tables.pop(table.name, None)
@@ -163,40 +183,38 @@ class Draft:
     def link(self, table: Table, path: str) -> None:
         """Start the table as a copy-on-write copy of existing Parquet, which is only ever read."""
         self.create(table)
-        self.contents(table).linked = Location(self.spark, path).uri
+        self._contents(table).linked = Location(self.spark, path).uri
 
     def append(self, table: Table, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> Written:
         """Add rows to the table, and evaluate the aggregates in `metrics` over them on the way."""
-        contents = self.contents(table)
         measured = {"_count": F.count("*"), **(metrics or {})}
         if table.serial:
             measured["_last_id"] = F.max(table.key)
-        observation = Observation()
-        rows = self._lay_out(table, rows).observe(observation, *(v.alias(k) for k, v in measured.items()))
-
         folder = f"write={uuid4().hex}"
         path = f"{self._warehouse.root}/{table.name}/{folder}"
-        rows.write.parquet(path, partitionBy=DAY if table.day_of else None)
-        observed = observation.get
+        observed = write_parquet(self._lay_out(table, rows), path, measured, DAY_PARTITION if table.day_of else None)
+
         if table.day_of:
-            folders = [f"{folder}/{day}" for day in Location(self.spark, path).names() if day.startswith(DAY)]
+            names = Location(self.spark, path).names()
+            folders = [f"{folder}/{name}" for name in names if name.startswith(DAY_PARTITION)]
+            days = [_day(each) for each in folders]
         else:
-            folders = [folder] if observed["_count"] else []
+            folders, days = [folder] if observed["_count"] else [], []
 
+        contents = self._contents(table)
         contents.columns.update(table.columns)
         contents.folders += folders
-        ids = (contents.last_id, observed.get("_last_id"))
-        contents.last_id = max((last for last in ids if last is not None), default=None)
-        days = [folder_day(folder) for folder in folders] if table.day_of else []
+        known_ids = [last for last in (contents.last_id, observed.get("_last_id")) if last is not None]
+        contents.last_id = max(known_ids, default=None)
         return Written(observed["_count"], days, observed, lambda: self._read_folders(table, folders))
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
-        """Make `rows` the whole table. They may be derived from the table itself."""
+        """Make `rows` the whole table. They may be derived from the table itself. Old ids are not reused."""
+        emptied = _no_rows(table)
+        emptied.progress = self.progress(table)
         if table.serial:
-            self.last_id(table)
-        contents = self.contents(table)
-        contents.columns, contents.day_of = dict(table.columns), table.day_of
-        contents.folders, contents.linked, contents.replaced_days = [], None, []
+            emptied.last_id = self.last_id(table) or None
+        self._tables[table.name] = emptied
         return self.append(table, rows)
 
     def save(self, name: str, rows: DataFrame, day_of: str | None = None) -> Written:
@@ -205,51 +223,63 @@ class Draft:
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> Written:
         """Put `rows` in the place of everything that the table holds for the given days."""
-        if table.serial:
-            self.last_id(table)
-        contents, days = self.contents(table), set(days)
-        contents.folders = [folder for folder in contents.folders if folder_day(folder) not in days]
+        contents, days = self._contents(table), set(days)
+        contents.folders = [folder for folder in contents.folders if _day(folder) not in days]
         if contents.linked:
             contents.replaced_days = sorted({*contents.replaced_days, *(day.isoformat() for day in days)})
         return self.append(table, rows)
 
     def publish(self) -> None:
-        """Make all of the draft's writes visible at once."""
-        entries = {name: asdict(contents) for name, contents in self._tables.items()}
-        try:
-            self._warehouse.version_file(self._version + 1).create_text(json.dumps(entries, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self._warehouse.root} changed while this job ran") from error
-        self._version += 1
+        """Make all of the draft's writes visible at once.
+
+        Jobs on different tables may run side by side. If another one has meanwhile changed a table that
+        this draft read or wrote, nothing is published.
+        """
+        changed = _differing(self._started_from, self._tables)
+        if not changed:
+            return
+        with _publishing:
+            number, newest = self._warehouse.newest_version()
+            if overtaken := _differing(self._started_from, newest) & (changed | self._read_tables):
+                raise ConcurrentWriteError(f"Another job changed {', '.join(sorted(overtaken))} while this one ran")
+            theirs = {name: contents for name, contents in newest.items() if name not in changed}
+            ours = {name: contents for name, contents in self._tables.items() if name in changed}
+            self._warehouse.write_version(number + 1, theirs | ours)
+        self._started_from = deepcopy(self._tables)
+
+    def _contents(self, table: Table) -> Contents:
+        return self._tables.setdefault(table.name, _no_rows(table))
 
     def _lay_out(self, table: Table, rows: DataFrame) -> DataFrame:
         columns = dict(table.columns)
         if table.day_of:
-            columns[DAY] = "date"
-            rows = rows.withColumn(DAY, F.to_date(table.day_of))
-            if is_small(rows):
-                rows = rows.repartition(self.spark.sparkContext.defaultParallelism, DAY)
-            else:
-                # Gathers each day into few files, and splits a busy day over as many tasks as it needs.
-                rows = rows.hint("rebalance", DAY)
+            columns[DAY_PARTITION] = "date"
+            rows = rows.withColumn(DAY_PARTITION, F.to_date(table.day_of))
+            # A rebalance gathers each day into few files, and splits a busy day over as many tasks as it needs.
+            rows = spread(rows, DAY_PARTITION) if is_small(rows) else rows.hint("rebalance", DAY_PARTITION)
         if table.serial:
             # Ids are drawn after the last shuffle, where a retried task cannot clash with a finished one.
             new_id = F.monotonically_increasing_id() + (self.last_id(table) + 1)
-            given = table.key in rows.columns
-            rows = rows.withColumn(table.key, F.coalesce(table.key, new_id) if given else new_id)
+            rows = rows.withColumn(table.key, F.coalesce(table.key, new_id) if table.key in rows.columns else new_id)
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table)
         base = f"{self._warehouse.root}/{table.name}"
-        partitions = {"write": "string", DAY: "date"} if table.day_of else {"write": "string"}
-        stored = replace(table, columns={**table.columns, **partitions})
+        partitions = {"write": "string", DAY_PARTITION: "date"} if table.day_of else {"write": "string"}
+        stored = Table(table.name, {**table.columns, **partitions})
         reader = self.spark.read.format("parquet").schema(stored.ddl).option("basePath", base)
-        rows = load_paths(self.spark, reader, [f"{base}/{folder}" for folder in folders])
-        return rows.selectExpr(*table.columns)
+        return load_paths(self.spark, reader, [f"{base}/{folder}" for folder in folders]).selectExpr(*table.columns)
+
+
+def _no_rows(table: Table) -> Contents:
+    return Contents(dict(table.columns), table.serial, table.day_of)
 
 
-def folder_day(folder: str) -> date:
-    """The arrival day whose rows a folder of a partitioned table holds."""
+def _day(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
+
+
+def _differing(before: Mapping[str, Contents], after: Mapping[str, Contents]) -> set[str]:
+    return {name for name in before.keys() | after.keys() if before.get(name) != after.get(name)}

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coachyard.functions.numbers import traffic
 from coachyard.functions.times import clock_seconds, whole_minutes
-from coachyard.jobs.dimensions import MEMBER, named_members, stored_members
 from coachyard.jobs.load import write_records
+from coachyard.operators.members import named_members, stored_members
 from coachyard.operators.parsing import usable_records
 from coachyard.operators.timeline import with_earlier_maximum
 from coachyard.reports.market import rank_companies
@@ -76,7 +76,11 @@ TERMINAL_CLOCKS = Table(
 
 
 def load_files(folder: str, target: StreamTarget, files_per_batch: int = 10_000) -> StreamingQuery:
-    """Load each CSV file that lands under a folder. Refused files are noted in the ledger and passed over."""
+    """Load each CSV file that lands under a folder. Refused files are noted in the ledger and passed over.
+
+    The stream carries paths, at most `files_per_batch` at a time, so that a batch can be read like any
+    other delivery, with its large files split between tasks. A file must appear whole, as by a rename.
+    """
 
     def load(draft: Draft, files: DataFrame) -> None:
         paths = [file.path for file in files.collect()]
@@ -113,10 +117,13 @@ def distinct_arrivals(arrivals: DataFrame, target: StreamTarget) -> StreamingQue
 
 
 def unknown_members(arrivals: DataFrame, dimensions: TableSource, target: StreamTarget) -> StreamingQuery:
-    """Keep `UNKNOWN_MEMBERS` current: the valid names in the feed that the flat dimensions lack."""
+    """Keep `UNKNOWN_MEMBERS` current: the valid names in the feed that the flat dimensions lack.
+
+    All names are counted, and only the counts are checked against the dimensions. So a busy name never
+    reaches a join as rows, and a name leaves the list once it has been loaded.
+    """
     sightings = (
         named_members(arrivals, FLAT_DIMENSIONS)
-        .join(stored_members(dimensions, FLAT_DIMENSIONS), MEMBER, "left_anti")
         .groupBy("dimension", "name")
         .agg(
             F.count("*").alias("row_count"),
@@ -124,7 +131,12 @@ def unknown_members(arrivals: DataFrame, dimensions: TableSource, target: Stream
             F.max("received_at").alias("last_received_at"),
         )
     )
-    return target.start(sightings, UNKNOWN_MEMBERS, lambda draft, rows: draft.replace(UNKNOWN_MEMBERS, rows), "complete")
+
+    def write(draft: Draft, seen: DataFrame) -> None:
+        known = stored_members(dimensions, FLAT_DIMENSIONS)
+        draft.replace(UNKNOWN_MEMBERS, seen.join(known, ["dimension", "name"], "left_anti"))
+
+    return target.start(sightings, UNKNOWN_MEMBERS, write, "complete")
 
 
 def late_arrivals(arrivals: DataFrame, target: StreamTarget, allowed_minutes: int = 1440) -> StreamingQuery:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coachyard.operators.frames import split_in_order
 from coachyard.schema import Table
 from coachyard.sources.files import Location
 from coachyard.sources.scratch import scratch_path
+from coachyard.sources.sizing import spread
 
 # By default a file source ignores files that are a week older than the newest one that it has seen.
 _ANY_AGE = "36500d"
@@ -41,6 +43,6 @@ def replay(rows: DataFrame, order: str, start: Callable[[DataFrame], StreamingQu
     inbox = scratch_path(spark, "inbox")
     Location(spark, inbox).create_folder()
     stream = spark.readStream.schema(rows.schema).parquet(inbox)
-    for delivery in split_in_order(rows, order, batches) or [rows]:
-        delivery.write.mode("append").parquet(inbox)
+    for delivery in split_in_order(rows, F.col(order), batches) or [rows]:
+        spread(delivery, order).write.mode("append").parquet(inbox)
         start(stream).awaitTermination()

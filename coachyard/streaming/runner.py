@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coachyard.schema import Table
 from coachyard.session import overridden
+from coachyard.sources.files import listing_settings
 from coachyard.sources.scratch import materialize, scratch_scope
 from coachyard.sources.warehouse import Draft, Warehouse
 
@@ -44,7 +45,8 @@ class StreamTarget:
         """Start or resume the one stream that feeds `table`, passing each micro-batch to `write`.
 
         The batch's number is published together with its rows. If Spark repeats a batch after a stop, the
-        number shows that it already took effect.
+        number shows that it already took effect. `write` gets the batch as a stored table, so it can read it
+        more than once, and with the adaptive execution that a stateful stream itself goes without.
         """
         spark = self.warehouse.spark
 
@@ -53,7 +55,7 @@ class StreamTarget:
                 # Even a repeated batch is computed, because that is what brings Spark's state up to date.
                 rows = materialize(batch, spark)
                 draft = self.warehouse.draft()
-                progress = draft.contents(table).progress
+                progress = draft.progress(table)
                 if number > progress.get("stream batch", -1):
                     write(draft, rows)
                     progress["stream batch"] = number
@@ -62,13 +64,13 @@ class StreamTarget:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with overridden(spark, STATE_SETTINGS | partitions):
+        with overridden(spark, STATE_SETTINGS | listing_settings(spark) | partitions):
             return writer.start(checkpointLocation=self._checkpoint(table))
 
     def _checkpoint(self, table: Table) -> str:
         # The table remembers its checkpoint, so a table that is recreated starts its stream from scratch.
         draft = self.warehouse.draft()
-        progress = draft.contents(table).progress
+        progress = draft.progress(table)
         if "stream checkpoint" not in progress:
             progress["stream checkpoint"] = f"_streams/{table.name}-{uuid4().hex}"
             draft.publish()

@@ -17,7 +17,7 @@ from coachyard.operators.timeline import merge_spans
 from coachyard.operators.upsert import upsert
 from coachyard.reports.summary import daily_totals
 from coachyard.schema import DAILY_STATS, ROUTE, TERMINALS, Table
-from coachyard.sources.warehouse import Draft, folder_day
+from coachyard.sources.warehouse import Draft
 from coachyard.streaming.runner import StreamTarget
 
 _TRAFFIC = {"total_trips": "bigint", "total_passengers": "bigint"}
@@ -73,7 +73,7 @@ def arrival_waves(trips: DataFrame, target: StreamTarget, gap_minutes: int = 30)
     """Keep `ARRIVAL_WAVES` current: each route's runs of arrivals that are at most `gap_minutes` apart.
 
     A late trip can unite two waves at any time, so no wave is ever final and the table itself is the state.
-    A batch reopens the waves that end on or after the first day that its earliest trip can reach.
+    A batch rewrites only the days on which a wave ends that its trips can reach. The gap is at most a day.
     """
     singles = trips.selectExpr(
         *ROUTE,
@@ -84,10 +84,20 @@ def arrival_waves(trips: DataFrame, target: StreamTarget, gap_minutes: int = 30)
     )
 
     def write(draft: Draft, arrived: DataFrame) -> None:
-        reach = arrived.selectExpr(f"to_date(min(first_arrival) - INTERVAL {gap_minutes} MINUTES)").first()[0]
-        days = {day for day in map(folder_day, draft.contents(ARRIVAL_WAVES).folders) if day >= (reach or date.max)}
+        reach = (F.expr(f"first_arrival + INTERVAL {step * gap_minutes} MINUTES") for step in (-1, 0, 1))
+        days = _last_days_of_waves_on(draft, days_of(arrived, *reach))
         spans = draft.read(ARRIVAL_WAVES, days).union(arrived)
         waves = merge_spans(spans, ROUTE, "first_arrival", "last_arrival", gap_minutes * MINUTE, list(_TRAFFIC))
         draft.replace_days(ARRIVAL_WAVES, waves, days)
 
     return target.start(singles, ARRIVAL_WAVES, write)
+
+
+def _last_days_of_waves_on(draft: Draft, days: list[date]) -> set[date]:
+    """The days themselves, and the later ones on which a stored wave ends that ran through one of them."""
+    later = {day for day in draft.written_days(ARRIVAL_WAVES) if days and day > days[0]} - set(days)
+    if not later:
+        return set(days)
+    spanned = F.sequence(F.to_date("first_arrival"), F.to_date("last_arrival"))
+    running_on = draft.read(ARRIVAL_WAVES, later).where(F.arrays_overlap(spanned, F.lit(days)))
+    return {*days, *days_of(running_on, "last_arrival")}
