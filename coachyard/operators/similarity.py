@@ -74,7 +74,8 @@ def top_overlaps(
         .join(sizes.toDF("other", "other_size"), "other")
         .selectExpr("id", "other", "shared", "shared / (size + other_size - shared) AS overlap")
     )
-    return first_per_group(scored, ["id"], [F.desc("overlap"), "other"], count)
+    best = first_per_group(scored, ["id"], [F.desc("overlap"), "other"], count)
+    return best.select("id", "position", "other", "shared", "overlap")
 
 
 def _profiles(busy: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -69,8 +69,10 @@ def heavy_routes(trips: DataFrame, share: float = 0.0025, tolerance: float = 0.0
         .groupBy("part")
         .agg(F.count("*").alias("trips"), F.expr(f"approx_top_k_accumulate({route}, {tracked}) AS sketch"))
     )
+    # Without a grouping key, each task that has no rows would add a blank sketch, which Spark cannot merge.
     return (
-        sketches.selectExpr("sum(trips) AS all_trips", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr("sum(trips) AS all_trips"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr("all_trips", f"inline(approx_top_k_estimate(sketch, {tracked}))")
         .where(F.col("count") >= F.col("all_trips") * share)
         .selectExpr(

@@ -15,9 +15,13 @@ from pyspark.sql import SparkSession
 # busy days of a write, so it should stay on in any session that runs the library on large data.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches run the same generated code again and again. These let them reuse it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 _settings_lock = RLock()

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coachyard.functions.feed import unless_missing
 from coachyard.schema import FEED_FIELDS, FEED_HEADERS
 from coachyard.sources.files import Location, load_paths
 from coachyard.sources.scratch import materialize
@@ -60,8 +59,9 @@ def read_records(
 def split_records(files: DataFrame) -> DataFrame:
     """Split each file's `content` into `file_id`, `line_no`, `has_header` and the eight fields as text.
 
-    `line_no` counts a file's data records from 1. Missing fields are null. A file that has no records, or
-    whose header lacks a field, gives rows with a null `line_no` only, so that it is still accounted for.
+    `line_no` counts a file's data records from 1. Fields are unquoted and otherwise as received; those that a
+    short record lacks are null. A file that has no records, or whose header lacks a field, gives rows with a
+    null `line_no` only, so that it is still accounted for.
     """
     return _split(spread(files.selectExpr("file_id", "content", "0L AS records_before"), "file_id"))
 
@@ -111,7 +111,6 @@ def _split(texts: DataFrame) -> DataFrame:
             *(f"get(fields, places[{index}]) AS {field}" for index, field in enumerate(FEED_FIELDS)),
         )
         .withColumns({field: _unquote(F.col(field)) for field in FEED_FIELDS})
-        .withColumns({field: unless_missing(field) for field in FEED_FIELDS})
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coachyard.operators.frames import split_in_order
 from coachyard.schema import Table
-from coachyard.sources.files import Location
+from coachyard.sources.files import Location, literal_path
 from coachyard.sources.scratch import scratch_path
 from coachyard.sources.sizing import spread
 
@@ -21,7 +21,7 @@ _ANY_AGE = "36500d"
 def watch_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the rows of the Parquet files that land in a folder."""
     reader = spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    return reader.parquet(folder)
+    return reader.parquet(literal_path(folder))
 
 
 def watch_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -30,7 +30,7 @@ def watch_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
         "path string, modificationTime timestamp, length bigint, content binary"
     )
     reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    return reader.load(folder).select("path")
+    return reader.load(literal_path(folder)).select("path")
 
 
 def replay(rows: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
@@ -42,7 +42,7 @@ def replay(rows: DataFrame, order: str, start: Callable[[DataFrame], StreamingQu
     spark = rows.sparkSession
     inbox = scratch_path(spark, "inbox")
     Location(spark, inbox).create_folder()
-    stream = spark.readStream.schema(rows.schema).parquet(inbox)
+    stream = spark.readStream.schema(rows.schema).parquet(literal_path(inbox))
     for delivery in split_in_order(rows, F.col(order), batches) or [rows]:
         spread(delivery, order).write.mode("append").parquet(inbox)
         start(stream).awaitTermination()
