@@ -6,15 +6,17 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coachyard.jobs import cleanup, load, publish, sql_access, staging, summary, upkeep
+from coachyard.jobs import cleanup, load, migration, publish, sql_access, staging, summary, upkeep
 from coachyard.plans.catalog import all_plans
 from coachyard.schema import STAGED_TRIPS
 from coachyard.session import build_session
 from coachyard.sources.csv_feed import read_records
+from coachyard.sources.jdbc import Database
 from coachyard.sources.tables import TableFolder, read_parquet
 from coachyard.sources.warehouse import Warehouse
 from coachyard.streaming.feed import load_files
@@ -53,6 +55,16 @@ def _import_tables(spark: SparkSession, options: Namespace) -> None:
     upkeep.copy_tables(Warehouse.create(spark, options.warehouse), TableFolder(spark, options.path))
 
 
+def _import_database(spark: SparkSession, options: Namespace) -> None:
+    """Replace the seven core tables with those in a relational database."""
+    migration.import_database(Warehouse.create(spark, options.warehouse), _database(spark, options), options.spanish)
+
+
+def _export_database(spark: SparkSession, options: Namespace) -> None:
+    """Append the seven core tables to a relational database."""
+    migration.export_database(Warehouse(spark, options.warehouse), _database(spark, options), options.spanish)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Append the trips in a CSV file or a folder of them, and refresh the days that they touch."""
     records = read_records(spark, options.path)
@@ -111,10 +123,10 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     upkeep.compact(Warehouse(spark, options.warehouse), options.table)
 
 
-def _unused_folders(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that the newest version no longer needs."""
-    for folder in upkeep.unused_folders(Warehouse(spark, options.warehouse)):
-        print(folder)
+def _unused_paths(spark: SparkSession, options: Namespace) -> None:
+    """List the files and folders that the newest version no longer needs."""
+    for path in upkeep.unused_paths(Warehouse(spark, options.warehouse)):
+        print(path)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -130,6 +142,11 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     _deliver(plan(spark, options.path, **parameters), options)
 
 
+def _database(spark: SparkSession, options: Namespace) -> Database:
+    password = options.password_file.read_text().rstrip("\n") if options.password_file else None
+    return Database(spark, options.url, options.user, password)
+
+
 def _plan_parameter(plan: Callable[..., DataFrame], name: str, text: str) -> object:
     kind = get_type_hints(plan).get(name)
     for known, parse in _PARSERS.items():
@@ -171,6 +188,10 @@ def _parser() -> ArgumentParser:
         "table": {"help": "a table's name"},
         "query": {"help": "a Spark SQL query"},
         "plan": {"choices": all_plans(), "metavar": "plan", "help": "a name that the plans command lists"},
+        "url": {"help": "the database's JDBC address"},
+        "--user": {"help": "the database user"},
+        "--password-file": {"type": Path, "help": "a file that holds the user's password"},
+        "--spanish": {"action": "store_true", "help": "the database names its tables and columns in Spanish"},
         "--as-of": {"type": datetime.fromisoformat, "help": "the stamp on refreshed rows (default: now)"},
         "--only-new": {"action": "store_true", "help": "pass over files that were loaded or refused before"},
         "--every": {"help": "look this often, such as '1 minute' (default: catch up and stop)"},
@@ -180,10 +201,13 @@ def _parser() -> ArgumentParser:
         "--rows": {"type": int, "default": 100, "help": "how many rows to show (default: 100)"},
     }
     result = ["--output", "--format", "--rows"]
+    database = ["url", "--user", "--password-file", "--spanish"]
     commands = {
         "rebuild": (_rebuild, ["warehouse", "path", "day", "--as-of"]),
         "reset": (_reset, ["warehouse"]),
         "import-tables": (_import_tables, ["warehouse", "path"]),
+        "import-database": (_import_database, ["warehouse", *database]),
+        "export-database": (_export_database, ["warehouse", *database]),
         "load": (_load, ["warehouse", "path", "--only-new", "--as-of"]),
         "watch": (_watch, ["warehouse", "path", "--every"]),
         "refresh": (_refresh, ["warehouse", "day", "--as-of", *result]),
@@ -194,7 +218,7 @@ def _parser() -> ArgumentParser:
         "merge-companies": (_merge_companies, ["warehouse", "--as-of", *result]),
         "export-details": (_export_details, ["warehouse"]),
         "compact": (_compact, ["warehouse", "table"]),
-        "unused-folders": (_unused_folders, ["warehouse"]),
+        "unused-paths": (_unused_paths, ["warehouse"]),
         "sql": (_sql, ["warehouse", "query", *result]),
         "run": (_run, ["plan", "path", "--set", *result]),
     }

@@ -11,11 +11,11 @@ _WIDE_INTEGER = "decimal(30,0)"
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     """The integer nearest to the quotient of two integers, halves away from zero. Null for a divisor of 0.
 
-    Floating point would put some exact halves on the wrong side. With truncating division the rounded
-    value of q is trunc(2q) - trunc(q), whatever the signs.
+    Floating point would put some exact halves on the wrong side. So the quotient is truncated, and then moved
+    one step away from zero if the divisor fits into twice the remainder.
     """
-    dividend, divisor = dividend.cast(_WIDE_INTEGER), F.nullifzero(divisor)
-    return F.call_function("div", dividend * 2, divisor) - F.call_function("div", dividend, divisor)
+    divisor = F.nullifzero(divisor)
+    return F.call_function("div", dividend, divisor) + F.call_function("div", dividend % divisor * 2, divisor)
 
 
 def rounded_percent(part: str, whole: str) -> Column:

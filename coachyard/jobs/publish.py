@@ -15,7 +15,7 @@ from coachyard.operators.star import with_names
 from coachyard.reports.market import market_share
 from coachyard.reports.routes import route_peak_ranking
 from coachyard.reports.summary import daily_report
-from coachyard.schema import CITIES, COMPANIES, DAILY_STATS, FEED_FIELDS, TERMINALS, TRIPS, Table
+from coachyard.schema import CITIES, COMPANIES, DAILY_STATS, FEED_FIELDS, TERMINALS, TRIPS
 from coachyard.session import concurrently
 from coachyard.sources.csv_feed import read_records
 from coachyard.sources.scratch import scratch_scope

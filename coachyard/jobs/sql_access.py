@@ -7,37 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from coachyard.reports.summary import daily_totals
-from coachyard.schema import CORE_TABLES, TRIPS, Table
+from coachyard.schema import CORE_TABLES, SPANISH_COLUMNS, SPANISH_TABLES, TRIPS, Table
 from coachyard.sources.tables import TableSource
 from coachyard.sources.warehouse import Warehouse
 
-# The Spanish names of the tables, columns and routine, for SQL that was written against those.
-SPANISH_TABLES = {
-    "terminals": "terminales",
-    "companies": "empresas",
-    "subregions": "subregiones",
-    "cities": "ciudades",
-    "vehicle_classes": "clases_vehiculo",
-    "trips": "viajes",
-    "daily_stats": "estadisticas_diarias",
-}
-SPANISH_COLUMNS = {
-    "name": "nombre",
-    "company_id": "empresa_id",
-    "city_id": "ciudad_id",
-    "vehicle_class_id": "clase_vehiculo_id",
-    "trip_id": "viaje_id",
-    "origin_city_id": "origen_ciudad_id",
-    "departed_at": "fecha_salida",
-    "arrived_at": "fecha_llegada",
-    "passengers": "cantidad_pasajeros",
-    "stat_id": "estadistica_id",
-    "arrival_date": "fecha_llegada_dia",
-    "total_trips": "total_viajes",
-    "total_passengers": "total_pasajeros",
-    "avg_minutes": "tiempo_promedio_minutos",
-    "updated_at": "ultima_actualizacion",
-}
 SPANISH_FUNCTION = "calcular_duracion_promedio"
 
 

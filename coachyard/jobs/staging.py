@@ -11,7 +11,7 @@ from coachyard.operators.constraints import repeated_keys, with_violations
 from coachyard.operators.frames import days_of
 from coachyard.operators.ranking import first_per_group
 from coachyard.operators.upsert import upsert
-from coachyard.schema import TRACED_TRIPS, TRIPS, Table
+from coachyard.schema import TRACED_TRIPS, TRIPS
 from coachyard.sources.scratch import materialize
 from coachyard.sources.warehouse import Warehouse
 
@@ -60,9 +60,9 @@ def merge_trips(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         rejections = draft.save("rejected_trips", checked.where("is_invalid").drop("is_invalid"))
         valid = checked.where("NOT is_invalid")
         newest_first = [F.desc(column) for column in ("staged_at", "batch_id", *TRIPS.columns)]
-        winners = _traced(first_per_group(valid, ["trip_id"], newest_first, 1))
+        winners = materialize(_traced(first_per_group(valid, ["trip_id"], newest_first, 1)))
 
-        matched = draft.read(TRACED_TRIPS).join(valid.select("trip_id").distinct(), "trip_id", "left_semi")
+        matched = draft.read(TRACED_TRIPS).join(winners, "trip_id", "left_semi")
         matched = matched.withColumn("arrived_before", F.col("arrived_at"))
         changed = materialize(upsert(matched, winners, ["trip_id"], CORRECTABLE))
         days = days_of(changed, "arrived_before", "arrived_at")

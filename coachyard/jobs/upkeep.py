@@ -56,19 +56,19 @@ def compact(warehouse: Warehouse, table_name: str) -> list[date]:
     return days
 
 
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The folders that replaced rows and failed jobs have left behind.
+def unused_paths(warehouse: Warehouse) -> list[str]:
+    """The older version files, and the folders that replaced rows and failed jobs have left behind.
 
     Nothing here deletes them, because only an operator can know that no job or query is still using them.
     """
-    _, tables = warehouse.newest_version()
+    newest, tables = warehouse.newest_version()
     in_use = {f"{warehouse.root}/{name}/{folder}" for name, table in tables.items() for folder in table.folders}
     partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
 
     def inside(parent: str, prefix: str = "") -> list[str]:
         return [f"{parent}/{name}" for name in Location(warehouse.spark, parent).names() if name.startswith(prefix)]
 
-    unused = []
+    unused = [warehouse.version_path(number) for number in warehouse.versions() if number < newest]
     for table in inside(warehouse.root):
         for write in inside(table, "write="):
             parts = inside(write, DAY_PARTITION) if write in partly_in_use else [write]

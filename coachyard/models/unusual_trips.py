@@ -14,7 +14,7 @@ from coachyard.schema import ROUTE, SERVICE
 from coachyard.session import concurrently
 from coachyard.sources.scratch import materialize
 
-# Each aspect of a trip is judged within a context: by its frequency there, or by its distance from the
+# Each aspect of a trip is compared within a context: by its frequency there, or by its distance from the
 # middle there.
 CATEGORIES = {
     "company": ("company_id", ROUTE),
@@ -64,8 +64,8 @@ def rank_unusual_trips(trips: DataFrame) -> DataFrame:
 
 def _rarities(trips: DataFrame, aspect: str, column: str, context: Sequence[str]) -> DataFrame:
     """How much rarer each value is than its context's commonest one."""
-    counts = trips.groupBy(*context, column).count()
-    commonest = counts.groupBy(*context).agg(F.max("count").alias("most"))
+    counts = materialize(trips.groupBy(*context, column).count())
+    commonest = materialize(counts.groupBy(*context).agg(F.max("count").alias("most")))
     return counts.join(commonest, list(context)).selectExpr(*context, column, f"ln(most / count) AS {aspect}_surprise")
 
 

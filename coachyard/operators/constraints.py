@@ -33,7 +33,7 @@ def with_violations(rows: DataFrame, table: Table, parents: TableSource) -> Data
         ids = parents.read(parent).selectExpr(f"{parent.key} AS {column}", f"true AS knows_{column}")
         checked = checked.join(ids, column, "left")
 
-    out_of_range = [exceeds_int(column) for column, kind in table.columns.items() if kind == "int"]
+    out_of_range = [exceeds_int(column) for column in table.columns_of("int")]
     if table.name_limit:
         out_of_range.append(exceeds_length("name", table.name_limit))
     broken = {

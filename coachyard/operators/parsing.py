@@ -18,7 +18,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     others = [column for column in records.columns if column not in FEED_FIELDS]
     typed = (f"parsed_{field} AS {field}" for field in FEED_FIELDS)
-    return _judge(records).selectExpr(*others, *typed, "status", "incomplete")
+    return _checked(records).selectExpr(*others, *typed, "status", "incomplete")
 
 
 def usable_records(records: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def usable_records(records: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     """The rows that are not usable, as received, with `faults`: each bad field's name, reason and text."""
     faults = F.array_compact(F.array(*(_fault(field) for field in FEED_FIELDS)))
-    return _judge(records).where("status != 'usable'").select(*records.columns, faults.alias("faults"))
+    return _checked(records).where("status != 'usable'").select(*records.columns, faults.alias("faults"))
 
 
-def judge_files(parsed: DataFrame) -> DataFrame:
+def file_verdicts(parsed: DataFrame) -> DataFrame:
     """One row per file with its `status` ('sound', 'malformed' or 'bad_header') and its record counts.
 
     One malformed value condemns a file, because it suggests that the export itself went wrong. Missing
@@ -60,7 +60,7 @@ def file_order(records: DataFrame) -> Column:
     return F.xxhash64("file_id") if dict(records.dtypes)["file_id"] == "string" else F.col("file_id")
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _checked(records: DataFrame) -> DataFrame:
     # Emitting the values from a generator keeps later filters from being pushed below the parse, where
     # they would parse each value a second time.
     values = {f"parsed_{field}": parse_field(field) for field in FEED_FIELDS}

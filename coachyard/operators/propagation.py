@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coachyard.operators.frames import fan_out
 from coachyard.sources.scratch import materialize, materialize_with
 
-LINKS_PER_LANE = 200_000
+LINKS_PER_LANE = 20_000
 STEPS_PER_WRITE = 5
 
 LEFT, RIGHT = 0, 1

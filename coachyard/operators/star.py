@@ -1,7 +1,8 @@
 """Translating between the names in the feed and the ids in the warehouse.
 
 The joins carry no broadcast hint, because companies and cities grow with the data. Spark broadcasts a
-dimension while its files are small, and beyond that shuffles it and splits the hot keys.
+dimension while its files are small, and beyond that shuffles it and splits the hot keys. Cities and
+subregions are joined one after the other, because Spark could not tell the size of the two joined first.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ def with_names(
 ) -> DataFrame:
     """Add the names behind the rows' ids. A row with an unknown id is left out."""
     for dimension in dimensions:
-        rows = rows.join(lookup(tables, dimension), ID_COLUMNS[dimension])
+        for table in (dimension, *dimension.parents.values()):
+            rows = rows.join(labelled(table, tables.read(table)), ID_COLUMNS[table])
     return rows
 
 
@@ -50,6 +52,7 @@ def with_ids(
     rows: DataFrame, tables: TableSource, dimensions: Sequence[Table] = TRIP_DIMENSIONS, how: str = "inner"
 ) -> DataFrame:
     """Add the ids of the rows' exact names. An unknown name drops its row, or gives null in a left join."""
-    for dimension in dimensions:
-        rows = rows.join(lookup(tables, dimension), identifying_fields(dimension), how)
+    parents_first = dict.fromkeys(table for each in dimensions for table in (*each.parents.values(), each))
+    for table in parents_first:
+        rows = rows.join(labelled(table, tables.read(table)), [NAME_FIELDS[table], *table.parents], how)
     return rows

@@ -13,7 +13,7 @@ from coachyard.functions.numbers import traffic
 from coachyard.jobs import load, publish, upkeep
 from coachyard.jobs.dimensions import extend_dimensions
 from coachyard.operators.frames import union_all
-from coachyard.operators.parsing import judge_files, parse_records
+from coachyard.operators.parsing import file_verdicts, parse_records
 from coachyard.operators.star import lookup, with_names
 from coachyard.plans.context import AS_OF, HOLIDAY, empty_warehouse, read, unpacked_deliveries, warehouse_from
 from coachyard.reports.summary import in_report_order
@@ -112,7 +112,7 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each delivered file whether a load would take it, and where it first goes wrong."""
-    verdicts = judge_files(parse_records(split_records(read(spark, folder, ARRIVAL_FILES))))
+    verdicts = file_verdicts(parse_records(split_records(read(spark, folder, ARRIVAL_FILES))))
     return verdicts.withColumn("first_malformed_record", F.expr("int(first_malformed_record)"))
 
 

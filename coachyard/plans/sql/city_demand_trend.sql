@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT origin_city_id, unnest(generate_series(min(arrival_date), max(arrival_date), INTERVAL 1 DAY))::DATE AS arrival_date
+    SELECT origin_city_id,
+           unnest(generate_series(min(arrival_date), max(arrival_date), INTERVAL 1 DAY))::DATE AS arrival_date
     FROM ${timed_trips}
     GROUP BY origin_city_id
 ), filled AS (

@@ -1,5 +1,6 @@
 WITH routes AS (
-    SELECT origin_city_id, terminal_id, count(*) AS trip_count, list(duration_minutes ORDER BY duration_minutes) AS sorted
+    SELECT origin_city_id, terminal_id, count(*) AS trip_count,
+           list(duration_minutes ORDER BY duration_minutes) AS sorted
     FROM ${timed_trips}
     WHERE duration_minutes > 0
     GROUP BY origin_city_id, terminal_id

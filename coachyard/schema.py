@@ -48,6 +48,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
+    def columns_of(self, kind: str) -> list[str]:
+        """The columns of one Spark SQL type."""
+        return [column for column in self.columns if self.columns[column] == kind]
+
 
 def _flat_dimension(name: str, key: str, name_limit: int) -> Table:
     columns = {key: "bigint", "name": "string"}
@@ -117,6 +121,41 @@ FLAT_DIMENSIONS = (TERMINALS, COMPANIES, SUBREGIONS, VEHICLE_CLASSES)
 DIMENSIONS = (*FLAT_DIMENSIONS, CITIES)
 CORE_TABLES = (*DIMENSIONS, TRIPS, DAILY_STATS)
 
+# The Spanish names of the core tables and their columns, for databases and SQL that use those.
+SPANISH_TABLES = {
+    "terminals": "terminales",
+    "companies": "empresas",
+    "subregions": "subregiones",
+    "cities": "ciudades",
+    "vehicle_classes": "clases_vehiculo",
+    "trips": "viajes",
+    "daily_stats": "estadisticas_diarias",
+}
+SPANISH_COLUMNS = {
+    "name": "nombre",
+    "company_id": "empresa_id",
+    "city_id": "ciudad_id",
+    "vehicle_class_id": "clase_vehiculo_id",
+    "trip_id": "viaje_id",
+    "origin_city_id": "origen_ciudad_id",
+    "departed_at": "fecha_salida",
+    "arrived_at": "fecha_llegada",
+    "passengers": "cantidad_pasajeros",
+    "stat_id": "estadistica_id",
+    "arrival_date": "fecha_llegada_dia",
+    "total_trips": "total_viajes",
+    "total_passengers": "total_pasajeros",
+    "avg_minutes": "tiempo_promedio_minutos",
+    "updated_at": "ultima_actualizacion",
+}
+
+
+def in_spanish(table: Table) -> Table:
+    """A core table's columns under their Spanish names."""
+    columns = {SPANISH_COLUMNS.get(column, column): kind for column, kind in table.columns.items()}
+    return Table(SPANISH_TABLES[table.name], columns, name_limit=table.name_limit)
+
+
 # A route leads from a city to a terminal. A service is one company's operation of a route.
 ROUTE = ("origin_city_id", "terminal_id")
 SERVICE = (*ROUTE, "company_id")

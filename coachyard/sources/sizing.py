@@ -12,7 +12,7 @@ SMALL_INPUT_TASKS = 8
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind `rows` are together no more than one task's share. Unknown sizes are large."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size())) <= limit
 
 

@@ -88,7 +88,7 @@ class Warehouse:
         return warehouse
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self.versions())
 
     def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
         """A table's published rows. Derived tables, such as reports, are read by name."""
@@ -108,23 +108,23 @@ class Warehouse:
         draft.publish()
 
     def newest_version(self) -> tuple[int, dict[str, Contents]]:
-        number = max(self._versions(), default=None)
+        number = max(self.versions(), default=None)
         if number is None:
             raise FileNotFoundError(f"There is no warehouse at {self.root}")
-        entries = json.loads(self._version_file(number).read_text())
+        entries = json.loads(Location(self.spark, self.version_path(number)).read_text())
         return number, {name: Contents(**entry) for name, entry in entries.items()}
 
     def write_version(self, number: int, tables: Mapping[str, Contents]) -> None:
         entries = {name: asdict(contents) for name, contents in tables.items()}
         try:
-            self._version_file(number).create_text(json.dumps(entries, indent=1))
+            Location(self.spark, self.version_path(number)).create_text(json.dumps(entries, indent=1))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Another application published to {self.root} first") from error
 
-    def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.root}/_versions/{number:010d}.json")
+    def version_path(self, number: int) -> str:
+        return f"{self.root}/_versions/{number:010d}.json"
 
-    def _versions(self) -> list[int]:
+    def versions(self) -> list[int]:
         names = Location(self.spark, f"{self.root}/_versions").names()
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 

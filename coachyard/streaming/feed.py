@@ -152,8 +152,8 @@ def late_arrivals(arrivals: DataFrame, target: StreamTarget, allowed_minutes: in
         newest = reported.groupBy(*delivery).agg(F.max("arrived_at").alias("newest"))
         deliveries = materialize(with_earlier_maximum(newest, *delivery, "newest"))
         behind = whole_minutes(clock_seconds("newest_known") - clock_seconds("arrived_at"))
-        judged = records.join(deliveries.withColumnRenamed("earlier_maximum", "newest_known"), delivery)
-        draft.append(LATE_ARRIVALS, judged.withColumn("minutes_behind", behind).where(behind > allowed_minutes))
+        compared = records.join(deliveries.withColumnRenamed("earlier_maximum", "newest_known"), delivery)
+        draft.append(LATE_ARRIVALS, compared.withColumn("minutes_behind", behind).where(behind > allowed_minutes))
         draft.replace(TERMINAL_CLOCKS, _clocks(deliveries))
 
     records = usable_records(arrivals).select("file_id", "line_no", *TERMINAL_CLOCKS.columns)

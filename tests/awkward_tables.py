@@ -28,7 +28,7 @@ CITIES = {1: ("La Unión", 1), 2: ("La Unión", 2), -7: ("Dos\nlíneas", 5), 2**
 COMPANIES = {
     -2: "Rápido Ocho",
     1: "RAPIDO  OCHO ",
-    2: "Rápido Ocho",
+    2: "Ra\u0301pido Ocho",
     3: "Rápido Och",
     2**34: "Rápido Ochoa",
     5: "x" * 255,
@@ -90,7 +90,7 @@ def csv_text(random: Random, records: Sequence[Sequence[str | None]]) -> str:
     for fields in (FEED_HEADERS.values(), *records):
         text.write(line_end * random.choice([0, 0, 0, 2]))
         writer.writerow([*fields, "extra"][place] for place in order)
-    return random.choice(["", "﻿"]) + text.getvalue().removesuffix(random.choice(["", line_end]))
+    return random.choice(["", "\ufeff"]) + text.getvalue().removesuffix(random.choice(["", line_end]))
 
 
 def _trip(random: Random, trip_id: int) -> Trip:

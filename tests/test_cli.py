@@ -57,7 +57,7 @@ def test_imported_tables_can_be_corrected_and_tidied(spark, data_dir, tmp_path,
 
     main(["reset", root])
     capsys.readouterr()
-    main(["unused-folders", root])
+    main(["unused-paths", root])
     assert f"{warehouse.root}/terminals/write=" in capsys.readouterr().out
 
 

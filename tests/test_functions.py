@@ -123,5 +123,5 @@ def test_chosen_days_exclude_the_days_between(spark_at_scale):
 
 
 def test_folding_removes_only_case_spaces_and_spanish_accents(spark):
-    expected = {"  RÁPIDO   Ñandú ": "rapido nandu", "Rápido": "rapido", "São\tPaulo": "são\tpaulo"}
+    expected = {"  RÁPIDO   Ñandú ": "rapido nandu", "Ra\u0301pido": "rapido", "São\tPaulo": "são\tpaulo"}
     assert evaluate(spark, fold_name("value"), expected) == expected

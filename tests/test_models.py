@@ -7,7 +7,6 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from coachyard import Warehouse
 from coachyard.functions.times import arrives_before

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -105,18 +106,21 @@ def test_a_second_export_replaces_the_first_and_a_day_can_be_read_alone(loaded):
     assert all("arrival_date=2024-12-25" in file for file in one_day.inputFiles())
 
 
-def test_compaction_keeps_rows_and_leaves_folders_that_can_be_deleted(spark, warehouse):
+def test_compaction_keeps_rows_and_leaves_paths_that_can_be_deleted(spark, warehouse):
     late = trip(60, "2024-12-01 08:00")
     append(warehouse, TRIPS, frame(spark, TRIPS.ddl, TWO_DAYS))
     append(warehouse, TRIPS, frame(spark, TRIPS.ddl, [late]))
-    assert upkeep.unused_folders(warehouse) == []
 
     assert upkeep.compact(warehouse, "trips") == [FIRST]
-    unused = upkeep.unused_folders(warehouse)
-    for folder in unused:
-        shutil.rmtree(folder.removeprefix("file:"))
-
-    assert len(unused) == 2
+    unused = [Path(path.removeprefix("file:")) for path in upkeep.unused_paths(warehouse)]
+    versions, folders = unused[:3], unused[3:]
+    for file in versions:
+        file.unlink()
+    for folder in folders:
+        shutil.rmtree(folder)
+
+    assert sorted(folder.name.partition("=")[0] for folder in folders) == ["arrival_date", "write"]
+    assert upkeep.unused_paths(warehouse) == []
     assert len(warehouse.read(TRIPS).inputFiles()) == 2
     assert sorted_rows(warehouse.read(TRIPS)) == [*TWO_DAYS, late]
 
