@@ -18,7 +18,7 @@ from coachyard.session import build_session
 from coachyard.sources.csv_feed import read_records
 from coachyard.sources.jdbc import Database
 from coachyard.sources.tables import TableFolder, read_parquet
-from coachyard.sources.warehouse import Warehouse
+from coachyard.sources.warehouse import ConcurrentWriteError, Warehouse
 from coachyard.streaming.feed import load_files
 from coachyard.streaming.runner import StreamTarget
 
@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         options.command(build_session(options.master, dict(options.conf)), options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ConcurrentWriteError, migration.ConstraintError) as error:
         raise SystemExit(str(error)) from error
 
 
@@ -52,7 +52,7 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
 
 def _import_tables(spark: SparkSession, options: Namespace) -> None:
     """Replace the seven core tables with those in a folder of Parquet tables."""
-    upkeep.copy_tables(Warehouse.create(spark, options.warehouse), TableFolder(spark, options.path))
+    migration.import_tables(Warehouse.create(spark, options.warehouse), TableFolder(spark, options.path).read)
 
 
 def _import_database(spark: SparkSession, options: Namespace) -> None:

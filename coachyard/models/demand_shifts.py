@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coachyard.functions.times import arrival_date
 from coachyard.operators.frames import union_all
 from coachyard.schema import ROUTE
-from coachyard.sources.scratch import materialize_with
+from coachyard.sources.scratch import materialize, materialize_with
 from coachyard.sources.sizing import spread
 
 # A route's weekday factor is drawn towards 1 as if this many ordinary trips had been seen.
@@ -32,22 +32,8 @@ def find_demand_shifts(
     the likelihood-ratio statistic, must reach `min_evidence`. Levels are trips per average network day.
     `kind` is 'rise', 'fall', 'start' or 'end'. A closure after which service resumes is not a shift.
     """
-    counts, span = materialize_with(
-        trips.groupBy(*ROUTE, F.unix_date(arrival_date()).alias("day")).agg(F.count("*").alias("trips")),
-        {"first": F.min("day"), "last": F.max("day"), "trips": F.sum("trips")},
-    )
-    first, last = span["first"] or 0, span["last"] or 0
-    average_day = (span["trips"] or 1) / (last - first + 1)
-    season = counts.groupBy("day").agg((F.sum("trips") / average_day).alias("season"))
-    series = (
-        counts.select(*ROUTE)
-        .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .join(season, "day")
-        .join(counts, [*ROUTE, "day"], "left")
-        .fillna(0, ["trips"])
-    )
-    series = _with_exposure(_without_closures(spread(series, *ROUTE))).withColumn("segment", F.lit(first))
+    series = _with_exposure(_without_closures(spread(_daily_series(trips), *ROUTE)))
+    series = series.withColumn("segment", F.min("day").over(Window.partitionBy(*ROUTE)))
 
     # Only the two halves of a segment that was cut are looked at again.
     settled = []
@@ -60,6 +46,22 @@ def find_demand_shifts(
         series = series.where("was_cut").drop("was_cut")
 
 
+def _daily_series(trips: DataFrame) -> DataFrame:
+    """Each route's `trips` on every `day` on which the network had any, with that day's `season` factor."""
+    counts = materialize(trips.groupBy(*ROUTE, F.unix_date(arrival_date()).alias("day")).count())
+    # One number per calendar day, whatever the size of the network.
+    network = dict(counts.groupBy("day").sum("count").collect())
+    average_day = sum(network.values()) / max(len(network), 1)
+    seasons = ", ".join(f"({day}, {total / average_day}D)" for day, total in network.items())
+    return (
+        counts.select(*ROUTE)
+        .distinct()
+        .selectExpr("*", f"inline(CAST(array({seasons}) AS ARRAY<STRUCT<day INT, season DOUBLE>>))")
+        .join(counts, [*ROUTE, "day"], "left")
+        .selectExpr(*ROUTE, "day", "season", "coalesce(count, 0) AS trips")
+    )
+
+
 def _without_closures(series: DataFrame) -> DataFrame:
     route = Window.partitionBy(*ROUTE)
     spell = Window.partitionBy(*ROUTE, "so_far")

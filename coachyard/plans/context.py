@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coachyard.jobs.upkeep import copy_tables, link_tables
 from coachyard.schema import ARRIVAL_FILES, Table
-from coachyard.sources.csv_feed import unpack_files
+from coachyard.sources.archive import unpack_files
 from coachyard.sources.scratch import scratch_path
 from coachyard.sources.tables import TableFolder, TableSource
 from coachyard.sources.warehouse import Warehouse

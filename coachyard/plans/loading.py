@@ -30,7 +30,8 @@ from coachyard.schema import (
     TRIPS,
     Table,
 )
-from coachyard.sources.csv_feed import split_records, unpacked_file_id
+from coachyard.sources.archive import unpacked_file_id
+from coachyard.sources.csv_feed import split_records
 from coachyard.sources.scratch import scratch_path
 from coachyard.sources.warehouse import Draft, Warehouse
 

@@ -5,7 +5,7 @@ WITH all_trips AS (
            member_id IS NULL OR name IS NULL OR dimension = 'cities' AND parent_id IS NULL,
            parent_id NOT IN (SELECT subregion_id FROM subregions) AND parent_id IS NOT NULL,
            length(name) > CASE dimension WHEN 'companies' THEN 255 ELSE 100 END
-    FROM ${jdbc_read}
+    FROM ${all_members}
     UNION ALL
     SELECT 'trips', trip_id, NULL,
            trip_id + terminal_id + company_id + origin_city_id + vehicle_class_id + passengers IS NULL

@@ -1,4 +1,4 @@
-WITH stored AS (SELECT * FROM ${jdbc_read} WHERE dimension != 'cities'), unseen AS (
+WITH stored AS (SELECT * FROM ${all_members} WHERE dimension != 'cities'), unseen AS (
     SELECT dimension, name, min([file_id, line_no]) AS first_seen
     FROM ${flat_sightings} ANTI JOIN stored USING (dimension, name)
     GROUP BY dimension, name

@@ -5,6 +5,6 @@ WITH pointers AS (
     FROM staged_trips
 )
 SELECT column_name, member_id AS orphan_id, count(*) AS row_count, count(DISTINCT batch_id) AS batch_count
-FROM pointers ANTI JOIN ${jdbc_read} USING (dimension, member_id)
+FROM pointers ANTI JOIN ${all_members} USING (dimension, member_id)
 WHERE member_id IS NOT NULL
 GROUP BY column_name, member_id

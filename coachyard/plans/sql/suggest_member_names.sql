@@ -1,8 +1,8 @@
 WITH names AS (
-    SELECT dimension, name, member_id, NULL AS row_count FROM ${jdbc_read}
+    SELECT dimension, name, member_id, NULL AS row_count FROM ${all_members}
     UNION ALL
     SELECT dimension, name, NULL, count(*)
-    FROM ${flat_sightings} ANTI JOIN ${jdbc_read} USING (dimension, name)
+    FROM ${flat_sightings} ANTI JOIN ${all_members} USING (dimension, name)
     GROUP BY dimension, name
 ), folded AS (
     SELECT *, regexp_replace(translate(lower(name), 'áéíóúüñ', 'aeiouun'), '[\x{0300}-\x{036F}]', '', 'g') AS plain,

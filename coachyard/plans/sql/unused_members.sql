@@ -1,5 +1,5 @@
 SELECT dimension, member_id, name
-FROM ${jdbc_read}
+FROM ${all_members}
 WHERE NOT CASE dimension
     WHEN 'terminals' THEN member_id IN (SELECT terminal_id FROM trips)
     WHEN 'companies' THEN member_id IN (SELECT company_id FROM trips)

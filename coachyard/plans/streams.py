@@ -14,7 +14,7 @@ from coachyard.operators.frames import split_in_order
 from coachyard.operators.star import with_names
 from coachyard.plans.context import AS_OF, empty_warehouse, open_tables, read, warehouse_from
 from coachyard.schema import ARRIVAL_FILES, ARRIVALS, DAILY_STATS, FEED_FIELDS, TERMINALS, TRACED_TRIPS, TRIPS, Table
-from coachyard.sources.csv_feed import unpack_files, unpacked_file_id
+from coachyard.sources.archive import unpack_files, unpacked_file_id
 from coachyard.sources.scratch import scratch_path
 from coachyard.sources.sizing import is_small
 from coachyard.sources.warehouse import Warehouse

@@ -23,8 +23,9 @@ LINES_PER_PIECE = 50_000
 
 # A quote opens only at the start of a field. Anywhere else, or if it is never closed, it is plain text.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:;{_FIELD})*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^;\n])"{_QUOTED_TEXT}"|"|\r(?!\n))++'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^;]*+'
+# A field that does not end inside quotes, for telling whether a piece of a file does.
 _FINISHED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^;\n]*+'
 
 
@@ -71,18 +72,6 @@ def files_without_header(records: DataFrame) -> DataFrame:
     return records.where("NOT has_header").select("file_id").distinct()
 
 
-def unpack_files(archive: DataFrame, folder: str) -> None:
-    """Write each archived file's `content` as a real file under `<folder>/file_id=<id>/`."""
-    tasks = max(archive.sparkSession.sparkContext.defaultParallelism, len(archive.inputFiles()))
-    files = archive.select("file_id", "content").repartition(tasks, "file_id")
-    files.write.mode("append").partitionBy("file_id").text(folder)
-
-
-def unpacked_file_id(uri: str) -> Column:
-    """The archive's id of a file that `unpack_files` wrote, from a column that holds the file's URI."""
-    return F.regexp_extract(uri, r"/file_id=(-?\d+)/[^/]+$", 1).cast("bigint").alias("file_id")
-
-
 def _split(texts: DataFrame) -> DataFrame:
     without_byte_order_mark = F.expr(r"IF(startswith(content, '\uFEFF'), substr(content, 2), content)")
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in FEED_HEADERS.values())

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coachyard.schema import Table
 from coachyard.session import overridden
-from coachyard.sources.files import listing_settings
+from coachyard.sources.files import Location, listing_settings
 from coachyard.sources.scratch import materialize, scratch_scope
 from coachyard.sources.warehouse import Draft, Warehouse
 
@@ -74,4 +74,8 @@ class StreamTarget:
         if "stream checkpoint" not in progress:
             progress["stream checkpoint"] = f"_streams/{table.name}-{uuid4().hex}"
             draft.publish()
-        return f"{self.warehouse.root}/{progress['stream checkpoint']}"
+        path = f"{self.warehouse.root}/{progress['stream checkpoint']}"
+        if "stream batch" in progress and not Location(draft.spark, path).exists():
+            # Spark would count batches from 0 again, and new ones would be taken for repeats.
+            raise FileNotFoundError(f"The stream into {table.name} cannot resume without its checkpoint {path}")
+        return path

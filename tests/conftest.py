@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[8]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[8,2]", settings)
     yield session
     session.stop()
 

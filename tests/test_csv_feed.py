@@ -9,6 +9,7 @@ import pytest
 
 from coachyard.schema import FEED_FIELDS
 from coachyard.session import overridden
+from coachyard.sources.archive import unpack_files, unpacked_file_id
 from coachyard.sources.csv_feed import files_without_header, read_records, split_records
 from tests.awkward_tables import csv_text
 from tests.example import HEADER, record
@@ -69,6 +70,19 @@ def test_files_without_a_full_header_are_named_and_give_no_records(spark, tmp_pa
     assert [name for name, *_ in by_file(records)] == ["good"]
 
 
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_unpacked_files_read_like_the_archive_on_any_file_system(spark, tmp_path, scheme):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./inbox", tmp_path.as_uri())
+    folder = {"file": f"{tmp_path}/día 1", "viewfs": "viewfs://tests/inbox/day"}[scheme]
+    files = [(-1, HEADER + record().strip()), (0, ""), (2**40, HEADER)]
+    archive = frame(spark, "file_id bigint, content string", files)
+
+    unpack_files(archive, folder)
+
+    unpacked = read_records(spark, folder).withColumn("file_id", unpacked_file_id("file_id"))
+    assert sorted_rows(unpacked) == sorted_rows(split_records(archive))
+
+
 def test_paths_are_not_taken_for_patterns(spark, tmp_path):
     folder = tmp_path / "week [52] {a,b}"
     write_files(folder / "north", **{"50% más": HEADER + record()})

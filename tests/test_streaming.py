@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -92,6 +93,13 @@ def test_copies_are_recognised_across_a_crash(target, deliver, crash):
     assert sorted_rows(target.warehouse.read(feed.DISTINCT_ARRIVALS), "company_name") == [("Alfa",), ("alfa",)]
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_start(target, deliver, tmp_path):
+    feed.distinct_arrivals(deliver(ARRIVALS, arrival(1)), target).awaitTermination()
+    shutil.rmtree(tmp_path / "warehouse" / "_streams")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        feed.distinct_arrivals(deliver(ARRIVALS, arrival(2, "Beta")), target)
+
+
 def test_live_rankings_run_side_by_side_and_are_current_after_each_batch(warehouse, deliver):
     target = StreamTarget(warehouse, every="100 milliseconds", state_partitions=2)
     stream = deliver(ARRIVALS, arrival(1, "Alfa", passengers="23"))

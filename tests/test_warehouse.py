@@ -7,9 +7,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from coachyard import TableFolder, Warehouse
 from coachyard.jobs import upkeep
+from coachyard.jobs.migration import ConstraintError, import_tables
 from coachyard.jobs.publish import export_trip_details
 from coachyard.schema import COMPANIES, CORE_TABLES, TERMINALS, TRIPS
 from coachyard.sources.warehouse import ConcurrentWriteError
@@ -64,6 +67,21 @@ def test_only_jobs_on_the_same_tables_conflict(spark, warehouse):
     assert rows(warehouse.read(TERMINALS)) == [(1, "Norte")]
 
 
+def test_tasks_that_die_midway_leave_no_trace_in_rows_ids_or_counts(spark, warehouse):
+    def name_or_die(number):
+        if number % 1000 == 900 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("broken on purpose")
+        return f"Company {number}"
+
+    names = spark.range(3000, numPartitions=3).select(F.udf(name_or_die)("id").alias("name"))
+    with warehouse.changing() as draft:
+        written = draft.append(COMPANIES, names)
+
+    ids, names = zip(*rows(warehouse.read(COMPANIES)))
+    assert written.count == len(ids) == len(set(ids)) == len(set(names)) == 3000
+    assert warehouse.draft().last_id(COMPANIES) == max(ids)
+
+
 def test_an_absent_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path)).read(TRIPS)
@@ -87,6 +105,13 @@ def test_a_linked_table_changes_while_its_source_does_not(spark, warehouse, tmp_
     assert sorted_rows(source.read(TRIPS)) == TWO_DAYS
 
 
+def test_an_import_that_breaks_a_constraint_changes_nothing(spark, loaded, tmp_path):
+    without_dimensions = TableFolder(spark, write_tables(tmp_path, {"trips": TWO_DAYS}))
+    with pytest.raises(ConstraintError, match="2 rows of trips break foreign_key"):
+        import_tables(loaded, without_dimensions.read)
+    assert loaded.read(TRIPS).count() == 10
+
+
 def test_a_reset_empties_the_core_tables_and_no_other(spark, loaded, tmp_path):
     export_trip_details(loaded)
     for root in (loaded.root, str(tmp_path / "absent")):
