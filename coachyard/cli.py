@@ -15,7 +15,7 @@ from coachyard.jobs import cleanup, load, migration, publish, sql_access, stagin
 from coachyard.plans.catalog import all_plans
 from coachyard.schema import STAGED_TRIPS
 from coachyard.session import build_session
-from coachyard.sources.csv_feed import read_records
+from coachyard.sources.csv_feed import require_delivery
 from coachyard.sources.jdbc import Database
 from coachyard.sources.tables import TableFolder, read_parquet
 from coachyard.sources.warehouse import ConcurrentWriteError, Warehouse
@@ -67,15 +67,14 @@ def _export_database(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Append the trips in a CSV file or a folder of them, and refresh the days that they touch."""
-    records = read_records(spark, options.path)
+    require_delivery(spark, options.path)
     warehouse = Warehouse.create(spark, options.warehouse)
-    if options.only_new:
-        records = load.not_in_ledger(warehouse.draft(), records)
-    _print_counts(summary.load_and_refresh(warehouse, records, options.as_of))
+    _print_counts(summary.load_folder_and_refresh(warehouse, options.path, options.only_new, options.as_of))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files as they land in a folder, each exactly once."""
+    require_delivery(spark, options.path)
     load_files(options.path, StreamTarget(Warehouse.create(spark, options.warehouse), options.every)).awaitTermination()
 
 

@@ -1,43 +1,17 @@
-"""Exact similarity searches that do not compare everything with everything."""
+"""Finding the sets that overlap most, exactly, without pairing all the sets that hold a popular item."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.operators.ranking import first_per_group
 from coachyard.sources.scratch import materialize, materialize_with
 
-# An item in more sets than this is crowded, and its sets are not paired off.
+# An item in more sets than this is crowded. Other items are quiet.
 CROWD_SIZE = 32
-# A set with at most this many crowded items is indexed under every combination of them.
-INDEXED_ITEMS = 8
-
-EDIT_KEY = ["place", "rest"]
-
-
-def with_edit_keys(rows: DataFrame, text: str) -> DataFrame:
-    """Repeat each row for every `EDIT_KEY` of its text. Texts share a key only if they are within one edit.
-
-    Each position gives two keys: the text without the character there, and the text unchanged, as if one
-    were about to be inserted there. So no insertion, deletion or replacement is missed.
-    """
-    shortened = f"concat(left({text}, place), substr({text}, place + 2))"
-    places = rows.selectExpr("*", f"explode(sequence(0, length({text}))) AS place")
-    return places.selectExpr("*", f"explode(array({text}, {shortened})) AS rest")
-
-
-def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links between ids that connect all texts which are equal or one code point edit apart.
-
-    `texts` has an id and a text column. It is enough to link each text to the smallest id under each of its
-    edit keys. With equal texts set aside, a key has at most one text per character of the alphabet.
-    """
-    texts = texts.toDF("id", "text")
-    distinct = materialize(texts.groupBy("text").agg(F.min("id").alias("first_id")))
-    smallest = F.min("first_id").over(Window.partitionBy(*EDIT_KEY))
-    near = with_edit_keys(distinct, "text").select("first_id", smallest.alias("id"))
-    return texts.join(distinct, "text").select("first_id", "id").union(near)
+# A set is indexed under every combination of this many of its most crowded items.
+INDEXED_ITEMS = 6
 
 
 def top_overlaps(
@@ -46,7 +20,7 @@ def top_overlaps(
     """For each set, the `count` other sets with the greatest Jaccard overlap, ties to the smaller id.
 
     `memberships` has a set id and an item column, without repeats. The result has `id`, `position`,
-    `other`, `shared` and `overlap`.
+    `other`, `shared` and `overlap`. The last two arguments affect only the cost; `indexed_items` is at least 1.
 
     Sets are paired through their quiet items only, which yields at most `crowd_size` pairs per membership.
     Partners that share nothing but crowded items are found by `_crowd_candidates`, so the result is exact.
@@ -64,7 +38,7 @@ def top_overlaps(
         .agg(F.count("*").alias("shared"))
     )
     if observed["items"]:
-        busy = materialize(memberships.join(crowded, "item", "left_semi"))
+        busy = materialize(memberships.join(crowded.toDF("item", "crowd"), "item"))
         profiles = _profiles(busy, sizes)
         candidates = _crowd_candidates(busy, profiles, count + 1, indexed_items)
         pairs = _add_crowded_items(pairs.union(candidates.withColumn("shared", F.lit(0))), busy, profiles)
@@ -90,40 +64,51 @@ def _crowd_candidates(busy: DataFrame, profiles: DataFrame, keep: int, indexed_i
 
     Among the sets that share at least some given items with a set, a smaller one overlaps it more than a
     larger one that shares just those. So only the `keep` smallest matter, of which one may be the set
-    itself. Narrow profiles look these up under each combination of their items. A wide profile has too
-    many combinations and is compared with the profiles that it meets instead, once for all of its sets.
+    itself. The search is made once per profile, for all of its sets.
     """
+    leaders = materialize(_smallest(profiles.withColumnRenamed("id", "other"), ["profile"], keep))
+    examples = leaders.where("position = 1").selectExpr("other AS id", "profile")
+    items = busy.join(examples, "id")
+    heads = materialize(
+        first_per_group(items, ["profile"], [F.desc("crowd"), "item"], indexed_items)
+        .groupBy("profile")
+        .agg(F.sort_array(F.collect_list("item")).alias("head"))
+    )
+    found = _found_by_index(heads, leaders, keep).union(_found_by_meeting(items, heads, leaders, keep)).distinct()
+    return profiles.join(materialize(found), "profile").where("id != other").select("id", "other")
 
-    def smallest(sets: DataFrame, *groups: str) -> DataFrame:
-        return first_per_group(sets, groups, ["size", "other"], keep)
 
-    leaders = materialize(smallest(profiles.withColumnRenamed("id", "other"), "profile"))
-    examples = leaders.where("position = 1").selectExpr("other AS id", "profile", "width")
-    items = materialize(busy.join(examples, "id").drop("id"))
+def _found_by_index(heads: DataFrame, leaders: DataFrame, keep: int) -> DataFrame:
+    """Each profile's candidates among the sets that share only items of both their heads, the most crowded."""
+    masks = heads.selectExpr("*", "explode(sequence(1, shiftleft(1, size(head)) - 1)) AS mask")
+    combinations = masks.selectExpr("profile", "filter(head, (item, place) -> getbit(mask, place) = 1) AS combination")
+    index = _smallest(combinations.join(leaders, "profile"), ["combination"], keep).select("combination", "other")
+    return combinations.join(materialize(index), "combination").select("profile", "other")
 
-    combinations = (
-        items.where(f"width <= {indexed_items}")
-        .groupBy("profile")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(items)) - 1)) AS mask")
-        .selectExpr("profile", "filter(items, (item, place) -> getbit(mask, place) = 1) AS combination")
-    )
-    index = materialize(smallest(combinations.join(leaders, "profile"), "combination").select("combination", "other"))
-    looked_up = combinations.join(index, "combination")
 
+def _found_by_meeting(items: DataFrame, heads: DataFrame, leaders: DataFrame, keep: int) -> DataFrame:
+    """Each profile's candidates among the sets that share an item beyond the head of either.
+
+    The most crowded items of all are in the head of every profile that has them, so nothing meets there.
+    """
+    items = materialize(items.join(heads, "profile").selectExpr("profile", "item", "array_contains(head, item) AS top"))
     meetings = (
-        items.where(f"width > {indexed_items}")
+        items.where("NOT top")
         .selectExpr("item", "profile AS wide")
         .join(items, "item")
-        .groupBy("wide", "profile")
-        .count()
-        .selectExpr("stack(2, wide, profile, profile, wide) AS (seeker, profile)", "count")
-        .distinct()
+        # The other profile notes the meeting itself, unless the item is in its head.
+        .selectExpr("stack(2, wide, profile, true, profile, wide, top) AS (seeker, profile, counts)")
+        .groupBy("seeker", "profile")
+        .agg(F.count_if("counts").alias("met"))
+        .join(heads, "profile")
+        .join(heads.toDF("seeker", "own_head"), "seeker")
+        .selectExpr("seeker", "profile", "met + size(array_intersect(head, own_head)) AS shared")
     )
-    compared = smallest(meetings.join(leaders, "profile"), "seeker", "count")
+    return _smallest(meetings.join(leaders, "profile"), ["seeker", "shared"], keep).select("seeker", "other")
 
-    found = looked_up.select("profile", "other").union(compared.select("seeker", "other")).distinct()
-    return profiles.join(materialize(found), "profile").where("id != other").select("id", "other")
+
+def _smallest(sets: DataFrame, groups: list[str], keep: int) -> DataFrame:
+    return first_per_group(sets, groups, ["size", "other"], keep)
 
 
 def _add_crowded_items(pairs: DataFrame, busy: DataFrame, profiles: DataFrame) -> DataFrame:

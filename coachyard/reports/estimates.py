@@ -14,7 +14,7 @@ from coachyard.schema import ROUTE
 # 2^14 HyperLogLog buckets take at most 16 KiB and have a standard error of 0.8%.
 SKETCH_BITS = 14
 # A quantile's position is off by at most one in this many rows.
-QUANTILE_ACCURACY = 5000
+QUANTILE_ACCURACY = 2000
 # Frequent-item sketches are merged in this many groups first, so that no task merges all of them.
 MERGE_GROUPS = 64
 

@@ -10,7 +10,7 @@ from coachyard.functions.names import fold_name
 from coachyard.functions.times import arrival_date
 from coachyard.operators.members import named_members, stored_members
 from coachyard.operators.parsing import usable_records
-from coachyard.operators.similarity import EDIT_KEY, with_edit_keys
+from coachyard.operators.spelling import EDIT_KEY, with_edit_keys
 from coachyard.operators.star import with_ids, with_names
 from coachyard.schema import FEED_FIELDS, FLAT_DIMENSIONS, TRIPS
 from coachyard.sources.scratch import materialize

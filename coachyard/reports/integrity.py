@@ -9,7 +9,7 @@ from coachyard.functions.times import LONGEST_PLAUSIBLE_MINUTES, duration_minute
 from coachyard.operators.components import label_components
 from coachyard.operators.constraints import count_violations, exceeds_int, exceeds_length
 from coachyard.operators.frames import fan_out, union_all
-from coachyard.operators.similarity import one_edit_links
+from coachyard.operators.spelling import one_edit_links
 from coachyard.schema import (
     ARRIVALS,
     CITIES,

@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coachyard.schema import FEED_FIELDS, FEED_HEADERS
+from coachyard.schema import ARRIVAL_FILES, FEED_FIELDS, FEED_HEADERS
 from coachyard.sources.files import Location, load_paths
 from coachyard.sources.scratch import materialize
 from coachyard.sources.sizing import spread
+from coachyard.sources.tables import empty_table
 
 LARGE_FILE_BYTES = 16 * 2**20
 LINES_PER_PIECE = 50_000
@@ -39,24 +40,27 @@ def read_records(
 
     A path that does not exist is an error. Hidden files and files of zero bytes are not yet deliveries.
     """
-    if isinstance(paths, str):
-        if not Location(spark, paths).exists():
-            raise FileNotFoundError(f"There is no delivery at {paths}")
-        paths = [paths]
-
-    def load(source: str) -> DataFrame:
-        reader = spark.read.format(source).options(recursiveFileLookup=True, lineSep="\n")
-        return load_paths(spark, reader, paths).withColumn("file_id", F.col("_metadata.file_path"))
-
+    if not isinstance(paths, str) and not paths:
+        return split_records(empty_table(spark, ARRIVAL_FILES).withColumn("file_id", F.lit("")))
     is_large = F.col("_metadata.file_size") > large_file_bytes
-    files = load("binaryFile")
+    files = _load(spark, "binaryFile", paths)
     texts = files.where(~is_large).selectExpr("file_id", "string(content) AS content", "0L AS records_before")
     if not files.where(is_large).isEmpty():
-        chunks = _chunks(load("text").where(is_large), lines_per_piece)
+        chunks = _chunks(_load(spark, "text", paths).where(is_large), lines_per_piece)
         texts = texts.unionByName(_with_headers(_align_to_records(chunks)))
     return _split(texts)
 
 
+def require_delivery(spark: SparkSession, path: str) -> None:
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"There is no delivery at {path}")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_id` and `path` of each file that `read_records` would read. The files are not opened."""
+    return _load(spark, "binaryFile", path).select("file_id", "path")
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """Split each file's `content` into `file_id`, `line_no`, `has_header` and the eight fields as text.
 
@@ -72,6 +76,14 @@ def files_without_header(records: DataFrame) -> DataFrame:
     return records.where("NOT has_header").select("file_id").distinct()
 
 
+def _load(spark: SparkSession, source: str, paths: str | Sequence[str]) -> DataFrame:
+    if isinstance(paths, str):
+        require_delivery(spark, paths)
+        paths = [paths]
+    reader = spark.read.format(source).options(recursiveFileLookup=True, lineSep="\n")
+    return load_paths(spark, reader, paths).withColumn("file_id", F.col("_metadata.file_path"))
+
+
 def _split(texts: DataFrame) -> DataFrame:
     without_byte_order_mark = F.expr(r"IF(startswith(content, '\uFEFF'), substr(content, 2), content)")
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in FEED_HEADERS.values())

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coachyard.functions.numbers import traffic
 from coachyard.functions.times import clock_seconds, whole_minutes
-from coachyard.jobs.load import write_records
+from coachyard.jobs.load import new_paths, write_records
 from coachyard.operators.members import named_members, stored_members
 from coachyard.operators.parsing import usable_records
 from coachyard.operators.timeline import with_earlier_maximum
@@ -76,15 +76,14 @@ TERMINAL_CLOCKS = Table(
 
 
 def load_files(folder: str, target: StreamTarget, files_per_batch: int = 10_000) -> StreamingQuery:
-    """Load each CSV file that lands under a folder. Refused files are noted in the ledger and passed over.
+    """Load each CSV file that lands under a folder and is not in the ledger. Refusals do not stop the stream.
 
     The stream carries paths, at most `files_per_batch` at a time, so that a batch can be read like any
     other delivery, with its large files split between tasks. A file must appear whole, as by a rename.
     """
 
     def load(draft: Draft, files: DataFrame) -> None:
-        paths = [file.path for file in files.collect()]
-        if paths:
+        if paths := new_paths(draft, files):
             write_records(draft, read_records(draft.spark, paths))
 
     return target.start(watch_paths(target.warehouse.spark, folder, files_per_batch), TRIPS, load)

@@ -25,12 +25,12 @@ def watch_table(spark: SparkSession, folder: str, table: Table, files_per_batch:
 
 
 def watch_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the `path` of each file that lands under a folder. The files are not opened."""
+    """A stream of the `file_id` and `path` of each file that lands under a folder. The files are not opened."""
     reader = spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
     reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    return reader.load(literal_path(folder)).select("path")
+    return reader.load(literal_path(folder)).selectExpr("_metadata.file_path AS file_id", "path")
 
 
 def replay(rows: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:

@@ -17,7 +17,8 @@ from coachyard.operators.frames import split_in_order
 from coachyard.operators.quantiles import exact_percentiles
 from coachyard.operators.ranking import with_position, with_rank
 from coachyard.operators.sampling import sample_per_stratum
-from coachyard.operators.similarity import EDIT_KEY, top_overlaps, with_edit_keys
+from coachyard.operators.similarity import top_overlaps
+from coachyard.operators.spelling import EDIT_KEY, with_edit_keys
 from coachyard.operators.timeline import merge_spans, peak_overlap, with_earlier_maximum
 from coachyard.operators.upsert import upsert
 from tests.support import frame, rows, sorted_rows
@@ -106,7 +107,7 @@ def test_texts_share_an_edit_key_exactly_if_they_are_one_edit_apart(spark, rando
         assert {other for other in texts if keys[text] & keys[other]} == edits & texts
 
 
-@pytest.mark.parametrize(("crowd_size", "indexed_items"), [(1000, 8), (4, 8), (4, 2), (0, 0)])
+@pytest.mark.parametrize(("crowd_size", "indexed_items"), [(1000, 8), (4, 8), (4, 2), (0, 3), (0, 1)])
 def test_top_overlaps_are_exact_however_crowded_the_items(spark, random, crowd_size, indexed_items):
     popularity = [1 / (item + 1) for item in range(60)]
     sets = {id_: set(random.choices(range(60), popularity, k=random.randint(1, 7))) for id_ in range(70)}

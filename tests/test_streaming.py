@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from coachyard.jobs.load import LOADED_FILES
+from coachyard.jobs.load import LOADED_FILES, load_folder
 from coachyard.reports.summary import MEASURES
 from coachyard.schema import ARRIVALS, COMPANIES, DAILY_STATS, TERMINALS, TRIPS
 from coachyard.sources.warehouse import Draft
@@ -74,6 +74,14 @@ def test_files_load_once_across_a_crash(target, tmp_path, crash):
     assert sorted_rows(target.warehouse.read(LOADED_FILES), "status") == [("malformed",), ("sound",), ("sound",)]
 
 
+def test_a_stream_takes_over_from_a_batch_load_without_repeating_it(target, tmp_path):
+    inbox = write_files(tmp_path / "in", **{"día 1": HEADER + record(passengers="1")})
+    load_folder(target.warehouse, inbox)
+    write_files(Path(inbox), second=HEADER + record(passengers="2"))
+    feed.load_files(inbox, target).awaitTermination()
+    assert sorted_rows(target.warehouse.read(TRIPS), "passengers") == [(1,), (2,)]
+
+
 def test_running_totals_count_each_trip_once_across_a_crash(target, deliver, crash):
     trips.daily_stats(deliver(TRIPS, trip(1, "2024-12-25 10:00", 60)), target).awaitTermination()
     ((stat_id,),) = rows(target.warehouse.read(DAILY_STATS), "stat_id")
