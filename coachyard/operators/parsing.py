@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.feed import is_missing, malformed_reason, parse_field
 from coachyard.operators.frames import fan_out
-from coachyard.schema import FEED_FIELDS
+from coachyard.schema import FEED_FIELDS, FILE_FAULTS
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -33,25 +33,26 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """One row per file with its `status` ('sound', 'malformed' or 'bad_header') and its record counts.
+    """One row per file with its record counts and its `status`: 'sound', 'malformed' or its `file_fault`.
 
     One malformed value condemns a file, because it suggests that the export itself went wrong. Missing
-    values are routine and cost only their own record. Nothing can be counted without a header.
+    values are routine and cost only their own record. Nothing is counted in a file that could not be read.
     """
-    if "has_header" not in parsed.columns:
-        parsed = parsed.withColumn("has_header", F.lit(True))
+    fault = F.lit(None)
+    if "file_fault" in parsed.columns:
+        # An aggregate over the text itself would make Spark sort the records.
+        fault = F.coalesce(*(F.expr(f"IF(any(file_fault = '{name}'), '{name}', NULL)") for name in FILE_FAULTS))
     counts = {
         "record_count": F.count("line_no"),
         "incomplete_records": F.expr("count_if(line_no IS NOT NULL AND incomplete)"),
         "malformed_records": F.expr("count_if(status = 'malformed')"),
         "first_malformed_record": F.expr("min(IF(status = 'malformed', line_no, NULL))"),
     }
-    files = parsed.groupBy("file_id", "has_header").agg(*(value.alias(name) for name, value in counts.items()))
+    files = parsed.groupBy("file_id").agg(fault.alias("fault"), *(value.alias(name) for name, value in counts.items()))
     return files.selectExpr(
         "file_id",
-        "CASE WHEN NOT has_header THEN 'bad_header' WHEN malformed_records > 0 THEN 'malformed' "
-        "ELSE 'sound' END AS status",
-        *(f"IF(has_header, {name}, NULL) AS {name}" for name in counts),
+        "coalesce(fault, IF(malformed_records > 0, 'malformed', 'sound')) AS status",
+        *(f"IF(fault IS NULL, {name}, NULL) AS {name}" for name in counts),
     )
 
 

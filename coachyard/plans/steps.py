@@ -27,13 +27,13 @@ from coachyard.schema import (
     DIMENSIONS,
     FEED_FIELDS,
     FLAT_DIMENSIONS,
+    RECORD,
     ROUTE,
     TERMINALS,
     TIME_FIELDS,
     TRIPS,
 )
 
-_RECORD = ("file_id", "line_no")
 _PAIR = ("terminal_id", "company_id")
 
 
@@ -69,7 +69,7 @@ def distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming record's two times, read day first; null where that fails."""
-    return read(spark, folder, ARRIVALS).select(*_RECORD, *(parse_time(name).alias(name) for name in TIME_FIELDS))
+    return read(spark, folder, ARRIVALS).select(*RECORD, *(parse_time(name).alias(name) for name in TIME_FIELDS))
 
 
 def numeric_casts(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,13 +81,13 @@ def numeric_casts(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming record's ids in the four flat dimensions; null where a name is missing or unknown."""
     resolved = with_ids(_present_values(spark, folder), open_tables(spark, folder), FLAT_DIMENSIONS, "left")
-    return resolved.select(*_RECORD, *(table.key for table in FLAT_DIMENSIONS))
+    return resolved.select(*RECORD, *(table.key for table in FLAT_DIMENSIONS))
 
 
 def left_join_composite(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming record's city id, found by city and subregion together; null where there is none."""
     resolved = with_ids(_present_values(spark, folder), open_tables(spark, folder), [CITIES], "left")
-    return resolved.select(*_RECORD, "origin_city", "subregion", "origin_city_id")
+    return resolved.select(*RECORD, "origin_city", "subregion", "origin_city_id")
 
 
 def dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +245,7 @@ def audit_timestamp(spark: SparkSession, folder: str, day: date = HOLIDAY, as_of
 
 
 def _present_values(spark: SparkSession, folder: str) -> DataFrame:
-    return read(spark, folder, ARRIVALS).select(*_RECORD, *(unless_missing(name).alias(name) for name in FEED_FIELDS))
+    return read(spark, folder, ARRIVALS).select(*RECORD, *(unless_missing(name).alias(name) for name in FEED_FIELDS))
 
 
 def _ranked_companies(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,6 +160,12 @@ def in_spanish(table: Table) -> Table:
 ROUTE = ("origin_city_id", "terminal_id")
 SERVICE = (*ROUTE, "company_id")
 
+# What identifies a record of the feed.
+RECORD = ("file_id", "line_no")
+
+# Why a file cannot be read at all: it is not UTF-8, or its header lacks a field.
+FILE_FAULTS = ("bad_encoding", "bad_header")
+
 # The header name under which a delivered CSV file carries each of the feed's eight fields.
 FEED_HEADERS = {
     "terminal_name": "nombre_terminal",

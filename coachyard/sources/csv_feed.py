@@ -1,4 +1,4 @@
-"""Delivered CSV files: `;` between fields, `"` around fields that need it, and a header of their own each.
+"""Reading delivered CSV files, each by its own header.
 
 Spark's CSV source applies one column order to all files, cannot number records, and gives a file with
 quoted line breaks to a single task. So files are read as text and taken apart with built-in expressions.
@@ -10,24 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.schema import ARRIVAL_FILES, FEED_FIELDS, FEED_HEADERS
+from coachyard.functions import csv_text
+from coachyard.schema import FEED_FIELDS, FEED_HEADERS, Table
+from coachyard.sources.csv_pieces import LINES_PER_PIECE, cut_into_pieces
 from coachyard.sources.files import Location, load_paths
-from coachyard.sources.scratch import materialize
 from coachyard.sources.sizing import spread
 from coachyard.sources.tables import empty_table
 
 LARGE_FILE_BYTES = 16 * 2**20
-LINES_PER_PIECE = 50_000
-
-# A quote opens only at the start of a field. Anywhere else, or if it is never closed, it is plain text.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^;\n])"{_QUOTED_TEXT}"|"|\r(?!\n))++'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^;]*+'
-# A field that does not end inside quotes, for telling whether a piece of a file does.
-_FINISHED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^;\n]*+'
 
 
 def read_records(
@@ -36,44 +29,45 @@ def read_records(
     large_file_bytes: int = LARGE_FILE_BYTES,
     lines_per_piece: int = LINES_PER_PIECE,
 ) -> DataFrame:
-    """Read UTF-8 files, or all files under a folder, as `split_records` does. `file_id` is the file's URI.
+    """Read plain or gzipped files, or all under a folder, as `split_records` does. `file_id` is the file's URI.
 
     A path that does not exist is an error. Hidden files and files of zero bytes are not yet deliveries.
     """
-    if not isinstance(paths, str) and not paths:
-        return split_records(empty_table(spark, ARRIVAL_FILES).withColumn("file_id", F.lit("")))
-    is_large = F.col("_metadata.file_size") > large_file_bytes
+    if paths == []:
+        return split_records(empty_table(spark, Table("files", {"file_id": "string", "content": "string"})))
+    # The size of a gzipped file says little about its text.
+    is_large = F.expr(f"_metadata.file_size > {large_file_bytes} OR endswith(_metadata.file_name, '.gz')")
     files = _load(spark, "binaryFile", paths)
     texts = files.where(~is_large).selectExpr("file_id", "string(content) AS content", "0L AS records_before")
     if not files.where(is_large).isEmpty():
-        chunks = _chunks(_load(spark, "text", paths).where(is_large), lines_per_piece)
-        texts = texts.unionByName(_with_headers(_align_to_records(chunks)))
+        texts = texts.unionByName(cut_into_pieces(_load(spark, "text", paths).where(is_large), lines_per_piece))
     return _split(texts)
 
 
-def require_delivery(spark: SparkSession, path: str) -> None:
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"There is no delivery at {path}")
-
-
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_id` and `path` of each file that `read_records` would read. The files are not opened."""
     return _load(spark, "binaryFile", path).select("file_id", "path")
 
 
+def require_delivery(spark: SparkSession, path: str) -> None:
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"There is no delivery at {path}")
+
+
 def split_records(files: DataFrame) -> DataFrame:
-    """Split each file's `content` into `file_id`, `line_no`, `has_header` and the eight fields as text.
+    """Split each file's `content` into `file_id`, `line_no`, `file_fault` and the eight fields as text.
 
     `line_no` counts a file's data records from 1. Fields are unquoted and otherwise as received; those that a
-    short record lacks are null. A file that has no records, or whose header lacks a field, gives rows with a
-    null `line_no` only, so that it is still accounted for.
+    short record lacks are null. `file_fault` is 'bad_encoding' for text that is not UTF-8, 'bad_header' if the
+    header lacks a field, and otherwise null. Text with a fault or without records gives one row with a null
+    `line_no`, so that its file is still accounted for.
     """
     return _split(spread(files.selectExpr("file_id", "content", "0L AS records_before"), "file_id"))
 
 
-def files_without_header(records: DataFrame) -> DataFrame:
-    """The `file_id` of every file whose header lacks a field. Only the headers are taken apart for this."""
-    return records.where("NOT has_header").select("file_id").distinct()
+def unreadable_files(records: DataFrame) -> DataFrame:
+    """Every `file_id` that has a `file_fault`. Only the headers are taken apart for this."""
+    return records.where("file_fault IS NOT NULL").groupBy("file_id").agg(F.min("file_fault").alias("file_fault"))
 
 
 def _load(spark: SparkSession, source: str, paths: str | Sequence[str]) -> DataFrame:
@@ -85,119 +79,31 @@ def _load(spark: SparkSession, source: str, paths: str | Sequence[str]) -> DataF
 
 
 def _split(texts: DataFrame) -> DataFrame:
-    without_byte_order_mark = F.expr(r"IF(startswith(content, '\uFEFF'), substr(content, 2), content)")
+    header = F.transform(csv_text.fields(csv_text.first_record("content")), csv_text.unquote)
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in FEED_HEADERS.values())
+    fault = "CASE WHEN NOT is_valid_utf8(content) THEN 'bad_encoding' WHEN NOT has_header THEN 'bad_header' END"
     files = (
-        texts.withColumn("content", without_byte_order_mark)
-        .withColumn("header", F.regexp_extract("content", _RECORD, 0))
+        texts.withColumn("content", csv_text.without_byte_order_mark("content"))
         # As the output of a generator, the header is not worked out anew by every later use or filter.
-        .withColumn("header", F.explode(F.array(F.transform(_fields(F.col("header")), _unquote))))
+        .withColumn("header", F.explode(F.array(header)))
         .withColumn("places", F.expr(f"array({places})"))
         .withColumn("has_header", F.expr("coalesce(array_min(places) >= 0, false)"))
-        .withColumn("records", F.regexp_extract_all("content", F.lit(_RECORD), 0))
+        .withColumns({"file_fault": F.expr(fault), "records": csv_text.records("content")})
     )
-    data = files.selectExpr(
+    records = files.selectExpr(
         "file_id",
         "records_before",
-        "has_header",
+        "file_fault",
         "places",
-        "posexplode_outer(IF(has_header, slice(records, 2, size(records)), NULL)) AS (index, record)",
+        "posexplode_outer(IF(file_fault IS NULL, slice(records, 2, size(records)), NULL)) AS (index, record)",
     )
     return (
-        data.withColumn("fields", _fields(F.col("record")))
+        records.withColumn("fields", csv_text.fields(F.col("record")))
         .selectExpr(
             "file_id",
             "records_before + index + 1 AS line_no",
-            "has_header",
+            "file_fault",
             *(f"get(fields, places[{index}]) AS {field}" for index, field in enumerate(FEED_FIELDS)),
         )
-        .withColumns({field: _unquote(F.col(field)) for field in FEED_FIELDS})
-    )
-
-
-def _fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"), 1)
-    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ";"))
-
-
-def _unquote(field: Column) -> Column:
-    text = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(F.startswith(field, F.lit('"')), text).otherwise(field)
-
-
-def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """Join consecutive lines into chunks, and describe each for both states in which it might start."""
-    numbered = lines.selectExpr(
-        "file_id",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "concat(value, char(10)) AS text",
-    )
-    chunk = F.expr(f"struct(block, line DIV {lines_per_chunk} AS run)").alias("chunk")
-    chunks = numbered.groupBy("file_id", chunk).agg(_joined("text", "line").alias("text"))
-
-    ends_in_quotes = F.lit(rf'\A(?:{_FINISHED_FIELD}[;\n])*+"')
-    resumed = F.concat(F.lit('"'), "text")
-    first_record = F.regexp_substr(resumed, F.lit(rf"\A(?:{_FINISHED_FIELD};)*+{_FINISHED_FIELD}\n"))
-    described = {
-        "size": F.length("text"),
-        "opens": F.rlike("text", ends_in_quotes).cast("int"),
-        "stays_open": F.rlike(resumed, ends_in_quotes).cast("int"),
-        "overhang": F.coalesce(F.length(first_record) - 1, F.length("text")),
-    }
-    return materialize(chunks.withColumns(described))
-
-
-def _align_to_records(chunks: DataFrame) -> DataFrame:
-    """Where a chunk starts inside quotes, move the rest of that record to the chunk that began it.
-
-    Only the chunks' descriptions pass through the window. A chunk either keeps the quote state, flips it,
-    or ends in the same state however it started; so the state is the parity of `opens` since the last
-    chunk of that third kind.
-    """
-    in_file = Window.partitionBy("file_id").orderBy("chunk")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    settled = F.max(F.expr("IF(opens = stays_open, flips, 0)")).over(earlier)
-    owner = F.max(F.expr("IF(cut < size, chunk, NULL)")).over(earlier)
-    cuts = materialize(
-        chunks.drop("text")
-        .withColumn("flips", F.zeroifnull(F.sum("opens").over(earlier)))
-        .withColumn("settled", F.zeroifnull(settled))
-        .withColumn("cut", F.expr("IF((flips - settled) % 2 = 1, overhang, 0)"))
-        .select("file_id", "chunk", "cut", owner.alias("owner"))
-    )
-    chunks = chunks.join(cuts, ["file_id", "chunk"])
-    overhangs = (
-        chunks.where("cut > 0")
-        .withColumn("text", F.left("text", "cut"))
-        .groupBy("file_id", "owner")
-        .agg(_joined("text", "chunk").alias("rest"))
-        .withColumnRenamed("owner", "chunk")
-    )
-    return chunks.join(materialize(overhangs), ["file_id", "chunk"], "left").selectExpr(
-        "file_id", "chunk", "concat_ws('', substr(text, cut + 1), rest) AS text"
+        .withColumns({field: csv_text.unquote(F.col(field)) for field in FEED_FIELDS})
     )
-
-
-def _with_headers(pieces: DataFrame) -> DataFrame:
-    """Make each piece readable alone: repeat the file's header and say how many records precede it."""
-    record = F.lit(_RECORD)
-    described = {"records": F.regexp_count("text", record), "opening": F.regexp_substr("text", record)}
-    pieces = materialize(pieces.withColumns(described))
-    in_file = Window.partitionBy("file_id").orderBy("chunk")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    places = pieces.select(
-        "file_id",
-        "chunk",
-        F.first("opening", ignorenulls=True).over(earlier).alias("header"),
-        F.zeroifnull(F.sum("records").over(earlier)).alias("seen"),
-        F.max("records").over(Window.partitionBy("file_id")).alias("most"),
-    )
-    placed = pieces.join(materialize(places), ["file_id", "chunk"]).where("records > 0 OR most = 0")
-    return placed.selectExpr(
-        "file_id", "concat_ws(char(10), header, text) AS content", "greatest(seen - 1, 0) AS records_before"
-    )
-
-
-def _joined(text: str, order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text))).getField(text), "")

@@ -55,6 +55,7 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._system.rename(unfinished, self._path):
+            self._system.delete(unfinished, False)
             raise FileExistsError(self.uri)
 
     def _java(self, class_name: str):

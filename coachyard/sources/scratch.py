@@ -37,7 +37,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, rows_per_file: int | None = None) -> DataFrame:
     """Compute `rows` once into shared Parquet and read them back, in `spark` if it is given.
 
     Besides cutting the lineage, this gives the result a known size. Joined back to a large table it is
@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 

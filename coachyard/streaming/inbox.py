@@ -44,5 +44,5 @@ def replay(rows: DataFrame, order: str, start: Callable[[DataFrame], StreamingQu
     Location(spark, inbox).create_folder()
     stream = spark.readStream.schema(rows.schema).parquet(literal_path(inbox))
     for delivery in split_in_order(rows, F.col(order), batches) or [rows]:
-        spread(delivery, order).write.mode("append").parquet(inbox)
+        spread(delivery, *rows.columns).write.mode("append").parquet(inbox)
         start(stream).awaitTermination()

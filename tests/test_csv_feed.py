@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 from random import Random
 
 import pytest
 
+from coachyard.operators.parsing import file_verdicts, parse_records
 from coachyard.schema import FEED_FIELDS
 from coachyard.session import overridden
 from coachyard.sources.archive import unpack_files, unpacked_file_id
-from coachyard.sources.csv_feed import files_without_header, read_records, split_records
+from coachyard.sources.csv_feed import read_records, split_records, unreadable_files
 from tests.awkward_tables import csv_text
 from tests.example import HEADER, record
 from tests.support import frame, in_order, rows, sorted_rows, write_files
@@ -66,10 +68,26 @@ def test_files_without_a_full_header_are_named_and_give_no_records(spark, tmp_pa
     contents = {"good": HEADER + record(), "blank": "\n", "renamed": HEADER.upper() + record(), "bare": record()}
     records = read_records(spark, write_files(tmp_path, **contents), large_file_bytes)
 
-    assert sorted(Path(uri).stem for (uri,) in rows(files_without_header(records))) == ["bare", "blank", "renamed"]
+    faults = {Path(uri).stem: fault for uri, fault in rows(unreadable_files(records))}
+    assert faults == dict.fromkeys(["bare", "blank", "renamed"], "bad_header")
     assert [name for name, *_ in by_file(records)] == ["good"]
 
 
+@pytest.mark.parametrize("large_file_bytes", [2**20, 0])
+def test_one_line_in_another_encoding_condemns_its_file(spark, tmp_path, large_file_bytes):
+    (tmp_path / "old.csv").write_bytes((HEADER + record() * 5 + record(company="Rápido")).encode("latin-1"))
+    records = read_records(spark, str(tmp_path), large_file_bytes, lines_per_piece=2)
+    assert rows(file_verdicts(parse_records(records)), "status", "record_count") == [("bad_encoding", None)]
+
+
+def test_gzipped_files_are_read_beside_plain_ones(spark, tmp_path):
+    content = HEADER + record(company='"Dos\nlíneas"') + record()
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(content.encode()))
+    records = by_file(read_records(spark, write_files(tmp_path, plain=content)))
+    assert [name for name, *_ in records] == ["packed", "packed", "plain", "plain"]
+    assert [row[1:] for row in records[:2]] == [row[1:] for row in records[2:]]
+
+
 @pytest.mark.parametrize("scheme", ["file", "viewfs"])
 def test_unpacked_files_read_like_the_archive_on_any_file_system(spark, tmp_path, scheme):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./inbox", tmp_path.as_uri())
