@@ -147,6 +147,7 @@ def _database(spark: SparkSession, options: Namespace) -> Database:
 
 
 def _plan_parameter(plan: Callable[..., DataFrame], name: str, text: str) -> object:
+    """Convert the text of a `--set` to the type that the plan declares for it."""
     kind = get_type_hints(plan).get(name)
     for known, parse in _PARSERS.items():
         if kind in (known, known | None):
@@ -157,6 +158,7 @@ def _plan_parameter(plan: Callable[..., DataFrame], name: str, text: str) -> obj
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
+    """Show the first rows of a result, or write all of it to `--output`."""
     if not options.output:
         rows.show(options.rows, truncate=False)
     elif options.format == "csv":

@@ -38,6 +38,7 @@ def fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A field's text, without its enclosing quotes and with doubled ones made single."""
     text = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), text).otherwise(field)
 

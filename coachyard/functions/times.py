@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ PEAK, OFF_PEAK = "Pico", "Valle"
 
 MINUTE, HOUR, DAY = 60, 3600, 86400
 LONGEST_PLAUSIBLE_MINUTES = 1440
+# Beyond this many ranges of days, looking a day up in a set is cheaper than trying each range.
+MOST_DAY_RANGES = 32
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -31,21 +33,27 @@ def clock_seconds(timestamp: Column | str) -> Column:
 
 
 def on_days(column: str, days: Collection[date]) -> Column:
-    """Whether a date or timestamp falls on one of the days. The enclosing range reaches the Parquet scan."""
-    if not days:
-        return F.lit(False)
+    """Whether a date or timestamp falls on one of the days, as ranges that reach the Parquet scan."""
+    days, one_day = set(days), timedelta(days=1)
+    firsts = sorted(day for day in days if day == date.min or day - one_day not in days)
+    lasts = sorted(day for day in days if day == date.max or day + one_day not in days)
     day = f"CAST({column} AS DATE)"
-    literals = [f"DATE '{each.isoformat()}'" for each in sorted(days)]
-    return F.expr(f"{day} >= {literals[0]} AND {day} <= {literals[-1]} AND {day} IN ({', '.join(literals)})")
+    if len(firsts) > MOST_DAY_RANGES:
+        return F.expr(f"{day} IN ({', '.join(map(_date_literal, sorted(days)))})")
+    ranges = (
+        f"{day} >= {_date_literal(first)} AND {day} <= {_date_literal(last)}" for first, last in zip(firsts, lasts)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def in_month(column: str, month: date) -> Column:
     """Whether a date or timestamp falls in the month of the given day, as a range that reaches the scan."""
-    day, first = f"CAST({column} AS DATE)", f"DATE '{month.replace(day=1).isoformat()}'"
+    day, first = f"CAST({column} AS DATE)", _date_literal(month.replace(day=1))
     return F.expr(f"{day} >= {first} AND {day} < add_months({first}, 1)")
 
 
 def arrives_before(day: date) -> Column:
+    """Whether a trip arrives before the day begins."""
     return F.expr(f"arrived_at < TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
@@ -68,11 +76,13 @@ def month_start(day: Column | str) -> Column:
 
 
 def is_peak(hour: Column, peak_hours: HourRanges = PEAK_HOURS) -> Column:
+    """Whether an hour of the day lies in one of the ranges, both ends included."""
     hours = (str(each) for first, last in peak_hours for each in range(first, last + 1))
     return F.array_contains(F.expr(f"CAST(array({', '.join(hours)}) AS ARRAY<INT>)"), hour)
 
 
 def time_band(hour: Column, peak_hours: HourRanges = PEAK_HOURS) -> Column:
+    """The label `PEAK` or `OFF_PEAK` for an hour of the day."""
     return F.when(is_peak(hour, peak_hours), PEAK).otherwise(OFF_PEAK).alias("time_band")
 
 
@@ -90,6 +100,7 @@ def whole_minutes(seconds: Column) -> Column:
 
 
 def has_plausible_duration() -> Column:
+    """Whether a trip lasts at least a minute and at most a day."""
     return duration_minutes().between(1, LONGEST_PLAUSIBLE_MINUTES)
 
 
@@ -100,3 +111,7 @@ def avg_minutes(among: Column | None = None) -> Column:
     """
     seconds = duration_seconds() if among is None else F.when(among, duration_seconds())
     return rounded_quotient(F.sum(seconds), F.count(seconds) * MINUTE).cast("int").alias("avg_minutes")
+
+
+def _date_literal(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"

@@ -63,6 +63,7 @@ def _daily_series(trips: DataFrame) -> DataFrame:
 
 
 def _without_closures(series: DataFrame) -> DataFrame:
+    """Leave out the empty spells that are too long to be chance and after which service resumes."""
     route = Window.partitionBy(*ROUTE)
     spell = Window.partitionBy(*ROUTE, "so_far")
     in_service = "so_far > 0 AND (so_far < total OR trips > 0)"
@@ -75,6 +76,7 @@ def _without_closures(series: DataFrame) -> DataFrame:
 
 
 def _with_exposure(series: DataFrame) -> DataFrame:
+    """Add `exposure`: the trips that a level of 1 would give on the day, by season and weekday."""
     route, weekday = Window.partitionBy(*ROUTE), Window.partitionBy(*ROUTE, F.expr("pmod(day, 7)"))
     due = F.sum("season").over(weekday) * F.col("total") / F.sum("season").over(route)
     rhythm = (F.sum("trips").over(weekday) + RHYTHM_PRIOR_TRIPS) / (due + RHYTHM_PRIOR_TRIPS)
@@ -101,6 +103,7 @@ def _split_once(series: DataFrame, min_days: int, min_ratio: float, min_evidence
 
 
 def _describe_shifts(series: DataFrame, min_ratio: float, min_evidence: float) -> DataFrame:
+    """Compare each final segment with the one before, and keep the boundaries that still hold."""
     in_order = Window.partitionBy(*ROUTE).orderBy("segment")
     amounts = {"days": F.count("*"), "trips": F.sum("trips"), "exposure": F.sum("exposure")}
     sides = (
@@ -126,6 +129,7 @@ def _describe_shifts(series: DataFrame, min_ratio: float, min_evidence: float) -
 
 
 def _compare_sides(sides: DataFrame) -> DataFrame:
+    """Add the levels before and after a cut, and the `evidence` for two levels against one."""
     def fit(trips: str, exposure: str) -> str:
         return f"coalesce(({trips}) * ln(try_divide({trips}, {exposure})), 0)"
 

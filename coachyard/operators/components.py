@@ -19,6 +19,7 @@ def label_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
 
 
 def _connect(links: DataFrame) -> DataFrame:
+    """Each linked `node` with the `lowest` of its component, known once every component is a star."""
     links = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
         links = materialize(links.distinct())

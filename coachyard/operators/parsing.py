@@ -62,6 +62,7 @@ def file_order(records: DataFrame) -> Column:
 
 
 def _checked(records: DataFrame) -> DataFrame:
+    """Add `parsed_<field>` and `missing_<field>` beside each text, and the row's verdict."""
     # Emitting the values from a generator keeps later filters from being pushed below the parse, where
     # they would parse each value a second time.
     values = {f"parsed_{field}": parse_field(field) for field in FEED_FIELDS}

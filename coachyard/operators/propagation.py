@@ -16,20 +16,18 @@ from coachyard.operators.frames import fan_out
 from coachyard.sources.scratch import materialize, materialize_with
 
 LINKS_PER_LANE = 20_000
-STEPS_PER_WRITE = 5
+STEPS_PER_WRITE = 7
 
 LEFT, RIGHT = 0, 1
 
 
-def page_rank(
-    links: DataFrame, left: str, right: str, weight: str, iterations: int, damping: float
-) -> DataFrame:
+def page_rank(links: DataFrame, left: str, right: str, weight: str, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over two-way links: each node's `side` (`LEFT` or `RIGHT`), `id` and `score`."""
     arcs = _arcs(links, [left], [right], {"weight": weight})
     # A node's value is its score per unit of link weight, and scores are scaled to a mean of 1 until the end.
     nodes, observed = materialize_with(_receive(arcs, "1 / sum(weight)"), {"nodes": F.count("*")})
     update = f"(1 - {damping}D + {damping}D * sum(weight * value)) / sum(weight)"
-    return _propagate(arcs, nodes, update, iterations).selectExpr(
+    return _propagate(nodes, [arcs] * iterations, update).selectExpr(
         "node[0] AS side", "node[1] AS id", f"value * strength / {observed['nodes']} AS score"
     )
 
@@ -45,9 +43,10 @@ def fit_factors(
     """
     arcs = _arcs(cells, left, right, {"weight": weight, "target": target})
     update = "sum(target) / sum(weight * value)"
-    start = _receive(arcs.where(f"receiver[0] = {RIGHT}"), "1D")
-    lefts = materialize(_propagate(arcs, start, update, 2 * iterations - 1))
-    rights = _propagate(arcs, lefts, update, 1)
+    leftward, rightward = (arcs.where(f"receiver[0] = {side}") for side in (LEFT, RIGHT))
+    *steps, last_step = [leftward, rightward] * iterations
+    lefts = materialize(_propagate(_receive(rightward, "1D"), steps, update))
+    rights = _propagate(lefts, [last_step], update)
 
     def factors(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
         return nodes.selectExpr(*(f"node[{i}] AS {key}" for i, key in enumerate(keys, 1)), "value AS factor")
@@ -62,15 +61,19 @@ def _arcs(links: DataFrame, left: Sequence[str], right: Sequence[str], amounts:
     values = (F.col(column).cast("double").alias(name) for name, column in amounts.items())
     arcs = materialize(links.select(directions, *values))
     hubs, observed = materialize_with(arcs.groupBy("node").agg(_lanes()).where("lanes > 1"), {"hubs": F.count("*")})
-    if not observed["hubs"]:
-        return arcs.withColumn("lane", F.lit(0))
-    lane = F.expr("pmod(xxhash64(receiver), coalesce(lanes, 1))")
-    return materialize(arcs.join(hubs, "node", "left").withColumn("lane", lane).drop("lanes"))
-
-
-def _propagate(arcs: DataFrame, nodes: DataFrame, update: str, steps: int) -> DataFrame:
-    for step in range(steps):
-        if step and step % STEPS_PER_WRITE == 0:
+    if observed["hubs"]:
+        lane = F.expr("pmod(xxhash64(receiver), coalesce(lanes, 1))")
+        arcs = materialize(arcs.join(hubs, "node", "left").withColumn("lane", lane).drop("lanes"))
+    else:
+        arcs = arcs.withColumn("lane", F.lit(0))
+    # Spark would infer this filter for some steps only, and could then not share one shuffle between them.
+    return arcs.where("node IS NOT NULL AND receiver IS NOT NULL")
+
+
+def _propagate(nodes: DataFrame, steps: Sequence[DataFrame], update: str) -> DataFrame:
+    """Send the nodes' values along each step's arcs in turn. `update` aggregates what a node receives."""
+    for done, arcs in enumerate(steps):
+        if done and done % STEPS_PER_WRITE == 0:
             nodes = materialize(nodes)
         sent = nodes.selectExpr("node", "value", "explode(sequence(0, lanes - 1)) AS lane")
         nodes = _receive(sent.join(arcs, ["node", "lane"]), update)

@@ -30,7 +30,7 @@ def top_overlaps(
     crowded, observed = materialize_with(
         memberships.groupBy("item").count().where(f"count > {crowd_size}"), {"items": F.count("*")}
     )
-    quiet = memberships.join(crowded, "item", "left_anti")
+    quiet = materialize(memberships.join(crowded, "item", "left_anti")) if observed["items"] else memberships
     pairs = (
         quiet.join(quiet.withColumnRenamed("id", "other"), "item")
         .where("id != other")

@@ -37,6 +37,7 @@ def read_all(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse in the shared scratch folder."""
     return Warehouse.create(spark, scratch_path(spark, "warehouse"))
 
 

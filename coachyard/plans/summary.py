@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coachyard.jobs import summary as jobs
 from coachyard.jobs.publish import close_day
 from coachyard.jobs.sql_access import register_avg_trip_minutes
-from coachyard.plans.context import AS_OF, HOLIDAY, read, read_all, warehouse_from
+from coachyard.plans.context import AS_OF, HOLIDAY, open_tables, read, read_all, warehouse_from
 from coachyard.reports import durations
 from coachyard.reports import summary as reports
 from coachyard.schema import ARRIVALS, COMPANIES, DAILY_STATS, DIMENSIONS, TERMINALS, TRIPS
@@ -67,7 +67,8 @@ def refresh_touched_days(spark: SparkSession, folder: str, as_of: datetime = AS_
 
 def daily_report(spark: SparkSession, folder: str, day: date = HOLIDAY) -> DataFrame:
     """One day of the summary as it is stored, by name."""
-    return reports.daily_report(*read_all(spark, folder, DAILY_STATS, TERMINALS, COMPANIES), day)
+    tables = open_tables(spark, folder)
+    return reports.daily_report(tables.read(DAILY_STATS, [day]), tables.read(TERMINALS), tables.read(COMPANIES), day)
 
 
 def daily_stats_drift(spark: SparkSession, folder: str) -> DataFrame:

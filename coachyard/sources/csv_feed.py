@@ -50,6 +50,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def require_delivery(spark: SparkSession, path: str) -> None:
+    """Fail unless something exists at `path`."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"There is no delivery at {path}")
 
@@ -79,6 +80,7 @@ def _load(spark: SparkSession, source: str, paths: str | Sequence[str]) -> DataF
 
 
 def _split(texts: DataFrame) -> DataFrame:
+    """Find the eight fields' `places` in each text's header, and pick them from each of its records."""
     header = F.transform(csv_text.fields(csv_text.first_record("content")), csv_text.unquote)
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in FEED_HEADERS.values())
     fault = "CASE WHEN NOT is_valid_utf8(content) THEN 'bad_encoding' WHEN NOT has_header THEN 'bad_header' END"

@@ -17,7 +17,7 @@ import json
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from threading import Lock
 from typing import Any
@@ -108,6 +108,7 @@ class Warehouse:
         draft.publish()
 
     def newest_version(self) -> tuple[int, dict[str, Contents]]:
+        """The newest version's number and its tables by name."""
         number = max(self.versions(), default=None)
         if number is None:
             raise FileNotFoundError(f"There is no warehouse at {self.root}")
@@ -115,6 +116,7 @@ class Warehouse:
         return number, {name: Contents(**entry) for name, entry in entries.items()}
 
     def write_version(self, number: int, tables: Mapping[str, Contents]) -> None:
+        """Publish a version, unless its number is taken."""
         entries = {name: asdict(contents) for name, contents in tables.items()}
         try:
             Location(self.spark, self.version_path(number)).create_text(json.dumps(entries, indent=1))
@@ -155,7 +157,10 @@ class Draft:
         if not contents.linked:
             return rows
         replaced = on_days(table.day_of, [date.fromisoformat(day) for day in contents.replaced_days])
-        return rows.unionByName(read_parquet(self.spark, contents.linked, table, days).where(~replaced))
+        linked = read_parquet(self.spark, contents.linked, table, days).where(~replaced)
+        if table.day_of and DAY_PARTITION in table.columns:
+            linked = linked.withColumn(DAY_PARTITION, F.to_date(table.day_of))
+        return rows.unionByName(linked)
 
     def written_days(self, table: Table) -> list[date]:
         """The day of each folder of a partitioned table. A day repeats once per append that touched it."""
@@ -251,9 +256,8 @@ class Draft:
         return self._tables.setdefault(table.name, _no_rows(table))
 
     def _lay_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        columns = dict(table.columns)
+        """Give rows the table's types, their ids if they lack any, and one task per day where that is enough."""
         if table.day_of:
-            columns[DAY_PARTITION] = "date"
             rows = rows.withColumn(DAY_PARTITION, F.to_date(table.day_of))
             # A rebalance gathers each day into few files, and splits a busy day over as many tasks as it needs.
             rows = spread(rows, DAY_PARTITION) if is_small(rows) else rows.hint("rebalance", DAY_PARTITION)
@@ -261,18 +265,23 @@ class Draft:
             # Ids are drawn after the last shuffle, where a retried task cannot clash with a finished one.
             new_id = F.monotonically_increasing_id() + (self.last_id(table) + 1)
             rows = rows.withColumn(table.key, F.coalesce(table.key, new_id) if table.key in rows.columns else new_id)
+        columns = with_day_partition(table).columns
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table)
         base = f"{self._warehouse.root}/{table.name}"
-        partitions = {"write": "string", DAY_PARTITION: "date"} if table.day_of else {"write": "string"}
-        stored = Table(table.name, {**table.columns, **partitions})
-        reader = self.spark.read.format("parquet").schema(stored.ddl).option("basePath", base)
+        schema = f"{with_day_partition(table).ddl}, write string"
+        reader = self.spark.read.format("parquet").schema(schema).option("basePath", base)
         return load_paths(self.spark, reader, [f"{base}/{folder}" for folder in folders]).selectExpr(*table.columns)
 
 
+def with_day_partition(table: Table) -> Table:
+    """The table including its partition column, if it has one. A filter on that column skips whole folders."""
+    return replace(table, columns={**table.columns, DAY_PARTITION: "date"}) if table.day_of else table
+
+
 def _no_rows(table: Table) -> Contents:
     return Contents(dict(table.columns), table.serial, table.day_of)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 from itertools import product
 from random import Random
@@ -110,7 +110,8 @@ def test_peak_hours_include_both_ends(spark, ranges, peak_hours):
     assert bands == {hour: "Pico" if hour in peak_hours else "Valle" for hour in range(24)}
 
 
-def test_chosen_days_exclude_the_days_between(spark_at_scale):
+@pytest.mark.parametrize("count", [2, 500])
+def test_chosen_days_exclude_the_days_between(spark_at_scale, count):
     expected = {
         datetime(2024, 12, 23, 23, 59): False,
         datetime(2024, 12, 24): True,
@@ -118,7 +119,7 @@ def test_chosen_days_exclude_the_days_between(spark_at_scale):
         datetime(2024, 12, 26, 23, 59): True,
         datetime(2024, 12, 27): False,
     }
-    chosen = times.on_days("value", [date(2024, 12, 26), date(2024, 12, 24)])
+    chosen = times.on_days("value", [date(2024, 12, 26) - timedelta(days=2 * back) for back in range(count)])
     assert evaluate(spark_at_scale, chosen, expected, "timestamp_ntz") == expected
 
 

@@ -125,7 +125,7 @@ def test_top_overlaps_are_exact_however_crowded_the_items(spark, random, crowd_s
 
 
 @pytest.mark.parametrize("links_per_lane", [propagation.LINKS_PER_LANE, 3])
-def test_page_rank_is_the_same_with_hubs_split(spark, random, monkeypatch, links_per_lane):
+def test_page_rank_is_the_same_with_hubs_split(session, random, monkeypatch, links_per_lane):
     monkeypatch.setattr(propagation, "LINKS_PER_LANE", links_per_lane)
     links = Counter((random.choice([0, 0, random.randrange(8)]), random.randrange(15)) for _ in range(80))
     arcs = defaultdict(Counter)
@@ -136,7 +136,7 @@ def test_page_rank_is_the_same_with_hubs_split(spark, random, monkeypatch, links
         sent = {node: scores[node] / arcs[node].total() for node in arcs}
         scores = {n: 0.15 / len(arcs) + 0.85 * sum(sent[m] * weight for m, weight in arcs[n].items()) for n in arcs}
 
-    weighted = frame(spark, "a bigint, b bigint, weight int", [(*link, weight) for link, weight in links.items()])
+    weighted = frame(session, "a bigint, b bigint, weight int", [(*link, weight) for link, weight in links.items()])
     result = rows(propagation.page_rank(weighted, "a", "b", "weight", iterations=7, damping=0.85))
     assert {(side, id_): score for side, id_, score in result} == pytest.approx(scores)
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from coachyard.jobs.sql_access import register_avg_trip_minutes
+from coachyard.jobs.sql_access import register_avg_trip_minutes, register_warehouse
 from coachyard.operators.parsing import usable_records
 from coachyard.plans.catalog import all_plans
 from coachyard.schema import ARRIVALS, TRIPS
@@ -50,9 +50,9 @@ def test_large_inputs_are_neither_broadcast_nor_gathered_nor_sent_to_python(spar
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
-        ("holiday_uplift", "GreaterThanOrEqual(arrived_at,2024-11-27T00:00)"),
+        ("holiday_uplift", "LessThan(arrived_at,2024-11-28T00:00)"),
         ("scalar_count_sum", "LessThan(arrived_at,2024-12-26T00:00)"),
-        ("daily_report", "EqualTo(arrival_date,2024-12-25)"),
+        ("daily_report", "LessThanOrEqual(arrival_date,2024-12-25)"),
     ],
 )
 def test_day_filters_reach_the_scan(spark, season, explain, name, pushed):
@@ -66,6 +66,15 @@ def test_constant_arguments_of_the_sql_function_reach_the_scan(spark, season, ex
     assert "GreaterThanOrEqual(arrived_at,2024-12-25T00:00)" in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    ["SELECT avg_trip_minutes(DATE '2024-12-25', 1, 2)", "SELECT * FROM trips WHERE arrival_date = '2024-12-25'"],
+)
+def test_sql_about_one_day_skips_the_folders_of_other_days(spark, example, explain, query):
+    register_warehouse(example)
+    assert re.search(r"PartitionFilters: .*arrival_date#\d+ = 2024-12-25", explain(spark.sql(query)))
+
+
 def test_market_share_reads_three_columns_of_the_trips(spark, season, explain):
     plan = explain(PLANS["market_share"](spark, season.root))
     assert "ReadSchema: struct<terminal_id:bigint,company_id:bigint,passengers:int>" in plan
