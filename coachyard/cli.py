@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coachyard.jobs import cleanup, load, migration, publish, sql_access, staging, summary, upkeep
 from coachyard.plans.catalog import all_plans
 from coachyard.schema import STAGED_TRIPS
-from coachyard.session import build_session
+from coachyard.session import build_session, overridden
 from coachyard.sources.csv_feed import require_delivery
+from coachyard.sources.files import listing_settings
 from coachyard.sources.jdbc import Database
 from coachyard.sources.tables import TableFolder, read_parquet
 from coachyard.sources.warehouse import ConcurrentWriteError, Warehouse
@@ -75,7 +76,9 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files as they land in a folder, each exactly once."""
     require_delivery(spark, options.path)
-    load_files(options.path, StreamTarget(Warehouse.create(spark, options.warehouse), options.every)).awaitTermination()
+    target = StreamTarget(Warehouse.create(spark, options.warehouse), options.every)
+    with overridden(spark, listing_settings(spark)):
+        load_files(options.path, target).awaitTermination()
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from threading import RLock
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,7 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
-_settings_lock = RLock()
+_overrides_lock = Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_own_values: dict[tuple[SparkSession, str], str | None] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,19 +44,24 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the caller's own back."""
-    with _settings_lock:
-        previous = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    """Apply session settings for the length of a block, then put the caller's own back.
+
+    Blocks in several threads may overlap. A setting returns to its old value when the last of them ends.
+    """
+    with _overrides_lock:
+        for key, value in settings.items():
+            if not _open_blocks[spark, key]:
+                _own_values[spark, key] = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+            _open_blocks[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            for key in settings:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    _restore(spark, key)
 
 
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
@@ -63,3 +71,11 @@ def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Ite
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         ]
         return [future.result() for future in running]
+
+
+def _restore(spark: SparkSession, key: str) -> None:
+    value = _own_values.pop((spark, key))
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)

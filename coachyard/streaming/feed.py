@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coachyard.functions.numbers import traffic
 from coachyard.functions.times import clock_seconds, whole_minutes
 from coachyard.jobs.load import new_paths, write_records
+from coachyard.operators.frames import days_of
 from coachyard.operators.members import named_members, stored_members
 from coachyard.operators.parsing import usable_records
 from coachyard.operators.timeline import with_earlier_maximum
@@ -17,6 +18,7 @@ from coachyard.reports.routes import passengers_by_band, rank_routes
 from coachyard.schema import FEED_FIELDS, FLAT_DIMENSIONS, TRIPS, Table
 from coachyard.sources.csv_feed import read_records
 from coachyard.sources.scratch import materialize
+from coachyard.sources.sizing import is_small
 from coachyard.sources.tables import TableSource
 from coachyard.sources.warehouse import Draft
 from coachyard.streaming.inbox import watch_paths
@@ -110,9 +112,22 @@ def route_peak_ranking(arrivals: DataFrame, target: StreamTarget) -> StreamingQu
 
 
 def distinct_arrivals(arrivals: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Append each usable arrival to `DISTINCT_ARRIVALS` the first time that its eight values are seen."""
-    unseen = usable_records(arrivals).select(*FEED_FIELDS).dropDuplicates()
-    return target.start(unseen, DISTINCT_ARRIVALS, lambda draft, rows: draft.append(DISTINCT_ARRIVALS, rows))
+    """Append each usable arrival to `DISTINCT_ARRIVALS` the first time that its eight values are seen.
+
+    The table itself is the memory: copies share their arrival day, so a batch is compared with its own days
+    only. A streaming `dropDuplicates` would store all of it again, and send every copy of a record to one task.
+    """
+    values = list(FEED_FIELDS)
+
+    def write(draft: Draft, batch: DataFrame) -> None:
+        distinct = batch.distinct()
+        seen = draft.read(DISTINCT_ARRIVALS, days_of(batch, "arrived_at"))
+        if is_small(batch) and not is_small(seen):
+            # This way round Spark can broadcast the batch, and does not have to shuffle the stored days.
+            seen = seen.join(distinct, values, "left_semi")
+        draft.append(DISTINCT_ARRIVALS, distinct.join(seen, values, "left_anti"))
+
+    return target.start(usable_records(arrivals).select(*values), DISTINCT_ARRIVALS, write)
 
 
 def unknown_members(arrivals: DataFrame, dimensions: TableSource, target: StreamTarget) -> StreamingQuery:

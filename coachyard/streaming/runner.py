@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coachyard.schema import Table
 from coachyard.session import overridden
-from coachyard.sources.files import Location, listing_settings
+from coachyard.sources.files import Location
 from coachyard.sources.scratch import materialize, scratch_scope
 from coachyard.sources.warehouse import Draft, Warehouse
 
@@ -23,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream takes its settings from the session as it starts, so streams start one at a time.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -64,7 +68,7 @@ class StreamTarget:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with overridden(spark, STATE_SETTINGS | listing_settings(spark) | partitions):
+        with _starting, overridden(spark, STATE_SETTINGS | partitions):
             return writer.start(checkpointLocation=self._checkpoint(table))
 
     def _checkpoint(self, table: Table) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -93,6 +94,17 @@ def test_only_a_known_size_counts_as_small(spark, season):
         assert not is_small(trips.groupBy("terminal_id").count())
 
 
+def test_overlapping_overrides_leave_the_session_as_it_was(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.getAll
+    first, second = (overridden(spark, {key: "99", SMALL_INPUT_SETTING: "1"}) for _ in range(2))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get(key) == "99"
+    assert spark.conf.getAll == before
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):

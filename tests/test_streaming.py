@@ -13,6 +13,8 @@ from pyspark.errors import StreamingQueryException
 from coachyard.jobs.load import LOADED_FILES, load_folder
 from coachyard.reports.summary import MEASURES
 from coachyard.schema import ARRIVALS, COMPANIES, DAILY_STATS, TERMINALS, TRIPS
+from coachyard.session import overridden
+from coachyard.sources.sizing import SMALL_INPUT_SETTING, is_small
 from coachyard.sources.warehouse import Draft
 from coachyard.streaming import feed, trips
 from coachyard.streaming.inbox import watch_table
@@ -101,6 +103,15 @@ def test_copies_are_recognised_across_a_crash(target, deliver, crash):
     assert sorted_rows(target.warehouse.read(feed.DISTINCT_ARRIVALS), "company_name") == [("Alfa",), ("alfa",)]
 
 
+def test_a_small_batch_is_checked_against_a_large_table(spark, target, deliver):
+    many = [arrival(line, f"Company {line}") for line in range(5000)]
+    with overridden(spark, {SMALL_INPUT_SETTING: "10000"}):
+        feed.distinct_arrivals(deliver(ARRIVALS, *many), target).awaitTermination()
+        assert not is_small(target.warehouse.read(feed.DISTINCT_ARRIVALS))
+        feed.distinct_arrivals(deliver(ARRIVALS, many[7], arrival(0, "Nueva")), target).awaitTermination()
+    assert target.warehouse.read(feed.DISTINCT_ARRIVALS).count() == len(many) + 1
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_start(target, deliver, tmp_path):
     feed.distinct_arrivals(deliver(ARRIVALS, arrival(1)), target).awaitTermination()
     shutil.rmtree(tmp_path / "warehouse" / "_streams")
