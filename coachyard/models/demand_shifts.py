@@ -1,7 +1,7 @@
 """Finding the days on which a route's demand moved to a lasting new level.
 
-A route's daily trips are taken as Poisson counts around level * season * rhythm. The season is the whole
-network's traffic that day, which carries growth and holidays. The rhythm is the route's own lean towards
+A route's daily trips are taken as Poisson counts around level * season * rhythm. The season is how busy all
+routes are that day, which carries growth and holidays. The rhythm is the route's own lean towards
 certain weekdays. Changes of level are found by binary segmentation, for all routes at once. A route's
 series has one row per calendar day, so the windows are small however busy the route is.
 """
@@ -17,6 +17,9 @@ from coachyard.schema import ROUTE
 from coachyard.sources.scratch import materialize, materialize_with
 from coachyard.sources.sizing import spread
 
+# Busy routes all have the same say in the season, so that one hub's shift is not taken for everyone's. A route
+# with this many trips has half a say.
+HALF_VOTE_TRIPS = 100
 # A route's weekday factor is drawn towards 1 as if this many ordinary trips had been seen.
 RHYTHM_PRIOR_TRIPS = 50
 # A spell without trips between two served days is a closure if this many trips were due in it.
@@ -33,7 +36,7 @@ def find_demand_shifts(
     `kind` is 'rise', 'fall', 'start' or 'end'. A closure after which service resumes is not a shift.
     """
     series = _with_exposure(_without_closures(spread(_daily_series(trips), *ROUTE)))
-    series = series.withColumn("segment", F.min("day").over(Window.partitionBy(*ROUTE)))
+    series = _discount_noise(series).withColumn("segment", F.min("day").over(Window.partitionBy(*ROUTE)))
 
     # Only the two halves of a segment that was cut are looked at again.
     settled = []
@@ -48,9 +51,11 @@ def find_demand_shifts(
 
 def _daily_series(trips: DataFrame) -> DataFrame:
     """Each route's `trips` on every `day` on which the network had any, with that day's `season` factor."""
-    counts = materialize(trips.groupBy(*ROUTE, F.unix_date(arrival_date()).alias("day")).count())
+    counts = trips.groupBy(*ROUTE, F.unix_date(arrival_date()).alias("day")).count()
+    vote = F.col("count") / (F.sum("count").over(Window.partitionBy(*ROUTE)) + HALF_VOTE_TRIPS)
+    counts = materialize(counts.withColumn("vote", vote))
     # One number per calendar day, whatever the size of the network.
-    network = dict(counts.groupBy("day").sum("count").collect())
+    network = dict(counts.groupBy("day").sum("vote").collect())
     average_day = sum(network.values()) / max(len(network), 1)
     seasons = ", ".join(f"({day}, {total / average_day}D)" for day, total in network.items())
     return (
@@ -83,6 +88,19 @@ def _with_exposure(series: DataFrame) -> DataFrame:
     return series.select(*ROUTE, "day", "trips", (rhythm * F.col("season")).alias("exposure"))
 
 
+def _discount_noise(series: DataFrame) -> DataFrame:
+    """Scale a route's trips and exposure down by how much more it jumps from day to day than chance explains.
+
+    That leaves its levels as they are, and weakens the evidence that an erratic route can give.
+    """
+    route = Window.partitionBy(*ROUTE)
+    level = F.col("trips") / F.col("exposure")
+    jumps = series.withColumn("jump", level - F.lag(level).over(route.orderBy("day")))
+    by_chance = 2 * F.avg(level / F.col("exposure")).over(route)
+    excess = F.greatest(F.avg(F.pow("jump", 2)).over(route) / by_chance, F.lit(1.0))
+    return jumps.select(*ROUTE, "day", *((F.col(name) / excess).alias(name) for name in ("trips", "exposure")))
+
+
 def _split_once(series: DataFrame, min_days: int, min_ratio: float, min_evidence: float) -> DataFrame:
     """Cut each segment at its most convincing day, if it has one. A segment is named by its first day."""
     segment = Window.partitionBy(*ROUTE, "segment")

@@ -1,53 +1,81 @@
-"""Sorting routes into types by the hours at which their trips arrive."""
+"""Sorting routes into types by the hours at which their trips arrive.
+
+The method is k-means with routes weighted by their trips. MLlib's version ignores weights when it picks its
+starting points, and so starts from tiny routes whose profiles are mostly chance. Here each new centre starts
+at the route that the others serve worst, by weight. Only the centres are ever collected.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.functions.times import arrival_hour
 from coachyard.schema import ROUTE, Table
-from coachyard.session import concurrently
-from coachyard.sources.scratch import materialize_with
+from coachyard.sources.scratch import materialize
 from coachyard.sources.warehouse import Warehouse
 
+type Profile = list[float]
+
 PROFILE_CENTRES = Table("route_profile_centres", {"cluster_no": "int", "arrival_hour": "int", "share": "double"})
 
 HOURS = range(24)
 
 
-def cluster_routes(warehouse: Warehouse, trips: DataFrame, clusters: int = 4, attempts: int = 4) -> DataFrame:
+def cluster_routes(warehouse: Warehouse, trips: DataFrame, clusters: int = 4, most_iterations: int = 50) -> DataFrame:
     """Give each route a `cluster_no`, and save each cluster's mean profile in `PROFILE_CENTRES`.
 
-    A route's profile is the share of its trips in each hour. The clusters come from k-means with routes
-    weighted by their trips, started `attempts` times to avoid a poor local optimum.
+    A route's profile is the share of its trips in each hour of the day.
     """
-    shares = ", ".join(f"count_if(arrival_hour = {hour}) / count(*)" for hour in HOURS)
-    profiles, observed = materialize_with(
+    counts = ", ".join(f"count_if(arrival_hour = {hour})" for hour in HOURS)
+    routes = materialize(
         trips.select(*ROUTE, arrival_hour())
         .groupBy(*ROUTE)
-        .agg(F.count("*").alias("trip_count"), F.expr(f"array({shares}) AS profile")),
-        {"routes": F.count("*")},
-    )
-    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
-
-    def fit(seed: int) -> KMeansModel:
-        settings = {"weightCol": "trip_count", "predictionCol": "cluster_no", "maxIter": 100}
-        return KMeans(k=clusters, seed=seed, **settings).fit(profiles)
-
-    if observed["routes"]:
-        models = concurrently(warehouse.spark, fit, range(attempts))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
-    else:
-        assigned = profiles.withColumn("cluster_no", F.lit(0))
-
-    centres = (
-        assigned.selectExpr("cluster_no", "trip_count", "posexplode(profile) AS (arrival_hour, share)")
-        .groupBy("cluster_no", "arrival_hour")
-        .agg(F.expr("sum(share * trip_count) / sum(trip_count) AS share"))
+        .agg(F.count("*").alias("trip_count"), F.expr(f"array({counts}) AS by_hour"))
+        .withColumn("profile", F.expr("transform(by_hour, trips -> trips / trip_count)"))
     )
+
+    centres: list[Profile] = []
+    for _ in range(most_iterations):
+        started_from = _filled_up(routes, centres, clusters)
+        assigned = _with_nearest(routes, started_from)
+        centres = [profile for _, profile in sorted(_mean_profiles(assigned).collect())]
+        if centres == started_from:
+            break
+
+    hourly = _mean_profiles(assigned).selectExpr("cluster_no", "posexplode(profile) AS (arrival_hour, share)")
     with warehouse.changing() as draft:
-        draft.replace(PROFILE_CENTRES, centres)
+        draft.replace(PROFILE_CENTRES, hourly)
     return assigned.select(*ROUTE, "trip_count", "cluster_no")
+
+
+def _filled_up(routes: DataFrame, centres: list[Profile], clusters: int) -> list[Profile]:
+    """Add the profile of the worst-served route until there are enough centres, or every route is at one."""
+    while len(centres) < clusters:
+        candidates = _with_nearest(routes, centres).where("distance > 0")
+        worst = candidates.orderBy(F.expr("-trip_count * distance"), *ROUTE).first()
+        if worst is None:
+            break
+        centres = [*centres, worst.profile]
+    return centres
+
+
+def _with_nearest(routes: DataFrame, centres: list[Profile]) -> DataFrame:
+    """Add the `cluster_no` of the nearest centre and the squared `distance` to it, which is 1 without any."""
+    if not centres:
+        return routes.withColumns({"distance": F.lit(1.0), "cluster_no": F.lit(0)})
+    options = (
+        F.struct(_squared_distance(centre).alias("distance"), F.lit(number).alias("cluster_no"))
+        for number, centre in enumerate(centres)
+    )
+    return routes.withColumn("nearest", F.array_min(F.array(*options))).select(*routes.columns, "nearest.*")
+
+
+def _squared_distance(centre: Profile) -> Column:
+    shares = ", ".join(f"{share}D" for share in centre)
+    return F.expr(f"aggregate(zip_with(profile, array({shares}), (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap)")
+
+
+def _mean_profiles(assigned: DataFrame) -> DataFrame:
+    shares = ", ".join(f"sum(by_hour[{hour}]) / sum(trip_count)" for hour in HOURS)
+    return assigned.groupBy("cluster_no").agg(F.expr(f"array({shares}) AS profile"))

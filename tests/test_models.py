@@ -51,6 +51,13 @@ def group_medians(known, unknown, keys, column):
     return unknown.join(medians, on=keys).usual.fillna(known[column].median())
 
 
+def daily_trips(spark, counts):
+    """As many trips from each city on each day as a matrix says."""
+    daily = [(city, START + timedelta(days=day), int(count)) for (city, day), count in np.ndenumerate(counts)]
+    table = frame(spark, "origin_city_id bigint, arrived_at timestamp_ntz, trips int", daily)
+    return table.selectExpr("*", "1L AS terminal_id", "explode(array_repeat(1, trips))")
+
+
 def test_durations_beat_the_route_median(spark, season, earlier, later):
     predicted = per_later_trip(learning.predict_trip_minutes(spark, season.root), later).predicted_minutes
     usual = group_medians(earlier[earlier.duration_minutes.between(1, 1440)], later, list(ROUTE), "duration_minutes")
@@ -153,6 +160,14 @@ def test_route_types_are_tight_and_their_centres_are_saved(season, trips, wareho
     assert [share for *_, share in sorted_rows(warehouse.read(PROFILE_CENTRES))] == pytest.approx(centres.ravel())
 
 
+def test_busy_route_types_keep_their_clusters_among_many_tiny_routes(spark, warehouse):
+    busy = [(city, hour) for city in range(4) for hour in range(6 * city, 6 * city + 6) for _ in range(100)]
+    tiny = [(100 + number, number % 24) for number in range(96)]
+    made_up = [trip(n, START + timedelta(hours=h), origin_city_id=city) for n, (city, h) in enumerate(busy + tiny)]
+    routes = cluster_routes(warehouse, frame(spark, TRIPS.ddl, made_up))
+    assert sorted_rows(routes.where("trip_count > 1"), "cluster_no") == [(0,), (1,), (2,), (3,)]
+
+
 def test_planted_oddities_rank_first_with_their_reasons(spark):
     random = np.random.default_rng(3)
     normal = [
@@ -198,3 +213,16 @@ def test_planted_shifts_are_told_from_rhythm_growth_and_closures(spark):
         (city, pytest.approx(day, abs=1), kind)
         for city, day, kind in [(1, 30, "rise"), (2, 20, "fall"), (2, 45, "rise"), (3, 25, "start"), (4, 40, "end")]
     ]
+
+
+def test_erratic_routes_raise_no_false_alarms(spark):
+    random = np.random.default_rng(5)
+    counts = random.poisson(random.lognormal(6, 0.3, size=(20, 63)))
+    counts[0, 30:] *= 3
+    assert rows(find_demand_shifts(daily_trips(spark, counts)), "origin_city_id", "kind") == [(0, "rise")]
+
+
+def test_a_shift_on_the_hub_is_not_mirrored_on_other_routes(spark):
+    counts = np.full((15, 42), 50)
+    counts[0] = np.where(np.arange(42) < 21, 400, 1200)
+    assert rows(find_demand_shifts(daily_trips(spark, counts)), "origin_city_id", "kind") == [(0, "rise")]
