@@ -12,10 +12,12 @@ from typing import get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from coachyard.jobs import cleanup, load, migration, publish, sql_access, staging, summary, upkeep
+from coachyard.operators.parsing import file_verdicts, parse_records
 from coachyard.plans.catalog import all_plans
+from coachyard.reports import feed_quality
 from coachyard.schema import STAGED_TRIPS
 from coachyard.session import build_session, overridden
-from coachyard.sources.csv_feed import require_delivery
+from coachyard.sources.csv_feed import read_records, require_delivery
 from coachyard.sources.files import listing_settings
 from coachyard.sources.jdbc import Database
 from coachyard.sources.tables import TableFolder, read_parquet
@@ -66,6 +68,20 @@ def _export_database(spark: SparkSession, options: Namespace) -> None:
     migration.export_database(Warehouse(spark, options.warehouse), _database(spark, options), options.spanish)
 
 
+def _inspect(spark: SparkSession, options: Namespace) -> None:
+    """Report on CSV files without loading them."""
+    tables = Warehouse(spark, options.warehouse).draft()
+    lines = read_records(spark, options.path)
+    records = lines.where("line_no IS NOT NULL")
+    reports = {
+        "files": lambda: file_verdicts(parse_records(lines)),
+        "fields": lambda: feed_quality.feed_profile(records),
+        "names": lambda: feed_quality.suggest_member_names(records, tables),
+        "overlap": lambda: feed_quality.feed_reconciliation(records, tables),
+    }
+    _deliver(reports[options.aspect](), options)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Append the trips in a CSV file or a folder of them, and refresh the days that they touch."""
     require_delivery(spark, options.path)
@@ -192,6 +208,10 @@ def _parser() -> ArgumentParser:
         "table": {"help": "a table's name"},
         "query": {"help": "a Spark SQL query"},
         "plan": {"choices": all_plans(), "metavar": "plan", "help": "a name that the plans command lists"},
+        "aspect": {
+            "choices": ["files", "fields", "names", "overlap"],
+            "help": "each file's verdict, each field's profile, likely misspellings, or what is already stored",
+        },
         "url": {"help": "the database's JDBC address"},
         "--user": {"help": "the database user"},
         "--password-file": {"type": Path, "help": "a file that holds the user's password"},
@@ -212,6 +232,7 @@ def _parser() -> ArgumentParser:
         "import-tables": (_import_tables, ["warehouse", "path"]),
         "import-database": (_import_database, ["warehouse", *database]),
         "export-database": (_export_database, ["warehouse", *database]),
+        "inspect": (_inspect, ["warehouse", "path", "aspect", *result]),
         "load": (_load, ["warehouse", "path", "--only-new", "--as-of"]),
         "watch": (_watch, ["warehouse", "path", "--every"]),
         "refresh": (_refresh, ["warehouse", "day", "--as-of", *result]),

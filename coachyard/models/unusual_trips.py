@@ -17,6 +17,7 @@ from coachyard.sources.scratch import materialize
 # Each aspect of a trip is compared within a context: by its frequency there, or by its distance from the
 # middle there.
 CATEGORIES = {
+    "route": ("terminal_id", ("origin_city_id",)),
     "company": ("company_id", ROUTE),
     "vehicle_class": ("vehicle_class_id", SERVICE),
     "hour": ("arrival_hour", ROUTE),
@@ -38,10 +39,11 @@ def rank_unusual_trips(trips: DataFrame) -> DataFrame:
     share a rank.
     """
     trips = trips.select("trip_id", *SERVICE, "vehicle_class_id", arrival_hour(), duration_minutes(), "passengers")
+    combinations = materialize(trips.groupBy(*SERVICE, "vehicle_class_id", "arrival_hour").count())
 
     def learn(aspect: str) -> DataFrame:
         if aspect in CATEGORIES:
-            return materialize(_rarities(trips, aspect, *CATEGORIES[aspect]))
+            return materialize(_rarities(combinations, aspect, *CATEGORIES[aspect]))
         return materialize(_ranges(trips, aspect, *QUANTITIES[aspect]))
 
     aspects = [*CATEGORIES, *QUANTITIES]
@@ -62,9 +64,9 @@ def rank_unusual_trips(trips: DataFrame) -> DataFrame:
     return with_rank(materialize(scored), "score").selectExpr(*scored.columns, "rank AS unusual_rank")
 
 
-def _rarities(trips: DataFrame, aspect: str, column: str, context: Sequence[str]) -> DataFrame:
+def _rarities(combinations: DataFrame, aspect: str, column: str, context: Sequence[str]) -> DataFrame:
     """How much rarer each value is than its context's commonest one."""
-    counts = materialize(trips.groupBy(*context, column).count())
+    counts = combinations.groupBy(*context, column).agg(F.sum("count").alias("count"))
     commonest = materialize(counts.groupBy(*context).agg(F.max("count").alias("most")))
     return counts.join(commonest, list(context)).selectExpr(*context, column, f"ln(most / count) AS {aspect}_surprise")
 

@@ -12,7 +12,7 @@ from coachyard.schema import ARRIVAL_FILES, Table
 from coachyard.sources.archive import unpack_files
 from coachyard.sources.scratch import scratch_path
 from coachyard.sources.tables import TableFolder, TableSource
-from coachyard.sources.warehouse import Warehouse
+from coachyard.sources.warehouse import Draft, Warehouse
 
 # The season that the plans look at unless they are given other dates.
 HOLIDAY = date(2024, 12, 25)
@@ -29,11 +29,17 @@ def open_tables(spark: SparkSession, folder: str) -> TableSource:
 
 
 def read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return open_tables(spark, folder).read(table)
+    """One table of `folder`. It is an error if there is none."""
+    return read_all(spark, folder, table)[0]
 
 
 def read_all(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    return list(map(open_tables(spark, folder).read, tables))
+    """Several tables, all from the same version if `folder` is a warehouse."""
+    source = open_tables(spark, folder)
+    for table in tables:
+        if isinstance(source, Draft) and table.name not in source.tables():
+            raise FileNotFoundError(f"The warehouse at {folder} has no table {table.name}")
+    return [source.read(table) for table in tables]
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

@@ -34,6 +34,26 @@ def test_a_scheduled_load_takes_new_files_and_refreshes_their_days(spark, tmp_pa
     assert rows(Warehouse(spark, root).read(DAILY_STATS), "total_trips", "updated_at") == [(2, AS_OF)]
 
 
+@pytest.mark.parametrize(
+    ("aspect", "columns", "row"),
+    [
+        ("files", ["status", "record_count", "incomplete_records"], ("sound", 15, 4)),
+        ("fields", ["field_name", "missing_rows", "top_value"], ("company_name", 1, "Alfa")),
+        ("names", ["name", "suggested_name", "likeness"], ("Gamma", "Gama", "slip")),
+        ("overlap", ["terminal_name", "matched", "feed_only", "stored_only"], ("Norte", 4, 1, 0)),
+    ],
+)
+def test_a_delivery_can_be_inspected_before_it_loads(spark, example, tmp_path, aspect, columns, row):
+    folder = write_files(tmp_path / "in", again=DELIVERY + record(company="Gamma"), headless=record())
+    main(["inspect", example.root, folder, aspect, "--output", str(tmp_path / "out")])
+    assert row in rows(spark.read.parquet(str(tmp_path / "out")), *columns)
+
+
+def test_a_plan_without_its_input_table_is_an_error(example):
+    with pytest.raises(SystemExit, match="no table arrivals"):
+        main(["run", "feed_profile", example.root])
+
+
 def test_a_plan_takes_parameters_and_leaves_the_warehouse_unchanged(spark, example, tmp_path):
     before, output = version(example), str(tmp_path / "out")
     main(["run", "refresh_daily_stats", example.root, "--set", "day=2024-12-24", "--output", output])

@@ -182,11 +182,12 @@ def test_planted_oddities_rank_first_with_their_reasons(spark):
         "company": trip(-3, "2024-11-05 09:00", 120, company_id=2),
         "vehicle_class": trip(-4, "2024-11-05 09:00", 120, vehicle_class_id=2),
         "hour": trip(-5, "2024-11-05 03:00", 120),
+        "route": trip(-6, "2024-11-05 09:00", 120, terminal_id=2),
     }
     ranked = rank_unusual_trips(frame(spark, TRIPS.ddl, [*normal, *odd.values()]))
 
     assert ranked.count() == len(normal) + len(odd)
-    first = sorted_rows(ranked.where("unusual_rank <= 5"), "main_reason", "trip_id")
+    first = sorted_rows(ranked.where(f"unusual_rank <= {len(odd)}"), "main_reason", "trip_id")
     assert first == sorted((reason, each.trip_id) for reason, each in odd.items())
 
 
