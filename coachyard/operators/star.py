@@ -38,9 +38,7 @@ def lookup(tables: TableSource, dimension: Table) -> DataFrame:
     return members.select(ID_COLUMNS[dimension], *identifying_fields(dimension))
 
 
-def with_names(
-    rows: DataFrame, tables: TableSource, dimensions: Sequence[Table] = TRIP_DIMENSIONS
-) -> DataFrame:
+def with_names(rows: DataFrame, tables: TableSource, dimensions: Sequence[Table] = TRIP_DIMENSIONS) -> DataFrame:
     """Add the names behind the rows' ids. A row with an unknown id is left out."""
     for dimension in dimensions:
         for table in (dimension, *dimension.parents.values()):

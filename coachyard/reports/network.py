@@ -47,9 +47,7 @@ def network_rank(trips: DataFrame, iterations: int = 20, damping: float = 0.85)
     )
 
 
-def balance_flow_matrix(
-    trips: DataFrame, month_before: date, month_after: date, iterations: int = 10
-) -> DataFrame:
+def balance_flow_matrix(trips: DataFrame, month_before: date, month_after: date, iterations: int = 10) -> DataFrame:
     """Scale one month's route flows to the next month's city and terminal totals.
 
     A route with more `trips_after` than `expected_trips` grew beyond its city and its terminal. Only

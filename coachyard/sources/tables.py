@@ -45,5 +45,5 @@ def read_parquet(
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """A typed table that the optimizer knows to be empty."""
-    columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-    return spark.range(0).selectExpr(*columns).limit(0)
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return spark.sql(f"SELECT {columns} LIMIT 0")

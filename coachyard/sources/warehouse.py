@@ -153,14 +153,16 @@ class Draft:
         self._read_tables.add(table.name)
         contents = self._tables.get(table.name) or _no_rows(table)
         days = None if days is None else set(days)
-        rows = self._read_folders(table, [each for each in contents.folders if days is None or _day(each) in days])
+        folders = [folder for folder in contents.folders if days is None or _day(folder) in days]
         if not contents.linked:
-            return rows
-        replaced = on_days(table.day_of, [date.fromisoformat(day) for day in contents.replaced_days])
-        linked = read_parquet(self.spark, contents.linked, table, days).where(~replaced)
+            return self._read_folders(table, folders)
+
+        rows = read_parquet(self.spark, contents.linked, table, days)
+        if contents.replaced_days:
+            rows = rows.where(~on_days(table.day_of, [date.fromisoformat(day) for day in contents.replaced_days]))
         if table.day_of and DAY_PARTITION in table.columns:
-            linked = linked.withColumn(DAY_PARTITION, F.to_date(table.day_of))
-        return rows.unionByName(linked)
+            rows = rows.withColumn(DAY_PARTITION, F.to_date(table.day_of))
+        return rows.unionByName(self._read_folders(table, folders)) if folders else rows
 
     def written_days(self, table: Table) -> list[date]:
         """The day of each folder of a partitioned table. A day repeats once per append that touched it."""
