@@ -84,6 +84,15 @@ def test_a_stream_takes_over_from_a_batch_load_without_repeating_it(target, tmp_
     assert sorted_rows(target.warehouse.read(TRIPS), "passengers") == [(1,), (2,)]
 
 
+def test_a_stream_resumes_after_its_loaded_files_were_archived(target, tmp_path):
+    inbox = write_files(tmp_path / "in", first=HEADER + record(passengers="1"))
+    feed.load_files(inbox, target).awaitTermination()
+    Path(inbox, "first.csv").unlink()
+    write_files(Path(inbox), second=HEADER + record(passengers="2"))
+    feed.load_files(inbox, target).awaitTermination()
+    assert sorted_rows(target.warehouse.read(TRIPS), "passengers") == [(1,), (2,)]
+
+
 def test_running_totals_count_each_trip_once_across_a_crash(target, deliver, crash):
     trips.daily_stats(deliver(TRIPS, trip(1, "2024-12-25 10:00", 60)), target).awaitTermination()
     ((stat_id,),) = rows(target.warehouse.read(DAILY_STATS), "stat_id")
