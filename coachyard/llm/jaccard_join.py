@@ -18,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.llm.columns import other_columns
@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 SHARD_TOKENS = 100_000
 
+# What a set costs a shard beyond its tokens, so that tiny sets cannot crowd one.
+_SET_OVERHEAD = 32
 _LINKS = pa.schema({"left": pa.int64(), "right": pa.int64(), "similarity": pa.float64()})
 
 
@@ -75,6 +77,7 @@ def similar_pairs(
     representatives = store(join.members.groupBy("digest").agg(F.min("doc_id").alias("representative_id")))
     names = join.sets.select("set_id", "digest").join(representatives, "digest").drop("digest")
     pairs = join.all_links().join(names.toDF("left", "one"), "left").join(names.toDF("right", "other"), "right")
+    ids = F.array_sort(F.array("one", "other"))
     return (
         pairs.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity"),
         join.members.join(representatives, "digest").select("doc_id", "representative_id"),
@@ -118,10 +121,13 @@ class _Join:
         postings = self._prefixes.select("set_id", "size", F.explode("prefix").alias("token"))
         leaders = store(postings.groupBy("token").agg(F.min("set_id").alias("leader")))
         homes = store(postings.join(leaders, "token").groupBy("set_id", "size").agg(F.min("leader").alias("home")))
-        parts = store(homes.groupBy("home").agg(F.ceil(F.sum("size") / self._shard_tokens).alias("parts")))
+        parts = store(homes.groupBy("home").agg(self._shards_needed().alias("parts")))
         shards = (F.xxhash64("home", F.pmod(F.xxhash64("set_id", F.lit(deal)), "parts")) for deal in range(2))
         return homes.join(parts, "home").select("set_id", *shards).toDF("set_id", "shard", "second_shard")
 
+    def _shards_needed(self) -> Column:
+        return F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / self._shard_tokens)
+
     def _postings(self, places: DataFrame) -> DataFrame:
         return self._prefixes.join(places, "set_id").withColumn("token", F.explode("prefix")).drop("prefix")
 
@@ -153,7 +159,7 @@ class _Join:
     def _probe(self, visits: DataFrame, spanning: bool) -> DataFrame:
         """The links between each shard and its visitors. A shard with many is copied, and they queue in lanes."""
         loads = visits.join(self.sets.select("set_id", "size"), "set_id").groupBy("shard")
-        lanes = store(loads.agg(F.ceil(F.sum("size") / self._shard_tokens).alias("lanes")))
+        lanes = store(loads.agg(self._shards_needed().alias("lanes")))
         guests = visits.join(lanes, "shard").selectExpr(
             "set_id", "shard", "pmod(xxhash64(set_id), lanes) AS lane", "false AS resides"
         )

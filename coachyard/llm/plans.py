@@ -91,6 +91,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding, on components scaled to integers."""
+
     def scale(component: Column) -> Column:
         return F.when(F.abs(component) < float("inf"), F.floor(component.cast("double") * VECTOR_SCALE))
 

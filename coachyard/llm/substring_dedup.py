@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -173,7 +174,6 @@ def _cut(batch: pa.RecordBatch) -> Columns:
     keep[ranges(words.starts[starts], lengths)] = False
     sizes = text_ends - words.text_starts[:-1] - np.bincount(rows, lengths, len(batch)).astype(np.int64)
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    buffers = [batch["text"].is_valid().to_numpy(zero_copy_only=False), offsets, words.data[keep]]
-    buffers[0] = np.packbits(buffers[0], bitorder="little")
-    kept = pa.Array.from_buffers(pa.string(), len(batch), [pa.py_buffer(buffer) for buffer in buffers])
+    kept = pa.StringArray.from_buffers(len(batch), pa.py_buffer(offsets), pa.py_buffer(words.data[keep]))
+    kept = pc.if_else(batch["text"].is_valid(), kept, None)
     return [kept, words.counts, np.bincount(rows, ends - starts, len(batch)).astype(np.int64)]

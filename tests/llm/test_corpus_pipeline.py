@@ -40,7 +40,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         before, docs = docs, store(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
         assert sorted_rows(docs, "doc_id", "text", "n_chars", "n_removed") == in_order(
-            (doc_id, text, text and len(text) or None, "n_removed") for doc_id, text in kept
+            (doc_id, text, len(text) if text else None, "n_removed") for doc_id, text in kept
         )
     mixed = sorted_rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder), "doc_id", "text", "copy")
     assert {(doc_id, text) for doc_id, text, _ in mixed} <= set(expected[-1])

@@ -26,7 +26,8 @@ def vocabulary() -> str:
 
 @cache
 def encoding() -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, Path(vocabulary()).read_text().splitlines())}
+    lines = map(str.split, Path(vocabulary()).read_text().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("whole", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -50,7 +51,8 @@ def test_a_tree_keeps_the_count_of_the_whole_text_through_any_edits(text, leaf_c
 def test_counts_are_those_of_the_tokenizer(spark):
     docs = [(1, "It's  a\n\ntest, 語 <|endoftext|>"), (1, "x" * 30_000), *[(2, numbered("w", 500))] * 2, *ODD_DOCS]
     counted = count_tokens(corpus(spark, docs), vocabulary())
-    assert sorted_rows(counted, "doc_id", "n_tokens", "token") == in_order((doc_id, count(text), "token") for doc_id, text in docs)
+    expected = [(doc_id, count(text), "token") for doc_id, text in docs]
+    assert sorted_rows(counted, "doc_id", "n_tokens", "token") == in_order(expected)
 
 
 def test_stored_trees_follow_edits_by_encoding_little(spark, tmp_path):
@@ -62,7 +64,8 @@ def test_stored_trees_follow_edits_by_encoding_little(spark, tmp_path):
     edits = [(1, 5, 6, None), (1, 500_000, 500_003, " é "), (3, 0, 9, "new"), (None, 0, 1, "x"), (77, 0, 1, "x")]
     edits += [(2, -3, 2, "X"), (2, 1, 4, "Y"), (2, 99, 99, "!"), (2, 99, 99, "!"), (2, None, 3, "lost")]
     edited = apply_edits(attach_edits(stored, corpus(spark, edits, EDIT_COLUMNS)), vocabulary())
-    texts = ["untouched", long[:5] + long[6:500_000] + " é " + long[500_003:], "XYdef!", "XYdef!", "new", None, "uncounted"]
+    long = long[:5] + long[6:500_000] + " é " + long[500_003:]
+    texts = ["untouched", long, "XYdef!", "XYdef!", "new", None, "uncounted"]
     found = sorted_rows(edited, "doc_id", "text", "n_tokens", "n_reencoded")
     assert [row[1:3] for row in found] == [(text, count(text)) for text in texts]
     assert found[0][3] == 0 and found[1][3] < 1000

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -68,5 +69,5 @@ def test_accuracy_on_held_out_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scored = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     counts = Counter(rows(scored, "toxic", "predicted"))
-    assert counts[1, 1] / (counts[1, 1] + counts.get((1, 0), 0)) > 0.85
-    assert counts[1, 1] / (counts[1, 1] + counts.get((0, 1), 0)) > 0.9
+    assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) > 0.85
+    assert counts[1, 1] / (counts[1, 1] + counts[0, 1]) > 0.9
