@@ -23,6 +23,7 @@ from coachyard.llm.columns import (
     span_total,
     with_neighbours,
 )
+from coachyard.llm.key_filter import sparse_left_join
 from coachyard.llm.scratch import store, store_result
 
 MIN_LINES = 3
@@ -40,7 +41,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
         raise ValueError("min_lines must be positive")
     runs = store_result(docs.sparkSession, lambda: _later_runs(store(_fingerprints(docs, min_lines)), min_lines))
     outputs = ("text", "n_lines", "n_removed", "removed_runs")
-    rows = docs.select(other_columns(docs, outputs), document_key().alias("doc"), "text").join(runs, "doc", "left")
+    rows = docs.select(other_columns(docs, outputs), document_key().alias("doc"), "text")
+    rows = sparse_left_join(rows, runs, "doc")
     lines, numbers, removed = F.col("lines"), F.col("numbers"), F.col("removed_runs")
     rows = rows.withColumn("lines", F.split("text", "\n"))
     rows = rows.withColumn("numbers", _once(F.when(F.isnotnull("runs"), _filled_numbers(lines))))
