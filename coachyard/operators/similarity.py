@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coachyard.operators.overlap_tiles import best_in_tiles
 from coachyard.operators.ranking import first_per_group
 from coachyard.sources.scratch import materialize, materialize_with
 
@@ -12,6 +14,8 @@ from coachyard.sources.scratch import materialize, materialize_with
 CROWD_SIZE = 32
 # A set is indexed under every combination of this many of its most crowded items.
 INDEXED_ITEMS = 6
+# Sets with more crowded items than that are compared in tiles of about this many memberships.
+TILE_MEMBERSHIPS = 50_000
 
 
 def top_overlaps(
@@ -19,7 +23,7 @@ def top_overlaps(
 ) -> DataFrame:
     """For each set, the `count` other sets with the greatest Jaccard overlap, ties to the smaller id.
 
-    `memberships` has a set id and an item column, without repeats. The result has `id`, `position`,
+    `memberships` has a bigint set id and an item column, without repeats. The result has `id`, `position`,
     `other`, `shared` and `overlap`. The last two arguments affect only the cost; `indexed_items` is at least 1.
 
     Sets are paired through their quiet items only, which yields at most `crowd_size` pairs per membership.
@@ -27,8 +31,9 @@ def top_overlaps(
     """
     memberships = materialize(memberships.toDF("id", "item"))
     sizes = materialize(memberships.groupBy("id").agg(F.count("*").alias("size")))
+    crowded = memberships.groupBy("item").count().where(f"count > {crowd_size}")
     crowded, observed = materialize_with(
-        memberships.groupBy("item").count().where(f"count > {crowd_size}"), {"items": F.count("*")}
+        crowded.withColumn("number", F.monotonically_increasing_id()), {"items": F.count("*")}
     )
     quiet = materialize(memberships.join(crowded, "item", "left_anti")) if observed["items"] else memberships
     pairs = (
@@ -38,7 +43,7 @@ def top_overlaps(
         .agg(F.count("*").alias("shared"))
     )
     if observed["items"]:
-        busy = materialize(memberships.join(crowded.toDF("item", "crowd"), "item"))
+        busy = materialize(memberships.join(crowded, "item").selectExpr("id", "number AS item", "count AS crowd"))
         profiles = _profiles(busy, sizes)
         candidates = _crowd_candidates(busy, profiles, count + 1, indexed_items)
         pairs = _add_crowded_items(pairs.union(candidates.withColumn("shared", F.lit(0))), busy, profiles)
@@ -74,8 +79,9 @@ def _crowd_candidates(busy: DataFrame, profiles: DataFrame, keep: int, indexed_i
         .groupBy("profile")
         .agg(F.sort_array(F.collect_list("item")).alias("head"))
     )
-    found = _found_by_index(heads, leaders, keep).union(_found_by_meeting(items, heads, leaders, keep)).distinct()
-    return profiles.join(materialize(found), "profile").where("id != other").select("id", "other")
+    indexed = profiles.join(materialize(_found_by_index(heads, leaders, keep).distinct()), "profile")
+    met = profiles.join(materialize(_found_in_tiles(busy, profiles, heads, keep)), ["profile", "size"])
+    return indexed.select("id", "other").union(met.select("id", "other")).where("id != other")
 
 
 def _found_by_index(heads: DataFrame, leaders: DataFrame, keep: int) -> DataFrame:
@@ -86,25 +92,31 @@ def _found_by_index(heads: DataFrame, leaders: DataFrame, keep: int) -> DataFram
     return combinations.join(materialize(index), "combination").select("profile", "other")
 
 
-def _found_by_meeting(items: DataFrame, heads: DataFrame, leaders: DataFrame, keep: int) -> DataFrame:
-    """Each profile's candidates among the sets that share an item beyond the head of either.
+def _found_in_tiles(busy: DataFrame, profiles: DataFrame, heads: DataFrame, keep: int) -> DataFrame:
+    """Per `profile` and `size`, the best candidates among the sets that share an item beyond the head of either.
 
-    The most crowded items of all are in the head of every profile that has them, so nothing meets there.
+    Sets are not paired. Tiles of them are, and a task keeps only each set's `keep` best of a tile. The most
+    crowded items of all are in the head of every profile that has them, so no tiles meet there.
     """
-    items = materialize(items.join(heads, "profile").selectExpr("profile", "item", "array_contains(head, item) AS top"))
-    meetings = (
-        items.where("NOT top")
-        .selectExpr("item", "profile AS wide")
-        .join(items, "item")
-        # The other profile notes the meeting itself, unless the item is in its head.
-        .selectExpr("stack(2, wide, profile, true, profile, wide, top) AS (seeker, profile, counts)")
-        .groupBy("seeker", "profile")
-        .agg(F.count_if("counts").alias("met"))
-        .join(heads, "profile")
-        .join(heads.toDF("seeker", "own_head"), "seeker")
-        .selectExpr("seeker", "profile", "met + size(array_intersect(head, own_head)) AS shared")
+    players = first_per_group(profiles, ["profile", "size"], ["id"], keep).join(heads, "profile")
+    players, observed = materialize_with(players, {"memberships": F.sum(F.col("width") + F.size("head"))})
+    tile = F.pmod(F.xxhash64("id"), F.lit(observed["memberships"] // TILE_MEMBERSHIPS + 1)).alias("tile")
+    holdings = materialize(
+        busy.join(players, "id")
+        .groupBy("item", tile)
+        .agg(F.collect_list(F.struct("id", "size", "head")), F.expr("every(array_contains(head, item))"))
+        .toDF("item", "tile", "seekers", "in_heads")
     )
-    return _smallest(meetings.join(leaders, "profile"), ["seeker", "shared"], keep).select("seeker", "other")
+    others = holdings.toDF("item", "other_tile", "others", "in_other_heads")
+    meetings = holdings.where("NOT in_heads").join(others, "item")
+    meetings = meetings.union(holdings.where("in_heads").join(others.where("NOT in_other_heads"), "item"))
+
+    def compare(tiles: pa.Table) -> pa.Table:
+        return best_in_tiles(tiles, keep)
+
+    found = meetings.groupBy("tile", "other_tile").applyInArrow(compare, "id bigint, other bigint, overlap double")
+    best = first_per_group(found, ["id"], [F.desc("overlap"), "other"], keep).drop("position")
+    return best.join(players.where("position = 1"), "id").select("profile", "size", "other")
 
 
 def _smallest(sets: DataFrame, groups: list[str], keep: int) -> DataFrame:

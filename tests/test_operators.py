@@ -1,4 +1,4 @@
-"""The operators against brute force in plain Python, on both their small and their large paths."""
+"""The operators against brute force in plain Python, with and without broadcasts."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from coachyard.operators import propagation
+from coachyard.operators import propagation, similarity
 from coachyard.operators.components import label_components
 from coachyard.operators.frames import split_in_order
 from coachyard.operators.quantiles import exact_percentiles
@@ -107,23 +107,37 @@ def test_texts_share_an_edit_key_exactly_if_they_are_one_edit_apart(spark, rando
         assert {other for other in texts if keys[text] & keys[other]} == edits & texts
 
 
-@pytest.mark.parametrize(("crowd_size", "indexed_items"), [(1000, 8), (4, 8), (4, 2), (0, 3), (0, 1)])
-def test_top_overlaps_are_exact_however_crowded_the_items(spark, random, crowd_size, indexed_items):
-    popularity = [1 / (item + 1) for item in range(60)]
-    sets = {id_: set(random.choices(range(60), popularity, k=random.randint(1, 7))) for id_ in range(70)}
+def overlaps_by_brute_force(sets):
     partners = defaultdict(list)
     for (id_, items), (other, others) in permutations(sets.items(), 2):
         if shared := len(items & others):
             partners[id_].append((-shared / len(items | others), other, shared))
-
-    memberships = frame(spark, "id bigint, item bigint", [(id_, item) for id_ in sets for item in sets[id_]])
-    assert sorted_rows(top_overlaps(memberships, 3, crowd_size, indexed_items)) == [
+    return [
         (id_, place, other, shared, -overlap)
         for id_ in sets
         for place, (overlap, other, shared) in enumerate(sorted(partners[id_])[:3], 1)
     ]
 
 
+def memberships(spark, sets):
+    return frame(spark, "id bigint, item bigint", [(id_, item) for id_ in sets for item in sets[id_]])
+
+
+@pytest.mark.parametrize(("crowd_size", "indexed_items"), [(1000, 8), (4, 8), (4, 2), (0, 3), (0, 1)])
+def test_top_overlaps_are_exact_however_crowded_the_items(spark, random, monkeypatch, crowd_size, indexed_items):
+    monkeypatch.setattr(similarity, "TILE_MEMBERSHIPS", 30)
+    popularity = [1 / (item + 1) for item in range(60)]
+    sets = {id_: set(random.choices(range(60), popularity, k=random.randint(1, 7))) for id_ in range(70)}
+    found = top_overlaps(memberships(spark, sets), 3, crowd_size, indexed_items)
+    assert sorted_rows(found) == overlaps_by_brute_force(sets)
+
+
+def test_top_overlaps_are_exact_where_every_set_holds_many_crowded_items(spark, random, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_MEMBERSHIPS", 3000)
+    sets = {id_: set(random.sample(range(40), 12)) for id_ in range(500)}
+    assert sorted_rows(top_overlaps(memberships(spark, sets), 3)) == overlaps_by_brute_force(sets)
+
+
 @pytest.mark.parametrize("links_per_lane", [propagation.LINKS_PER_LANE, 3])
 def test_page_rank_is_the_same_with_hubs_split(session, random, monkeypatch, links_per_lane):
     monkeypatch.setattr(propagation, "LINKS_PER_LANE", links_per_lane)
