@@ -4,7 +4,6 @@ WITH levels AS (
            count(DISTINCT company_id) AS company_count
     FROM trips JOIN ${named_cities} USING (origin_city_id)
     GROUP BY ROLLUP (subregion, origin_city)
-    HAVING count(*) > 0
 )
 SELECT *, 100 * total_passengers / (
     SELECT nullif(parent.total_passengers, 0) FROM levels AS parent

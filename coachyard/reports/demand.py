@@ -33,12 +33,20 @@ def subregion_rollup(trips: DataFrame, cities: DataFrame, subregions: DataFrame)
         .rollup("subregion", "origin_city")
         .agg(F.expr(grain), *combined_traffic(), F.count_distinct("company_id").alias("company_count"))
     )
+    # A rollup of nothing has no rows, but the overall row is always due.
+    overall = levels.where("grain = 'all'").selectExpr(
+        "'all' AS grain",
+        "coalesce(sum(total_trips), 0) AS total_trips",
+        "sum(total_passengers) AS total_passengers",
+        "coalesce(sum(company_count), 0) AS company_count",
+    )
     parents = levels.where("grain != 'city'").selectExpr(
         "IF(grain = 'all', 'subregion', 'city') AS grain",
         "coalesce(subregion, '') AS parent",
         "total_passengers AS parent_passengers",
     )
-    children = levels.withColumn("parent", F.expr("IF(grain = 'city', subregion, '')"))
+    children = levels.where("grain != 'all'").unionByName(overall, allowMissingColumns=True)
+    children = children.withColumn("parent", F.expr("IF(grain = 'city', subregion, '')"))
     return children.join(parents, ["grain", "parent"], "left").select(
         "grain",
         "subregion",
