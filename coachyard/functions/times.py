@@ -52,9 +52,9 @@ def in_month(column: str, month: date) -> Column:
     return F.expr(f"{day} >= {first} AND {day} < add_months({first}, 1)")
 
 
-def arrives_before(day: date) -> Column:
-    """Whether a trip arrives before the day begins."""
-    return F.expr(f"arrived_at < TIMESTAMP_NTZ '{day.isoformat()}'")
+def arrives_before(day: date | None) -> Column:
+    """Whether a trip arrives before the day begins. Without a day, every trip does."""
+    return F.expr(f"arrived_at < TIMESTAMP_NTZ '{day.isoformat()}'") if day else F.lit(True)
 
 
 def arrival_date() -> Column:

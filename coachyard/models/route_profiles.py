@@ -7,6 +7,8 @@ at the route that the others serve worst, by weight. Only the centres are ever c
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from coachyard.schema import ROUTE, Table
 from coachyard.sources.scratch import materialize
 from coachyard.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 type Profile = list[float]
 
 PROFILE_CENTRES = Table("route_profile_centres", {"cluster_no": "int", "arrival_hour": "int", "share": "double"})
@@ -25,7 +29,8 @@ HOURS = range(24)
 def cluster_routes(warehouse: Warehouse, trips: DataFrame, clusters: int = 4, most_iterations: int = 50) -> DataFrame:
     """Give each route a `cluster_no`, and save each cluster's mean profile in `PROFILE_CENTRES`.
 
-    A route's profile is the share of its trips in each hour of the day.
+    A route's profile is the share of its trips in each hour of the day. If the clusters still move after
+    `most_iterations`, the last ones are returned with a warning.
     """
     counts = ", ".join(f"count_if(arrival_hour = {hour})" for hour in HOURS)
     routes = materialize(
@@ -42,6 +47,8 @@ def cluster_routes(warehouse: Warehouse, trips: DataFrame, clusters: int = 4, mo
         centres = [profile for _, profile in sorted(_mean_profiles(assigned).collect())]
         if centres == started_from:
             break
+    else:
+        log.warning("The route types did not converge in %d iterations", most_iterations)
 
     hourly = _mean_profiles(assigned).selectExpr("cluster_no", "posexplode(profile) AS (arrival_hour, share)")
     with warehouse.changing() as draft:

@@ -18,7 +18,6 @@ from coachyard.sources.warehouse import Draft, Warehouse
 HOLIDAY = date(2024, 12, 25)
 NOVEMBER, DECEMBER = date(2024, 11, 1), date(2024, 12, 1)
 TRAINING_CUTOFF = date(2024, 12, 18)
-NEW_YEAR = date(2025, 1, 1)
 AS_OF = datetime(2025, 1, 15)
 
 

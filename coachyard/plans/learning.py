@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from coachyard.functions.times import arrives_before, duration_minutes
 from coachyard.models import forecast, trip_estimates, vehicle_class
 from coachyard.models.demand_shifts import find_demand_shifts
-from coachyard.models.repair import repair_records
+from coachyard.models.repair import learn_repairs, repair_records
 from coachyard.models.route_profiles import cluster_routes
 from coachyard.models.unusual_trips import rank_unusual_trips
-from coachyard.plans.context import HOLIDAY, NEW_YEAR, TRAINING_CUTOFF, empty_warehouse, open_tables, read
+from coachyard.plans.context import HOLIDAY, TRAINING_CUTOFF, empty_warehouse, open_tables, read
 from coachyard.schema import ARRIVALS, TRIPS
-from coachyard.session import concurrently
 
 
 def predict_trip_minutes(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -41,11 +40,10 @@ def classify_vehicle_class(spark: SparkSession, folder: str, cutoff: date = TRAI
     return scored.selectExpr("trip_id", "vehicle_class_id AS actual_class_id", "predicted_class_id")
 
 
-def repair_arrivals(spark: SparkSession, folder: str, cutoff: date = NEW_YEAR) -> DataFrame:
-    """The incoming records that lack only a vehicle class or a count, completed from the stored trips."""
+def repair_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The incoming records that lack only a vehicle class or a count, completed from all stored trips."""
     warehouse, tables = empty_warehouse(spark), open_tables(spark, folder)
-    lessons = (vehicle_class.learn_classes, trip_estimates.learn_passengers)
-    concurrently(spark, lambda learn: learn(warehouse, tables.read(TRIPS), cutoff), lessons)
+    learn_repairs(warehouse, tables.read(TRIPS))
     return repair_records(warehouse, tables, tables.read(ARRIVALS))
 
 

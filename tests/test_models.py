@@ -20,6 +20,7 @@ from coachyard.plans import learning
 from coachyard.plans.context import HOLIDAY, TRAINING_CUTOFF
 from coachyard.plans.sql import equivalent_sql
 from coachyard.schema import ARRIVALS, ROUTE, TRIPS
+from tests.awkward_tables import write_tables
 from tests.support import frame, query_folder, rows, sorted_rows, trip
 
 START = datetime(2024, 11, 1)
@@ -144,6 +145,29 @@ def test_the_forecast_beats_the_mean_and_ignores_its_own_week(season, trips):
     assert abs(forecast.forecast_passengers - actual).sum() < 0.9 * abs(forecast.terminal_id.map(means) - actual).sum()
 
 
+@pytest.mark.parametrize("stored_trips", [20, 0])
+def test_repairs_learn_from_trips_of_any_year_and_invent_nothing_without_any(spark, tmp_path, stored_trips):
+    times = ("20/12/2025 11:00", "20/12/2025 12:00")
+    tables = {
+        "trips": [trip(number, "2025-12-10 12:00", passengers=30) for number in range(stored_trips)],
+        "vehicle_classes": [(1, "Bus")],
+        "arrivals": [
+            (1, line, START, "Norte", "Alfa", "Oriente", "Rionegro", kind, *times, count)
+            for line, kind, count in [(1, None, "28"), (2, "Bus", None)]
+        ],
+    }
+    repaired = learning.repair_arrivals(spark, write_tables(tmp_path, tables))
+    assert sorted_rows(repaired, "vehicle_class", "passengers") == ([("Bus", 28), ("Bus", 30)] if stored_trips else [])
+
+
+def test_route_types_that_have_not_settled_are_reported(spark, warehouse, caplog):
+    made_up = [trip(number, START + timedelta(hours=number), origin_city_id=number) for number in range(3)]
+    cluster_routes(warehouse, frame(spark, TRIPS.ddl, made_up), clusters=1)
+    assert "did not converge" not in caplog.text
+    cluster_routes(warehouse, frame(spark, TRIPS.ddl, made_up), clusters=1, most_iterations=1)
+    assert "did not converge" in caplog.text
+
+
 def test_route_types_are_tight_and_their_centres_are_saved(season, trips, warehouse):
     routes = cluster_routes(warehouse, season.read(TRIPS)).toPandas().set_index(list(ROUTE)).sort_index()
     counts = pd.crosstab([trips[key] for key in ROUTE], trips.arrival_hour)
