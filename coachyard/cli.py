@@ -64,7 +64,7 @@ def _import_database(spark: SparkSession, options: Namespace) -> None:
 
 
 def _export_database(spark: SparkSession, options: Namespace) -> None:
-    """Append the seven core tables to a relational database."""
+    """Send the new and changed rows of the seven core tables to a relational database."""
     migration.export_database(Warehouse(spark, options.warehouse), _database(spark, options), options.spanish)
 
 
@@ -86,7 +86,8 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     """Append the trips in a CSV file or a folder of them, and refresh the days that they touch."""
     require_delivery(spark, options.path)
     warehouse = Warehouse.create(spark, options.warehouse)
-    _print_counts(summary.load_folder_and_refresh(warehouse, options.path, options.only_new, options.as_of))
+    for paths in load.new_files(warehouse, options.path) if options.only_new else [options.path]:
+        _print_counts(summary.load_folder_and_refresh(warehouse, paths, options.as_of, options.repair))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -218,6 +219,7 @@ def _parser() -> ArgumentParser:
         "--spanish": {"action": "store_true", "help": "the database names its tables and columns in Spanish"},
         "--as-of": {"type": datetime.fromisoformat, "help": "the stamp on refreshed rows (default: now)"},
         "--only-new": {"action": "store_true", "help": "pass over files that were loaded or refused before"},
+        "--repair": {"action": "store_true", "help": "estimate a missing vehicle class or count, and load the record"},
         "--every": {"help": "look this often, such as '1 minute' (default: catch up and stop)"},
         "--set": {**settings, "help": "a parameter of the plan, such as day=2024-12-24"},
         "--output": {"help": "write the whole result to this new folder instead of showing it"},
@@ -233,7 +235,7 @@ def _parser() -> ArgumentParser:
         "import-database": (_import_database, ["warehouse", *database]),
         "export-database": (_export_database, ["warehouse", *database]),
         "inspect": (_inspect, ["warehouse", "path", "aspect", *result]),
-        "load": (_load, ["warehouse", "path", "--only-new", "--as-of"]),
+        "load": (_load, ["warehouse", "path", "--only-new", "--repair", "--as-of"]),
         "watch": (_watch, ["warehouse", "path", "--every"]),
         "refresh": (_refresh, ["warehouse", "day", "--as-of", *result]),
         "backfill": (_backfill, ["warehouse", "--as-of"]),

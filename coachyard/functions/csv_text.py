@@ -26,6 +26,10 @@ def records(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def count_records(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(_RECORD))
+
+
 def first_record(text: str) -> Column:
     """The first of the `records`, or null if there is none."""
     return F.regexp_substr(text, F.lit(_RECORD))
@@ -48,6 +52,11 @@ def ends_in_quotes(lines: Column) -> Column:
     return lines.rlike(rf'\A(?:{_CLOSED_FIELD}[;\n])*+"')
 
 
+def closes_first_quote(lines: Column) -> Column:
+    """Whether the quote with which some lines begin also ends in them."""
+    return lines.rlike(rf'\A"{_QUOTED_TEXT}"')
+
+
 def end_of_first_record(lines: Column) -> Column:
     """The position of the line break that ends the first record, or null if the lines end before it."""
     return F.length(F.regexp_substr(lines, F.lit(rf"\A(?:{_CLOSED_FIELD};)*+{_CLOSED_FIELD}\n")))

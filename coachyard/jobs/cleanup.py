@@ -38,7 +38,7 @@ def remove_duplicate_trips(warehouse: Warehouse) -> DataFrame:
         written = draft.append(Table.like("removed_trips", surplus), surplus)
         removed = written.read()
         days = days_of(removed, "arrival_date")
-        draft.replace_days(TRACED_TRIPS, draft.read(TRACED_TRIPS, days).join(removed, "trip_id", "left_anti"), days)
+        draft.replace_parts(TRACED_TRIPS, draft.read(TRACED_TRIPS, days).join(removed, "trip_id", "left_anti"), days)
     log.info("Removed %d duplicate trips from %d days", written.count, len(days))
     return removed
 
@@ -58,7 +58,7 @@ def merge_company_variants(warehouse: Warehouse, as_of: datetime | None = None)
         days = days_of(draft.read(TRIPS).join(moves, "company_id", "left_semi"), "arrived_at")
         trips = draft.read(TRACED_TRIPS, days).join(moves, "company_id", "left")
         moved = trips.withColumn("company_id", F.coalesce("surviving_id", "company_id"))
-        draft.replace_days(TRACED_TRIPS, moved, days)
+        draft.replace_parts(TRACED_TRIPS, moved, days)
         draft.replace(COMPANIES, companies.where("company_id = surviving_id"))
         _move_summary_rows(draft, moves, as_of)
     return companies.select("company_id", "folded_name", "surviving_id")
@@ -70,5 +70,5 @@ def _move_summary_rows(draft: Draft, moves: DataFrame, as_of: datetime | None) -
     successors = draft.read(DAILY_STATS).join(moves, "company_id").withColumn("company_id", F.col("surviving_id"))
     days = days_of(successors, "arrival_date")
     if days:
-        draft.replace_days(DAILY_STATS, draft.read(DAILY_STATS, days).join(moves, "company_id", "left_anti"), days)
+        draft.replace_parts(DAILY_STATS, draft.read(DAILY_STATS, days).join(moves, "company_id", "left_anti"), days)
         write_totals(draft, daily_totals(draft.read(TRIPS, days)).join(successors, key, "left_semi"), days, as_of)

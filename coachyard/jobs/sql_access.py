@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from coachyard.reports.summary import daily_totals
 from coachyard.schema import CORE_TABLES, SPANISH_COLUMNS, SPANISH_TABLES, TRIPS, Table
 from coachyard.sources.tables import TableSource
-from coachyard.sources.warehouse import Warehouse, with_day_partition
+from coachyard.sources.warehouse import Warehouse, with_partition_column
 
 SPANISH_FUNCTION = "calcular_duracion_promedio"
 
@@ -20,9 +20,9 @@ def register_warehouse(warehouse: Warehouse) -> None:
     Partitioned tables show their `arrival_date`, so that a query about one day reads only that day's files.
     """
     tables = warehouse.draft()
-    register_views(tables, map(with_day_partition, tables.tables().values()))
+    register_views(tables, map(with_partition_column, tables.tables().values()))
     for name in ("avg_trip_minutes", SPANISH_FUNCTION):
-        register_avg_trip_minutes(tables.read(with_day_partition(TRIPS)), name)
+        register_avg_trip_minutes(tables.read(with_partition_column(TRIPS)), name)
 
 
 def register_views(source: TableSource, tables: Iterable[Table] = CORE_TABLES) -> None:

@@ -62,14 +62,16 @@ def merge_trips(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         newest_first = [F.desc(column) for column in ("staged_at", "batch_id", *TRIPS.columns)]
         winners = materialize(_traced(first_per_group(valid, ["trip_id"], newest_first, 1)))
 
-        matched = draft.read(TRACED_TRIPS).join(winners, "trip_id", "left_semi")
-        matched = matched.withColumn("arrived_before", F.col("arrived_at"))
-        changed = materialize(upsert(matched, winners, ["trip_id"], CORRECTABLE))
-        days = days_of(changed, "arrived_before", "arrived_at")
-        untouched = draft.read(TRACED_TRIPS, days).join(changed, "trip_id", "left_anti")
-        written = draft.replace_days(TRACED_TRIPS, untouched.union(changed.select(*untouched.columns)), days)
+        # Two columns find the days. Only the whole rows of those days are then read, and joined once.
+        corrected = draft.read(TRIPS).select("trip_id", "arrived_at").join(winners, "trip_id", "left_semi")
+        corrected = materialize(corrected)
+        days = days_of(corrected.union(winners.select(corrected.columns)), "arrived_at")
+        merged = upsert(draft.read(TRACED_TRIPS, days), winners, ["trip_id"], CORRECTABLE)
+        written = draft.replace_parts(TRACED_TRIPS, merged, days)
     log.info("Merged staged trips into %d days and rejected %d rows", len(days), rejections.count)
-    return written.read().select(*TRIPS.columns).join(changed.select("trip_id", "outcome"), "trip_id")
+    outcomes = winners.select("trip_id").join(corrected, "trip_id", "left")
+    outcomes = outcomes.selectExpr("trip_id", "IF(arrived_at IS NULL, 'inserted', 'updated') AS outcome")
+    return written.read().select(*TRIPS.columns).join(materialize(outcomes), "trip_id")
 
 
 def _traced(staged: DataFrame) -> DataFrame:

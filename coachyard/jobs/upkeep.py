@@ -8,12 +8,12 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from coachyard.jobs.load import LOADED_FILES
+from coachyard.jobs.load import LOADED_FILES, REPAIRED_RECORDS
 from coachyard.schema import CORE_TABLES, Table
 from coachyard.session import concurrently
 from coachyard.sources.files import Location
 from coachyard.sources.tables import TableFolder, TableSource
-from coachyard.sources.warehouse import DAY_PARTITION, Draft, Warehouse
+from coachyard.sources.warehouse import Draft, Warehouse
 
 
 def reset(spark: SparkSession, root: str) -> Warehouse:
@@ -25,10 +25,11 @@ def reset(spark: SparkSession, root: str) -> Warehouse:
 
 
 def empty_core_tables(draft: Draft) -> None:
-    """Drop and recreate the seven core tables. The trips' ledger goes with them; other tables stay."""
+    """Drop and recreate the seven core tables. The trips' ledgers go with them; other tables stay."""
     for table in CORE_TABLES:
         draft.create(table)
     draft.drop(LOADED_FILES)
+    draft.drop(REPAIRED_RECORDS)
 
 
 def copy_tables(warehouse: Warehouse, source: TableSource, tables: Sequence[Table] = CORE_TABLES) -> None:
@@ -52,7 +53,7 @@ def compact(warehouse: Warehouse, table_name: str) -> list[date]:
             draft.replace(table, draft.read(table).hint("rebalance"))
             return []
         days = sorted(day for day, count in Counter(draft.written_days(table)).items() if count > 1)
-        draft.replace_days(table, draft.read(table, days), days)
+        draft.replace_parts(table, draft.read(table, days), days)
     return days
 
 
@@ -65,12 +66,12 @@ def unused_paths(warehouse: Warehouse) -> list[str]:
     in_use = {f"{warehouse.root}/{name}/{folder}" for name, table in tables.items() for folder in table.folders}
     partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
 
-    def inside(parent: str, prefix: str = "") -> list[str]:
+    def inside(parent: str, prefix: str | tuple[str, ...] = "") -> list[str]:
         return [f"{parent}/{name}" for name in Location(warehouse.spark, parent).names() if name.startswith(prefix)]
 
     unused = [warehouse.version_path(number) for number in warehouse.versions() if number < newest]
     for table in inside(warehouse.root):
         for write in inside(table, "write="):
-            parts = inside(write, DAY_PARTITION) if write in partly_in_use else [write]
+            parts = inside(write, ("arrival_date=", "bucket=")) if write in partly_in_use else [write]
             unused += [part for part in parts if part not in in_use]
     return unused

@@ -15,7 +15,6 @@ from coachyard.functions.times import arrival_date
 from coachyard.operators.frames import union_all
 from coachyard.schema import ROUTE
 from coachyard.sources.scratch import materialize, materialize_with
-from coachyard.sources.sizing import spread
 
 # Busy routes all have the same say in the season, so that one hub's shift is not taken for everyone's. A route
 # with this many trips has half a say.
@@ -35,7 +34,7 @@ def find_demand_shifts(
     the likelihood-ratio statistic, must reach `min_evidence`. Levels are trips per average network day.
     `kind` is 'rise', 'fall', 'start' or 'end'. A closure after which service resumes is not a shift.
     """
-    series = _with_exposure(_without_closures(spread(_daily_series(trips), *ROUTE)))
+    series = _with_exposure(_without_closures(_daily_series(trips)))
     series = _discount_noise(series).withColumn("segment", F.min("day").over(Window.partitionBy(*ROUTE)))
 
     # Only the two halves of a segment that was cut are looked at again.
@@ -54,14 +53,13 @@ def _daily_series(trips: DataFrame) -> DataFrame:
     counts = trips.groupBy(*ROUTE, F.unix_date(arrival_date()).alias("day")).count()
     vote = F.col("count") / (F.sum("count").over(Window.partitionBy(*ROUTE)) + HALF_VOTE_TRIPS)
     counts = materialize(counts.withColumn("vote", vote))
-    # One number per calendar day, whatever the size of the network.
-    network = dict(counts.groupBy("day").sum("vote").collect())
-    average_day = sum(network.values()) / max(len(network), 1)
-    seasons = ", ".join(f"({day}, {total / average_day}D)" for day, total in network.items())
+    calendar = {"first": F.min("day"), "last": F.max("day"), "average": F.avg("votes")}
+    days, span = materialize_with(counts.groupBy("day").agg(F.sum("vote").alias("votes")), calendar)
     return (
         counts.select(*ROUTE)
         .distinct()
-        .selectExpr("*", f"inline(CAST(array({seasons}) AS ARRAY<STRUCT<day INT, season DOUBLE>>))")
+        .selectExpr("*", f"explode(sequence({span['first'] or 0}, {span['last'] or 0})) AS day")
+        .join(days.withColumn("season", F.col("votes") / span["average"]), "day")
         .join(counts, [*ROUTE, "day"], "left")
         .selectExpr(*ROUTE, "day", "season", "coalesce(count, 0) AS trips")
     )

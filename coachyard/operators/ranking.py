@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachyard.sources.scratch import materialize
-from coachyard.sources.sizing import is_small
 
 type Order = Sequence[Column | str]
 
@@ -19,19 +18,10 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Order, measure:
     With a `measure`, also add its `running_total` up to and including the row, and its `group_total`.
     Group keys must not be null.
 
-    A window sorts each group in one task, so it is used as it is only when the input is known to be small.
-    Otherwise the rows are cut into ordered slices, each slice is numbered alone, and the totals of the
-    slices before it are added.
+    A window would sort each group in one task. So the rows are cut into ordered slices, each slice is numbered
+    alone, and the totals of the slices before it are added.
     """
-    amount = F.col(measure) if measure else F.lit(0)
-    if groups and not is_small(rows):
-        # Totals over a large table are often few, which only shows once they are written.
-        rows = materialize(rows)
-    if groups and is_small(rows):
-        numbered = _accumulate(rows, groups, order, amount)
-        numbered = numbered.withColumn("group_total", F.sum(amount).over(Window.partitionBy(*groups)))
-    else:
-        numbered = _accumulate_in_slices(rows, groups, order, amount)
+    numbered = _accumulate_in_slices(rows, groups, order, F.col(measure) if measure else F.lit(0))
     return numbered.select(*rows.columns, "position", *(["running_total", "group_total"] if measure else []))
 
 

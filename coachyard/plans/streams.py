@@ -18,15 +18,12 @@ from coachyard.session import overridden
 from coachyard.sources.archive import unpack_files, unpacked_file_id
 from coachyard.sources.files import listing_settings
 from coachyard.sources.scratch import scratch_path
-from coachyard.sources.sizing import is_small
 from coachyard.sources.warehouse import Warehouse
 from coachyard.streaming import feed, trips
 from coachyard.streaming.inbox import replay
 from coachyard.streaming.runner import StreamTarget
 
 DELIVERIES = 3
-# Every state partition is written in every batch, so a small table gets only a few.
-SMALL_STATE_PARTITIONS = 4
 
 _DELIVERY_ORDER = {ARRIVALS: "received_at", TRIPS: "trip_id"}
 
@@ -89,6 +86,7 @@ def _replayed(
     warehouse: Warehouse, folder: str, source: Table, job: Callable[..., StreamingQuery], result: Table
 ) -> DataFrame:
     rows = read(warehouse.spark, folder, source)
-    target = StreamTarget(warehouse, state_partitions=SMALL_STATE_PARTITIONS if is_small(rows) else None)
+    # Every state partition is committed in every batch, so there is just one for each core of the cluster.
+    target = StreamTarget(warehouse, state_partitions=warehouse.spark.sparkContext.defaultParallelism)
     replay(rows, _DELIVERY_ORDER[source], partial(job, target=target), DELIVERIES)
     return warehouse.read(result)

@@ -4,9 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+BUCKETS = 32
+
+
+class Partitioning(NamedTuple):
+    """The column by which a table is cut into folders, its type, and the SQL that derives it from a row."""
+
+    column: str
+    kind: str
+    value: str
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -20,6 +31,7 @@ class Table:
         parents: the dimension that each foreign key column points to.
         name_limit: the most code points that the `name` column may hold.
         day_of: the date or timestamp column by whose calendar day the table is partitioned.
+        bucket_of: for a table without days, the columns by whose hash it is partitioned.
     """
 
     name: str
@@ -30,6 +42,7 @@ class Table:
     parents: Mapping[str, Table] = field(default_factory=dict)
     name_limit: int | None = None
     day_of: str | None = None
+    bucket_of: tuple[str, ...] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, day_of: str | None = None) -> Table:
@@ -40,6 +53,12 @@ class Table:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def partitioning(self) -> Partitioning | None:
+        if self.bucket_of:
+            return Partitioning("bucket", "int", f"pmod(xxhash64({', '.join(self.bucket_of)}), {BUCKETS})")
+        return Partitioning("arrival_date", "date", f"to_date({self.day_of})") if self.day_of else None
+
     @property
     def required(self) -> list[str]:
         return [column for column in self.columns if column not in self.nullable]
@@ -151,9 +170,16 @@ SPANISH_COLUMNS = {
 
 
 def in_spanish(table: Table) -> Table:
-    """A core table's columns under their Spanish names."""
-    columns = {SPANISH_COLUMNS.get(column, column): kind for column, kind in table.columns.items()}
-    return Table(SPANISH_TABLES[table.name], columns, name_limit=table.name_limit)
+    """A core table's columns and constraints under their Spanish names."""
+    names = {column: SPANISH_COLUMNS.get(column, column) for column in table.columns}
+    return Table(
+        SPANISH_TABLES[table.name],
+        {names[column]: kind for column, kind in table.columns.items()},
+        nullable=tuple(map(names.get, table.nullable)),
+        unique=tuple(map(names.get, table.unique)),
+        parents={names[column]: in_spanish(parent) for column, parent in table.parents.items()},
+        name_limit=table.name_limit,
+    )
 
 
 # A route leads from a city to a terminal. A service is one company's operation of a route.
@@ -163,8 +189,8 @@ SERVICE = (*ROUTE, "company_id")
 # What identifies a record of the feed.
 RECORD = ("file_id", "line_no")
 
-# Why a file cannot be read at all: it is not UTF-8, or its header lacks a field.
-FILE_FAULTS = ("bad_encoding", "bad_header")
+# Why a file cannot be read at all: it is not UTF-8, a stray quote swallows megabytes, or its header lacks a field.
+FILE_FAULTS = ("bad_encoding", "bad_quoting", "bad_header")
 
 # The header name under which a delivered CSV file carries each of the feed's eight fields.
 FEED_HEADERS = {

@@ -2,39 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from pathlib import Path
-from uuid import uuid4
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.sources.files import Location
-from coachyard.sources.sizing import spread
-
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
-    """Write each archived file under `folder`, at a path that holds `file_id=<id>`.
-
-    Spark's writer cannot name files and needs a subfolder for each. Where the folder is a mounted path, the
-    tasks write their files themselves, which is several times faster to write and to list.
-    """
-    target = Location(archive.sparkSession, folder)
-    target.create_folder()
-    files = archive.select("file_id", "content")
-    scheme, _, mounted = target.uri.partition(":")
-    if scheme != "file":
-        spread(files, "file_id").write.mode("append").partitionBy("file_id").text(folder)
-        return
-
-    def write(rows: Iterable[Row]) -> None:
-        for file_id, content in rows:
-            unfinished = Path(mounted, f".{uuid4().hex}")
-            # Spark passes over a file of zero bytes, and an empty delivery must be seen to be refused.
-            unfinished.write_bytes(content.encode() or b"\n")
-            unfinished.rename(Path(mounted, f"file_id={file_id}.csv"))
-
-    files.foreachPartition(write)
+    """Write each archived file into a subfolder `file_id=<id>` of `folder`. Spark ends each with a line feed."""
+    files = archive.select("file_id", "content").hint("rebalance", "file_id")
+    files.write.mode("append").partitionBy("file_id").text(folder)
 
 
 def unpacked_file_id(uri: str) -> Column:

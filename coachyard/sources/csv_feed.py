@@ -2,8 +2,8 @@
 
 Spark's CSV source applies one column order to all files, cannot number records, and gives a file with
 quoted line breaks to a single task. So files are read as text and taken apart with built-in expressions.
-Ordinary files need no shuffle. A large file is first cut into pieces of whole records, so that a delivery
-that comes as one huge file is still read by the whole cluster.
+Every file is first cut into pieces of whole records, so that a delivery that comes as one huge file is still
+read by the whole cluster.
 """
 
 from __future__ import annotations
@@ -16,37 +16,25 @@ from pyspark.sql import functions as F
 from coachyard.functions import csv_text
 from coachyard.schema import FEED_FIELDS, FEED_HEADERS, Table
 from coachyard.sources.csv_pieces import LINES_PER_PIECE, cut_into_pieces
-from coachyard.sources.files import Location, load_paths
-from coachyard.sources.sizing import spread
+from coachyard.sources.files import Location, listed_files, load_paths
 from coachyard.sources.tables import empty_table
 
-LARGE_FILE_BYTES = 16 * 2**20
 
-
-def read_records(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    large_file_bytes: int = LARGE_FILE_BYTES,
-    lines_per_piece: int = LINES_PER_PIECE,
-) -> DataFrame:
+def read_records(spark: SparkSession, paths: str | Sequence[str], lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
     """Read plain or gzipped files, or all under a folder, as `split_records` does. `file_id` is the file's URI.
 
-    A path that does not exist is an error. Hidden files and files of zero bytes are not yet deliveries.
+    A path that does not exist is an error, and hidden files are not yet deliveries. A file in which quotes join
+    megabytes of lines into one record has the fault 'bad_quoting'.
     """
-    if paths == []:
+    if not isinstance(paths, str) and not paths:
         return split_records(empty_table(spark, Table("files", {"file_id": "string", "content": "string"})))
-    # The size of a gzipped file says little about its text.
-    is_large = F.expr(f"_metadata.file_size > {large_file_bytes} OR endswith(_metadata.file_name, '.gz')")
-    files = _load(spark, "binaryFile", paths)
-    texts = files.where(~is_large).selectExpr("file_id", "string(content) AS content", "0L AS records_before")
-    if not files.where(is_large).isEmpty():
-        texts = texts.unionByName(cut_into_pieces(_load(spark, "text", paths).where(is_large), lines_per_piece))
-    return _split(texts)
+    lines = _scan(spark, paths)
+    return _split(cut_into_pieces(lines, listed_files(lines), lines_per_piece))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_id` and `path` of each file that `read_records` would read. The files are not opened."""
-    return _load(spark, "binaryFile", path).select("file_id", "path")
+    """The `file_id` of each file that `read_records` would read. The files are not opened."""
+    return listed_files(_scan(spark, path))
 
 
 def require_delivery(spark: SparkSession, path: str) -> None:
@@ -63,7 +51,7 @@ def split_records(files: DataFrame) -> DataFrame:
     header lacks a field, and otherwise null. Text with a fault or without records gives one row with a null
     `line_no`, so that its file is still accounted for.
     """
-    return _split(spread(files.selectExpr("file_id", "content", "0L AS records_before"), "file_id"))
+    return _split(files.selectExpr("file_id", "content", "0L AS records_before", "false AS runs_away"))
 
 
 def unreadable_files(records: DataFrame) -> DataFrame:
@@ -71,11 +59,11 @@ def unreadable_files(records: DataFrame) -> DataFrame:
     return records.where("file_fault IS NOT NULL").groupBy("file_id").agg(F.min("file_fault").alias("file_fault"))
 
 
-def _load(spark: SparkSession, source: str, paths: str | Sequence[str]) -> DataFrame:
+def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     if isinstance(paths, str):
         require_delivery(spark, paths)
         paths = [paths]
-    reader = spark.read.format(source).options(recursiveFileLookup=True, lineSep="\n")
+    reader = spark.read.format("text").options(recursiveFileLookup=True, lineSep="\n")
     return load_paths(spark, reader, paths).withColumn("file_id", F.col("_metadata.file_path"))
 
 
@@ -83,7 +71,11 @@ def _split(texts: DataFrame) -> DataFrame:
     """Find the eight fields' `places` in each text's header, and pick them from each of its records."""
     header = F.transform(csv_text.fields(csv_text.first_record("content")), csv_text.unquote)
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in FEED_HEADERS.values())
-    fault = "CASE WHEN NOT is_valid_utf8(content) THEN 'bad_encoding' WHEN NOT has_header THEN 'bad_header' END"
+    fault = """
+        CASE WHEN NOT is_valid_utf8(content) THEN 'bad_encoding'
+             WHEN runs_away THEN 'bad_quoting'
+             WHEN NOT has_header THEN 'bad_header' END
+    """
     files = (
         texts.withColumn("content", csv_text.without_byte_order_mark("content"))
         # As the output of a generator, the header is not worked out anew by every later use or filter.

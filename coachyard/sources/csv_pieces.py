@@ -1,33 +1,56 @@
-"""Cutting large CSV files into pieces that can each be read alone.
+"""Cutting CSV files into pieces of bounded size that can each be read alone.
 
 Spark can split a file only between lines, and a task cannot know whether its first line continues a quoted
-field. So the lines are joined into chunks, and each chunk is described for both cases. Running through a
-file's descriptions, which are tiny, then tells which case holds and how many records came before.
+field. So the lines are joined into chunks, which are stored once and described for both cases. Running through
+a file's descriptions, which are tiny, then tells which case holds and how many records came before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachyard.functions import csv_text
 from coachyard.sources.scratch import materialize
 
 LINES_PER_PIECE = 5000
+# How far quotes may carry a record beyond its chunk. Only a stray quote does that, and it costs its file.
+MOST_CARRIED_CHARS = 2**22
 # Parquet is read thousands of rows at a time, so a file must hold only a few rows as large as these.
 PIECES_PER_SCRATCH_FILE = 64
 
+_HEADER = 0
 
-def cut_into_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """Turn a text scan with a `file_id` into pieces: `content`, with the header, and the `records_before` it."""
-    return _with_headers(_align_to_records(_chunks(lines, lines_per_piece)))
+
+def cut_into_pieces(lines: DataFrame, files: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Turn a text scan with a `file_id` into pieces: `content`, with the header, and the `records_before` it.
+
+    Each of `files` gives at least one piece. `runs_away` marks a piece whose last record was too long to gather.
+    """
+    chunks = _chunks(lines, lines_per_piece)
+    places = materialize(_places(chunks.drop("text").unionByName(files, allowMissingColumns=True)))
+    placed = chunks.select("file_id", "chunk", "text").join(places, ["file_id", "chunk"])
+    borrowed = materialize(_borrowed_texts(placed))
+    headers = borrowed.where(f"number = {_HEADER}").select("file_id", csv_text.first_record("rest").alias("header"))
+    pieces = (
+        placed.where("records > 0 AND cut < size")
+        .join(borrowed, ["file_id", "number"], "left")
+        .join(headers, "file_id", "left")
+        .selectExpr(
+            "file_id",
+            "concat_ws('', IF(seen > 0, header || char(10), NULL), substr(text, cut + 1), rest) AS content",
+            "greatest(seen - 1, 0) AS records_before",
+            "false AS runs_away",
+        )
+    )
+    return pieces.union(places.where("is_blank OR runs_away").selectExpr("file_id", "''", "0L", "runs_away"))
 
 
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """Join consecutive lines into chunks and describe them.
+    """Join consecutive lines into chunks, and describe them as if they started `outside` or `inside` quotes.
 
-    `opens` is 1 if a chunk that starts outside quotes ends inside them. If it starts inside, `stays_open` says
-    the same, and `overhang` is how much of it belongs to the unfinished record.
+    In the second case, `closes` tells whether the quote ends here, and `overhang` is how much of the chunk
+    belongs to the unfinished record.
     """
     numbered = lines.selectExpr(
         "file_id",
@@ -41,62 +64,63 @@ def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
     resumed = F.concat(F.lit('"'), "text")
     described = {
         "size": F.length("text"),
-        "opens": csv_text.ends_in_quotes(F.col("text")).cast("int"),
-        "stays_open": csv_text.ends_in_quotes(resumed).cast("int"),
+        "outside": _reading(F.col("text"), continued=0),
+        "inside": _reading(resumed, continued=1),
+        "closes": csv_text.closes_first_quote(resumed),
         "overhang": F.coalesce(csv_text.end_of_first_record(resumed) - 1, F.length("text")),
     }
     return materialize(chunks.withColumns(described), rows_per_file=PIECES_PER_SCRATCH_FILE)
 
 
-def _align_to_records(chunks: DataFrame) -> DataFrame:
-    """Where a chunk starts inside quotes, move the rest of that record to the chunk that began it.
-
-    A chunk either keeps the quote state, flips it, or ends in the same state however it started. So the state
-    is the parity of `opens` since the last chunk of that third kind.
-    """
-    earlier = _earlier_in_file()
-    cuts = materialize(
-        chunks.drop("text")
-        .withColumn("flips", F.zeroifnull(F.sum("opens").over(earlier)))
-        .withColumn("settled", F.zeroifnull(F.max(F.expr("IF(opens = stays_open, flips, 0)")).over(earlier)))
-        .withColumn("cut", F.expr("IF((flips - settled) % 2 = 1, overhang, 0)"))
-        .withColumn("owner", F.max(F.expr("IF(cut < size, chunk, NULL)")).over(earlier))
-        .select("file_id", "chunk", "cut", "owner")
-        .where("cut > 0")
-    )
-    chunks = chunks.join(cuts, ["file_id", "chunk"], "left")
-    overhangs = (
-        chunks.where("cut > 0")
-        .withColumn("text", F.left("text", "cut"))
-        .groupBy("file_id", "owner")
-        .agg(_joined("text", "chunk").alias("rest"))
-        .withColumnRenamed("owner", "chunk")
-    )
-    return chunks.join(materialize(overhangs), ["file_id", "chunk"], "left").selectExpr(
-        "file_id", "chunk", "concat_ws('', IF(cut > 0, substr(text, cut + 1), text), rest) AS text"
+def _reading(text: Column, continued: int) -> Column:
+    """Whether a text `opens` a quote, and how many records start in it if that is closed later or never."""
+    opens = csv_text.ends_in_quotes(text)
+    return F.struct(
+        opens.alias("opens"),
+        F.when(opens, csv_text.count_records(F.concat(text, F.lit('"'))) - continued).alias("if_closed"),
+        (csv_text.count_records(text) - continued).alias("otherwise"),
     )
 
 
-def _with_headers(pieces: DataFrame) -> DataFrame:
-    """Repeat the file's header on each piece, and count the records before it."""
-    described = {"records": F.size(csv_text.records("text")), "opening": csv_text.first_record("text")}
-    pieces = materialize(pieces.withColumns(described), rows_per_file=PIECES_PER_SCRATCH_FILE)
-    places = pieces.select(
-        "file_id",
-        "chunk",
-        F.first("opening", ignorenulls=True).over(_earlier_in_file()).alias("header"),
-        F.sum("records").over(_earlier_in_file()).alias("seen"),
-        F.sum("records").over(Window.partitionBy("file_id")).alias("in_file"),
-    )
-    # The pieces of a blank file are kept, so that it is still accounted for.
-    placed = pieces.join(materialize(places), ["file_id", "chunk"]).where("records > 0 OR in_file = 0")
-    return placed.selectExpr(
-        "file_id", "concat_ws(char(10), header, text) AS content", "greatest(seen - 1, 0) AS records_before"
+def _places(chunks: DataFrame) -> DataFrame:
+    """Each chunk's `number`, its `records`, those `seen` before it, and the `cut` that goes to an earlier `owner`.
+
+    A chunk either keeps the quote state, flips it, or ends in the same state however it started. So the state is
+    the parity of the openings since the last chunk of that third kind. A quote that nothing closes is plain text.
+    """
+    file = Window.partitionBy("file_id")
+    in_order = file.orderBy("chunk")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        chunks.withColumn("number", F.row_number().over(in_order))
+        .withColumn("flips", F.count_if("outside.opens").over(earlier))
+        .withColumn("settled", F.zeroifnull(F.max(F.expr("IF(outside.opens = inside.opens, flips, 0)")).over(earlier)))
+        .withColumn("last_closing", F.max(F.expr("IF(closes, number, 0)")).over(file))
+        .withColumn("cut", F.expr("IF((flips - settled) % 2 = 1 AND number <= last_closing, overhang, 0)"))
+        .withColumn("read", F.expr("IF(cut > 0, inside, outside)"))
+        .withColumn("records", F.expr("IF(read.opens AND number < last_closing, read.if_closed, read.otherwise)"))
+        .withColumn("seen", F.zeroifnull(F.sum("records").over(earlier)))
+        .withColumn("in_file", F.zeroifnull(F.sum("records").over(file)))
+        .withColumn("owner", F.max(F.expr("IF(cut < size, number, NULL)")).over(earlier))
+        .withColumn("carried", F.sum("cut").over(Window.partitionBy("file_id", "owner")))
+        .selectExpr(
+            *("file_id", "chunk", "number", "size", "cut", "owner", "records", "seen"),
+            "seen = 0 AND records BETWEEN 1 AND in_file - 1 AS lends_header",
+            "in_file = 0 AND number = 1 AS is_blank",
+            f"carried > {MOST_CARRIED_CHARS} AS runs_away",
+        )
     )
 
 
-def _earlier_in_file() -> WindowSpec:
-    return Window.partitionBy("file_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+def _borrowed_texts(placed: DataFrame) -> DataFrame:
+    """By chunk `number`, the `rest` of its last record; and under `_HEADER`, text that starts with the header."""
+    overhang = F.expr("IF(cut > 0 AND NOT runs_away, left(text, cut), NULL)")
+    opening = F.when(F.col("records") > 1, csv_text.first_record("text")).otherwise(F.col("text"))
+    heading = F.when(F.col("lends_header"), opening).when(F.col("seen") == 1, overhang)
+    parts = placed.where("cut > 0 OR lends_header").select(
+        "file_id", "chunk", F.stack(F.lit(2), "owner", overhang, F.lit(_HEADER), heading).alias("number", "text")
+    )
+    return parts.dropna().groupBy("file_id", "number").agg(_joined("text", "chunk").alias("rest"))
 
 
 def _joined(text: str, order: str) -> Column:

@@ -8,6 +8,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from coachyard.session import overridden
 
@@ -91,6 +92,15 @@ def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str
         return reader.load([literal_path(path) for path in paths])
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URI, as `file_id`, of each file that a scan has listed. Unlike its rows, this includes empty files."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    # A scan's own `_metadata.file_path` leaves an empty authority out.
+    return DataFrame(listing.toDF(), spark).select(F.regexp_replace("value", "^([^/]+:)///", "$1/").alias("file_id"))
+
+
 def write_parquet(
     rows: DataFrame, path: str, metrics: Mapping[str, Column], partition_by: str | None = None
 ) -> dict[str, Any]:

@@ -19,6 +19,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from itertools import filterfalse
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -29,10 +30,11 @@ from pyspark.sql import functions as F
 from coachyard.functions.times import on_days
 from coachyard.schema import CORE_TABLES, Table
 from coachyard.sources.files import Location, load_paths, write_parquet
-from coachyard.sources.sizing import is_small, spread
+from coachyard.sources.serial import with_new_ids
 from coachyard.sources.tables import empty_table, read_parquet
 
-DAY_PARTITION = "arrival_date"
+# A part of a partitioned table is named by its day or its bucket.
+type Parts = Collection[date | int]
 
 _publishing = Lock()
 
@@ -65,6 +67,7 @@ class Contents:
     columns: dict[str, str]
     serial: bool
     day_of: str | None
+    bucket_of: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     linked: str | None = None
     replaced_days: list[str] = field(default_factory=list)
@@ -90,10 +93,10 @@ class Warehouse:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, table: Table | str, parts: Parts | None = None) -> DataFrame:
         """A table's published rows. Derived tables, such as reports, are read by name."""
         draft = self.draft()
-        return draft.read(draft.tables()[table] if isinstance(table, str) else table, days)
+        return draft.read(draft.tables()[table] if isinstance(table, str) else table, parts)
 
     def draft(self) -> Draft:
         """Start from the newest version. Later versions do not show through the draft."""
@@ -144,24 +147,23 @@ class Draft:
     def tables(self) -> dict[str, Table]:
         """Every table by name, with the columns that it was created or written with."""
         return {
-            name: Table(name, contents.columns, contents.serial, day_of=contents.day_of)
-            for name, contents in self._tables.items()
+            name: Table(name, entry.columns, entry.serial, day_of=entry.day_of, bucket_of=tuple(entry.bucket_of))
+            for name, entry in self._tables.items()
         }
 
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The table's rows, none if it was never written. With `days`, other days are not even listed."""
+    def read(self, table: Table, parts: Parts | None = None) -> DataFrame:
+        """The table's rows, none if it was never written. With `parts`, other parts are not even listed."""
         self._read_tables.add(table.name)
         contents = self._tables.get(table.name) or _no_rows(table)
-        days = None if days is None else set(days)
-        folders = [folder for folder in contents.folders if days is None or _day(folder) in days]
+        folders = contents.folders if parts is None else list(filter(_is_among(parts), contents.folders))
         if not contents.linked:
             return self._read_folders(table, folders)
 
-        rows = read_parquet(self.spark, contents.linked, table, days)
+        rows = read_parquet(self.spark, contents.linked, table, parts)
         if contents.replaced_days:
             rows = rows.where(~on_days(table.day_of, [date.fromisoformat(day) for day in contents.replaced_days]))
-        if table.day_of and DAY_PARTITION in table.columns:
-            rows = rows.withColumn(DAY_PARTITION, F.to_date(table.day_of))
+        if (cut := table.partitioning) and cut.column in table.columns:
+            rows = rows.withColumn(cut.column, F.expr(cut.value))
         return rows.unionByName(self._read_folders(table, folders)) if folders else rows
 
     def written_days(self, table: Table) -> list[date]:
@@ -193,20 +195,23 @@ class Draft:
         self._contents(table).linked = Location(self.spark, path).uri
 
     def append(self, table: Table, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> Written:
-        """Add rows to the table, and evaluate the aggregates in `metrics` over them on the way."""
+        """Add rows to the table, and evaluate the aggregates in `metrics` over them on the way.
+
+        Rows that come without a serial table's key column take the next ids.
+        """
         measured = {"_count": F.count("*"), **(metrics or {})}
         if table.serial:
             measured["_last_id"] = F.max(table.key)
         folder = f"write={uuid4().hex}"
         path = f"{self._warehouse.root}/{table.name}/{folder}"
-        observed = write_parquet(self._lay_out(table, rows), path, measured, DAY_PARTITION if table.day_of else None)
+        cut_by = table.partitioning and table.partitioning.column
+        observed = write_parquet(self._lay_out(table, rows), path, measured, cut_by)
 
-        if table.day_of:
-            names = Location(self.spark, path).names()
-            folders = [f"{folder}/{name}" for name in names if name.startswith(DAY_PARTITION)]
-            days = [_day(each) for each in folders]
+        if cut_by:
+            folders = [f"{folder}/{name}" for name in Location(self.spark, path).names() if name.startswith(cut_by)]
         else:
-            folders, days = [folder] if observed["_count"] else [], []
+            folders = [folder] if observed["_count"] else []
+        days = [_day(each) for each in folders] if table.day_of else []
 
         contents = self._contents(table)
         contents.columns.update(table.columns)
@@ -228,12 +233,12 @@ class Draft:
         """Store a derived table, such as a report, in place of its earlier content."""
         return self.replace(Table.like(name, rows, day_of), rows)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> Written:
-        """Put `rows` in the place of everything that the table holds for the given days."""
-        contents, days = self._contents(table), set(days)
-        contents.folders = [folder for folder in contents.folders if _day(folder) not in days]
+    def replace_parts(self, table: Table, rows: DataFrame, parts: Parts) -> Written:
+        """Put `rows` in the place of everything that the table holds for the given days or buckets."""
+        contents = self._contents(table)
+        contents.folders = list(filterfalse(_is_among(parts), contents.folders))
         if contents.linked:
-            contents.replaced_days = sorted({*contents.replaced_days, *(day.isoformat() for day in days)})
+            contents.replaced_days = sorted({*contents.replaced_days, *map(str, parts)})
         return self.append(table, rows)
 
     def publish(self) -> None:
@@ -258,34 +263,37 @@ class Draft:
         return self._tables.setdefault(table.name, _no_rows(table))
 
     def _lay_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Give rows the table's types, their ids if they lack any, and one task per day where that is enough."""
-        if table.day_of:
-            rows = rows.withColumn(DAY_PARTITION, F.to_date(table.day_of))
-            # A rebalance gathers each day into few files, and splits a busy day over as many tasks as it needs.
-            rows = spread(rows, DAY_PARTITION) if is_small(rows) else rows.hint("rebalance", DAY_PARTITION)
-        if table.serial:
-            # Ids are drawn after the last shuffle, where a retried task cannot clash with a finished one.
-            new_id = F.monotonically_increasing_id() + (self.last_id(table) + 1)
-            rows = rows.withColumn(table.key, F.coalesce(table.key, new_id) if table.key in rows.columns else new_id)
-        columns = with_day_partition(table).columns
+        """Give rows the table's types, their ids if they lack any, and one task per part where that is enough."""
+        if table.serial and table.key not in rows.columns:
+            unnumbered = rows.withColumn(table.key, F.lit(None).cast("bigint")).select(*table.columns)
+            rows = with_new_ids(unnumbered, table.key, self.last_id(table))
+        if cut := table.partitioning:
+            # A rebalance gathers each part into few files, and splits a busy one over as many tasks as it needs.
+            rows = rows.withColumn(cut.column, F.expr(cut.value)).hint("rebalance", cut.column)
+        columns = with_partition_column(table).columns
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table)
         base = f"{self._warehouse.root}/{table.name}"
-        schema = f"{with_day_partition(table).ddl}, write string"
+        schema = f"{with_partition_column(table).ddl}, write string"
         reader = self.spark.read.format("parquet").schema(schema).option("basePath", base)
         return load_paths(self.spark, reader, [f"{base}/{folder}" for folder in folders]).selectExpr(*table.columns)
 
 
-def with_day_partition(table: Table) -> Table:
+def with_partition_column(table: Table) -> Table:
     """The table including its partition column, if it has one. A filter on that column skips whole folders."""
-    return replace(table, columns={**table.columns, DAY_PARTITION: "date"}) if table.day_of else table
+    return replace(table, columns={**table.columns, cut.column: cut.kind}) if (cut := table.partitioning) else table
+
+
+def _is_among(parts: Parts) -> Callable[[str], bool]:
+    names = set(map(str, parts))
+    return lambda folder: folder.rpartition("=")[2] in names
 
 
 def _no_rows(table: Table) -> Contents:
-    return Contents(dict(table.columns), table.serial, table.day_of)
+    return Contents(dict(table.columns), table.serial, table.day_of, list(table.bucket_of))
 
 
 def _day(folder: str) -> date:

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coachyard.functions.numbers import traffic
 from coachyard.functions.times import clock_seconds, whole_minutes
-from coachyard.jobs.load import new_paths, write_records
+from coachyard.jobs.load import FILES_PER_BATCH, unseen_paths, write_records
 from coachyard.operators.frames import days_of
 from coachyard.operators.members import named_members, stored_members
 from coachyard.operators.parsing import usable_records
 from coachyard.operators.timeline import with_earlier_maximum
+from coachyard.operators.upsert import upsert
 from coachyard.reports.market import rank_companies
-from coachyard.reports.routes import passengers_by_band, rank_routes
+from coachyard.reports.routes import BUSIEST_ROUTES, passengers_by_band, rank_routes
 from coachyard.schema import FEED_FIELDS, FLAT_DIMENSIONS, TRIPS, Table
 from coachyard.sources.csv_feed import read_records
 from coachyard.sources.scratch import materialize
-from coachyard.sources.sizing import is_small
 from coachyard.sources.tables import TableSource
 from coachyard.sources.warehouse import Draft
 from coachyard.streaming.inbox import watch_paths
@@ -34,6 +36,12 @@ LIVE_MARKET_SHARE = Table(
         "total_passengers": "bigint",
         "market_share_pct": "double",
     },
+    bucket_of=("terminal_name",),
+)
+ROUTE_TOTALS = Table(
+    "live_route_totals",
+    {"origin_city": "string", "terminal_name": "string", "total_passengers": "bigint", "peak_passengers": "bigint"},
+    bucket_of=("origin_city", "terminal_name"),
 )
 LIVE_ROUTE_RANKING = Table(
     "live_route_ranking",
@@ -59,6 +67,7 @@ UNKNOWN_MEMBERS = Table(
         "first_received_at": "timestamp_ntz",
         "last_received_at": "timestamp_ntz",
     },
+    bucket_of=("dimension", "name"),
 )
 LATE_ARRIVALS = Table(
     "late_arrivals",
@@ -77,7 +86,7 @@ TERMINAL_CLOCKS = Table(
 )
 
 
-def load_files(folder: str, target: StreamTarget, files_per_batch: int = 10_000) -> StreamingQuery:
+def load_files(folder: str, target: StreamTarget, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Load each CSV file that lands under a folder and is not in the ledger. Refusals do not stop the stream.
 
     The stream carries paths, at most `files_per_batch` at a time, so that a batch can be read like any
@@ -85,30 +94,45 @@ def load_files(folder: str, target: StreamTarget, files_per_batch: int = 10_000)
     """
 
     def load(draft: Draft, files: DataFrame) -> None:
-        if paths := new_paths(draft, files):
+        for paths in unseen_paths(draft, files, files_per_batch):
             write_records(draft, read_records(draft.spark, paths))
 
     return target.start(watch_paths(target.warehouse.spark, folder, files_per_batch), TRIPS, load)
 
 
 def market_share(arrivals: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep `LIVE_MARKET_SHARE` current: the companies' ranks and shares over all usable records."""
-    totals = usable_records(arrivals).groupBy("terminal_name", "company_name").agg(*traffic())
+    """Keep `LIVE_MARKET_SHARE` current: the companies' ranks and shares over all usable records.
+
+    A batch brings only the totals that it changed, and only the buckets of their terminals are ranked again.
+    """
+    key = ["terminal_name", "company_name"]
+
+    def write(draft: Draft, changed: DataFrame) -> None:
+        buckets = _buckets_of(changed, LIVE_MARKET_SHARE)
+        totals = _updated(draft.read(LIVE_MARKET_SHARE, buckets), changed, key)
+        draft.replace_parts(LIVE_MARKET_SHARE, rank_companies(totals), buckets)
 
-    def write(draft: Draft, current: DataFrame) -> None:
-        draft.replace(LIVE_MARKET_SHARE, rank_companies(current))
+    return target.start(usable_records(arrivals).groupBy(key).agg(*traffic()), LIVE_MARKET_SHARE, write, "update")
 
-    return target.start(totals, LIVE_MARKET_SHARE, write, "complete")
 
+def route_peak_ranking(arrivals: DataFrame, target: StreamTarget, limit: int = BUSIEST_ROUTES) -> StreamingQuery:
+    """Keep `LIVE_ROUTE_RANKING` current: the busiest routes over all usable records.
 
-def route_peak_ranking(arrivals: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep `LIVE_ROUTE_RANKING` current: the busiest routes over all usable records."""
-    totals = usable_records(arrivals).groupBy("origin_city", "terminal_name").agg(*passengers_by_band())
+    A batch upserts the totals that it changed into `ROUTE_TOTALS`, and they compete with the listed routes alone.
+    An unchanged route can move up only if negative counts lower a listed one; then all totals are looked at.
+    """
+    key = list(ROUTE_TOTALS.bucket_of)
 
-    def write(draft: Draft, current: DataFrame) -> None:
-        draft.replace(LIVE_ROUTE_RANKING, rank_routes(current))
+    def write(draft: Draft, changed: DataFrame) -> None:
+        buckets = _buckets_of(changed, ROUTE_TOTALS)
+        draft.replace_parts(ROUTE_TOTALS, _updated(draft.read(ROUTE_TOTALS, buckets), changed, key), buckets)
+        listed = draft.read(LIVE_ROUTE_RANKING)
+        lowered = listed.join(changed, key).where(changed["total_passengers"] < listed["total_passengers"])
+        contenders = _updated(listed, changed, key) if lowered.isEmpty() else draft.read(ROUTE_TOTALS)
+        draft.replace(LIVE_ROUTE_RANKING, rank_routes(contenders, limit))
 
-    return target.start(totals, LIVE_ROUTE_RANKING, write, "complete")
+    totals = usable_records(arrivals).groupBy(key).agg(*passengers_by_band())
+    return target.start(totals, LIVE_ROUTE_RANKING, write, "update")
 
 
 def distinct_arrivals(arrivals: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -122,9 +146,8 @@ def distinct_arrivals(arrivals: DataFrame, target: StreamTarget) -> StreamingQue
     def write(draft: Draft, batch: DataFrame) -> None:
         distinct = batch.distinct()
         seen = draft.read(DISTINCT_ARRIVALS, days_of(batch, "arrived_at"))
-        if is_small(batch) and not is_small(seen):
-            # This way round Spark can broadcast the batch, and does not have to shuffle the stored days.
-            seen = seen.join(distinct, values, "left_semi")
+        # This way round Spark can broadcast a small batch, and then does not have to shuffle the stored days.
+        seen = seen.join(distinct, values, "left_semi")
         draft.append(DISTINCT_ARRIVALS, distinct.join(seen, values, "left_anti"))
 
     return target.start(usable_records(arrivals).select(*values), DISTINCT_ARRIVALS, write)
@@ -146,11 +169,15 @@ def unknown_members(arrivals: DataFrame, dimensions: TableSource, target: Stream
         )
     )
 
-    def write(draft: Draft, seen: DataFrame) -> None:
-        known = stored_members(dimensions, FLAT_DIMENSIONS)
-        draft.replace(UNKNOWN_MEMBERS, seen.join(known, ["dimension", "name"], "left_anti"))
+    def write(draft: Draft, changed: DataFrame) -> None:
+        key, known = list(UNKNOWN_MEMBERS.bucket_of), stored_members(dimensions, FLAT_DIMENSIONS)
+        unknown = materialize(changed.join(known, key, "left_anti"))
+        loaded = materialize(draft.read(UNKNOWN_MEMBERS).select(key).join(known, key, "left_semi"))
+        buckets = _buckets_of(unknown.select(key).union(loaded), UNKNOWN_MEMBERS)
+        listed = draft.read(UNKNOWN_MEMBERS, buckets).join(loaded, key, "left_anti")
+        draft.replace_parts(UNKNOWN_MEMBERS, _updated(listed, unknown, key), buckets)
 
-    return target.start(sightings, UNKNOWN_MEMBERS, write, "complete")
+    return target.start(sightings, UNKNOWN_MEMBERS, write, "update")
 
 
 def late_arrivals(arrivals: DataFrame, target: StreamTarget, allowed_minutes: int = 1440) -> StreamingQuery:
@@ -174,6 +201,14 @@ def late_arrivals(arrivals: DataFrame, target: StreamTarget, allowed_minutes: in
     return target.start(records, LATE_ARRIVALS, write)
 
 
+def _buckets_of(rows: DataFrame, table: Table) -> list[int]:
+    return [bucket for (bucket,) in rows.selectExpr(table.partitioning.value).distinct().collect()]
+
+
+def _updated(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    return upsert(stored.select(changed.columns), changed, key, changed.columns).drop("outcome")
+
+
 def _clocks(deliveries: DataFrame) -> DataFrame:
     latest = (F.max(column).alias(column) for column in ("received_at", "newest", "earlier_maximum"))
     readings = "received_at, newest, received_at - INTERVAL 1 MICROSECOND, earlier_maximum"

@@ -12,7 +12,6 @@ from coachyard.operators.frames import split_in_order
 from coachyard.schema import Table
 from coachyard.sources.files import Location, literal_path
 from coachyard.sources.scratch import scratch_path
-from coachyard.sources.sizing import spread
 
 # By default a file source ignores files that are a week older than the newest one that it has seen.
 _ANY_AGE = "36500d"
@@ -25,12 +24,12 @@ def watch_table(spark: SparkSession, folder: str, table: Table, files_per_batch:
 
 
 def watch_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the `file_id` and `path` of each file that lands under a folder. The files are not opened."""
+    """A stream of the `file_id` of each file that lands under a folder. The files are not opened."""
     reader = spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
     reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    return reader.load(literal_path(folder)).selectExpr("_metadata.file_path AS file_id", "path")
+    return reader.load(literal_path(folder)).selectExpr("_metadata.file_path AS file_id")
 
 
 def replay(rows: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
@@ -44,5 +43,5 @@ def replay(rows: DataFrame, order: str, start: Callable[[DataFrame], StreamingQu
     Location(spark, inbox).create_folder()
     stream = spark.readStream.schema(rows.schema).parquet(literal_path(inbox))
     for delivery in split_in_order(rows, F.col(order), batches) or [rows]:
-        spread(delivery, *rows.columns).write.mode("append").parquet(inbox)
+        delivery.write.mode("append").parquet(inbox)
         start(stream).awaitTermination()

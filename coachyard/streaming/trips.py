@@ -64,7 +64,7 @@ def terminal_load(
         days = days_of(changed, "window_start")
         named = changed.join(labelled(TERMINALS, terminals), "terminal_id")
         merged = upsert(draft.read(TERMINAL_LOAD, days), named, ["terminal_name", "window_start"], list(_TRAFFIC))
-        draft.replace_days(TERMINAL_LOAD, merged, days)
+        draft.replace_parts(TERMINAL_LOAD, merged, days)
 
     return target.start(windows, TERMINAL_LOAD, write, "update")
 
@@ -88,7 +88,7 @@ def arrival_waves(trips: DataFrame, target: StreamTarget, gap_minutes: int = 30)
         days = _last_days_of_waves_on(draft, days_of(arrived, *reach))
         spans = draft.read(ARRIVAL_WAVES, days).union(arrived)
         waves = merge_spans(spans, ROUTE, "first_arrival", "last_arrival", gap_minutes * MINUTE, list(_TRAFFIC))
-        draft.replace_days(ARRIVAL_WAVES, waves, days)
+        draft.replace_parts(ARRIVAL_WAVES, waves, days)
 
     return target.start(singles, ARRIVAL_WAVES, write)
 

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from coachyard import TableFolder, Warehouse, build_session
 from coachyard.jobs.load import load_folder
 from coachyard.jobs.summary import refresh_day
-from coachyard.sources.sizing import SMALL_INPUT_SETTING
 from tests.example import AS_OF, CHRISTMAS, DELIVERY
 from tests.support import copy_of, write_files
 
@@ -35,9 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark: SparkSession) -> SparkSession:
-    """A session that takes every input for large, in a time zone with daylight saving."""
+    """A session that neither broadcasts nor coalesces, as with large inputs, in a time zone with daylight saving."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")

@@ -11,6 +11,7 @@ import pytest
 from coachyard.operators.parsing import file_verdicts, parse_records
 from coachyard.schema import FEED_FIELDS
 from coachyard.session import overridden
+from coachyard.sources import csv_feed, csv_pieces
 from coachyard.sources.archive import unpack_files, unpacked_file_id
 from coachyard.sources.csv_feed import read_records, split_records, unreadable_files
 from tests.awkward_tables import csv_text
@@ -34,14 +35,14 @@ def split(spark, content):
     return sorted_rows(records, "line_no", "terminal_name", "company_name", "passengers")
 
 
-@pytest.mark.parametrize(("large_file_bytes", "lines_per_piece"), [(2**20, 1000), (0, 1), (600, 7)])
-def test_written_records_come_back_however_files_are_cut(spark, tmp_path, large_file_bytes, lines_per_piece):
+@pytest.mark.parametrize("lines_per_piece", [1000, 1, 7])
+def test_written_records_come_back_however_files_are_cut(spark, tmp_path, lines_per_piece):
     random = Random(lines_per_piece)
     files = {f"file{number}": random_records(random, count) for number, count in enumerate([0, 1, 3, 20, 40, 60])}
     folder = write_files(tmp_path, **{name: csv_text(random, records) for name, records in files.items()})
 
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        result = by_file(read_records(spark, folder, large_file_bytes, lines_per_piece))
+        result = by_file(read_records(spark, folder, lines_per_piece))
 
     expected = [(name, line, *fields) for name, records in files.items() for line, fields in enumerate(records, 1)]
     assert result == expected
@@ -57,26 +58,54 @@ def test_a_stray_quote_does_not_swallow_later_records(spark):
     assert split(spark, content) == [(1, "Norte", 'Bus 20"', "7"), (2, "Norte", "Beta", "7")]
 
 
+@pytest.mark.parametrize("lines_per_piece", [1, 3])
+def test_files_with_stray_quotes_read_the_same_in_pieces_as_whole(spark, tmp_path, lines_per_piece):
+    random = Random(lines_per_piece)
+    headers = [HEADER, '"an\nextra\ncolumn";' + HEADER, "\n\n" + HEADER.strip() + ';"open\n']
+    files = {f"file{size}": random.choice(headers) + "".join(random.choices(PIECES, k=size)) for size in range(120)}
+    whole = split_records(frame(spark, "file_id string, content string", files.items()))
+    assert by_file(read_records(spark, write_files(tmp_path, **files), lines_per_piece)) == by_file(whole)
+
+
+def test_an_unclosed_quote_leaves_a_long_file_in_many_pieces(spark, tmp_path, monkeypatch):
+    content = HEADER + record(company='"Alfa') + record(company="Beta") * 20_000
+    folder = write_files(tmp_path, long=content)
+    records = sorted_rows(read_records(spark, folder, 500), "line_no", "company_name")
+    assert records == [(1, '"Alfa'), *((line, "Beta") for line in range(2, 20_002))]
+
+    monkeypatch.setattr(csv_feed, "_split", lambda pieces: pieces.selectExpr("length(content)"))
+    assert max(size for (size,) in rows(read_records(spark, folder, 500))) < len(content) / 30
+
+
+def test_quotes_that_swallow_too_much_condemn_their_file_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "MOST_CARRIED_CHARS", 1000)
+    runaway = HEADER + record(company='"Alfa') + record() * 100 + record(company='Bus 20"')
+    records = read_records(spark, write_files(tmp_path, good=HEADER + record() * 100, runaway=runaway), 10)
+    verdicts = sorted_rows(file_verdicts(parse_records(records)), "status", "record_count")
+    assert verdicts == [("bad_quoting", None), ("sound", 100)]
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     text = 'a;"b"\n' * 50_000
     quoted = text.replace('"', '""')
     assert split(spark, HEADER + record(company=f'"{quoted}"')) == [(1, "Norte", text, "7")]
 
 
-@pytest.mark.parametrize("large_file_bytes", [2**20, 0])
-def test_files_without_a_full_header_are_named_and_give_no_records(spark, tmp_path, large_file_bytes):
+@pytest.mark.parametrize("lines_per_piece", [1000, 1])
+def test_files_without_a_full_header_are_named_and_give_no_records(spark, tmp_path, lines_per_piece):
     contents = {"good": HEADER + record(), "blank": "\n", "renamed": HEADER.upper() + record(), "bare": record()}
-    records = read_records(spark, write_files(tmp_path, **contents), large_file_bytes)
+    contents |= {"nothing": "", "mark": "\N{BYTE ORDER MARK}"}
+    records = read_records(spark, write_files(tmp_path, **contents), lines_per_piece)
 
     faults = {Path(uri).stem: fault for uri, fault in rows(unreadable_files(records))}
-    assert faults == dict.fromkeys(["bare", "blank", "renamed"], "bad_header")
+    assert faults == dict.fromkeys(["bare", "blank", "renamed", "nothing", "mark"], "bad_header")
     assert [name for name, *_ in by_file(records)] == ["good"]
 
 
-@pytest.mark.parametrize("large_file_bytes", [2**20, 0])
-def test_one_line_in_another_encoding_condemns_its_file(spark, tmp_path, large_file_bytes):
+@pytest.mark.parametrize("lines_per_piece", [1000, 1])
+def test_one_line_in_another_encoding_condemns_its_file(spark, tmp_path, lines_per_piece):
     (tmp_path / "old.csv").write_bytes((HEADER + record() * 5 + record(company="Rápido")).encode("latin-1"))
-    records = read_records(spark, str(tmp_path), large_file_bytes, lines_per_piece=2)
+    records = read_records(spark, str(tmp_path), lines_per_piece)
     assert rows(file_verdicts(parse_records(records)), "status", "record_count") == [("bad_encoding", None)]
 
 

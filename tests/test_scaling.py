@@ -7,6 +7,7 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from coachyard.jobs.sql_access import register_avg_trip_minutes, register_warehouse
 from coachyard.operators.parsing import usable_records
@@ -14,7 +15,6 @@ from coachyard.plans.catalog import all_plans
 from coachyard.schema import ARRIVALS, TRIPS
 from coachyard.session import overridden
 from coachyard.sources.scratch import materialize, scratch_path, scratch_scope
-from coachyard.sources.sizing import SMALL_INPUT_SETTING, is_small
 
 PLANS = all_plans()
 
@@ -28,6 +28,19 @@ def explain(capsys):
     return physical_plan
 
 
+@pytest.fixture
+def all_steps(explain, monkeypatch):
+    """Gives the physical plan of a result together with those of all the tables that were written on the way."""
+    written, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        written.append(explain(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda rows: "".join([*written, explain(rows)])
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -41,10 +54,11 @@ def explain(capsys):
         "fleet_on_road",
         "feed_reconciliation",
         "validate_files",
+        "csv_scan",
     ],
 )
-def test_large_inputs_are_neither_broadcast_nor_gathered_nor_sent_to_python(spark_at_scale, season, explain, name):
-    plan = explain(PLANS[name](spark_at_scale, season.root))
+def test_large_inputs_are_neither_broadcast_nor_gathered_nor_sent_to_python(spark_at_scale, season, all_steps, name):
+    plan = all_steps(PLANS[name](spark_at_scale, season.root))
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|InPandas|InArrow", plan)
 
 
@@ -76,8 +90,8 @@ def test_sql_about_one_day_skips_the_folders_of_other_days(spark, example, expla
     assert re.search(r"PartitionFilters: .*arrival_date#\d+ = 2024-12-25", explain(spark.sql(query)))
 
 
-def test_market_share_reads_three_columns_of_the_trips(spark, season, explain):
-    plan = explain(PLANS["market_share"](spark, season.root))
+def test_market_share_reads_three_columns_of_the_trips(spark, season, all_steps):
+    plan = all_steps(PLANS["market_share"](spark, season.root))
     assert "ReadSchema: struct<terminal_id:bigint,company_id:bigint,passengers:int>" in plan
 
 
@@ -86,18 +100,10 @@ def test_filtering_parsed_records_does_not_parse_them_again(season, explain):
     assert plan.count("regexp_replace(arrived_at") == 1
 
 
-def test_only_a_known_size_counts_as_small(spark, season):
-    trips = season.read(TRIPS)
-    assert is_small(trips)
-    assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), TRIPS.ddl))
-    with overridden(spark, {SMALL_INPUT_SETTING: "1000"}):
-        assert not is_small(trips.groupBy("terminal_id").count())
-
-
 def test_overlapping_overrides_leave_the_session_as_it_was(spark):
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.getAll
-    first, second = (overridden(spark, {key: "99", SMALL_INPUT_SETTING: "1"}) for _ in range(2))
+    first, second = (overridden(spark, {key: "99", "spark.sql.files.minPartitionNum": "1"}) for _ in range(2))
     with ExitStack() as outlasting:
         with first:
             outlasting.enter_context(second)

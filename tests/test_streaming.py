@@ -13,8 +13,6 @@ from pyspark.errors import StreamingQueryException
 from coachyard.jobs.load import LOADED_FILES, load_folder
 from coachyard.reports.summary import MEASURES
 from coachyard.schema import ARRIVALS, COMPANIES, DAILY_STATS, TERMINALS, TRIPS
-from coachyard.session import overridden
-from coachyard.sources.sizing import SMALL_INPUT_SETTING, is_small
 from coachyard.sources.warehouse import Draft
 from coachyard.streaming import feed, trips
 from coachyard.streaming.inbox import watch_table
@@ -58,8 +56,8 @@ def crash(request, monkeypatch):
     return run
 
 
-def arrival(line, company="Alfa", arrived="25/12/2024 12:00", passengers="7", received=AS_OF):
-    return (1, line, received, "Norte", company, "Oriente", "Rionegro", "Bus", "1/12/2024 0:00", arrived, passengers)
+def arrival(line, company="Alfa", arrived="25/12/2024 12:00", passengers="7", received=AS_OF, terminal="Norte"):
+    return (1, line, received, terminal, company, "Oriente", "Rionegro", "Bus", "1/12/2024 0:00", arrived, passengers)
 
 
 def test_files_load_once_across_a_crash(target, tmp_path, crash):
@@ -112,15 +110,53 @@ def test_copies_are_recognised_across_a_crash(target, deliver, crash):
     assert sorted_rows(target.warehouse.read(feed.DISTINCT_ARRIVALS), "company_name") == [("Alfa",), ("alfa",)]
 
 
-def test_a_small_batch_is_checked_against_a_large_table(spark, target, deliver):
+def test_a_small_batch_is_checked_against_a_large_table(target, deliver):
     many = [arrival(line, f"Company {line}") for line in range(5000)]
-    with overridden(spark, {SMALL_INPUT_SETTING: "10000"}):
-        feed.distinct_arrivals(deliver(ARRIVALS, *many), target).awaitTermination()
-        assert not is_small(target.warehouse.read(feed.DISTINCT_ARRIVALS))
-        feed.distinct_arrivals(deliver(ARRIVALS, many[7], arrival(0, "Nueva")), target).awaitTermination()
+    feed.distinct_arrivals(deliver(ARRIVALS, *many), target).awaitTermination()
+    feed.distinct_arrivals(deliver(ARRIVALS, many[7], arrival(0, "Nueva")), target).awaitTermination()
     assert target.warehouse.read(feed.DISTINCT_ARRIVALS).count() == len(many) + 1
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "total", "keys_per_record"),
+    [
+        (feed.market_share, feed.LIVE_MARKET_SHARE, "total_trips", 1),
+        (feed.route_peak_ranking, feed.ROUTE_TOTALS, "total_passengers", 1),
+        (feed.unknown_members, feed.UNKNOWN_MEMBERS, "row_count", 4),
+    ],
+    ids=["shares", "routes", "names"],
+)
+def test_a_batch_touches_only_its_own_keys_and_counts_once_across_a_crash(
+    target, deliver, crash, job, table, total, keys_per_record
+):
+    def start(*numbers):
+        records = (arrival(number, passengers="1", terminal=f"Terminal {number}") for number in numbers)
+        dimensions = [target.warehouse] if job is feed.unknown_members else []
+        return job(deliver(ARRIVALS, *records), *dimensions, target)
+
+    start(*range(12)).awaitTermination()
+    files = set(target.warehouse.read(table).inputFiles())
+    crash(lambda: start(0))
+    resumed = start(0)
+    resumed.awaitTermination()
+
+    stored = target.warehouse.read(table)
+    assert sum(count for (count,) in rows(stored, total)) == 14 * keys_per_record
+    assert resumed.lastProgress.stateOperators[0].numRowsUpdated == keys_per_record
+    assert len(files - set(stored.inputFiles())) <= keys_per_record < len(files)
+
+
+def test_an_unchanged_route_returns_to_the_list_when_a_listed_one_is_lowered(target, deliver):
+    def leader(*counts):
+        records = (arrival(1, passengers=count, terminal=terminal) for terminal, count in counts)
+        feed.route_peak_ranking(deliver(ARRIVALS, *records), target, limit=1).awaitTermination()
+        return rows(target.warehouse.read(feed.LIVE_ROUTE_RANKING), "terminal_name", "total_passengers")
+
+    assert leader(("Norte", "10"), ("Sur", "8")) == [("Norte", 10)]
+    assert leader(("Sur", "3")) == [("Sur", 11)]
+    assert leader(("Sur", "-2")) == [("Norte", 10)]
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_start(target, deliver, tmp_path):
     feed.distinct_arrivals(deliver(ARRIVALS, arrival(1)), target).awaitTermination()
     shutil.rmtree(tmp_path / "warehouse" / "_streams")

@@ -15,6 +15,7 @@ from coachyard.jobs import upkeep
 from coachyard.jobs.migration import ConstraintError, import_tables
 from coachyard.jobs.publish import export_trip_details
 from coachyard.schema import COMPANIES, CORE_TABLES, TERMINALS, TRIPS
+from coachyard.sources.serial import with_new_ids
 from coachyard.sources.warehouse import ConcurrentWriteError
 from tests.awkward_tables import write_tables
 from tests.example import CHRISTMAS
@@ -79,7 +80,15 @@ def test_tasks_that_die_midway_leave_no_trace_in_rows_ids_or_counts(spark, wareh
 
     ids, names = zip(*rows(warehouse.read(COMPANIES)))
     assert written.count == len(ids) == len(set(ids)) == len(set(names)) == 3000
-    assert warehouse.draft().last_id(COMPANIES) == max(ids)
+    assert warehouse.draft().last_id(COMPANIES) == max(ids) == 3000
+
+
+def test_new_rows_take_the_very_next_ids_also_among_rows_that_have_one(spark_at_scale):
+    mixed = spark_at_scale.range(900).repartition(7).selectExpr("IF(id % 3 = 0, id, NULL) AS key", "id")
+    numbered = rows(with_new_ids(mixed.where("spark_partition_id() != 2"), "key", 5000))
+    new_keys = sorted(key for key, number in numbered if number % 3)
+    assert new_keys == list(range(5001, 5001 + len(new_keys)))
+    assert all(key == number for key, number in numbered if not number % 3)
 
 
 def test_an_absent_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
@@ -97,11 +106,11 @@ def test_a_linked_table_changes_while_its_source_does_not(spark, warehouse, tmp_
     source = TableFolder(spark, write_tables(tmp_path, {"trips": TWO_DAYS}))
     upkeep.link_tables(warehouse, source)
     with warehouse.changing() as draft:
-        draft.replace_days(TRIPS, draft.read(TRIPS, [SECOND]).drop("trip_id"), [SECOND])
+        draft.replace_parts(TRIPS, draft.read(TRIPS, [SECOND]).drop("trip_id"), [SECOND])
 
     kept, renumbered = sorted_rows(warehouse.read(TRIPS))
     assert kept == TWO_DAYS[0]
-    assert renumbered[0] > 50
+    assert renumbered[0] == 51
     assert sorted_rows(source.read(TRIPS)) == TWO_DAYS
 
 
