@@ -169,4 +169,6 @@ def _extended(spark: SparkSession, folder: str, dimensions: Sequence[Table]) ->
 
 
 def _row_counts(source: Draft, tables: Sequence[Table]) -> DataFrame:
-    return union_all(source.read(table).selectExpr(f"'{table.name}' AS name", "count(*) AS rows") for table in tables)
+    named = union_all(source.read(table).selectExpr(f"'{table.name}' AS name") for table in tables)
+    counts = named.selectExpr(*(f"count_if(name = '{table.name}') AS {table.name}" for table in tables))
+    return counts.unpivot([], None, "name", "rows")

@@ -14,11 +14,12 @@ _COUNTER_BITS = 33
 
 
 def with_new_ids(rows: DataFrame, key: str, last_id: int) -> DataFrame:
-    """Give the n rows whose `key` is null the ids from `last_id + 1` to `last_id + n`.
+    """Give the n rows whose `key` is null or absent the ids from `last_id + 1` to `last_id + n`.
 
     Each task counts its own new rows off, and a write fixes those numbers against retries. One total per task
-    then tells where each task's ids begin.
+    then tells where each task's ids begin, so sorted rows are numbered in their order.
     """
+    rows = rows if key in rows.columns else rows.withColumn(key, F.lit(None).cast("bigint"))
     drawn = materialize(rows.withColumn("_draw", F.when(F.isnull(key), F.monotonically_increasing_id())))
     task = F.shiftright("_draw", _COUNTER_BITS).cast("int")
     totals = dict(drawn.where("_draw IS NOT NULL").groupBy(task).count().collect())

@@ -265,8 +265,7 @@ class Draft:
     def _lay_out(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give rows the table's types, their ids if they lack any, and one task per part where that is enough."""
         if table.serial and table.key not in rows.columns:
-            unnumbered = rows.withColumn(table.key, F.lit(None).cast("bigint")).select(*table.columns)
-            rows = with_new_ids(unnumbered, table.key, self.last_id(table))
+            rows = with_new_ids(rows.select(list(table.columns)[1:]), table.key, self.last_id(table))
         if cut := table.partitioning:
             # A rebalance gathers each part into few files, and splits a busy one over as many tasks as it needs.
             rows = rows.withColumn(cut.column, F.expr(cut.value)).hint("rebalance", cut.column)
