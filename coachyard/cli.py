@@ -11,7 +11,7 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coachyard.jobs import cleanup, load, migration, publish, sql_access, staging, summary, upkeep
+from coachyard.jobs import cleanup, load, migration, publish, renumbering, sql_access, staging, summary, upkeep
 from coachyard.operators.parsing import file_verdicts, parse_records
 from coachyard.plans.catalog import all_plans
 from coachyard.reports import feed_quality
@@ -126,6 +126,17 @@ def _remove_duplicates(spark: SparkSession, options: Namespace) -> None:
     _deliver(cleanup.remove_duplicate_trips(Warehouse(spark, options.warehouse)), options)
 
 
+def _retract(spark: SparkSession, options: Namespace) -> None:
+    """Take wrongly loaded files out again, and correct the summary."""
+    files = spark.createDataFrame(list(zip(options.sources)), "file_id string")
+    cleanup.retract_files(Warehouse(spark, options.warehouse), files, options.as_of)
+
+
+def _renumber(spark: SparkSession, options: Namespace) -> None:
+    """Copy the seven core tables to another warehouse, with gap-free ids and 32-bit keys."""
+    renumbering.renumber(spark, Warehouse(spark, options.warehouse).draft(), options.copy)
+
+
 def _merge_companies(spark: SparkSession, options: Namespace) -> None:
     """Merge the companies whose names differ only in case, spacing or accents."""
     companies = cleanup.merge_company_variants(Warehouse(spark, options.warehouse), options.as_of)
@@ -213,6 +224,8 @@ def _parser() -> ArgumentParser:
             "choices": ["files", "fields", "names", "overlap"],
             "help": "each file's verdict, each field's profile, likely misspellings, or what is already stored",
         },
+        "sources": {"nargs": "+", "help": "files, as the source column of loaded_files names them"},
+        "copy": {"help": "the root folder of the copy"},
         "url": {"help": "the database's JDBC address"},
         "--user": {"help": "the database user"},
         "--password-file": {"type": Path, "help": "a file that holds the user's password"},
@@ -242,6 +255,8 @@ def _parser() -> ArgumentParser:
         "append-staged": (_append_staged, ["warehouse", "path", *result]),
         "merge-staged": (_merge_staged, ["warehouse", "path", *result]),
         "remove-duplicates": (_remove_duplicates, ["warehouse", *result]),
+        "retract": (_retract, ["warehouse", "sources", "--as-of"]),
+        "renumber": (_renumber, ["warehouse", "copy"]),
         "merge-companies": (_merge_companies, ["warehouse", "--as-of", *result]),
         "export-details": (_export_details, ["warehouse"]),
         "compact": (_compact, ["warehouse", "table"]),

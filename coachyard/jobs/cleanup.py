@@ -1,4 +1,4 @@
-"""Repairing what repeated loads and inconsistent spelling leave behind."""
+"""Repairing what wrong or repeated loads and inconsistent spelling leave behind."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.names import fold_name
 from coachyard.functions.times import arrival_date
+from coachyard.jobs.load import LOADED_FILES
 from coachyard.jobs.summary import write_totals
 from coachyard.operators.frames import days_of
 from coachyard.reports.summary import daily_totals
 from coachyard.schema import COMPANIES, DAILY_STATS, TRACED_TRIPS, TRIPS, Table
-from coachyard.sources.scratch import materialize
+from coachyard.sources.scratch import materialize, scratch_scope
 from coachyard.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,33 @@ def remove_duplicate_trips(warehouse: Warehouse) -> DataFrame:
     return removed
 
 
+def retract_files(warehouse: Warehouse, files: DataFrame, as_of: datetime | None = None) -> None:
+    """Take the trips of wrongly loaded files out again, and correct the summary, as one change.
+
+    `files` has a `file_id` for each, as the ledger's `source` gives it. Only the summary rows that lose a trip are
+    recomputed and stamped, and one that loses all stays with totals of 0. Members stay, and the ledger marks the
+    files 'retracted'. A file that is unknown, refused or already retracted changes nothing.
+    """
+    key = list(DAILY_STATS.unique)
+    with scratch_scope(warehouse.spark), warehouse.changing() as draft:
+        ledger = draft.read(LOADED_FILES)
+        named = files.selectExpr("string(file_id) AS source")
+        sources = materialize(ledger.where("status = 'sound'").join(named, "source", "left_semi"))
+        if sources.isEmpty():
+            return
+        leaving = draft.read(TRACED_TRIPS).join(sources, "source", "left_semi")
+        reduced = materialize(daily_totals(leaving).select(key))
+        days = days_of(reduced, "arrival_date")
+        draft.replace_parts(TRACED_TRIPS, draft.read(TRACED_TRIPS, days).join(sources, "source", "left_anti"), days)
+
+        summarised = reduced.join(draft.read(DAILY_STATS, days), key, "left_semi")
+        totals = summarised.join(daily_totals(draft.read(TRIPS, days)), key, "left")
+        write_totals(draft, totals.fillna(0, ["total_trips", "total_passengers"]), days, as_of)
+        others = ledger.join(sources, ["source", "status"], "left_anti")
+        draft.replace(LOADED_FILES, others.unionByName(sources.withColumn("status", F.lit("retracted"))))
+    log.info("Retracted files from %d days", len(days))
+
+
 def merge_company_variants(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
     """Merge the companies whose names differ only in case, spacing or accents into the oldest of them.
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.jobs import cleanup, staging
+from coachyard.jobs import cleanup, staging, summary
 from coachyard.operators.star import TRIP_DIMENSIONS
-from coachyard.plans.context import open_tables, read, read_all, warehouse_from
+from coachyard.plans.context import AS_OF, HOLIDAY, empty_warehouse, open_tables, read, read_all, warehouse_from
 from coachyard.reports import feed_quality, integrity
-from coachyard.schema import ARRIVALS, COMPANIES, STAGED_TRIPS, TRIPS
+from coachyard.reports.summary import named_summary
+from coachyard.schema import ARRIVALS, COMPANIES, DAILY_STATS, STAGED_TRIPS, TERMINALS, TRIPS
 
 
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +97,17 @@ def remove_duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
     return cleanup.remove_duplicate_trips(warehouse_from(spark, folder, linked=[TRIPS]))
 
 
+def retract_files(
+    spark: SparkSession, folder: str, received_on: date = HOLIDAY + timedelta(days=1), as_of: datetime = AS_OF
+) -> DataFrame:
+    """Load and summarise the incoming records, a day later retract one day's files, and return the summary."""
+    warehouse, arrivals = empty_warehouse(spark), read(spark, folder, ARRIVALS)
+    summary.load_and_refresh(warehouse, arrivals, as_of)
+    files = arrivals.groupBy("file_id").agg(F.to_date(F.min("received_at")).alias("received_on"))
+    cleanup.retract_files(warehouse, files.where(F.col("received_on") == received_on), as_of + timedelta(days=1))
+    return named_summary(*map(warehouse.draft().read, (DAILY_STATS, TERMINALS, COMPANIES)))
+
+
 def merge_company_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the spelling variants of companies, and count each company's trips before and after."""
     warehouse = warehouse_from(spark, folder, linked=[COMPANIES, TRIPS])

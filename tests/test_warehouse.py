@@ -14,11 +14,12 @@ from coachyard import TableFolder, Warehouse
 from coachyard.jobs import upkeep
 from coachyard.jobs.migration import ConstraintError, import_tables
 from coachyard.jobs.publish import export_trip_details
+from coachyard.jobs.renumbering import ID_MAPPING, renumber
 from coachyard.schema import COMPANIES, CORE_TABLES, TERMINALS, TRIPS
 from coachyard.sources.serial import with_new_ids
 from coachyard.sources.warehouse import ConcurrentWriteError
 from tests.awkward_tables import write_tables
-from tests.example import CHRISTMAS
+from tests.example import AS_OF, CHRISTMAS
 from tests.support import frame, rows, sorted_rows, trip
 
 FIRST, SECOND = date(2024, 12, 1), date(2024, 12, 2)
@@ -166,3 +167,22 @@ def test_numbering_goes_on_after_a_dimension_is_compacted(spark, warehouse):
     assert len(warehouse.read(COMPANIES).inputFiles()) == 1
     append(warehouse, COMPANIES, named(spark, "Gama"))
     assert sorted_rows(warehouse.read(COMPANIES)) == [(1, "Alfa"), (2, "Beta"), (3, "Gama")]
+
+
+def test_a_renumbered_copy_is_narrow_and_renumbering_it_changes_nothing(spark, tmp_path):
+    tables = {"subregions": [(2**40, "Este"), (-5, "Oeste")], "cities": [(90, "Pueblo", -5), (7, "Pueblo", 2**40)]}
+    copy = renumber(spark, TableFolder(spark, write_tables(tmp_path, tables)), str(tmp_path / "copy"))
+    again = renumber(spark, copy, str(tmp_path / "again"))
+    for warehouse in (copy, again):
+        assert sorted_rows(warehouse.read("cities")) == [(1, "Pueblo", 2), (2, "Pueblo", 1)]
+    stored_types = spark.read.parquet(*copy.read("cities").inputFiles()).dtypes
+    assert stored_types == [("city_id", "int"), ("name", "string"), ("subregion_id", "int")]
+    assert sorted_rows(copy.read(ID_MAPPING), "old_id", "new_id") == [(-5, 1), (7, 1), (90, 2), (2**40, 2)]
+    assert again.read(ID_MAPPING).where("old_id != new_id").isEmpty()
+
+
+def test_renumbering_writes_nothing_if_a_value_does_not_fit_or_a_member_is_missing(spark, tmp_path):
+    tables = {"terminals": [(1, "Norte")], "daily_stats": [(1, CHRISTMAS, 1, 9, 1, 2**31, None, AS_OF)]}
+    with pytest.raises(ConstraintError, match="daily_stats.company_id; 1 values of daily_stats.total_passengers$"):
+        renumber(spark, TableFolder(spark, write_tables(tmp_path, tables)), str(tmp_path / "copy"))
+    assert not (tmp_path / "copy").exists()
