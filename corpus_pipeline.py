@@ -7,6 +7,8 @@ names. No documents give no documents. Null and empty texts pass the four filter
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from coachyard.llm.mixing import mix_sources
 from coachyard.llm.plans import SOURCE_WEIGHTS, read_table, toxicity_model
 from coachyard.llm.scratch import store_result
 from coachyard.llm.toxicity import drop_toxic
+from coachyard.session import build_session
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training mix of a folder's documents as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

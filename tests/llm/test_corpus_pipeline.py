@@ -49,4 +49,5 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
 
 @pytest.mark.parametrize("texts", [[], [(None, None)]], ids=["no rows", "only nulls"])
 def test_nothing_gives_an_empty_mix(spark, tmp_path, texts):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts, [], [])).isEmpty()
+    corpus_pipeline.main([write_tables(spark, tmp_path, texts, [], []), str(tmp_path / "mix")])
+    assert spark.read.parquet(str(tmp_path / "mix")).isEmpty()
