@@ -12,8 +12,9 @@ from typing import NamedTuple
 
 import regex
 
-# The pre-tokenizer of the byte-level vocabularies, and places at which it always splits.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-tokenizer of the byte-level vocabularies, and places at which it always splits. Taking a run of white
+# space 64 characters at a time changes no split, but keeps a very long run from overflowing the matcher's stack.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{64}(?=\s\s))*\s+(?!\S)|\s+"""
 _CERTAIN_SPLIT = regex.compile(r"(?<=\S)(?=[ \n])|(?<=[\p{L}\p{N}])(?=\p{P})")
 
 

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coachyard.llm.token_counts import apply_edits, attach_edits, count_tokens
-from coachyard.llm.token_tree import PRE_TOKEN, Edit, TokenTree
+from coachyard.llm.token_tree import Edit, TokenTree
 from tests.llm.support import ODD_DOCS, corpus, numbered
 from tests.support import in_order, sorted_rows
 
+PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 EDIT_COLUMNS = "doc_id bigint, start int, end int, replacement string"
 PARTS = ["the", " ", "  ", "\n", "'", "s", "ll", "ing", "12", ".", "é", "。", "語", "😀", "\x1c", "\xa0", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=40).map("".join)
@@ -28,7 +29,7 @@ def vocabulary() -> str:
 def encoding() -> tiktoken.Encoding:
     lines = map(str.split, Path(vocabulary()).read_text().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("whole", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("whole", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def count(text: str | None) -> int:
@@ -50,11 +51,17 @@ def test_a_tree_keeps_the_count_of_the_whole_text_through_any_edits(text, leaf_c
 
 def test_counts_are_those_of_the_tokenizer(spark):
     docs = [(1, "It's  a\n\ntest, 語 <|endoftext|>"), (1, "x" * 30_000), *[(2, numbered("w", 500))] * 2, *ODD_DOCS]
+    docs += [(3, "".join("\n" * length + "a" + " " * length + "b" for length in range(200)))]
     counted = count_tokens(corpus(spark, docs), vocabulary())
     expected = [(doc_id, count(text), "token") for doc_id, text in docs]
     assert sorted_rows(counted, "doc_id", "n_tokens", "token") == in_order(expected)
 
 
+def test_more_than_a_million_spaces_in_a_row_are_counted(spark):
+    counted = count_tokens(corpus(spark, [(1, " " * 1_200_000 + "x")]), vocabulary())
+    assert sorted_rows(counted, "n_tokens") == [(1_200_000,)]
+
+
 def test_stored_trees_follow_edits_by_encoding_little(spark, tmp_path):
     long = numbered("word", 100_000)
     docs = [(1, long), (2, "abc def"), (2, "abc def"), (3, None), (4, None), (None, "untouched"), (5, "uncounted")]
