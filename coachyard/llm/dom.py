@@ -9,7 +9,7 @@ from collections.abc import Iterator
 # Elements by how they are laid out. All others are inline and only contribute their text.
 _BLOCKS = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav object ol p pre section select summary svg "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary "
     "table tbody td template tfoot th thead tr ul".split()
 )
 _BREAKS = frozenset(("br", "hr"))
@@ -25,12 +25,15 @@ _ENDS = {
 }
 
 # How markup says that an element is no part of the article: by tag, or by a word of its class, id or role.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav template".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
+# Inline elements that are left out without ending the block around them: by tag, or by such a hint.
+_EMBEDDED_TAGS = frozenset(("audio", "canvas", "object", "select", "svg", "video"))
+_EMBEDDED_HINTS = frozenset(("ad", "ads", "adsbygoogle", "advert", "advertisement", "hidden"))
 _QUALIFIERS = frozenset(("category", "has", "no", "tag", "with", "without"))
 
 _MAX_DEPTH = 120
@@ -42,6 +45,7 @@ _MARKUP = re.compile(
     r"|<[!?][^<>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
+_NO_CODE_POINT = re.compile(r"&#\d{20,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -72,15 +76,14 @@ class Node:
 def parse_page(markup: str | None) -> Node:
     """The tree of a whole page. Broken markup never fails, and elements nested too deeply give only their text."""
     reader = _Reader()
-    parts = _MARKUP.split((markup or "").removeprefix("﻿"))
+    parts = _MARKUP.split((markup or "").removeprefix("\N{BYTE ORDER MARK}"))
     reader.add_text(parts[0])
     for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if tag and is_end:
             reader.close(tag.lower())
         elif tag:
             reader.open(tag.lower(), attributes)
-        if text:
-            reader.add_text(text)
+        reader.add_text(text)
     reader.end_block()
     return reader.root
 
@@ -91,13 +94,16 @@ class _Reader:
         self._open = [self.root]
         self._wrappers: set[Node] = set()
         self._texts: list[str] = []
+        self._embedded: list[str] = []
         self._in_link = self._has_plain_text = False
 
     def add_text(self, text: str) -> None:
-        self._texts.append(html.unescape(text))
-        self._has_plain_text = self._has_plain_text or not (self._in_link or text.isspace() or not text)
+        if text and not self._embedded:
+            self._texts.append(html.unescape(_NO_CODE_POINT.sub("\N{REPLACEMENT CHARACTER}", text)))
+            self._has_plain_text = self._has_plain_text or not (self._in_link or text.isspace())
 
     def end_block(self) -> None:
+        self._embedded.clear()
         if self._texts:
             if text := " ".join("".join(self._texts).split()):
                 self._open[-1].children.append(Node("", text, is_link=not self._has_plain_text))
@@ -112,12 +118,16 @@ class _Reader:
             self.end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._open.pop()
-            if len(self._open) < _MAX_DEPTH and not (tag == "svg" and attributes.endswith("/")):
+            if len(self._open) < _MAX_DEPTH:
                 self._add_element(tag, attributes)
+        elif not attributes.endswith("/") and (tag in self._embedded[:1] or _is_embedded(tag, attributes)):
+            self._embedded.append(tag)
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
+        elif tag in self._embedded[-1:]:
+            self._embedded.pop()
         elif tag in _BLOCKS:
             self.end_block()
             for depth in range(len(self._open) - 1, 0, -1):
@@ -153,6 +163,10 @@ class _Reader:
                 node.is_furniture = False
 
 
+def _is_embedded(tag: str, attributes: str) -> bool:
+    return tag in _EMBEDDED_TAGS or bool(attributes and _EMBEDDED_HINTS & _describe(tag, attributes)[1])
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, set[str]]:
     """An element's label, and the hints in its attributes that it is furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

@@ -47,9 +47,11 @@ def marked_page(number: int, paragraphs: list[str]) -> str:
         ("<table><tr><td>a<td>b<tr><td>c</table></p></div>d", ["a", "b", "c", "d"]),
         ("a<script>never closed <p>b", ["a"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ("<p>a <svg><text>icon</text></svg><span class=ad><span>buy</span> now</span>b<svg/> c", ["a b c"]),
+        ("<p>a<span hidden>never closed<p>b &#" + "9" * 5000 + ";", ["a", "b \N{REPLACEMENT CHARACTER}"]),
         (None, []),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_blocks_of_text(markup, blocks):
     assert [block.label for block in parse_page(markup).blocks()] == blocks
