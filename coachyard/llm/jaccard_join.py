@@ -13,7 +13,7 @@ Null texts and texts without words have an empty set, which is linked with nothi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.llm.columns import other_columns
+from coachyard.llm.key_filter import split_by_keys
 from coachyard.llm.scratch import store, store_result, store_results
 from coachyard.llm.set_trie import SetTrie
-from coachyard.llm.shingle_sets import ordered_sets, profile_texts, screen_texts, spare_tokens, text_digest
+from coachyard.llm.shingle_sets import ordered_sets, profile_texts, screen_texts, text_digest
 from coachyard.operators.components import label_components
 
 SHINGLE_WORDS = 5
@@ -34,6 +35,7 @@ SHARD_TOKENS = 100_000
 # What a set costs a shard beyond its tokens, so that tiny sets cannot crowd one.
 _SET_OVERHEAD = 32
 _LINKS = pa.schema({"left": pa.int64(), "right": pa.int64(), "similarity": pa.float64()})
+_Report = Callable[[pa.Table, Fraction], pa.Table]
 
 
 def near_duplicate_groups(
@@ -44,10 +46,15 @@ def near_duplicate_groups(
     Repeated rows get the same answer each. Rows are linked by their texts only, never by sharing an id. A null
     id names a component only if it has no other. Other columns are ignored.
     """
-    members = _Join(docs, width, threshold, shard_tokens).grouped_members()
-    names = members.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("rows"))
-    named = members.join(store(names.where("rows > 1")), "group", "left")
-    return named.selectExpr("doc_id", "size AS n_shingles", "coalesce(lowest, doc_id) AS component_id")
+
+    def name_groups() -> DataFrame:
+        members = _Join(docs, width, threshold, shard_tokens).grouped_members()
+        names = members.where("size > 0").groupBy("group")
+        names = names.agg(F.min("doc_id").alias("lowest"), F.count("*").alias("rows"))
+        named = members.join(store(names.where("rows > 1")), "group", "left")
+        return named.selectExpr("doc_id", "size AS n_shingles", "coalesce(lowest, doc_id) AS component_id")
+
+    return store_result(docs.sparkSession, name_groups)
 
 
 def drop_near_duplicates(
@@ -57,12 +64,20 @@ def drop_near_duplicates(
 
     Documents without words are groups of their own. Of rows that agree in id and text, one stays.
     """
-    members = _Join(docs, width, threshold, shard_tokens).grouped_members()
-    key = F.struct("doc_id", "digest")
-    groups = members.groupBy("group", F.when(F.col("size") == 0, F.col("doc_id")))
-    keepers = store(groups.agg(F.min_by(key, F.struct(F.isnull("doc_id"), key)).alias("key")).select("key"))
+
+    def judge_groups() -> DataFrame:
+        members = _Join(docs, width, threshold, shard_tokens).grouped_members()
+        members = members.withColumn("group", F.expr("struct(group, IF(size = 0, doc_id, NULL) AS wordless_id)"))
+        key = F.struct("doc_id", "digest")
+        first = F.min_by(key, F.struct(F.isnull("doc_id"), key)).alias("first")
+        crowds = store(members.groupBy("group").agg(first, F.count("*").alias("rows")).where("rows > 1"))
+        return members.join(crowds, "group").select(key.alias("key"), (key == F.col("first")).alias("stays")).distinct()
+
+    verdicts = store_result(docs.sparkSession, judge_groups)
     rows = docs.select(other_columns(docs), F.struct("doc_id", text_digest().alias("digest")).alias("key"))
-    return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
+    doubtful, single = split_by_keys(rows, verdicts, "key")
+    staying = doubtful.dropDuplicates(["key"]).join(verdicts.where("NOT stays"), "key", "left_anti")
+    return single.unionByName(staying).select("row.*")
 
 
 def similar_pairs(
@@ -99,10 +114,7 @@ class _Join:
 
         self.members, candidates = store_results(self._spark, screen)
         self.sets = ordered_sets(docs, candidates, width, self._threshold)
-        left_out = F.col("size") - F.size("tokens")
-        prefix = F.slice("tokens", 1, (spare_tokens(F.col("size"), self._threshold) + 1 - left_out).cast("int"))
-        self._prefixes = self.sets.select("set_id", "size", prefix.alias("prefix"))
-        self._places = store_result(self._spark, self._deal_into_shards)
+        self._placed = self._deal_into_shards()
 
     def grouped_members(self) -> DataFrame:
         """The members with their `group`, a value that exactly the linked texts share."""
@@ -111,91 +123,97 @@ class _Join:
 
     def all_links(self) -> DataFrame:
         """Each pair of similar sets once."""
-        postings = self._postings(self._places)
+        postings = _postings(self._placed)
         held = store(postings.select("token", "shard").distinct())
         visits = postings.select("token", "set_id").join(held, "token").select("shard", "set_id").distinct()
-        return store(self._probe(store(visits), spanning=False).where("left < right"))
+        return store(self._probe(store(visits), _all_links))
 
     def _deal_into_shards(self) -> DataFrame:
-        """Each `set_id` with its `shard`, and a `second_shard` that differs only where a family needs several."""
-        postings = self._prefixes.select("set_id", "size", F.explode("prefix").alias("token"))
-        leaders = store(postings.groupBy("token").agg(F.min("set_id").alias("leader")))
-        homes = store(postings.join(leaders, "token").groupBy("set_id", "size").agg(F.min("leader").alias("home")))
-        parts = store(homes.groupBy("home").agg(self._shards_needed().alias("parts")))
-        shards = (F.xxhash64("home", F.pmod(F.xxhash64("set_id", F.lit(deal)), "parts")) for deal in range(2))
-        return homes.join(parts, "home").select("set_id", *shards).toDF("set_id", "shard", "second_shard")
+        """Each set with its `prefix`, its `shard`, and a `second_shard` that differs only in a crowded home."""
+        crowded = self.sets.groupBy("home").agg(self._shards_needed().alias("parts")).where("parts > 1")
+        shards = {
+            name: F.xxhash64("home", F.pmod(F.xxhash64("set_id", F.lit(name)), "parts"))
+            for name in ("shard", "second_shard")
+        }
+        placed = self.sets.join(store(crowded), "home", "left").withColumns(shards)
+        return placed.withColumn("prefix", F.slice("tokens", 1, F.col("prefix_length")))
 
     def _shards_needed(self) -> Column:
         return F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / self._shard_tokens)
 
-    def _postings(self, places: DataFrame) -> DataFrame:
-        return self._prefixes.join(places, "set_id").withColumn("token", F.explode("prefix")).drop("prefix")
-
     def _connect(self) -> DataFrame:
         # Living in two shards ties the shards of a large family together.
-        stays = self._places.selectExpr("set_id", "explode(array_distinct(array(shard, second_shard))) AS shard")
-        residents = self.sets.join(stays, "set_id").withColumns({"resides": F.lit(True), "probes": F.lit(True)})
-        near = store(self._join_in_trees(residents, ["shard"], spanning=True).select("left", "right"))
-        places = store(label_components(self._places, "set_id", near).withColumnRenamed("component", "family"))
-
-        # Of the families that share a token, the largest stays where it is and the others come to it.
-        postings = self._postings(places)
+        residents = self._placed.withColumn("shard", F.explode(F.array_distinct(F.array("shard", "second_shard"))))
+        residents = residents.withColumns({"resides": F.lit(True), "probes": F.lit(True)})
+        near = self._join_in_trees(residents, ["shard"], _stars).select("left", "right")
+        places = label_components(self._placed.select("set_id", "digest", "shard", "prefix"), "set_id", near)
+        places = store(places.withColumnRenamed("component", "family"))
+
+        # Of the families that share a token, the one that is largest in any shard stays, and the others come to it.
+        postings = _postings(places)
         held = store(postings.groupBy("token", "shard", "family").count())
-        largest = held.groupBy("token", "family").agg(F.sum("count").alias("count")).groupBy("token")
-        largest = largest.agg(F.expr("max_by(family, (count, family)) AS largest"), F.count("*").alias("families"))
-        largest = store(largest.where("families > 1").drop("families"))
+        extremes = F.min("family").alias("first_family"), F.max("family").alias("last_family")
+        largest = held.groupBy("token").agg(F.max_by("family", "count").alias("largest"), *extremes)
+        largest = store(largest.where("first_family != last_family").select("token", "largest"))
         travellers = postings.join(largest, "token").where("family != largest")
         travellers = store(travellers.select("token", "set_id", "family"))
         hosts = held.join(largest, "token", "left_semi").groupBy("token", "shard")
-        hosts = store(hosts.agg(F.min("family").alias("first_family"), F.max("family").alias("last_family")))
+        hosts = store(hosts.agg(*extremes))
         visits = travellers.join(hosts, "token").where("family != first_family OR family != last_family")
-        far = store(self._probe(store(visits.select("shard", "set_id").distinct()), spanning=True))
+        far = store(self._probe(store(visits.select("shard", "set_id").distinct()), _stars))
 
         families = places.select("set_id", "family")
         bridges = far.join(families.toDF("left", "one"), "left").join(families.toDF("right", "other"), "right")
-        groups = label_components(families, "family", bridges.select("one", "other"))
-        return self.sets.join(groups, "set_id").select("digest", F.unhex(F.hex("component")).alias("group"))
+        groups = label_components(places.select("digest", "family"), "family", bridges.select("one", "other"))
+        return groups.select("digest", F.unhex(F.hex("component")).alias("group"))
 
-    def _probe(self, visits: DataFrame, spanning: bool) -> DataFrame:
+    def _probe(self, visits: DataFrame, report: _Report) -> DataFrame:
         """The links between each shard and its visitors. A shard with many is copied, and they queue in lanes."""
         loads = visits.join(self.sets.select("set_id", "size"), "set_id").groupBy("shard")
         lanes = store(loads.agg(self._shards_needed().alias("lanes")))
         guests = visits.join(lanes, "shard").selectExpr(
             "set_id", "shard", "pmod(xxhash64(set_id), lanes) AS lane", "false AS resides"
         )
-        hosts = self._places.join(lanes, "shard").selectExpr(
+        hosts = self._placed.join(lanes, "shard").selectExpr(
             "set_id", "shard", "explode(sequence(0, lanes - 1)) AS lane", "true AS resides"
         )
         seated = store(guests.union(hosts)).withColumn("probes", ~F.col("resides"))
-        return self._join_in_trees(self.sets.join(seated, "set_id"), ["shard", "lane"], spanning)
+        return self._join_in_trees(self.sets.join(seated, "set_id"), ["shard", "lane"], report)
 
-    def _join_in_trees(self, sets: DataFrame, keys: list[str], spanning: bool) -> DataFrame:
+    def _join_in_trees(self, sets: DataFrame, keys: list[str], report: _Report) -> DataFrame:
         threshold = self._threshold
 
         def join(group: pa.Table) -> pa.Table:
-            return _links_in_group(group, threshold, spanning)
+            return report(group, threshold)
 
         groups = sets.select(*keys, "set_id", "size", "tokens", "counts", "resides", "probes").groupBy(keys)
         return groups.applyInArrow(join, "left long, right long, similarity double")
 
 
-def _links_in_group(group: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
-    """The links from the sets that probe to those that reside. With `spanning`, only those that connect anew."""
+def _postings(sets: DataFrame) -> DataFrame:
+    return sets.drop("tokens", "counts").withColumn("token", F.explode("prefix")).drop("prefix")
+
+
+def _all_links(group: pa.Table, threshold: Fraction) -> pa.Table:
+    """The links from the sets that probe to the residents with greater ids."""
     ids, sizes = group["set_id"].to_numpy(), group["size"].to_numpy()
-    component = np.arange(len(ids))
-    links = []
+    links = [_LINKS.empty_table()]
     for member, partners, overlaps in _matches(group, threshold):
-        if spanning:
-            apart = np.flatnonzero(component[partners] != component[member])
-            if not len(apart):
-                continue
-            joined, first = np.unique(component[partners[apart]], return_index=True)
-            partners, overlaps = partners[apart[first]], overlaps[apart[first]]
-            component[np.isin(component, joined)] = component[member]
         similarity = overlaps / (sizes[partners] + sizes[member] - overlaps)
-        links.append((ids[partners], np.full(len(partners), ids[member]), similarity))
-    columns = [np.concatenate(column) for column in zip(*links)]
-    return pa.table(columns, schema=_LINKS) if links else _LINKS.empty_table()
+        found = pa.table([ids[partners], np.full(len(partners), ids[member]), similarity], schema=_LINKS)
+        links.append(found.filter(ids[partners] < ids[member]))
+    return pa.concat_tables(links)
+
+
+def _stars(group: pa.Table, threshold: Fraction) -> pa.Table:
+    """In place of the links, which may be many, each set joined to the smallest one that they connect it with."""
+    ids = group["set_id"].to_numpy()
+    smallest = ids.copy()
+    for member, partners, _ in _matches(group, threshold):
+        if (smallest[partners] != smallest[member]).any():
+            joined = np.append(smallest[partners], smallest[member])
+            smallest[np.isin(smallest, joined)] = joined.min()
+    return pa.table([ids, smallest, pa.nulls(len(ids), pa.float64())], schema=_LINKS).filter(ids != smallest)
 
 
 def _matches(group: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coachyard.llm.batches import Columns, lists, texts_of, with_computed
 from coachyard.llm.columns import SPACED_WORD
+from coachyard.llm.key_filter import split_by_keys
 from coachyard.llm.scratch import store, store_result
 from coachyard.llm.words import Words, chain, gram_hashes
 
@@ -62,25 +63,25 @@ def ordered_sets(docs: DataFrame, digests: DataFrame, width: int, threshold: Fra
     """The distinct texts with these digests: `digest`, a new `set_id`, `size`, `tokens` and their `counts`.
 
     Tokens are ordered from rare to frequent, then by value. Those that no other set has are left out, and so are
-    the sets that have too many of them.
+    the sets that have too many of them. A similar set must have one of the first `prefix_length` tokens. `home`
+    is the smallest set with one of them, on which the members of a family of near copies mostly agree.
     """
 
     def order_by_count() -> DataFrame:
-        texts = texts_of(docs).select(text_digest().alias("digest"), "text").dropDuplicates(["digest"])
-        sets = with_computed(
-            texts.join(digests, "digest", "left_semi"),
-            partial(_shingle, width, Fraction(1)),
-            "size long, tokens array<long>",
-            drop=["text"],
-        )
+        texts, _ = split_by_keys(texts_of(docs).select(text_digest().alias("digest"), "text"), digests, "digest")
+        texts = texts.dropDuplicates(["digest"]).join(digests, "digest", "left_semi")
+        sets = with_computed(texts, partial(_shingle, width, Fraction(1)), "size long, tokens array<long>", ["text"])
         sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()))
         postings = sets.select("set_id", F.explode("tokens").alias("token"))
-        shared = postings.join(store(postings.groupBy("token").count().where("count > 1")), "token")
-        in_order = F.sort_array(F.collect_list(F.struct("count", "token")))
-        entries = shared.groupBy("set_id").agg(in_order.alias("entries"))
-        ordered = sets.drop("tokens").join(entries, "set_id")
-        ordered = ordered.where(F.col("size") - F.size("entries") <= spare_tokens(F.col("size"), threshold))
-        return ordered.selectExpr("digest", "set_id", "size", "entries.token AS tokens", "entries.count AS counts")
+        uses = postings.groupBy("token").agg(F.count("*").alias("count"), F.min("set_id").alias("leader"))
+        in_order = F.sort_array(F.collect_list(F.struct("count", "token", "leader"))).alias("entries")
+        entries = postings.join(store(uses.where("count > 1")), "token").groupBy("set_id").agg(in_order)
+        prefix_length = spare_tokens(F.col("size"), threshold) + 1 - (F.col("size") - F.size("entries"))
+        ordered = sets.drop("tokens").join(entries, "set_id").withColumn("prefix_length", prefix_length.cast("int"))
+        return ordered.where("prefix_length > 0").selectExpr(
+            *("digest", "set_id", "size", "entries.token AS tokens", "entries.count AS counts", "prefix_length"),
+            "array_min(slice(entries.leader, 1, prefix_length)) AS home",
+        )
 
     return store_result(docs.sparkSession, order_by_count)
 
