@@ -178,7 +178,8 @@ class _Join:
             "set_id", "shard", "explode(sequence(0, lanes - 1)) AS lane", "true AS resides"
         )
         seated = store(guests.union(hosts)).withColumn("probes", ~F.col("resides"))
-        return self._join_in_trees(self.sets.join(seated, "set_id"), ["shard", "lane"], report)
+        sets, _ = split_by_keys(self.sets, seated, "set_id")
+        return self._join_in_trees(sets.join(seated, "set_id"), ["shard", "lane"], report)
 
     def _join_in_trees(self, sets: DataFrame, keys: list[str], report: _Report) -> DataFrame:
         threshold = self._threshold
