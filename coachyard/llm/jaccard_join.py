@@ -6,7 +6,8 @@ of bounded size by a common neighbour, and a set probes only the trees of shards
 
 To group documents, not every link is needed. Each shard is first joined with itself, and a set then travels to
 another shard only for a token that different groups share. A large family of near copies thus costs time in
-proportion to its size, and no link that would join two groups is missed.
+proportion to its size, and no link that would join two groups is missed. A set that shares its prefix with such
+a family without belonging to it has to visit all of the family's shards.
 
 Null texts and texts without words have an empty set, which is linked with nothing.
 """

@@ -76,9 +76,11 @@ GROUP BY doc_id
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE docs AS (SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
-shingles AS (
-    SELECT DISTINCT doc_id, unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM docs WHERE len(words) > 0
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM docs),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY position = 1 OR count(*) OVER ahead = 5
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS MATERIALIZED (
