@@ -20,14 +20,15 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 def map_batches(
     rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Columns],
+    compute: Callable[[pa.RecordBatch], Columns | Iterator[Columns]],
     schema: StructType | str,
     sized_by: str = "text",
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Turn each batch of rows into the columns of `schema`.
 
-    A batch holds about `batch_bytes` of the column `sized_by`. A longer value is never cut.
+    A batch holds about `batch_bytes` of the column `sized_by`. A longer value is never cut, so a function that
+    makes much of it may yield its result in several parts.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema, names = to_arrow_schema(schema), rows.columns
@@ -35,7 +36,9 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in _pieces(batch.rename_columns(names), sized_by, batch_bytes):
-                yield pa.RecordBatch.from_arrays(list(compute(piece)), schema=arrow_schema)
+                result = compute(piece)
+                for columns in result if isinstance(result, Iterator) else [result]:
+                    yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
 
     # Columns travel by position, because Spark would take a dot in a name for a nested field.
     return rows.toDF(*map(str, range(len(names)))).mapInArrow(run, schema)

@@ -4,7 +4,7 @@
    hash. Two copies of a window therefore share an anchor at the same offset.
 2. Anchors that occur twice or more are seeds. Only they fetch their flanks, the words on both sides.
 3. Each seed is joined to one leading occurrence of its anchor, never to all, and the match is extended both
-   ways. Flanks reach past the next anchor, so the extended matches of a longer repeat overlap.
+   ways. Flanks span every window that chose the anchor, so the matches of a longer repeat overlap.
 4. Two seeds can agree with each other beyond the point at which they part from the leader. The windows that a
    match leaves open are therefore compared among themselves, which makes the result complete.
 
@@ -13,6 +13,7 @@ Words lie between ASCII white space, keep their case and are compared by 64-bit
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +25,14 @@ from pyspark.sql import functions as F
 
 from coachyard.llm.batches import Columns, fields_of, lists, map_batches, ranges, texts_of, with_computed
 from coachyard.llm.columns import SPACED_WORD, document_key, merged_spans, other_columns, span
+from coachyard.llm.key_filter import sparse_left_join, split_by_keys
 from coachyard.llm.scratch import store, store_result
 from coachyard.llm.words import Words, chain, gram_hashes
 
 MIN_WORDS = 35
 
+_SEEDS_AT_ONCE = 20_000
+
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Cut from `text` every passage of at least `min_words` words that also starts anywhere else.
@@ -42,7 +46,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     texts = texts_of(docs).select(document_key().alias("doc"), "text")
     repeats = store_result(docs.sparkSession, lambda: _maximal_repeats(texts, _Winnowing(min_words)))
     outputs = ("text", "n_words", "n_removed", "removed_spans")
-    rows = docs.select(other_columns(docs, outputs), document_key().alias("doc"), "text").join(repeats, "doc", "left")
+    rows = docs.select(other_columns(docs, outputs), document_key().alias("doc"), "text")
+    rows = sparse_left_join(rows, repeats, "doc")
     rows = rows.select("row", "text", F.coalesce("spans", F.array()).alias("removed_spans"))
     return with_computed(rows, _cut, "text string, n_words long, n_removed long").select("row.*", *outputs)
 
@@ -51,7 +56,8 @@ def _maximal_repeats(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
     """Each `doc` that has repeats, with their `spans`."""
     spark = texts.sparkSession
     seeds = store_result(spark, lambda: _seeds(texts, winnowing))
-    matches = store_result(spark, lambda: _extended_matches(texts.join(seeds, "doc"), winnowing))
+    seeded, _ = split_by_keys(texts, seeds, "doc")
+    matches = store_result(spark, lambda: _extended_matches(seeded.join(seeds, "doc"), winnowing))
 
     sides = F.expr("stack(2, doc, position, leader.doc, leader.position) AS (doc, position)")
     long_enough = matches.where(F.col("left") + winnowing.gram + F.col("right") >= winnowing.min_words)
@@ -117,19 +123,26 @@ class _Winnowing:
         values = [(chosen - words.first[rows]).astype(np.int32), grams[chosen].view(np.int64)]
         return [lists(rows, pa.StructArray.from_arrays(values, ["position", "anchor"]), len(batch))]
 
-    def flanks(self, batch: pa.RecordBatch) -> Columns:
-        """One row per seed. Its flanks are the word hashes before and after the anchor, 0 beyond the text."""
+    def flanks(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """One row per seed. Its flanks are the hashes of the words in the windows that chose it, and 0 beyond."""
         words = Words(batch["text"], SPACED_WORD)
         hashes = words.hashes()
-        rows = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths())
-        positions = batch["positions"].flatten()
-        starts = words.first[rows] + positions.to_numpy()
-        places = starts[:, None] + np.r_[-self.flank : 0, self.gram : self.min_words]
-        inside = (places >= words.first[rows, None]) & (places < words.first[rows + 1, None])
-        flanks = np.where(inside, hashes.take(places, mode="clip"), np.uint64(0))
-        packed = pa.Array.from_buffers(pa.binary(16 * self.flank), len(rows), [None, pa.py_buffer(flanks.tobytes())])
-        anchors = gram_hashes(hashes, self.gram)[starts].view(np.int64)
-        return [batch["doc"].take(rows), batch["has_twin"].take(rows), positions, anchors, packed]
+        grams, steps = gram_hashes(hashes, self.gram), np.arange(1, self.flank + 1)
+        owners = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths())
+        for first in range(0, len(owners), _SEEDS_AT_ONCE):
+            rows = owners[first : first + _SEEDS_AT_ONCE]
+            positions = batch["positions"].flatten().slice(first, _SEEDS_AT_ONCE)
+            starts = (words.first[rows] + positions.to_numpy())[:, None]
+            before, after, anchors = starts - steps, starts + steps + self.gram - 1, grams[starts]
+            left = (before >= words.first[rows, None]) & (grams.take(before, mode="clip") >= anchors)
+            right = (after < words.first[rows + 1, None]) & (grams.take(starts + steps, mode="clip") > anchors)
+            before, after = (
+                hashes.take(places, mode="clip") * np.logical_and.accumulate(reached, axis=1)
+                for places, reached in ((before, left), (after, right))
+            )
+            flanks = pa.py_buffer(np.hstack([before[:, ::-1], after]).tobytes())
+            packed = pa.Array.from_buffers(pa.binary(16 * self.flank), len(rows), [None, flanks])
+            yield [batch["doc"].take(rows), batch["has_twin"].take(rows), positions, anchors[:, 0].view("i8"), packed]
 
     def extend(self, batch: pa.RecordBatch) -> Columns:
         own, leading = (
