@@ -66,7 +66,7 @@ def drop_near_duplicates(
     Documents without words are groups of their own. Of rows that agree in id and text, one stays.
     """
 
-    def judge_groups() -> DataFrame:
+    def choose_keepers() -> DataFrame:
         members = _Join(docs, width, threshold, shard_tokens).grouped_members()
         members = members.withColumn("group", F.expr("struct(group, IF(size = 0, doc_id, NULL) AS wordless_id)"))
         key = F.struct("doc_id", "digest")
@@ -74,10 +74,10 @@ def drop_near_duplicates(
         crowds = store(members.groupBy("group").agg(first, F.count("*").alias("rows")).where("rows > 1"))
         return members.join(crowds, "group").select(key.alias("key"), (key == F.col("first")).alias("stays")).distinct()
 
-    verdicts = store_result(docs.sparkSession, judge_groups)
+    choices = store_result(docs.sparkSession, choose_keepers)
     rows = docs.select(other_columns(docs), F.struct("doc_id", text_digest().alias("digest")).alias("key"))
-    doubtful, single = split_by_keys(rows, verdicts, "key")
-    staying = doubtful.dropDuplicates(["key"]).join(verdicts.where("NOT stays"), "key", "left_anti")
+    doubtful, single = split_by_keys(rows, choices, "key")
+    staying = doubtful.dropDuplicates(["key"]).join(choices.where("NOT stays"), "key", "left_anti")
     return single.unionByName(staying).select("row.*")
 
 

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product: branch and bound in one ball tree per shard.
 
 The trees are built once and stored. Queries are packed into blocks, and a task searches one block in one tree
-at a time, so neither side passes through the driver or is held whole. Shards are searched in waves of growing
+at a time, so neither side is ever collected or held whole. Shards are searched in waves of growing
 size. After each wave every query's kth score is shared with all later shards, which prune by it and send back
 only the rows that can still make the result.
 """
