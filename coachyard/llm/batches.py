@@ -85,6 +85,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs, sorted, of two arrays of numbers from 0 to below 2^31."""
+    pairs = np.sort((firsts << 32) | seconds)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def _pieces(batch: pa.RecordBatch, sized_by: str, batch_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = pc.binary_length(batch[sized_by]).fill_null(0).to_numpy().astype(np.int64)
     piece = (np.cumsum(sizes) - sizes) // batch_bytes

@@ -1,8 +1,8 @@
 """Finding and removing training documents that quote a benchmark, with suffix arrays.
 
 The corpus is never shuffled. Each task cuts its documents into shards, sorts the word suffixes of a shard and
-binary-searches every suffix of every benchmark item in them. The benchmark reaches the tasks in blocks of
-bounded size, with one pass over the corpus per block.
+binary-searches every suffix of every benchmark item in them. The items are searched in blocks of bounded size,
+and one pass over the corpus serves `BLOCKS_PER_PASS` blocks, which bounds what is broadcast.
 
 Words are alphanumeric, with A-Z in lower case, and are compared exactly. Word positions count from 0. The
 benchmark has `item_id` and `text`. An item without words matches nothing. Items that share an id count as one
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.llm.batches import Columns, lists, map_batches, ranges, texts_of, with_computed
+from coachyard.llm.batches import Columns, distinct_pairs, lists, map_batches, ranges, texts_of, with_computed
 from coachyard.llm.columns import ALPHANUMERIC_WORD, SPANS, document_key, merged_spans
 from coachyard.llm.scratch import store
 from coachyard.llm.suffix_array import END, SuffixArray
@@ -31,6 +32,10 @@ from coachyard.operators.frames import union_all
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 * 2**20
 BLOCK_BYTES = 4 * 2**20
+BLOCKS_PER_PASS = 32
+
+# The ids and the texts of some items.
+_Block = tuple[list, list[str]]
 
 
 def find_contamination(
@@ -44,8 +49,8 @@ def find_contamination(
     keyed = texts_of(docs).select(document_key().alias("doc"), "text")
     added = f"n_words long, spans {SPANS}, item_ids array<{_type_of(benchmark, 'item_id')}>"
     passes = [
-        with_computed(keyed, partial(_describe_quotes, block, window), added, drop=["text"], batch_bytes=SHARD_BYTES)
-        for block in _blocks(benchmark, block_bytes)
+        with_computed(keyed, partial(_describe_quotes, blocks, window), added, drop=["text"], batch_bytes=SHARD_BYTES)
+        for blocks in _passes(benchmark, block_bytes)
     ]
     passes = [store(found) for found in passes]
     quoting = union_all(passes).where(F.size("spans") > 0)
@@ -62,9 +67,9 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that quote no item. Null and empty texts and repeats of a clean row stay."""
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
+    for number, blocks in enumerate(_passes(benchmark, block_bytes)):
         docs = store(docs) if number else docs
-        docs = map_batches(docs, partial(_clean_rows, block, window), docs.schema, batch_bytes=SHARD_BYTES)
+        docs = map_batches(docs, partial(_clean_rows, blocks, window), docs.schema, batch_bytes=SHARD_BYTES)
     return docs
 
 
@@ -81,8 +86,8 @@ def longest_matches(
         f"doc_id {_type_of(docs, 'doc_id')}, doc_start long"
     )
     per_shard = union_all(
-        map_batches(texts_of(docs), partial(_longest_in_shard, block, min_words), schema, batch_bytes=SHARD_BYTES)
-        for block in _blocks(benchmark, block_bytes)
+        map_batches(texts_of(docs), partial(_longest_in_shard, blocks, min_words), schema, batch_bytes=SHARD_BYTES)
+        for blocks in _passes(benchmark, block_bytes)
     )
     preference = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "doc_start")
     best = F.min_by(F.struct("length", "doc_id", "doc_start"), preference).alias("best")
@@ -93,42 +98,33 @@ def _type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """Broadcast the ids and texts of the items, in at least one block. Only a single item can exceed the size."""
-    context = benchmark.sparkSession.sparkContext
+def _passes(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The blocks of each pass over the corpus. There is at least one pass."""
+    return map(benchmark.sparkSession.sparkContext.broadcast, batched(_blocks(benchmark, block_bytes), BLOCKS_PER_PASS))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
+    """The items in at least one block. Only a single item can exceed the size."""
     ids, texts, size = [], [], 0
     for item_id, text in benchmark.select("item_id", "text").where("text != ''").toLocalIterator():
         if texts and size + len(text.encode()) > block_bytes:
-            yield context.broadcast((ids, texts))
+            yield ids, texts
             ids, texts, size = [], [], 0
         ids.append(item_id)
         texts.append(text)
         size += len(text.encode())
-    yield context.broadcast((ids, texts))
+    yield ids, texts
 
 
-class _Search:
-    """One shard's suffix array, and the longest match in it of each suffix of a block of items."""
+class _Shard:
+    """The words of some training texts, numbered by the shard's own `vocabulary`, and their suffix array."""
 
-    def __init__(self, texts: pa.Array, block: Broadcast):
-        self.item_ids, item_texts = block.value
+    def __init__(self, texts: pa.Array):
         self.words = Words(texts, ALPHANUMERIC_WORD, fold=True)
-        self.items = Words(pa.array(item_texts, pa.string()), ALPHANUMERIC_WORD, fold=True)
-        symbols = pa.concat_arrays([self.items.strings(), self.words.strings()]).dictionary_encode().indices
-        self.source, training = np.split(symbols.to_numpy() + 1, [len(self.items)])
+        encoded = self.words.strings().dictionary_encode()
+        self.vocabulary = encoded.dictionary
         self.text_starts = self.words.first + np.arange(len(texts) + 1)
-        self.index = SuffixArray(np.insert(training, self.words.first[1:], END))
-        self.longest = self.index.longest_match(self.source, np.arange(len(self.items)), self.items.remaining())
-
-    def quotes(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The item, the place in the shard and the length of every occurrence of a window."""
-        item = self.items.owners()
-        needed = np.minimum(self.items.counts, window)[item]
-        starts = np.flatnonzero(self.longest >= needed)
-        low, high = self.index.occurrences(self.source, starts, needed[starts])
-        # A window that an item repeats is followed up once.
-        item, low, count, length = np.unique(np.stack([item[starts], low, high - low, needed[starts]]), axis=1)
-        return np.repeat(item, count), self.index.order[ranges(low, count)], np.repeat(length, count)
+        self.index = SuffixArray(np.insert(encoded.indices.to_numpy() + 1, self.words.first[1:], END))
 
     def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the word position of places in the shard."""
@@ -136,40 +132,86 @@ class _Search:
         return rows, places - self.text_starts[rows]
 
 
-def _describe_quotes(block: Broadcast, window: int, batch: pa.RecordBatch) -> Columns:
-    search = _Search(batch["text"], block)
-    items, places, lengths = search.quotes(window)
-    hit = np.zeros(search.text_starts[-1], dtype=bool)
-    hit[ranges(places, lengths)] = True
-    rows, edges = search.locate(np.flatnonzero(np.diff(hit, prepend=False)))
+class _Search:
+    """The `longest` match in a shard of each suffix of a block of items."""
+
+    def __init__(self, shard: _Shard, block: _Block):
+        self.item_ids = np.array(block[0], dtype=object)
+        self.items = Words(pa.array(block[1], pa.string()), ALPHANUMERIC_WORD, fold=True)
+        # All words that the shard lacks share one symbol, which matches nothing.
+        known = pc.index_in(self.items.strings(), shard.vocabulary)
+        self.source = known.fill_null(len(shard.vocabulary)).to_numpy() + 1
+        self.longest = shard.index.longest_match(self.source, np.arange(len(self.items)), self.items.remaining())
+
+
+class _Quotes:
+    """The `places` and `lengths` at which windows of a block's items occur in a shard.
+
+    A window is followed up once, however many items hold it. So an instruction that opens thousands of items
+    and is common in the corpus too costs the sum of both counts, not their product.
+    """
+
+    def __init__(self, shard: _Shard, block: _Block, window: int):
+        search = _Search(shard, block)
+        owners = search.items.owners()
+        needed = np.minimum(search.items.counts, window)[owners]
+        starts = np.flatnonzero(search.longest >= needed)
+        low, high = shard.index.occurrences(search.source, starts, needed[starts])
+        (low, high, lengths), numbers = np.unique(np.stack([low, high, needed[starts]]), axis=1, return_inverse=True)
+        self._windows = np.repeat(np.arange(len(low)), high - low)
+        self.places, self.lengths = shard.index.order[ranges(low, high - low)], lengths[self._windows]
+        self.rows, _ = shard.locate(self.places)
+        held, self._holders = distinct_pairs(numbers.ravel(), owners[starts])
+        self._first_holder = np.searchsorted(held, np.arange(len(low) + 1))
+        self._item_ids = search.item_ids
+
+    def items_by_row(self) -> Iterator[tuple[int, list]]:
+        """Each quoting row with the ids of the items that it quotes."""
+        rows, windows = distinct_pairs(self.rows, self._windows)
+        quoting, firsts = np.unique(rows, return_index=True)
+        for row, own in zip(quoting, np.split(windows, firsts[1:])):
+            first, end = self._first_holder[own], self._first_holder[own + 1]
+            yield row, self._item_ids[np.unique(self._holders[ranges(first, end - first)])].tolist()
+
+
+def _describe_quotes(blocks: Broadcast, window: int, batch: pa.RecordBatch) -> Columns:
+    shard, item_ids = _Shard(batch["text"]), [[] for _ in range(len(batch))]
+    reach = np.zeros(shard.text_starts[-1], dtype=np.int64)
+    for block in blocks.value:
+        quotes = _Quotes(shard, block, window)
+        np.maximum.at(reach, quotes.places, quotes.places + quotes.lengths)
+        for row, quoted in quotes.items_by_row():
+            item_ids[row] += quoted
+    hit = np.maximum.accumulate(reach) > np.arange(len(reach))
+    rows, edges = shard.locate(np.flatnonzero(np.diff(hit, prepend=False)))
     spans = pa.StructArray.from_arrays([edges[0::2].astype(np.int32), edges[1::2].astype(np.int32)], ["start", "end"])
-    item_ids = [[] for _ in range(len(batch))]
-    for row, item in np.unique(np.stack([search.locate(places)[0], items]), axis=1).T:
-        item_ids[row].append(search.item_ids[item])
-    return [search.words.counts, lists(rows[0::2], spans, len(batch)), item_ids]
+    return [shard.words.counts, lists(rows[0::2], spans, len(batch)), item_ids]
 
 
-def _clean_rows(block: Broadcast, window: int, batch: pa.RecordBatch) -> Columns:
-    search = _Search(batch["text"], block)
-    _, places, _ = search.quotes(window)
-    return batch.filter(~np.isin(np.arange(len(batch)), search.locate(places)[0])).columns
+def _clean_rows(blocks: Broadcast, window: int, batch: pa.RecordBatch) -> Columns:
+    shard, is_clean = _Shard(batch["text"]), np.ones(len(batch), dtype=bool)
+    for block in blocks.value:
+        is_clean[_Quotes(shard, block, window).rows] = False
+    return batch.filter(is_clean).columns
 
 
-def _longest_in_shard(block: Broadcast, min_words: int, batch: pa.RecordBatch) -> Columns:
+def _longest_in_shard(blocks: Broadcast, min_words: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     batch = batch.take(pc.sort_indices(batch["doc_id"]))
-    search = _Search(batch["text"], block)
-    starts = np.flatnonzero(search.longest >= max(min_words, 1))
-    found = np.stack(search.index.occurrences(search.source, starts, search.longest[starts]))
-    distinct, which = np.unique(found, axis=1, return_inverse=True)
-    rows, positions = search.locate(search.index.order)
+    shard = _Shard(batch["text"])
+    rows, positions = shard.locate(shard.index.order)
     first_row_of_id = pc.rank(batch["doc_id"], tiebreaker="min").to_numpy().astype(np.int64) - 1
     places = first_row_of_id[rows] * len(rows) + positions
-    earliest = np.array([places[low:high].min() for low, high in distinct.T], dtype=np.int64)[which.ravel()]
-    items = search.items.owners()[starts]
-    return [
-        [search.item_ids[item] for item in items],
-        starts - search.items.first[items],
-        search.longest[starts],
-        batch["doc_id"].take(earliest // len(rows)),
-        earliest % len(rows),
-    ]
+    for block in blocks.value:
+        search = _Search(shard, block)
+        starts = np.flatnonzero(search.longest >= max(min_words, 1))
+        found = np.stack(shard.index.occurrences(search.source, starts, search.longest[starts]))
+        distinct, which = np.unique(found, axis=1, return_inverse=True)
+        earliest = np.array([places[low:high].min() for low, high in distinct.T], dtype=np.int64)[which.ravel()]
+        items = search.items.owners()[starts]
+        yield [
+            search.item_ids[items].tolist(),
+            starts - search.items.first[items],
+            search.longest[starts],
+            batch["doc_id"].take(earliest // len(rows)),
+            earliest % len(rows),
+        ]

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.llm.batches import Columns, lists, map_batches, ranges, texts_of, with_computed
+from coachyard.llm.batches import Columns, distinct_pairs, lists, map_batches, ranges, texts_of, with_computed
 from coachyard.llm.columns import ALPHANUMERIC_WORD
 from coachyard.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
 from coachyard.llm.scratch import store
@@ -166,7 +166,7 @@ class _Sentences:
         marked = np.flatnonzero(counts[form_of_word])
         form = form_of_word[marked]
         entries = places[places >= 0][ranges((np.cumsum(counts) - counts)[form], counts[form])]
-        return *_distinct_pairs(np.repeat(self._of_word[marked], counts[form]), entries), known
+        return *distinct_pairs(np.repeat(self._of_word[marked], counts[form]), entries), known
 
     def scores(self, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each text, and of each sentence."""
@@ -175,16 +175,10 @@ class _Sentences:
         return probability(np.bincount(self.owners, hazards, len(self.words.counts))), probability(hazards)
 
 
-def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort((firsts << 32) | seconds)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
 def _count_features(batch: pa.RecordBatch) -> Columns:
     sentences = _Sentences(batch["text"])
     numbers, places, features = sentences.features()
-    rows, places = _distinct_pairs(sentences.owners[numbers], places)
+    rows, places = distinct_pairs(sentences.owners[numbers], places)
     is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
     return [features, *(np.bincount(places[side], minlength=len(features)) for side in (is_toxic, ~is_toxic))]
 
