@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 # Elements by how they are laid out. All others are inline and only contribute their text.
@@ -92,6 +93,7 @@ class _Reader:
     def __init__(self):
         self.root = Node("body", "body")
         self._open = [self.root]
+        self._too_deep: Counter[str] = Counter()
         self._wrappers: set[Node] = set()
         self._texts: list[str] = []
         self._embedded: list[str] = []
@@ -119,7 +121,10 @@ class _Reader:
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._open.pop()
             if len(self._open) < _MAX_DEPTH:
+                self._too_deep.clear()
                 self._add_element(tag, attributes)
+            else:
+                self._too_deep[tag] += 1
         elif not attributes.endswith("/") and (tag in self._embedded[:1] or _is_embedded(tag, attributes)):
             self._embedded.append(tag)
 
@@ -128,6 +133,9 @@ class _Reader:
             self._in_link = False
         elif tag in self._embedded[-1:]:
             self._embedded.pop()
+        elif len(self._open) == _MAX_DEPTH and self._too_deep[tag]:
+            self.end_block()
+            self._too_deep[tag] -= 1
         elif tag in _BLOCKS:
             self.end_block()
             for depth in range(len(self._open) - 1, 0, -1):

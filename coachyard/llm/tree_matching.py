@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable
+from itertools import takewhile
+from operator import attrgetter
+from typing import NamedTuple
 
 from coachyard.llm.dom import Node
 
 Alignment = list[tuple[Node, Node]]
 
-_PIECE_CHILDREN = 64
+
+class _Chain(NamedTuple):
+    """An alignment of `size` pairs: the `pairs` below the child in `column`, and the chain `before` them."""
+
+    column: int
+    size: int
+    pairs: Alignment
+    before: _Chain | None
 
 
 def pruned(node: Node, keep: Callable[[Node], bool]) -> Node:
@@ -28,7 +40,7 @@ def aligned_blocks(first: Node, second: Node) -> Alignment:
 
     A subtree without any text of the other page cannot hold such a pair, and is left out beforehand.
     """
-    shared = {block.label for block in first.blocks()} & {block.label for block in second.blocks()}
+    shared = _texts(first) & _texts(second)
     if not shared:
         return []
     first, second = (pruned(tree, lambda block: block.label in shared) for tree in (first, second))
@@ -38,36 +50,59 @@ def aligned_blocks(first: Node, second: Node) -> Alignment:
 def match_trees(first: Node, second: Node) -> Alignment:
     """The most pairs of equally labelled nodes whose parents are paired too, and whose order agrees.
 
-    Two very long lists of children are aligned piece by piece, which keeps the work linear in their length.
+    Children that differ are paired only if they share a text, since others cannot hold a constant block.
     """
     if first.label != second.label or first.tag != second.tag:
         return []
-    pairs = [(first, second)]
-    pieces = -(-min(len(first.children), len(second.children)) // _PIECE_CHILDREN)
-    for piece in range(pieces):
-        ones, others = (
-            children[piece * len(children) // pieces : (piece + 1) * len(children) // pieces]
-            for children in (first.children, second.children)
-        )
-        pairs += _match_children(ones, others)
-    return pairs
+    # Pairing the equal subtrees at both ends is never worse, and settles most of a template.
+    ones, others = first.children, second.children
+    head = _equal_run(ones, others)
+    tail = _equal_run(ones[len(head) :][::-1], others[len(head) :][::-1])
+    between = (children[len(head) : len(children) - len(tail)] for children in (ones, others))
+    ends = (pair for one, other in head + tail for pair in _node_pairs(one, other))
+    return [(first, second), *ends, *_match_children(*between)]
+
+
+def _equal_run(ones: list[Node], others: list[Node]) -> Alignment:
+    return list(takewhile(lambda pair: _are_equal(*pair), zip(ones, others)))
+
+
+def _are_equal(one: Node, other: Node) -> bool:
+    is_alike = one.label == other.label and one.tag == other.tag and len(one.children) == len(other.children)
+    return is_alike and all(map(_are_equal, one.children, other.children))
+
+
+def _node_pairs(one: Node, other: Node) -> Alignment:
+    return [(one, other), *(pair for below in map(_node_pairs, one.children, other.children) for pair in below)]
 
 
 def _match_children(ones: list[Node], others: list[Node]) -> Alignment:
-    below = [[match_trees(one, other) for other in others] for one in ones]
-    most = [[0] * (len(others) + 1)]
-    for matches in below:
-        above, row = most[-1], [0]
-        for column, pairs in enumerate(matches):
-            row.append(max(row[-1], above[column + 1], above[column] + len(pairs)))
-        most.append(row)
-    pairs, row, column = [], len(ones), len(others)
-    while most[row][column]:
-        if most[row][column] == most[row - 1][column]:
-            row -= 1
-        elif most[row][column] == most[row][column - 1]:
-            column -= 1
-        else:
-            row, column = row - 1, column - 1
-            pairs += below[row][column]
+    """The table of the matching, filled only where two children share a text (Jacobson and Vo, 1992)."""
+    if not ones or not others:
+        return []
+    columns_of = defaultdict(list)
+    for column, other in enumerate(others):
+        for text in _texts(other):
+            columns_of[other.label, text].append(column)
+    # The chains that no other beats, ascending in both column and size.
+    chains = [_Chain(-1, 0, [], None)]
+    for one in ones:
+        for column in sorted({column for text in _texts(one) for column in columns_of[one.label, text]}, reverse=True):
+            _offer(chains, column, match_trees(one, others[column]))
+    pairs, chain = [], chains[-1]
+    while chain:
+        pairs += chain.pairs
+        chain = chain.before
     return pairs
+
+
+def _offer(chains: list[_Chain], column: int, pairs: Alignment) -> None:
+    """Extend the best chain that ends before `column`, and put the result in the place of those that it beats."""
+    place = bisect_left(chains, column, key=attrgetter("column"))
+    chain = _Chain(column, chains[place - 1].size + len(pairs), pairs, chains[place - 1])
+    if place == len(chains) or chains[place].column > column or chains[place].size < chain.size:
+        chains[place : bisect_right(chains, chain.size, key=attrgetter("size"))] = [chain]
+
+
+def _texts(node: Node) -> set[str]:
+    return {block.label for block in node.blocks()}

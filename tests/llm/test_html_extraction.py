@@ -4,9 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coachyard.llm.dom import parse_page
+from coachyard.llm.dom import Node, parse_page
 from coachyard.llm.html_extraction import extract_main_text, induce_templates
-from coachyard.llm.tree_matching import aligned_blocks, match_trees
+from coachyard.llm.tree_matching import aligned_blocks, match_trees, pruned
 from tests.llm.support import corpus, numbered
 from tests.support import in_order, rows, sorted_rows
 
@@ -71,6 +71,38 @@ def test_an_alignment_keeps_order_and_ancestors():
     assert len(match_trees(one, other)) == 6
 
 
+def matching_size_by_full_table(one: Node, other: Node) -> int:
+    shares_text = {block.label for block in one.blocks()} & {block.label for block in other.blocks()}
+    if (one.tag, one.label) != (other.tag, other.label) or not shares_text:
+        return 0
+    above = [0] * (len(other.children) + 1)
+    for child in one.children:
+        row = [0]
+        for column, partner in enumerate(other.children):
+            row.append(max(row[-1], above[column + 1], above[column] + matching_size_by_full_table(child, partner)))
+        above = row
+    return 1 + above[-1]
+
+
+@given(*[st.lists(st.sampled_from("<div> </div> <p>x <p>y <p>z x<br> y<br>".split()), min_size=8, max_size=40)] * 2)
+@settings(deadline=None, database=None, max_examples=300)
+def test_an_alignment_is_as_large_as_that_of_the_full_table(parts, other_parts):
+    one, other = (pruned(parse_page("".join([*own, "<p>x"])), bool) for own in (parts, other_parts))
+    assert len(match_trees(one, other)) == matching_size_by_full_table(one, other)
+
+
+def test_long_lists_align_wholly_when_they_are_shifted_against_each_other():
+    menu = "<p>" + numbered("link", 500, "<p>")
+    one, other = parse_page("<p>gap" * 300 + menu), parse_page(menu + "<p>gap" * 300)
+    assert {block.label for block, _ in aligned_blocks(one, other)} == set(numbered("link", 500).split())
+
+
+def test_end_tags_of_too_deep_elements_do_not_close_outer_ones():
+    tree = parse_page(f"<div class=comments>{'<div>' * 300}deep{'</div>' * 300}last comment</div>story")
+    blocks = [[block.label for block in child.blocks()] for child in tree.children]
+    assert blocks == [["deep", "last comment"], ["story"]]
+
+
 def test_the_template_of_a_host_is_learned_from_its_pages_and_serves_for_new_ones(spark):
     pages = [(number, f"https://Gazette.example:80/{number}", unmarked_page(number)) for number in range(12)]
     pages = corpus(spark, pages, COLUMNS)
