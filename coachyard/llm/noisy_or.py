@@ -16,7 +16,8 @@ _BIAS = -4.0
 _LEAK = 0.005
 _STEPS = 400
 _FIRST_RATE = 0.5
-_RIDGE = 0.02
+_RIDGE = 0.004
+_DROPOUT = 0.1
 
 
 class Bags(NamedTuple):
@@ -39,10 +40,16 @@ def probability(hazards: np.ndarray) -> np.ndarray:
 
 
 def fit_noisy_or(bags: Bags, penalties: np.ndarray) -> np.ndarray:
-    """The feature weights of greatest likelihood, by Adam. They are not negative, and pay their `penalties`."""
+    """The feature weights of greatest likelihood, by Adam. They are not negative, and pay their `penalties`.
+
+    Each step hides a few features at random (Srivastava et al., 2014). Otherwise one that was only ever seen
+    beside a stronger one would get no weight, and be missed where it stands alone.
+    """
+    random = np.random.default_rng(0)
     weights, drift, spread = np.zeros((3, len(penalties)))
     for step in range(1, _STEPS + 1):
-        gradient = _gradient(bags, weights) + penalties + _RIDGE * weights
+        shown = random.random(len(weights)) >= _DROPOUT
+        gradient = _gradient(bags, weights * shown) * shown + penalties + _RIDGE * weights
         drift += 0.1 * (gradient - drift)
         spread += 0.05 * (gradient**2 - spread)
         direction = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-9)

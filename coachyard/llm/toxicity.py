@@ -34,8 +34,10 @@ _BATCH_BYTES = 2 * 2**20
 _MOST_BROADCAST_LABELS = 1_000_000
 # A feature must be this many times as common in toxic documents, with at least this G statistic.
 _MIN_LIFT, _MIN_EVIDENCE = 3.0, 6.0
+# A feature is more telling if toxic documents use it again, in up to this many sentences each.
+_MOST_USES = 3
 # What a unit of weight costs the most telling feature. Weaker ones pay more, in proportion.
-_PENALTY = 0.01
+_PENALTY = 0.03
 # Missing a toxic document is taken to cost as much as rejecting four clean ones.
 _CLEAN_IMPORTANCE = 0.25
 
@@ -100,9 +102,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes, ascending, of the features that go most clearly with toxic labels, and their G statistics."""
-    counts = map_batches(examples, _count_features, "feature long, toxic long, clean long", batch_bytes=_BATCH_BYTES)
-    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    """The hashes, ascending, of the features that go most clearly with toxic labels, and the evidence for each."""
+    schema = "feature long, toxic long, clean long, uses long"
+    counts = map_batches(examples, _count_features, schema, batch_bytes=_BATCH_BYTES)
+    counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
     share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
     cells = [
         cell
@@ -111,7 +114,7 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) ->
     ]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     lifted = counts.where(F.col("toxic") / toxic >= _MIN_LIFT * F.col("clean") / clean)
-    lifted = lifted.select("feature", evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
+    lifted = lifted.where(evidence >= _MIN_EVIDENCE).withColumn("evidence", evidence * F.col("uses") / F.col("toxic"))
     chosen = lifted.orderBy(F.desc("evidence"), "feature").limit(most).toArrow().sort_by("feature")
     return chosen["feature"].to_numpy(), chosen["evidence"].to_numpy()
 
@@ -178,9 +181,11 @@ class _Sentences:
 def _count_features(batch: pa.RecordBatch) -> Columns:
     sentences = _Sentences(batch["text"])
     numbers, places, features = sentences.features()
-    rows, places = distinct_pairs(sentences.owners[numbers], places)
+    pairs, uses = np.unique(sentences.owners[numbers] * len(features) + places, return_counts=True)
+    rows, places = np.divmod(pairs, len(features))
     is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-    return [features, *(np.bincount(places[side], minlength=len(features)) for side in (is_toxic, ~is_toxic))]
+    amounts = is_toxic, ~is_toxic, is_toxic * np.minimum(uses, _MOST_USES)
+    return [features, *(np.bincount(places, amount, len(features)).astype(np.int64) for amount in amounts)]
 
 
 def _list_features(features: np.ndarray, batch: pa.RecordBatch) -> Columns:

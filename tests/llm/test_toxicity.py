@@ -3,8 +3,10 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
+from coachyard.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
 from coachyard.llm.plans import read_table, toxicity_scores
 from coachyard.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import CLASHING, ODD_DOCS, corpus
@@ -49,6 +51,13 @@ def test_document_labels_are_enough_to_locate_offending_sentences(spark, model):
         assert all(text[found.start : found.end] == planted for found in offending)
 
 
+def test_a_feature_seen_only_beside_a_stronger_one_still_counts_alone():
+    # Sixty positive bags hold feature 0, and half of them also an instance with feature 1.
+    bag_of_instance = np.concatenate([np.arange(60), np.arange(30)])
+    bags = Bags(np.arange(200) < 60, np.ones(200), bag_of_instance, np.arange(90), np.repeat([0, 1], [60, 30]))
+    assert probability(hazard(fit_noisy_or(bags, np.array([0.03, 0.06])))).min() > 0.7
+
+
 def test_odd_rows_and_very_long_texts(spark, model):
     random = Random(2)
     long = " ".join(sentence(random) for _ in range(10_000))
