@@ -1,10 +1,13 @@
-"""Deleting runs of lines that occurred earlier in the corpus, by winnowing. Built-in functions only.
+"""Deleting lines that occurred earlier in the corpus, by winnowing and an exact join. Built-in functions only.
 
 The smallest line hash of every `min_lines` consecutive lines is a fingerprint, so two copies of a run that long
 always share one (Schleimer et al., 2003). Each fingerprint is joined to its earliest position only, never to
 all of them, and the match is extended both ways. A fingerprint carries just enough neighbours to reach the next
 one, and extended matches that touch make up a run.
 
+Winnowing cannot see a repeat that is shorter than its window. So the hash of each line outside those runs is
+joined to its earliest position, and every later copy goes too, however short or rare the line is.
+
 Lines end at a line feed and are compared by 64-bit hash, without the white space around them. Blank lines
 neither count towards a run nor break it. Earlier means a smaller `doc_id`, null last, and then a smaller line.
 """
@@ -23,15 +26,18 @@ from coachyard.llm.columns import (
     span_total,
     with_neighbours,
 )
-from coachyard.llm.key_filter import sparse_left_join
+from coachyard.llm.key_filter import sparse_left_join, split_by_keys
 from coachyard.llm.scratch import store, store_result
 
 MIN_LINES = 3
 _WHITE_SPACE = " \t\r\x0b\x0c"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete from `text` each run of at least `min_lines` lines that also starts earlier, here or elsewhere.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, *, keep_shorter: bool = False) -> DataFrame:
+    """Delete from `text` each line that also stands earlier, here or elsewhere.
+
+    With `keep_shorter`, only the runs of at least `min_lines` lines that also start earlier are deleted. Without
+    it, `min_lines` is just the winnowing window and does not change the result.
 
     Every row stays, and gets `n_lines`, `n_removed` and the `removed_runs`, in line numbers of the input from 0.
     Columns of those names are replaced. A null text stays null and has no lines. Rows that agree in id and text
@@ -39,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
-    runs = store_result(docs.sparkSession, lambda: _later_runs(store(_fingerprints(docs, min_lines)), min_lines))
+    runs = store_result(docs.sparkSession, lambda: _repeats(docs, min_lines, keep_shorter))
     outputs = ("text", "n_lines", "n_removed", "removed_runs")
     rows = docs.select(other_columns(docs, outputs), document_key().alias("doc"), "text")
     rows = sparse_left_join(rows, runs, "doc")
@@ -69,23 +75,62 @@ def _filled_numbers(lines: Column) -> Column:
     return F.array_compact(F.transform(lines, lambda line, number: F.when(_trimmed(line) != "", number)))
 
 
-def _without(lines: Column, runs: Column) -> Column:
+def _between(lines: Column, runs: Column) -> Column:
+    """The stretches before, between and after the runs, each with its `start` and its `lines`."""
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.slice(lines, start + 1, end - start).alias("lines"))
+
     starts = F.concat(F.array(F.lit(0)), runs["end"])
     ends = F.concat(runs["start"], F.array(F.size(lines)))
-    between = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-    return F.array_join(F.flatten(between), "\n")
+    return F.zip_with(starts, ends, stretch)
+
+
+def _without(lines: Column, runs: Column) -> Column:
+    return F.array_join(F.flatten(_between(lines, runs)["lines"]), "\n")
+
+
+def _repeats(docs: DataFrame, min_lines: int, keep_shorter: bool) -> DataFrame:
+    """Each `doc` that loses lines, with the maximal `runs` of them among the filled lines."""
+    filled = F.filter(F.transform(F.split("text", "\n"), _trimmed), lambda line: line != "")
+    hashes = F.transform(filled, lambda line: F.xxhash64(line))
+    hashed = store(docs.select(document_key().alias("doc"), hashes.alias("hashes")))
+    runs = store_result(docs.sparkSession, lambda: _later_runs(store(_fingerprints(hashed, min_lines)), min_lines))
+    if keep_shorter:
+        return runs
+    shorter = _later_lines(store(_lines_outside(hashed, runs)))
+    repeats = shorter.select("doc", span(F.col("line"), F.col("line") + 1).alias("run"))
+    repeats = repeats.union(runs.select("doc", F.explode("runs")))
+    return repeats.groupBy("doc").agg(merged_spans(F.collect_set("run")).alias("runs"))
+
+
+def _lines_outside(hashed: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per filled `line` that no run covers, with its `hash`. The first copy of every line is among them."""
+    stretches = _between(F.col("hashes"), F.coalesce("runs", F.array()))
+    rows = hashed.join(runs, "doc", "left").select("doc", F.inline(stretches))
+    rows = rows.select("doc", "start", F.posexplode("lines").alias("offset", "hash"))
+    return rows.select("hash", "doc", (F.col("start") + F.col("offset")).alias("line"))
+
 
+def _later_lines(lines: DataFrame) -> DataFrame:
+    """The lines whose `hash` also has an earlier position."""
+    earliest = lines.groupBy("hash").agg(F.min(_place()).alias("earliest"), F.count("*").alias("uses"))
+    repeated = store(earliest.where("uses > 1").drop("uses"))
+    candidates, _ = split_by_keys(lines, repeated, "hash")
+    return candidates.join(repeated, "hash").where(_place() != F.col("earliest"))
 
-def _fingerprints(docs: DataFrame, min_lines: int) -> DataFrame:
+
+def _place() -> Column:
+    return F.struct(F.isnull("doc.doc_id").alias("is_anonymous"), "doc", "line")
+
+
+def _fingerprints(hashed: DataFrame, min_lines: int) -> DataFrame:
     """One row per selected line, numbered among the filled lines, with the hashes `before` and `after` it.
 
     Both lists lead away from the line and end in nulls at the document's edge. For each window that selected
     the line, `offsets` says how many lines before it that window starts.
     """
-    filled = F.filter(F.transform(F.split("text", "\n"), _trimmed), lambda line: line != "")
-    hashes = F.transform(filled, lambda line: F.xxhash64(line))
-    rows = docs.select(document_key().alias("doc"), hashes.alias("hashes"))
-    rows = rows.select("doc", with_neighbours(F.col("hashes"), min_lines - 1, min_lines - 1)).select(
+    rows = hashed.select("doc", with_neighbours(F.col("hashes"), min_lines - 1, min_lines - 1)).select(
         F.col("near")["0"].alias("fingerprint"),
         "doc",
         F.col("position").alias("line"),
@@ -120,7 +165,7 @@ def _later_runs(fingerprints: DataFrame, min_lines: int) -> DataFrame:
 
 def _extend_from_earliest(positions: DataFrame, key: str) -> DataFrame:
     """Each later position of a key, with how many lines agree with the earliest to the `left` and `right`."""
-    place = F.struct(F.isnull("doc.doc_id").alias("is_anonymous"), "doc", "line")
+    place = _place()
     earliest = positions.groupBy(key).agg(
         F.min(F.struct(place.alias("place"), "before", "after")).alias("earliest"), F.count("*").alias("uses")
     )

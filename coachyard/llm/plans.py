@@ -48,7 +48,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """How many lines each document loses to earlier runs of lines, and a digest of the text that is left."""
+    """How many lines each document loses to earlier copies of them, and a digest of the text that is left."""
     kept = remove_repeated_lines(_texts(spark, folder))
     return kept.select(
         "doc_id",

@@ -30,20 +30,14 @@ REPEATED_LINES = r"""
 WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents),
 lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM split),
 filled AS (SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines),
-runs AS (
-    SELECT doc_id, number, lead(number, 2) OVER down AS last_number, row_number() OVER down AS place,
-           [content, lead(content) OVER down, lead(content, 2) OVER down] AS run
-    FROM filled WHERE content != ''
-    WINDOW down AS (PARTITION BY doc_id ORDER BY number)
-),
 later AS (
-    SELECT * FROM runs WHERE last_number IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+    SELECT doc_id, number, row_number() OVER (PARTITION BY doc_id ORDER BY number) AS place
+    FROM filled WHERE content != ''
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
 ),
-covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 3)) AS place FROM later),
 reaches AS (
     SELECT doc_id, number, if(lead(place) OVER down = place + 1, lead(number) OVER down, number + 1) AS next_number
-    FROM covered JOIN runs USING (doc_id, place)
+    FROM later
     WINDOW down AS (PARTITION BY doc_id ORDER BY place)
 ),
 removed AS (SELECT doc_id, unnest(range(number, next_number)) AS number, true AS is_removed FROM reaches),

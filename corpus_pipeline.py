@@ -30,7 +30,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, correct `n_chars`, and drop the documents that this empties."""
+    """Delete the lines that occurred earlier, correct `n_chars`, and drop the documents that this empties."""
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     is_untouched = F.col("n_removed") == 0
     changed = {"text": F.col("text"), "n_chars": F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text"))}

@@ -33,16 +33,41 @@ def test_deleted_runs_are_those_of_brute_force(spark, min_lines, different_lines
     random = Random(min_lines)
     lines = [f"line {number}" for number in range(different_lines)] + ["", " line 0\r"]
     docs = [(number, "\n".join(random.choices(lines, k=random.randrange(25)))) for number in range(80)]
-    cleaned = remove_repeated_lines(corpus(spark, docs), min_lines)
+    cleaned = remove_repeated_lines(corpus(spark, docs), min_lines, keep_shorter=True)
     assert sorted_rows(cleaned, *RESULT) == by_brute_force(docs, min_lines)
 
 
-def test_odd_rows_and_very_long_texts(spark):
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_no_later_copy_of_a_line_stays_whatever_the_window(spark, min_lines):
+    random = Random(min_lines)
+    lines = [random.choice([f"line {number}"] * 8 + ["", " line 1\r"]) for number in range(400)]
+    starts = (random.choices(range(400), k=random.randrange(6)) for _ in range(80))
+    texts = ("\n".join(line for start in own for line in lines[start : start + random.randint(1, 6)]) for own in starts)
+    docs = list(enumerate(texts))
+    assert sorted_rows(remove_repeated_lines(corpus(spark, docs), min_lines), *RESULT) == by_brute_force(docs, 1)
+
+
+def test_repeats_of_one_or_two_lines_go(spark):
+    paragraph = numbered("word", 60)
+    cases = [
+        (paragraph, paragraph),
+        (paragraph, ""),
+        (f"a\n{paragraph}\nb", "a\nb"),
+        ("c\nd", "c\nd"),
+        ("c\n\nd", ""),
+        ("e\nc\nd\nf\ne", "e\nf"),
+    ]
+    cleaned = remove_repeated_lines(corpus(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
+    assert sorted_rows(cleaned, "doc_id", "text") == [(number, kept) for number, (_, kept) in enumerate(cases)]
+
+
+@pytest.mark.parametrize("keep_shorter", [False, True])
+def test_odd_rows_and_very_long_texts(spark, keep_shorter):
     long = numbered("line ", 30_000, "\n")
     docs = [(None, "a\nb\nc\nd"), (1, None), (2, ""), (3, "a\nb\nc"), (3, "a\nb\nc")]
     docs += [(4, "a\nb\nx"), (5, "y\na\n\nb\nc\n")]
     docs += [(6, long), (7, f"first\n{long}\nlast"), (8, "same\n" * 30_000), (None, None)]
-    cleaned = remove_repeated_lines(corpus(spark, docs))
+    cleaned = remove_repeated_lines(corpus(spark, docs), keep_shorter=keep_shorter)
     assert sorted_rows(cleaned, *RESULT) == in_order(
         [
             (None, "d", 4, 3, [(0, 3)]),
@@ -51,7 +76,7 @@ def test_odd_rows_and_very_long_texts(spark):
             (2, "", 1, 0, []),
             (3, "a\nb\nc", 3, 0, []),
             (3, "a\nb\nc", 3, 0, []),
-            (4, "a\nb\nx", 3, 0, []),
+            (4, "a\nb\nx", 3, 0, []) if keep_shorter else (4, "x", 3, 2, [(0, 2)]),
             (5, "y\n", 6, 4, [(1, 5)]),
             (6, long, 30_000, 0, []),
             (7, "first\nlast", 30_002, 30_000, [(1, 30_001)]),
