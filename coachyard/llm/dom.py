@@ -13,6 +13,7 @@ _BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary "
     "table tbody td template tfoot th thead tr ul".split()
 )
+_BOXES = frozenset("article aside center div footer form header main nav section table td".split())
 _BREAKS = frozenset(("br", "hr"))
 # For elements whose end tag may be left out, the open elements that a new one ends.
 _ENDS = {
@@ -89,6 +90,19 @@ def parse_page(markup: str | None) -> Node:
     return reader.root
 
 
+def parse_boxes(markup: str | None) -> Node:
+    """The tree of only those elements that divide up a page, without text, which is much quicker to read."""
+    reader = _Reader()
+    for _, is_end, tag, attributes in _MARKUP.findall(markup or ""):
+        if (tag := tag.lower()) not in _BOXES:
+            continue
+        if is_end:
+            reader.close(tag)
+        else:
+            reader.open(tag, attributes)
+    return reader.root
+
+
 class _Reader:
     def __init__(self):
         self.root = Node("body", "body")

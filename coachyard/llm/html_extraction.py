@@ -6,6 +6,10 @@ them, are the host's template. To extract a page, it is aligned with that templa
 its varying slots. Adverts and comments vary too, so slots that the markup names as such are left out, and the
 content is the region that holds the article.
 
+A host may have several layouts, which are told apart by their top-level tag paths. Each then also gets an
+exemplar and a template from its own pages, however small their share. A page is aligned with both templates,
+so one that is alone in its layout still loses what the whole host repeats.
+
 A host's pages are never brought together, so one host may hold any share of the table. Pages are rows with
 `url` and `html`.
 """
@@ -22,37 +26,41 @@ from pyspark.sql import functions as F
 
 from coachyard.llm.batches import Columns, with_computed
 from coachyard.llm.columns import other_columns
-from coachyard.llm.dom import Node, parse_page
+from coachyard.llm.dom import Node, parse_boxes, parse_page
 from coachyard.llm.scratch import store, store_result
 from coachyard.llm.tree_matching import aligned_blocks, pruned
 
-# The fewest pages, and the smallest share of a host's pages, on which a constant block stands. Articles share
-# lines by chance, so more is asked of a block inside an article element.
+# The fewest pages, and the smallest share of a host's or layout's pages, on which a constant block stands.
+# Articles share lines by chance, so more is asked of a block inside an article element.
 CONSTANT_SUPPORT = (2, 0.5)
 CONSTANT_SUPPORT_IN_ARTICLE = (5, 0.9)
 
 _COPY_SHARE = 0.8
 _REGION_SHARE = 0.7
 _LAYOUT_TAGS = frozenset(("center", "div", "form", "section", "table", "tbody", "td", "tr"))
+_HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_GROUP = ["host", "layout"]
+_WHOLE_HOST = 0
 
 
 def induce_templates(pages: DataFrame) -> DataFrame:
-    """Each `host` that has constant blocks, with its `template` as JSON.
+    """Each `host` and `layout` that has constant blocks, with its `template` as JSON. Layout 0 is the whole host.
 
     Pages without a host take no part. Nor do copies of the exemplar, which would make its article look constant.
     """
     hosted = pages.select(_host().alias("host"), "html").where("host != '' AND html != ''")
+    grouped = _with_layout(hosted).withColumn("layout", F.explode(F.array(F.lit(_WHOLE_HOST), "layout")))
 
     def count_constants() -> DataFrame:
-        exemplars = store(_over_pages(_exemplars(hosted), _outline, "outline string, in_article array<boolean>"))
-        votes = _over_pages(hosted.join(exemplars.drop("in_article"), "host"), _vote, "blocks array<int>", "outline")
+        exemplars = store(_over_pages(_exemplars(grouped), _outline, "outline string, in_article array<boolean>"))
+        votes = _over_pages(grouped.join(exemplars.drop("in_article"), _GROUP), _vote, "blocks array<int>", "outline")
         # Block -1 counts the voting pages. The exemplar itself is added to both counts.
-        support = votes.select("host", F.explode(F.array_prepend("blocks", -1)).alias("block")).groupBy("host", "block")
-        support = support.agg((F.count("*") + 1).alias("pages")).groupBy("host").agg(
-            F.max("pages").alias("host_pages"), F.collect_list(F.struct("block", "pages")).alias("support")
+        support = votes.select(*_GROUP, F.explode(F.array_prepend("blocks", -1)).alias("block"))
+        support = support.groupBy(*_GROUP, "block").agg((F.count("*") + 1).alias("pages")).groupBy(_GROUP).agg(
+            F.max("pages").alias("group_pages"), F.collect_list(F.struct("block", "pages")).alias("support")
         )
-        constants = support.join(exemplars, "host").withColumn("constants", F.filter("support", _is_constant)["block"])
-        constants = constants.where(F.size("constants") > 0).select("host", "outline", "constants")
+        constants = support.join(exemplars, _GROUP).withColumn("constants", F.filter("support", _is_constant)["block"])
+        constants = constants.where(F.size("constants") > 0).select(*_GROUP, "outline", "constants")
         return with_computed(constants, _template, "template string", drop=["outline", "constants"], sized_by="outline")
 
     return store_result(pages.sparkSession, count_constants)
@@ -67,8 +75,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     templates = induce_templates(pages) if templates is None else templates
     rows = pages.select(other_columns(pages, ("html", "text")), _host().alias("host"), "html")
-    rows = rows.join(templates, "host", "left")
-    return _over_pages(rows, _main_text, "text string", "template").select("row.*", "text")
+    is_whole = F.col("layout") == _WHOLE_HOST
+    rows = _with_layout(rows).join(templates.where(~is_whole), _GROUP, "left")
+    rows = rows.join(templates.where(is_whole).select("host", F.col("template").alias("host_template")), "host", "left")
+    return _over_pages(rows, _main_text, "text string", "template", "host_template").select("row.*", "text")
 
 
 def _host() -> Column:
@@ -79,17 +89,39 @@ def _over_pages(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], a
     return with_computed(rows, compute, added, drop=["html", *used], sized_by="html")
 
 
-def _exemplars(hosted: DataFrame) -> DataFrame:
-    """Each host's page of the most typical size, which is unlikely to be an error page or an archive."""
-    sized = hosted.withColumn("size", F.round(F.log2(F.octet_length("html")) * 1000).cast("long"))
-    typical = store(sized.groupBy("host").agg(F.expr("sum(size) DIV count(*)").alias("typical")))
+def _with_layout(rows: DataFrame) -> DataFrame:
+    return with_computed(rows, _layout, "layout string", sized_by="html").withColumn("layout", F.xxhash64("layout"))
+
+
+def _layout(batch: pa.RecordBatch) -> Columns:
+    trees = (_without_furniture(parse_boxes(markup)) for markup in batch["html"].to_pylist())
+    return [["\n".join(sorted(_top_paths(tree))) for tree in trees]]
+
+
+def _top_paths(box: Node, levels: int = 2) -> set[str]:
+    """The paths of labels through the outer `levels` at which a page divides. They end at an article."""
+    if not levels or not box.children or box.tag == "article":
+        return {box.label}
+    levels -= len(box.children) > 1
+    return {f"{box.label} {path}" for child in box.children for path in _top_paths(child, levels)}
+
+
+def _exemplars(grouped: DataFrame) -> DataFrame:
+    """Each group's page of the most typical size, which is unlikely to be an error page or an archive."""
+    sized = grouped.withColumn("size", F.round(F.log2(F.octet_length("html")) * 1000).cast("long"))
+    groups = store(sized.groupBy(_GROUP).agg(F.expr("sum(size) DIV count(*) AS typical"), F.count("*").alias("pages")))
+    is_whole = F.col("layout") == _WHOLE_HOST
+    groups = groups.join(groups.where(is_whole).select("host", F.col("pages").alias("host_pages")), "host")
+    # A single page has nothing to agree with, and a host's only layout would repeat the host's template.
+    groups = groups.where(is_whole | F.expr("pages > 1 AND pages < host_pages"))
+    typical = store(groups.select(*_GROUP, "typical"))
     preference = F.struct(F.abs(F.col("size") - F.col("typical")), F.xxhash64("html"))
-    return sized.join(typical, "host").groupBy("host").agg(F.min_by("html", preference).alias("html"))
+    return sized.join(typical, _GROUP).groupBy(_GROUP).agg(F.min_by("html", preference).alias("html"))
 
 
 def _is_constant(support: Column) -> Column:
     def reaches(pages: int, share: float) -> Column:
-        return (support["pages"] >= pages) & (support["pages"] >= share * F.col("host_pages"))
+        return (support["pages"] >= pages) & (support["pages"] >= share * F.col("group_pages"))
 
     in_article = F.get("in_article", support["block"])
     return F.when(in_article, reaches(*CONSTANT_SUPPORT_IN_ARTICLE)).when(~in_article, reaches(*CONSTANT_SUPPORT))
@@ -106,11 +138,12 @@ def _outline(batch: pa.RecordBatch) -> Columns:
 
 def _vote(batch: pa.RecordBatch) -> Columns:
     """The numbers of the exemplar's blocks that each page repeats, or null if the page is a copy of it."""
-    votes = []
-    for tree, exemplar in zip(_trees(batch), map(cache(_from_json), batch["outline"].to_pylist())):
+    votes, exemplars = [], map(cache(_from_json), batch["outline"].to_pylist())
+    for tree, exemplar, layout in zip(_trees(batch), exemplars, batch["layout"].to_pylist()):
         repeated = {block for block, _ in aligned_blocks(exemplar, tree)}
         numbers = [number for number, block in enumerate(exemplar.blocks()) if block in repeated] if repeated else []
-        votes.append(None if repeated and _is_copy(exemplar, repeated) else numbers)
+        is_copy = _is_copy if layout == _WHOLE_HOST else _is_version
+        votes.append(None if repeated and is_copy(exemplar, repeated) else numbers)
     return [votes]
 
 
@@ -121,6 +154,17 @@ def _is_copy(exemplar: Node, repeated: set[Node]) -> bool:
     return all(block in repeated for block in exemplar.blocks())
 
 
+def _is_version(exemplar: Node, repeated: set[Node]) -> bool:
+    """Whether a page is a copy or, for want of an article element, repeats most of the text and all headings.
+
+    Versions of one story can have a layout to themselves, in which no other page outvotes them.
+    """
+    headings = {block for tag in _HEADING_TAGS for found in _outermost(exemplar, tag) for block in found.blocks()}
+    if _declared_blocks(exemplar) or not headings:
+        return _is_copy(exemplar, repeated)
+    return headings <= repeated and sum(map(_length, repeated)) > _COPY_SHARE * _length(exemplar)
+
+
 def _declared_blocks(tree: Node) -> set[Node]:
     return {block for article in _outermost(tree, "article") for block in article.blocks()}
 
@@ -135,14 +179,15 @@ def _template(batch: pa.RecordBatch) -> Columns:
 
 def _main_text(batch: pa.RecordBatch) -> Columns:
     texts, read_template = [], cache(_from_json)
-    for tree, template in zip(_trees(batch), batch["template"].to_pylist()):
-        slots = _slots(tree, read_template(template)) if template else tree
+    for tree, *own in zip(_trees(batch), batch["template"].to_pylist(), batch["host_template"].to_pylist()):
+        templates = [read_template(template) for template in own if template]
+        slots = _slots(tree, templates) if templates else tree
         texts.append("\n".join(block.label for region in _regions(slots) for block in region.blocks()))
     return [texts]
 
 
-def _slots(tree: Node, template: Node) -> Node:
-    constant = {block for _, block in aligned_blocks(template, tree)}
+def _slots(tree: Node, templates: list[Node]) -> Node:
+    constant = {block for template in templates for _, block in aligned_blocks(template, tree)}
     return pruned(tree, lambda block: block not in constant)
 
 

@@ -115,6 +115,33 @@ def test_the_template_of_a_host_is_learned_from_its_pages_and_serves_for_new_one
     assert "smallprint" in unknown
 
 
+def boxed_page(number: int, name: str, note: str = "") -> str:
+    """One of several unmarked layouts that differ only inside the wrappers that they share."""
+    headline, *paragraphs = article(number)
+    return (
+        f"<div class=page><div class=inner><div class={name}><h2>{headline}</h2>"
+        f"{''.join(f'<p>{text}' for text in paragraphs)}<p>{note or numbered(name, 30)}</div></div></div>"
+    )
+
+
+def test_every_layout_of_a_host_gets_its_own_template(spark):
+    markups = [unmarked_page(number) for number in range(11)]
+    markups += [unmarked_page(11) + "<section></section>"]
+    markups += [boxed_page(number, "blog" if number < 15 else "shop") for number in range(12, 18)]
+    pages = [(number, f"http://gazette.example/{number}", markup) for number, markup in enumerate(markups)]
+    templates = induce_templates(corpus(spark, pages[:-1], COLUMNS))
+    found = sorted_rows(extract_main_text(corpus(spark, pages, COLUMNS), templates), "page_id", "text")
+    assert found == [(number, "\n".join(article(number))) for number in range(18)]
+
+
+def test_versions_of_a_story_with_a_layout_of_their_own_keep_it(spark):
+    notes = ["Updated at noon", "Updated at night"]
+    markups = [*(boxed_page(23, "feature", note) for note in notes), *map(unmarked_page, range(12))]
+    pages = [(number, "http://gazette.example/", markup) for number, markup in enumerate(markups)]
+    found = sorted_rows(extract_main_text(corpus(spark, pages, COLUMNS)), "page_id", "text")
+    assert found[:2] == [(number, "\n".join([*article(23), note])) for number, note in enumerate(notes)]
+
+
 def test_varying_furniture_goes_and_copies_keep_their_article(spark):
     long = [f"paragraph {number}" for number in range(20_000)]
     articles = [("http://a.example/", [*article(number), *["A common line"] * (number % 3 > 0)]) for number in range(9)]
