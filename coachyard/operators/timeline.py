@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from coachyard.functions.times import DAY, HOUR, clock_seconds
 from coachyard.operators.frames import fan_out
 
+INTERVALS_PER_TASK = 500_000
+
 
 def in_overlapping_blocks(rows: DataFrame, time: str, width: int, back: int, ahead: int) -> DataFrame:
     """Prepare rows for a window that reaches `back` and `ahead` seconds from each row.
@@ -31,12 +34,25 @@ def peak_overlap(intervals: DataFrame, groups: Sequence[str], start: str, end: s
 
     An interval includes its start and excludes its end. Each day is swept alone, as if it began with
     nothing open, and the days' peaks are then raised by what the earlier days left open.
+
+    Few intervals need share a moment, so a task that sums by moment may hold all that it reads. The intervals
+    are therefore counted first, and each step is spread over as many tasks as their number calls for.
     """
+    tasks = max(ceil(intervals.count() / INTERVALS_PER_TASK), intervals.sparkSession.sparkContext.defaultParallelism)
     ends = fan_out({"moment": F.col(column), "step": F.lit(step)} for column, step in ((start, 1), (end, -1)))
-    steps = intervals.select(*groups, ends).groupBy(*groups, "moment").agg(F.sum("step").alias("step"))
+    # `origin` keeps one crowded moment from meeting in one task. The sweep gives all its subtotals the same level.
+    subtotal = [*groups, "moment", "origin"]
+    steps = (
+        intervals.select(*groups, ends)
+        .withColumn("origin", F.spark_partition_id())
+        .repartition(tasks, *subtotal)
+        .groupBy(*subtotal)
+        .agg(F.sum("step").alias("step"))
+    )
     days = (
         steps.withColumn("second", clock_seconds("moment"))
         .withColumn("day", F.expr(f"floor(second / {DAY})"))
+        .repartition(tasks, *groups, "day")
         .withColumn("level", F.sum("step").over(Window.partitionBy(*groups, "day").orderBy("second")))
         .groupBy(*groups, "day")
         .agg(
@@ -46,7 +62,8 @@ def peak_overlap(intervals: DataFrame, groups: Sequence[str], start: str, end: s
         )
     )
     return (
-        days.withColumn("carried", F.sum("net").over(Window.partitionBy(*groups).orderBy("day")) - F.col("net"))
+        days.repartition(tasks, *groups)
+        .withColumn("carried", F.sum("net").over(Window.partitionBy(*groups).orderBy("day")) - F.col("net"))
         .groupBy(*groups)
         .agg(
             F.expr("min(struct(top.depth - carried AS depth, top.moment AS moment)) AS top"),

@@ -2,16 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from coachyard.sources.files import Location
+
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
-    """Write each archived file into a subfolder `file_id=<id>` of `folder`. Spark ends each with a line feed."""
+    """Write each archived file under `folder`, with `file_id=<id>` in its path and a line feed at its end.
+
+    Every executor must reach the folder. On a mounted disk, Hadoop without its native library starts a process
+    for each file, checksum and subfolder, which takes far longer than the writing. There the tasks write directly.
+    """
     files = archive.select("file_id", "content").hint("rebalance", "file_id")
-    files.write.mode("append").partitionBy("file_id").text(folder)
+    target = Location(archive.sparkSession, folder)
+    if target.uri.startswith("file:"):
+        target.create_folder()
+        _write_to_mounted_folder(files, target.uri.removeprefix("file:"))
+    else:
+        files.write.mode("append").partitionBy("file_id").text(folder)
 
 
 def unpacked_file_id(uri: str) -> Column:
     """The archive's id of a file that `unpack_files` wrote, from a column that holds the file's URI."""
     return F.regexp_extract(uri, r"/file_id=(-?\d+)[^=]*$", 1).cast("bigint").alias("file_id")
+
+
+def _write_to_mounted_folder(files: DataFrame, folder: str) -> None:
+    """Each file is hidden until it is whole. A repeated task gives it the same name, and a later call another."""
+    delivery = uuid4().hex[:16]
+
+    def write(rows: Iterable[Row]) -> None:
+        unfinished = Path(folder, f".{uuid4().hex}")
+        for file_id, parts in groupby(rows, itemgetter(0)):
+            with unfinished.open("xb") as file:
+                file.writelines((content or b"") + b"\n" for _, content in parts)
+            unfinished.replace(Path(folder, f"file_id={file_id}.{delivery}.csv"))
+
+    files.sortWithinPartitions("file_id").select("file_id", F.col("content").cast("binary")).foreachPartition(write)

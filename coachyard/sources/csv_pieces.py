@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachyard.functions import csv_text
+from coachyard.session import overridden
+from coachyard.sources.files import small_file_settings
 from coachyard.sources.scratch import materialize
 
 LINES_PER_PIECE = 5000
@@ -50,18 +52,25 @@ def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
     """Join consecutive lines into chunks, and describe them as if they started `outside` or `inside` quotes.
 
     In the second case, `closes` tells whether the quote ends here, and `overhang` is how much of the chunk
-    belongs to the unfinished record.
+    belongs to the unfinished record. That case cannot hold for a file's first chunk, and a quote that the last
+    one opens is never closed, so neither is searched for.
     """
     numbered = lines.selectExpr(
         "file_id",
         "_metadata.file_block_start AS block",
+        "_metadata.file_block_start + _metadata.file_block_length = _metadata.file_size AS in_last_block",
         "monotonically_increasing_id() AS line",
         "concat(value, char(10)) AS text",
     )
     chunk = F.expr(f"struct(block, line DIV {lines_per_chunk} AS run)").alias("chunk")
-    chunks = numbered.groupBy("file_id", chunk).agg(_joined("text", "line").alias("text"))
+    # Only the edge of its block makes a chunk start or end within a run. Where edge and run meet, it is not told.
+    chunks = numbered.groupBy("file_id", chunk).agg(
+        _joined("text", "line").alias("text"),
+        F.expr(f"max(block) = 0 AND min(line) % {lines_per_chunk} > 0 AS surely_first"),
+        F.expr(f"any(in_last_block) AND (max(line) + 1) % {lines_per_chunk} > 0 AS surely_last"),
+    )
 
-    resumed = F.concat(F.lit('"'), "text")
+    resumed = F.when(~F.col("surely_first"), F.concat(F.lit('"'), "text"))
     described = {
         "size": F.length("text"),
         "outside": _reading(F.col("text"), continued=0),
@@ -69,12 +78,14 @@ def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
         "closes": csv_text.closes_first_quote(resumed),
         "overhang": F.coalesce(csv_text.end_of_first_record(resumed) - 1, F.length("text")),
     }
-    return materialize(chunks.withColumns(described), rows_per_file=PIECES_PER_SCRATCH_FILE)
+    chunks = chunks.withColumns(described).drop("surely_first", "surely_last")
+    with overridden(lines.sparkSession, small_file_settings(lines.sparkSession)):
+        return materialize(chunks, rows_per_file=PIECES_PER_SCRATCH_FILE)
 
 
 def _reading(text: Column, continued: int) -> Column:
     """Whether a text `opens` a quote, and how many records start in it if that is closed later or never."""
-    opens = csv_text.ends_in_quotes(text)
+    opens = ~F.col("surely_last") & csv_text.ends_in_quotes(text)
     return F.struct(
         opens.alias("opens"),
         F.when(opens, csv_text.count_records(F.concat(text, F.lit('"'))) - continued).alias("if_closed"),

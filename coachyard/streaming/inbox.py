@@ -29,7 +29,9 @@ def watch_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
         "path string, modificationTime timestamp, length bigint, content binary"
     )
     reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    return reader.load(literal_path(folder)).selectExpr("_metadata.file_path AS file_id")
+    paths = reader.load(literal_path(folder)).selectExpr("_metadata.file_path AS file_id")
+    # Spark plans a task for every few files, as if they were to be read.
+    return paths.coalesce(spark.sparkContext.defaultParallelism)
 
 
 def replay(rows: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:

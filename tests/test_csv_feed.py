@@ -7,6 +7,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from coachyard.operators.parsing import file_verdicts, parse_records
 from coachyard.schema import FEED_FIELDS
@@ -130,6 +131,40 @@ def test_unpacked_files_read_like_the_archive_on_any_file_system(spark, tmp_path
     assert sorted_rows(unpacked) == sorted_rows(split_records(archive))
 
 
+def test_unpacking_to_a_mounted_folder_leaves_one_entry_per_file_even_if_tasks_run_twice(spark, tmp_path, monkeypatch):
+    archive = spark.sql(
+        "SELECT id AS file_id, string(bytes) AS content "
+        "FROM VALUES (1, X'61'), (2, X'E1'), (1, X'61'), (3, NULL) AS files(id, bytes)"
+    )
+    run = type(archive).foreachPartition
+    monkeypatch.setattr(type(archive), "foreachPartition", lambda *arguments: (run(*arguments), run(*arguments)))
+    expected = [("file_id=1", b"a\na\n"), ("file_id=2", b"\xe1\n"), ("file_id=3", b"\n")]
+
+    for deliveries in (1, 2):
+        unpack_files(archive, str(tmp_path))
+        entries = [(entry.name.partition(".")[0], entry.read_bytes()) for entry in tmp_path.iterdir()]
+        assert sorted(entries) == sorted(expected * deliveries)
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    folder = write_files(tmp_path, **{f"file{number}": HEADER + record() for number in range(300)})
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", folder)
+    try:
+        with overridden(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+            assert read_records(spark, folder).count() == 300
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup(folder) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < 30
+
+
+def test_a_file_that_is_one_chunk_is_not_searched_for_quotes_that_cross_chunks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces.csv_text, "ends_in_quotes", lambda _: F.raise_error("searched").cast("boolean"))
+    folder = write_files(tmp_path, short=HEADER + record(company='"Dos\nlíneas"') + record(company='"Alfa'))
+    assert sorted_rows(read_records(spark, folder), "line_no", "company_name") == [(1, "Dos\nlíneas"), (2, '"Alfa')]
+
+
 def test_paths_are_not_taken_for_patterns(spark, tmp_path):
     folder = tmp_path / "week [52] {a,b}"
     write_files(folder / "north", **{"50% más": HEADER + record()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise, permutations
@@ -11,7 +12,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from coachyard.operators import propagation, similarity
+from coachyard.operators import propagation, similarity, timeline
 from coachyard.operators.components import label_components
 from coachyard.operators.frames import split_in_order
 from coachyard.operators.quantiles import exact_percentiles
@@ -181,6 +182,20 @@ def test_peak_overlap_carries_open_intervals_across_days(session, random):
     assert sorted_rows(peak_overlap(table, ["key"], "opened", "closed")) == expected
 
 
+@pytest.mark.parametrize("count", [200, 400])
+def test_a_sweep_takes_more_tasks_for_more_intervals_and_sums_only_within_them(spark, monkeypatch, capsys, count):
+    monkeypatch.setattr(timeline, "INTERVALS_PER_TASK", 10, raising=False)
+    timed = [(1, minute(0), minute(2000)), (1, minute(2000), minute(2030))] * (count // 2)
+    table = frame(spark, "key int, opened timestamp_ntz, closed timestamp_ntz", timed)
+    peaks = peak_overlap(table, ["key"], "opened", "closed")
+
+    peaks.explain()
+    plan = capsys.readouterr().out
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)) == {str(count // 10)}
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert rows(peaks) == [(1, count // 2, minute(0), count // 2 * 2030 * 60)]
+
+
 def test_earlier_maximum_looks_back_over_all_blocks(spark, random):
     readings = sorted((1, minute(at), random.randrange(at + 1)) for at in random.sample(range(900), 60))
     table = frame(spark, "key int, moment timestamp_ntz, value int", readings)

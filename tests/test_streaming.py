@@ -15,7 +15,7 @@ from coachyard.reports.summary import MEASURES
 from coachyard.schema import ARRIVALS, COMPANIES, DAILY_STATS, TERMINALS, TRIPS
 from coachyard.sources.warehouse import Draft
 from coachyard.streaming import feed, trips
-from coachyard.streaming.inbox import watch_table
+from coachyard.streaming.inbox import watch_paths, watch_table
 from coachyard.streaming.runner import StreamTarget
 from tests.example import AS_OF, HEADER, record
 from tests.support import arrow_table, fail, frame, rows, sorted_rows, trip, write_files
@@ -91,6 +91,19 @@ def test_a_stream_resumes_after_its_loaded_files_were_archived(target, tmp_path)
     assert sorted_rows(target.warehouse.read(TRIPS), "passengers") == [(1,), (2,)]
 
 
+def test_the_paths_of_many_files_take_one_task_per_core(spark, tmp_path):
+    inbox = write_files(tmp_path / "in", **{f"file{number}": HEADER for number in range(600)})
+    tasks = []
+
+    def note(batch, _number):
+        tasks.extend(rows(batch.selectExpr("spark_partition_id()")))
+
+    writer = watch_paths(spark, inbox, 1000).writeStream.foreachBatch(note).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(tasks) == 600
+    assert len(set(tasks)) <= spark.sparkContext.defaultParallelism
+
+
 def test_running_totals_count_each_trip_once_across_a_crash(target, deliver, crash):
     trips.daily_stats(deliver(TRIPS, trip(1, "2024-12-25 10:00", 60)), target).awaitTermination()
     ((stat_id,),) = rows(target.warehouse.read(DAILY_STATS), "stat_id")
