@@ -28,19 +28,23 @@ def cut_into_pieces(lines: DataFrame, files: DataFrame, lines_per_piece: int) ->
     """Turn a text scan with a `file_id` into pieces: `content`, with the header, and the `records_before` it.
 
     Each of `files` gives at least one piece. `runs_away` marks a piece whose last record was too long to gather.
+    A chunk that holds a whole file is a piece as it stands, so only the others are placed.
     """
     chunks = _chunks(lines, lines_per_piece)
-    places = materialize(_places(chunks.drop("text").unionByName(files, allowMissingColumns=True)))
-    placed = chunks.select("file_id", "chunk", "text").join(places, ["file_id", "chunk"])
+    other_chunks = chunks.where("NOT is_whole").drop("text")
+    other_files = files.join(chunks.where("is_whole"), "file_id", "left_anti")
+    places = materialize(_places(other_chunks.unionByName(other_files, allowMissingColumns=True)))
+    placed = chunks.select("file_id", "chunk", "is_whole", "text").join(places, ["file_id", "chunk"], "left")
     borrowed = materialize(_borrowed_texts(placed))
     headers = borrowed.where(f"number = {_HEADER}").select("file_id", csv_text.first_record("rest").alias("header"))
     pieces = (
-        placed.where("records > 0 AND cut < size")
+        placed.where("is_whole OR (records > 0 AND cut < size)")
+        .withColumn("own", F.expr("IF(cut > 0, substr(text, cut + 1), text)"))
         .join(borrowed, ["file_id", "number"], "left")
         .join(headers, "file_id", "left")
         .selectExpr(
             "file_id",
-            "concat_ws('', IF(seen > 0, header || char(10), NULL), substr(text, cut + 1), rest) AS content",
+            "concat_ws('', IF(seen > 0, header || char(10), NULL), own, rest) AS content",
             "greatest(seen - 1, 0) AS records_before",
             "false AS runs_away",
         )
@@ -53,7 +57,7 @@ def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
 
     In the second case, `closes` tells whether the quote ends here, and `overhang` is how much of the chunk
     belongs to the unfinished record. That case cannot hold for a file's first chunk, and a quote that the last
-    one opens is never closed, so neither is searched for.
+    one opens is never closed, so neither is searched for. A file's only chunk `is_whole` and is not described.
     """
     numbered = lines.selectExpr(
         "file_id",
@@ -69,14 +73,16 @@ def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
         F.expr(f"max(block) = 0 AND min(line) % {lines_per_chunk} > 0 AS surely_first"),
         F.expr(f"any(in_last_block) AND (max(line) + 1) % {lines_per_chunk} > 0 AS surely_last"),
     )
+    chunks = chunks.withColumn("is_whole", F.expr("surely_first AND surely_last"))
 
+    part = F.when(~F.col("is_whole"), F.col("text"))
     resumed = F.when(~F.col("surely_first"), F.concat(F.lit('"'), "text"))
     described = {
-        "size": F.length("text"),
-        "outside": _reading(F.col("text"), continued=0),
+        "size": F.length(part),
+        "outside": _reading(part, continued=0),
         "inside": _reading(resumed, continued=1),
         "closes": csv_text.closes_first_quote(resumed),
-        "overhang": F.coalesce(csv_text.end_of_first_record(resumed) - 1, F.length("text")),
+        "overhang": F.coalesce(csv_text.end_of_first_record(resumed) - 1, F.length(part)),
     }
     chunks = chunks.withColumns(described).drop("surely_first", "surely_last")
     with overridden(lines.sparkSession, small_file_settings(lines.sparkSession)):

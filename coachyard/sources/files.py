@@ -99,8 +99,10 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
 
 def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
     """Load exactly these files or folders."""
+    # The paths cross to the JVM as one text, because a call per path is slow in a large delivery.
+    listed = spark._jvm.java.util.regex.Pattern.compile("\0").split(literal_path("\0".join(paths)), -1)
     with overridden(spark, listing_settings(spark)):
-        return reader.load([literal_path(path) for path in paths])
+        return DataFrame(reader._jreader.load(listed), spark)
 
 
 def listed_files(scan: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from coachyard.session import overridden
 from coachyard.sources import csv_feed, csv_pieces
 from coachyard.sources.archive import unpack_files, unpacked_file_id
 from coachyard.sources.csv_feed import read_records, split_records, unreadable_files
+from coachyard.sources.files import load_paths
 from tests.awkward_tables import csv_text
 from tests.example import HEADER, record
 from tests.support import frame, in_order, rows, sorted_rows, write_files
@@ -165,6 +166,42 @@ def test_a_file_that_is_one_chunk_is_not_searched_for_quotes_that_cross_chunks(s
     assert sorted_rows(read_records(spark, folder), "line_no", "company_name") == [(1, "Dos\nlíneas"), (2, '"Alfa')]
 
 
+def test_files_that_are_one_chunk_are_read_without_being_placed(spark, tmp_path, monkeypatch):
+    random = Random(0)
+    files = {f"short{number:02}": random_records(random, number % 3) for number in range(20)}
+    files["long"] = random_records(random, 1500)
+    folder = write_files(tmp_path, **{name: csv_text(random, records) for name, records in files.items()})
+    placed, place = set(), csv_pieces._places
+
+    def note_and_place(chunks):
+        placed.update(Path(uri).stem for (uri,) in rows(chunks, "file_id"))
+        return place(chunks)
+
+    monkeypatch.setattr(csv_pieces, "_places", note_and_place)
+    result = by_file(read_records(spark, folder, 1000))
+
+    assert result == [(name, line, *fields) for name in sorted(files) for line, fields in enumerate(files[name], 1)]
+    # A short file that meets the edge of a run of lines is placed too.
+    assert "long" in placed
+    assert len(placed) <= 3
+
+
+def test_many_paths_do_not_cost_a_call_to_the_jvm_each(spark, tmp_path, monkeypatch):
+    write_files(tmp_path, **{f"día [{number}], 50%": HEADER for number in range(300)})
+    client = spark.sparkContext._gateway._gateway_client
+    sent, send = [], client.send_command
+
+    def note_and_send(command, *arguments, **options):
+        sent.append(command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", note_and_send)
+    lines = load_paths(spark, spark.read.format("text"), [str(path) for path in tmp_path.iterdir()])
+
+    assert sum(str(tmp_path) in command for command in sent) == 1
+    assert lines.count() == 300
+
+
 def test_paths_are_not_taken_for_patterns(spark, tmp_path):
     folder = tmp_path / "week [52] {a,b}"
     write_files(folder / "north", **{"50% más": HEADER + record()})
